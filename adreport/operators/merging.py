@@ -1,0 +1,71 @@
+"""Merging new versions of records into the tables of a warehouse."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adreport.operators.keys import PAGE_ORDER, latest_by_key, union_all
+from adreport.operators.reports import report_month
+from adreport.sinks.warehouse import Change, Warehouse, replace, replace_partitions
+from adreport.streams import REPORT_KEY, Stream
+
+
+def stream_table(stream: Stream, rows: DataFrame, table: str | None = None) -> Change:
+    """Replace a stream's table. A report is partitioned by the ``month`` in which a row starts."""
+    if stream.is_report:
+        return replace(table or stream.name, rows.withColumn("month", report_month()), "month")
+    return replace(table or stream.name, rows)
+
+
+def months_of(rows: DataFrame) -> list[date]:
+    """The months in which report rows start. The calendar bounds their number."""
+    return [row.month for row in rows.select(report_month()).distinct().collect()]
+
+
+def stored_months(warehouse: Warehouse, table: str, months: Sequence[date]) -> DataFrame:
+    """Some partitions of a table that is partitioned by month."""
+    return warehouse.read(table).where(F.col("month").isin(list(months)))
+
+
+def upsert_months(
+    warehouse: Warehouse,
+    table: str,
+    incoming: DataFrame,
+    months: Sequence[date],
+    order: Sequence[str] = PAGE_ORDER,
+) -> Change:
+    """Merge report rows by key. Only ``months``, those of the incoming rows, are read and written."""
+    versions = [incoming.withColumn("month", report_month())]
+    if table in warehouse:
+        versions.insert(0, stored_months(warehouse, table, months))
+    merged = latest_by_key(union_all(versions), REPORT_KEY, order)
+    return replace_partitions(table, merged, "month", months)
+
+
+def upsert(warehouse: Warehouse, stream: Stream, incoming: DataFrame) -> Change:
+    """Merge landed records into the stream's table, so that each key has its newest fetch.
+
+    A stored row that came from the log has no page, so it gives way to a landed record fetched at
+    the same time. Because the order is total, merges can be repeated and applied in any order.
+    """
+    if stream.is_report:
+        return upsert_months(warehouse, stream.name, incoming, months_of(incoming))
+    stored = [warehouse.read(stream.name)] if stream.name in warehouse else []
+    return replace(stream.name, latest_by_key(union_all([*stored, incoming]), stream.keys, PAGE_ORDER))
+
+
+def merge_actions(stored: DataFrame, incoming: DataFrame, stream: Stream) -> DataFrame:
+    """The ``action`` that ``upsert`` takes for each incoming key: inserted, replaced or stale."""
+    keys = list(stream.keys)
+    newest = incoming.groupBy(*keys).agg(F.max("fetched_at").alias("incoming_at"))
+    action = (
+        F.when(F.col("stored_at").isNull(), "inserted")
+        .when(F.col("incoming_at") < F.col("stored_at"), "stale")
+        .otherwise("replaced")
+    )
+    before = stored.selectExpr(*keys, "fetched_at AS stored_at")
+    return newest.join(before, keys, "left").select(*keys, action.alias("action"))
