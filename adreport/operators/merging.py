@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,21 +20,22 @@ def stream_table(stream: Stream, rows: DataFrame, table: str | None = None) -> C
     return replace(table or stream.name, rows)
 
 
-def months_of(rows: DataFrame) -> list[date]:
-    """The months in which report rows start. The calendar bounds their number."""
-    return [row.month for row in rows.select(report_month()).distinct().collect()]
+def months_of(rows: DataFrame) -> list[str]:
+    """The first days of the months in which report rows start. The calendar bounds their number."""
+    return [month for (month,) in rows.select(report_month().cast("string")).distinct().collect()]
 
 
-def stored_months(warehouse: Warehouse, table: str, months: Sequence[date]) -> DataFrame:
+def stored_months(warehouse: Warehouse, table: str, months: Sequence[str]) -> DataFrame:
     """Some partitions of a table that is partitioned by month."""
-    return warehouse.read(table).where(F.col("month").isin(list(months)))
+    dates = ", ".join(f"DATE '{month}'" for month in months)
+    return warehouse.read(table).where(f"month IN ({dates or 'NULL'})")
 
 
 def upsert_months(
     warehouse: Warehouse,
     table: str,
     incoming: DataFrame,
-    months: Sequence[date],
+    months: Sequence[str],
     order: Sequence[str] = PAGE_ORDER,
 ) -> Change:
     """Merge report rows by key. Only ``months``, those of the incoming rows, are read and written."""

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +41,11 @@ def full_refresh_entities(
     return refresh_entities(Warehouse(spark, output_dir), logs, tables.runs())
 
 
-def _window_months(refreshes: DataFrame) -> list[date]:
-    """The months that the windows touch. The calendar bounds their number."""
-    months = F.expr("sequence(trunc(window_start, 'month'), window_end - 1, INTERVAL 1 MONTH)")
-    return [row[0] for row in refreshes.select(F.explode(months)).distinct().collect()]
+def _months_in_reach(months: Iterable[str], refreshes: DataFrame) -> list[str]:
+    """The months from the start of the earliest window to the end of the latest."""
+    bounds = ("string(trunc(min(window_start), 'month'))", "string(max(window_end))")
+    first, end = refreshes.selectExpr(*bounds).first()
+    return [month for month in months if first and first <= month < end]
 
 
 def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -63,12 +63,12 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
     refreshes = refreshes.drop("start_time").distinct()
     if applied in warehouse:
         refreshes = refreshes.join(warehouse.read(applied), account_run, "anti")
-    refreshes = all_refreshes = materialize(refreshes)
-    months = _window_months(refreshes)
+    refreshes = materialize(refreshes)
 
     rows = join_on(keyed(log), refreshes.select(*account_run), account_run, "semi")
-    rows = rows.withColumn("month", report_month()).where(F.col("month").isin(months))
+    rows, months, all_refreshes = rows.withColumn("month", report_month()), [], refreshes
     if applied in warehouse:
+        months = _months_in_reach(warehouse.partitions(table), refreshes)
         rows = rows.unionByName(stored_months(warehouse, table, months))
         all_refreshes = refreshes.unionByName(warehouse.read(applied))
     rows = latest_by_key(surviving_rows(rows, all_refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)

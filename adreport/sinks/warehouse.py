@@ -87,6 +87,10 @@ class Warehouse:
             raise KeyError(f"{self.root.path} has no table {table!r}, only {self.tables}")
         return [f"{self.root.path}/{table}/{folder}" for folder in self._tables[table]["folders"]]
 
+    def partitions(self, table: str) -> list[str]:
+        """The values, as text, for which a partitioned table has rows."""
+        return [folder.rpartition("=")[2] for folder in self.folders(table)]
+
     def read(self, table: str) -> DataFrame:
         folders, entry = self.folders(table), self._tables[table]
         schema = StructType.fromJson(entry["schema"])
