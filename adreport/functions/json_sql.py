@@ -70,15 +70,16 @@ def _box_wide_numbers(text: str) -> str:
     return f"IF({needed}, {boxed}, {text})"
 
 
-def parse(text: str) -> str:
+def parse(text: str, exact_numbers: bool = True) -> str:
     """A document to read with ``at``, or null unless ``text`` is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first item of an array whose second item must be the text's own checksum.
     """
+    value = _box_wide_numbers(text) if exact_numbers else text
     return let(
         "parsed",
-        f"try_parse_json(concat('[', {_box_wide_numbers(text)}, ',', xxhash64({text}), ']'))",
+        f"try_parse_json(concat('[', {value}, ',', xxhash64({text}), ']'))",
         f"IF(try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}), parsed, NULL)",
     )
 

@@ -37,8 +37,8 @@ def metric_or_zero(name: str) -> Column:
 
 def only_metrics(names: Iterable[str] = METRICS) -> Column:
     """``stats`` cut down to the entries of these metrics, in their order and with repeats."""
-    wanted = list(check_metrics(names))
-    return F.filter("stats", lambda entry: entry.field_type.isin(wanted))
+    wanted = ", ".join(f"'{name}'" for name in check_metrics(names))
+    return F.expr(f"filter(stats, entry -> entry.field_type IN ({wanted or 'NULL'}))")
 
 
 def totals(*columns: str) -> list[Column]:

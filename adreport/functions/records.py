@@ -7,7 +7,7 @@ the outline. As in ``json_sql``, arguments and results are SQL text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -67,6 +67,30 @@ def typed(outlined: str, declared: DataType, depth: int = 0) -> str:
     return read(outlined)
 
 
+def has_free_form(declared: DataType) -> bool:
+    if isinstance(declared, StructType):
+        return any(has_free_form(field.dataType) for field in declared)
+    return declared == FREE_FORM
+
+
+def map_free_form(value: str, declared: DataType, convert: Callable[[str], str]) -> str:
+    """A typed value with ``convert`` applied to each free-form field in its structs."""
+    if declared == FREE_FORM:
+        return convert(value)
+    if not has_free_form(declared):
+        return value
+    fields = ", ".join(
+        f"'{field.name}', " + map_free_form(f"{value}.`{field.name}`", field.dataType, convert)
+        for field in declared
+    )
+    return f"IF({value} IS NULL, NULL, named_struct({fields}))"
+
+
+def stored(value: str, declared: DataType) -> str:
+    """A value of the declared type as a table holds it, with free-form objects as JSON text."""
+    return map_free_form(value, declared, json_sql.json_text)
+
+
 @dataclass(frozen=True)
 class _Place:
     """A place in a record: its outline, its typed value and the pieces of its JSON path."""

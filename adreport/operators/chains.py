@@ -9,19 +9,15 @@ from adreport.folders import materialize
 from adreport.operators.graphs import shortest_depths
 from adreport.operators.keys import join_on, union_all
 from adreport.operators.ordering import large_groups
-from adreport.operators.pages import TOKEN_MEMBER, distinct_pages, parse_pages
+from adreport.operators.pages import TOKEN_MEMBER, skim_pages
 from adreport.streams import CHAIN_KEY
 from adreport.workers.graphs import walk_tokens
 
 
-def page_links(pages: DataFrame, *extra: Column, token_member: str = TOKEN_MEMBER) -> DataFrame:
+def page_links(pages: DataFrame, *extra: str, token_member: str = TOKEN_MEMBER) -> DataFrame:
     """Each page once, with its chain, both tokens and ``is_usable``. No body is shuffled."""
-    is_usable = F.col("problem").isNull().alias("is_usable")
-    return distinct_pages(
-        parse_pages(pages, token_member=token_member).select(
-            *CHAIN_KEY, "page_id", "fetched_at", "request_token", "next_token", is_usable, *extra
-        )
-    )
+    link = ("page_id", "fetched_at", "request_token", "next_token", "problem IS NULL AS is_usable")
+    return skim_pages(pages, token_member).selectExpr(*CHAIN_KEY, *link, *extra).distinct()
 
 
 def token_ledger(links: DataFrame) -> DataFrame:

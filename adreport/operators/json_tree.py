@@ -28,7 +28,7 @@ def json_leaves(rows: DataFrame, json_column: str) -> DataFrame:
     """
     others = [column for column in rows.columns if column != json_column]
     nested = (
-        rows.select(*others, computed_once(json_sql.at(json_sql.parse(json_column))).alias("value"))
+        rows.selectExpr(*others, computed_once(json_sql.at(json_sql.parse(json_column)), "value"))
         .where(json_sql.is_object("value"))
         .selectExpr(*others, "'$' AS path", "value")
     )

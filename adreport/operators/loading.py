@@ -2,41 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from adreport.folders import materialize
 from adreport.operators.keys import join_on, union_all
-from adreport.operators.pages import (
-    PAGE_LINEAGE,
-    by_stream,
-    in_streams,
-    record_column,
-    typed_records,
-)
-from adreport.operators.runs import in_run_window
+from adreport.operators.pages import PAGE_LINEAGE, by_stream, in_streams, record_column, typed_records
+from adreport.operators.runs import request_mismatches
 from adreport.streams import STREAMS, Stream
 
+ELEMENT = ("page_id", "position")
 # The columns that tell where a loaded record came from.
-LINEAGE = ("run_id", "account_id", "fetched_at", "page_id", "position")
+LINEAGE = ("run_id", "account_id", "fetched_at", *ELEMENT)
 QUARANTINE_COLUMNS = (*PAGE_LINEAGE, "position", "reason", "sent")
-WARNING_COLUMNS = ("page_id", "position", "path", "stream_name", "rule", "sent")
+WARNING_COLUMNS = (*ELEMENT, "path", "stream_name", "rule", "sent")
 
 
-def _reason(streams: Sequence[Stream], need_key: bool, need_stats: bool) -> Column:
-    def of_stream(stream: Stream) -> str:
-        record = record_column(stream)
-        checks = {"not_an_object": f"{record} IS NULL"}
-        if need_key:
-            checks["null_key"] = " OR ".join(f"{record}.{key} IS NULL" for key in stream.keys)
-        if need_stats and stream.is_report:
-            checks["no_stats"] = f"{record}.stats IS NULL"
-        branches = (f"WHEN {condition} THEN '{reason}'" for reason, condition in checks.items())
-        return f"CASE {' '.join(branches)} END"
+def _first_true(conditions: Mapping[str, str]) -> str:
+    branches = (f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
+    return f"CASE {' '.join(branches)} END"
 
-    return F.expr(f"coalesce(problem, {by_stream(streams, of_stream)})")
+
+def _rejection(stream: Stream, need_key: bool, need_stats: bool) -> str:
+    record = record_column(stream)
+    conditions = {"not_an_object": f"{record} IS NULL"}
+    if need_key:
+        conditions["null_key"] = " OR ".join(f"{record}.{key} IS NULL" for key in stream.keys)
+    if need_stats and stream.is_report:
+        conditions["no_stats"] = f"{record}.stats IS NULL"
+    return _first_true(conditions)
 
 
 class Load:
@@ -61,8 +56,9 @@ class Load:
         self.streams = tuple(streams)
         if len(self.streams) < len(STREAMS):
             pages = pages.where(in_streams(streams))
+        rejection = by_stream(streams, lambda stream: _rejection(stream, need_key, need_stats))
         typed = typed_records(pages, streams)
-        self.rows = materialize(typed.withColumn("reason", _reason(streams, need_key, need_stats)))
+        self.rows = materialize(typed.selectExpr("*", f"coalesce(problem, {rejection}) AS reason"))
 
     def records(self, stream: Stream, *extra: str) -> DataFrame:
         """The stream's accepted records: their lineage, ``extra`` columns and declared fields."""
@@ -73,7 +69,7 @@ class Load:
         """Each rejected page and element once, with the ``reason`` and what was ``sent``."""
         parts = (self.rows.where("reason IS NOT NULL"), *also_rejected)
         rejected = union_all(part.select(*QUARANTINE_COLUMNS) for part in parts)
-        return rejected.dropDuplicates(["page_id", "position"])
+        return rejected.dropDuplicates(ELEMENT)
 
     def warnings(self, *others: DataFrame) -> DataFrame:
         """Each fault once: its element, its ``path``, the broken ``rule`` and the value ``sent``."""
@@ -83,25 +79,16 @@ class Load:
         return union_all(part.select(*WARNING_COLUMNS) for part in (faults, *others)).distinct()
 
 
-def with_scope_reason(
-    records: DataFrame, report: Stream, parents: DataFrame, windows: DataFrame | None = None
-) -> DataFrame:
-    """Add the first ``reason``, if any, why a report record does not belong in its table.
+def out_of_scope(load: Load, report: Stream, parents: DataFrame, windows: DataFrame | None) -> DataFrame:
+    """The ``ELEMENT`` and first ``reason`` of each record that does not belong in the report's table.
 
     Its entity must be among ``parents``. With the runs' ``windows``, the record is also checked
-    against the request that it answers.
+    against the request that it answers. The joins move only ids and times, never the stats.
     """
-    judged, reasons = records, {}
+    judged, reasons = load.records(report, "parent_id"), {}
     if windows is not None:
         judged = join_on(judged, windows, ["run_id"], "left")
-        reasons = {
-            "wrong_entity_type": ~F.col("entity_type").eqNullSafe(report.entity_type),
-            "not_requested": ~F.col("entity_id").eqNullSafe(F.col("parent_id")),
-            "no_window": F.col("window_start").isNull(),
-            "outside_window": ~in_run_window(),
-        }
-    listed = parents.selectExpr("id AS entity_id", "true AS is_listed")
-    reasons["unlisted_parent"] = F.col("is_listed").isNull()
-    reason = F.coalesce(*(F.when(applies, name) for name, applies in reasons.items()))
-    judged = join_on(judged, listed, ["entity_id"], "left")
-    return judged.select(*records.columns, reason.alias("reason"))
+        reasons = request_mismatches(report)
+    judged = join_on(judged, parents.selectExpr("id AS entity_id", "true AS is_listed"), ["entity_id"], "left")
+    reason = _first_true(reasons | {"unlisted_parent": "is_listed IS NULL"})
+    return judged.selectExpr(*ELEMENT, f"{reason} AS reason").where("reason IS NOT NULL").distinct()

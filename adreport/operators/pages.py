@@ -1,4 +1,12 @@
-"""From raw response pages to their elements and typed records, parsing each body once."""
+"""From raw response pages to their elements and typed records, parsing each body once.
+
+A page's *container* is the member of the response that holds the stream's records. The page is
+*usable* if that is an array or an object. Its *elements* are the array's items or the lone object,
+and its *records* are the elements that are objects.
+
+There are three depths of reading, from the cheapest: ``skim_pages`` for paging and counts,
+``parse_pages`` for untyped elements, and ``typed_records`` for typed and checked records.
+"""
 
 from __future__ import annotations
 
@@ -8,23 +16,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreport.functions import json_sql, records
+from adreport.functions.plain_pages import plain_page_pattern
 from adreport.streams import REPORT_STREAMS, STREAMS, Stream
 
 TOKEN_MEMBER = "next_page"
 PAGE_LINEAGE = ("page_id", "run_id", "stream_name", "account_id", "parent_id", "fetched_at")
 
 
+def _is_among(streams: Sequence[Stream]) -> str:
+    names = ", ".join(f"'{stream.name}'" for stream in streams)
+    return f"stream_name IN ({names})"
+
+
+def in_streams(streams: Sequence[Stream]) -> Column:
+    return F.expr(_is_among(streams))
+
+
 def by_stream(streams: Sequence[Stream], expression: Callable[[Stream], str]) -> str:
     """SQL for the ``expression`` of each row's own stream; null for rows of other streams."""
-    names: dict[str, list[str]] = {}
+    users: dict[str, list[Stream]] = {}
     for stream in streams:
-        names.setdefault(expression(stream), []).append(f"'{stream.name}'")
-    branches = (f"WHEN stream_name IN ({', '.join(each)}) THEN {sql}" for sql, each in names.items())
-    return f"CASE {' '.join(branches)} END"
+        users.setdefault(expression(stream), []).append(stream)
+    return f"CASE {' '.join(f'WHEN {_is_among(each)} THEN {sql}' for sql, each in users.items())} END"
 
 
-def in_streams(streams: Sequence[Stream]) -> Column:
-    return F.col("stream_name").isin([stream.name for stream in streams])
+def computed_once(sql: str, name: str) -> str:
+    """SQL for a costly column, which the optimizer must not copy into the filters that use it."""
+    return f"explode(array({sql})) AS {name}"
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -32,61 +50,59 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
-def _elements(stream: Stream) -> str:
-    lone_object = json_sql.let(
-        "lone",
-        json_sql.at("document", stream.container),
-        f"IF({json_sql.is_object('lone')}, array(lone), NULL)",
-    )
-    return f"coalesce({json_sql.at('document', stream.container, 'array<variant>')}, {lone_object})"
+def _elements(streams: Sequence[Stream], element_type: str) -> str:
+    def of_stream(stream: Stream) -> str:
+        lone_object = json_sql.let(
+            "lone",
+            json_sql.at("document", stream.container),
+            f"IF({json_sql.is_object('lone')}, array(CAST(lone AS {element_type})), NULL)",
+        )
+        return f"coalesce({json_sql.at('document', stream.container, f'array<{element_type}>')}, {lone_object})"
+
+    return by_stream(streams, of_stream)
+
+
+def _problem(streams: Sequence[Stream], is_usable: str = "elements IS NOT NULL") -> str:
+    return f"""CASE
+        WHEN {is_usable} THEN NULL
+        WHEN NOT {_is_among(streams)} THEN 'unknown_stream'
+        WHEN document IS NULL THEN 'invalid_json'
+        ELSE 'no_container'
+    END AS problem"""
 
 
 def _next_token(token_member: str) -> str:
-    whole_number = f"regexp_extract({json_sql.json_text('token')}, '^-?[1-9][0-9]*$', 0)"
+    exactly = json_sql.at(json_sql.parse("body"), token_member)
+    digits = json_sql.json_text(f"IF(schema_of_variant(token) = 'DOUBLE', {exactly}, token)")
     return json_sql.let(
         "token",
         json_sql.at("document", token_member),
-        f"nullif(coalesce({json_sql.as_string('token')}, {whole_number}), '')",
+        f"nullif(coalesce({json_sql.as_string('token')}, regexp_extract({digits}, '^-?[1-9][0-9]*$', 0)), '')",
     )
 
 
-def computed_once(sql: str) -> Column:
-    """A costly expression that the optimizer must not copy into the filters that use its result."""
-    return F.expr(f"explode(array({sql}))")
-
-
-def parse_pages(
-    pages: DataFrame, streams: Sequence[Stream] = STREAMS, token_member: str = TOKEN_MEMBER
-) -> DataFrame:
-    """Add what each page holds.
+def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
+    """Add what paging and monitoring need to know of each page.
 
-    ``elements`` are the items of the stream's container, or the container itself if it is an object.
-    A page is *usable* if it has such a container; otherwise ``problem`` says why not.
+    ``problem`` is null for a usable page, and else unknown_stream, invalid_json or no_container.
     ``next_token`` is the member ``token_member`` if that is non-empty text or a non-zero integer.
+    ``element_count`` and ``record_count`` are its sizes, and ``listed_ids`` its distinct non-empty ids.
     """
-    problem = (
-        F.when(~in_streams(streams), "unknown_stream")
-        .when(F.col("document").isNull(), "invalid_json")
-        .when(F.col("elements").isNull(), "no_container")
-    )
+    ids = f"transform(elements, element -> {json_sql.as_string('element.id')})"
     return (
-        pages.withColumn("document", computed_once(json_sql.parse("body")))
-        .withColumn("elements", computed_once(by_stream(streams, _elements)))
-        .withColumns(
-            {
-                "problem": problem,
-                "next_token": F.expr(f"IF(elements IS NULL, NULL, {_next_token(token_member)})"),
-            }
+        pages.selectExpr("*", computed_once(json_sql.parse("body", exact_numbers=False), "document"))
+        .selectExpr("*", computed_once(_elements(STREAMS, "struct<id: variant>"), "elements"))
+        .selectExpr(
+            "* EXCEPT (document, elements)",
+            _problem(STREAMS),
+            f"IF(elements IS NULL, NULL, {_next_token(token_member)}) AS next_token",
+            "array_size(elements) AS element_count",
+            "array_size(array_compact(elements)) AS record_count",
+            f"filter(array_distinct({ids}), id -> id != '') AS listed_ids",
         )
     )
 
 
-def record_count() -> Column:
-    """How many of a parsed page's elements are records, that is, objects."""
-    objects = f"filter(elements, element -> {json_sql.is_object('element')})"
-    return F.expr(f"coalesce(array_size({objects}), 0)")
-
-
 def request_events(pages: DataFrame) -> DataFrame:
     """What the pages say about first requests: a chain key, an ``event`` and the page that shows it.
 
@@ -95,15 +111,22 @@ def request_events(pages: DataFrame) -> DataFrame:
     """
     reports = {report.parent: report.name for report in REPORT_STREAMS}
     report_name = by_stream(list(reports), lambda parent: f"'{reports[parent]}'")
-    record_id = json_sql.as_string(json_sql.member("element", "id"))
-    ids = f"filter(array_distinct(transform(elements, element -> {record_id})), id -> id != '')"
-    due = f"transform({ids}, id -> ({report_name} AS stream_name, id AS parent_id, 'due' AS event))"
+    due = f"transform(listed_ids, id -> ({report_name} AS stream_name, id AS parent_id, 'due' AS event))"
     own = "array((stream_name, parent_id, IF(problem IS NULL, 'answered', 'failed') AS event))"
     events = f"""inline(concat(
         IF(request_token IS NULL, {own}, array()),
         IF(problem IS NULL AND {report_name} IS NOT NULL, {due}, array())))"""
-    telling = pages.where(F.col("request_token").isNull() | in_streams(list(reports)))
-    return parse_pages(telling).selectExpr("page_id", "fetched_at", "run_id", "account_id", events)
+    telling = pages.where(f"request_token IS NULL OR {_is_among(list(reports))}")
+    return skim_pages(telling).selectExpr("page_id", "fetched_at", "run_id", "account_id", events)
+
+
+def parse_pages(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
+    """Add each page's ``document``, its ``elements`` as VARIANT with exact numbers, and ``problem``."""
+    return (
+        pages.selectExpr("*", computed_once(json_sql.parse("body"), "document"))
+        .selectExpr("*", computed_once(_elements(streams, "variant"), "elements"))
+        .selectExpr("*", _problem(streams))
+    )
 
 
 def split_elements(parsed: DataFrame) -> DataFrame:
@@ -120,44 +143,60 @@ def split_elements(parsed: DataFrame) -> DataFrame:
 
 
 def record_column(stream: Stream) -> str:
-    """The column of ``typed_records`` that holds the stream's records."""
-    return f"{stream.name}_record"
-
-
-def _outline_column(stream: Stream) -> str:
-    return f"{stream.name}_outline"
+    """The column of ``typed_records`` that holds the stream's records. The reports share one."""
+    return "report_record" if stream.is_report else f"{stream.name}_record"
+
+
+def _plain_records(stream: Stream) -> str:
+    array_type = f"array<{stream.declared.simpleString()}>"
+    if stream.container:
+        return f"from_json(body, '{stream.container} {array_type}').{stream.container}"
+    return f"from_json(body, '{array_type}')"
+
+
+def _plain_or_sent_elements(pages: DataFrame, streams: Sequence[Stream]) -> DataFrame:
+    """Split the pages into structs that hold a record of a plain page, or else the VARIANT ``sent``."""
+    is_plain = by_stream(streams, lambda stream: f"body RLIKE r'{plain_page_pattern(stream)}'")
+    arrays = {"sent": _elements(streams, "variant")}
+    for column in dict.fromkeys(map(record_column, streams)):
+        own = [stream for stream in streams if record_column(stream) == column]
+        arrays[column] = f"IF(is_plain, {by_stream(own, _plain_records)}, NULL)"
+    return split_elements(
+        pages.selectExpr("*", computed_once(is_plain, "is_plain"))
+        .selectExpr("*", computed_once(f"IF(is_plain, NULL, {json_sql.parse('body')})", "document"))
+        .selectExpr("*", *(f"{array} AS {name}" for name, array in arrays.items()))
+        .selectExpr(
+            *PAGE_LINEAGE,
+            "body",
+            _problem(streams, "is_plain OR sent IS NOT NULL"),
+            *(f"coalesce({name}, array()) AS {name}" for name in arrays),
+        )
+        .selectExpr("*", f"arrays_zip({', '.join(arrays)}) AS elements")
+    )
 
 
 def typed_records(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
     """Type and check the elements of all ``streams`` in one pass, without a shuffle.
 
-    There is a row for each element and each unusable page. An element that is an object is in its
-    stream's ``record_column``. ``faults`` lists where it breaks the declared schema. ``sent`` keeps
+    There is a row for each element and each unusable page. A record is in its stream's
+    ``record_column``. ``faults`` lists where an element breaks the declared schema. ``sent`` keeps
     the JSON of an element with faults, and the body of an unusable page.
     """
-
-    def outline(stream: Stream) -> str:
-        return by_stream([stream], lambda _: records.outline("element", stream.declared))
-
-    def value(stream: Stream) -> str:
-        return records.typed(_outline_column(stream), stream.declared)
+    outlines, values = {}, {}
+    for stream in streams:
+        column = record_column(stream)
+        own = _is_among([each for each in streams if record_column(each) == column])
+        plain = records.stored(f"element.{column}", stream.declared)
+        outlines[f"{column}_outline"] = f"IF({own}, {records.outline('element.sent', stream.declared)}, NULL)"
+        values[column] = f"IF(element.sent IS NULL, {plain}, {records.typed(f'{column}_outline', stream.declared)})"
 
     def marks(stream: Stream) -> str:
-        columns = _outline_column(stream), record_column(stream)
-        return records.fault_marks("element", *columns, stream.declared)
-
-    faults = json_sql.let("marks", by_stream(streams, marks), records.faults("element", "marks"))
-    return (
-        split_elements(parse_pages(pages, streams))
-        .withColumns({_outline_column(stream): F.expr(outline(stream)) for stream in streams})
-        .withColumns({record_column(stream): F.expr(value(stream)) for stream in streams})
-        .withColumn("faults", F.expr(f"IF(element IS NULL, NULL, {faults})"))
-        .selectExpr(
-            *PAGE_LINEAGE,
-            "position",
-            "problem",
-            *map(record_column, streams),
-            "faults",
-            f"IF(faults IS NULL, unusable_body, {json_sql.json_text('element')}) AS sent",
-        )
-    )
+        column = record_column(stream)
+        return records.fault_marks("element.sent", f"{column}_outline", column, stream.declared)
+
+    faults = json_sql.let("marks", by_stream(streams, marks), records.faults("element.sent", "marks"))
+    rows = _plain_or_sent_elements(pages, streams)
+    for step in (outlines, values, {"faults": f"IF(element.sent IS NULL, NULL, {faults})"}):
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    sent = f"IF(faults IS NULL, unusable_body, {json_sql.json_text('element.sent')}) AS sent"
+    return rows.selectExpr(*PAGE_LINEAGE, "position", "problem", *values, "faults", sent)

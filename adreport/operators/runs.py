@@ -9,7 +9,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adreport.streams import Stream
+
+# Whether a report row, joined with ``run_windows``, starts inside its run's window.
+IN_RUN_WINDOW = "start_time >= window_start AND start_time < window_end"
+
 _DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The distinct non-empty parts of a run's comma list of accounts, trimmed of spaces.
+_ACCOUNTS = "array_except(transform(split(coalesce(ad_account_ids, ''), ','), id -> trim(id)), array(''))"
 
 
 @dataclass(frozen=True)
@@ -24,8 +31,7 @@ class DateWindow:
             parse_date(text)
 
     def contains(self, time: str) -> Column:
-        start, end = (F.lit(text).cast("timestamp") for text in (self.start, self.end))
-        return (F.col(time) >= start) & (F.col(time) < end)
+        return F.expr(f"{time} >= TIMESTAMP '{self.start}' AND {time} < TIMESTAMP '{self.end}'")
 
 
 def parse_date(text: str) -> date:
@@ -38,37 +44,33 @@ def parse_date(text: str) -> date:
 DEFAULT_WINDOW = DateWindow()
 
 
-def account_list() -> Column:
-    """The distinct non-empty parts of a run's comma list of accounts, trimmed of spaces."""
-    parts = F.transform(F.split(F.coalesce("ad_account_ids", F.lit("")), ","), lambda x: F.trim(x))
-    return F.array_distinct(F.array_remove(parts, ""))
-
-
 def run_accounts(runs: DataFrame) -> DataFrame:
     """One row for each run and each ``account_id`` that it names."""
-    return runs.withColumn("account_id", F.explode(account_list()))
+    return runs.selectExpr("*", f"explode({_ACCOUNTS}) AS account_id")
 
 
-def _setting_as_date(setting: str, default: str) -> Column:
-    text = F.coalesce(setting, F.lit(default))
-    return F.when(text.rlike(rf"^{_DATE_PATTERN}\z"), text.try_cast("date"))
+def _as_date(setting: str, default: str) -> str:
+    valid = rf"IF({setting} RLIKE r'^{_DATE_PATTERN}\z', try_cast({setting} AS DATE), NULL)"
+    return f"IF({setting} IS NULL, DATE '{default}', {valid})"
 
 
 def check_runs(runs: DataFrame, defaults: DateWindow = DEFAULT_WINDOW) -> DataFrame:
     """Resolve each run's accounts and window, and name the first ``problem`` with them."""
-    days = F.datediff("window_end", "window_start")
-    problem = (
-        F.when(F.col("account_count") == 0, "no_accounts")
-        .when(F.col("window_start").isNull(), "bad_start_date")
-        .when(F.col("window_end").isNull(), "bad_end_date")
-        .when(days <= 0, "empty_window")
-    )
-    return runs.select(
+    return runs.selectExpr(
         "run_id",
-        F.size(account_list()).alias("account_count"),
-        _setting_as_date("start_date", defaults.start).alias("window_start"),
-        _setting_as_date("end_date", defaults.end).alias("window_end"),
-    ).withColumns({"window_days": F.when(days < 0, 0).otherwise(days), "problem": problem})
+        f"size({_ACCOUNTS}) AS account_count",
+        f"{_as_date('start_date', defaults.start)} AS window_start",
+        f"{_as_date('end_date', defaults.end)} AS window_end",
+    ).selectExpr(
+        "*",
+        "IF(window_end < window_start, 0, datediff(window_end, window_start)) AS window_days",
+        """CASE
+            WHEN account_count = 0 THEN 'no_accounts'
+            WHEN window_start IS NULL THEN 'bad_start_date'
+            WHEN window_end IS NULL THEN 'bad_end_date'
+            WHEN window_end <= window_start THEN 'empty_window'
+        END AS problem""",
+    )
 
 
 def run_windows(runs: DataFrame, defaults: DateWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -77,9 +79,14 @@ def run_windows(runs: DataFrame, defaults: DateWindow = DEFAULT_WINDOW) -> DataF
     return windows.where("window_start IS NOT NULL AND window_end IS NOT NULL")
 
 
-def in_run_window() -> Column:
-    """Whether a report row, joined with ``run_windows``, starts inside its run's window."""
-    return F.expr("start_time >= window_start AND start_time < window_end")
+def request_mismatches(report: Stream) -> dict[str, str]:
+    """SQL for each way in which a report row, left-joined with ``run_windows``, was not asked for."""
+    return {
+        "wrong_entity_type": f"NOT entity_type <=> '{report.entity_type}'",
+        "not_requested": "entity_id IS NOT NULL AND NOT entity_id <=> parent_id",
+        "no_window": "window_start IS NULL",
+        "outside_window": f"NOT ({IN_RUN_WINDOW})",
+    }
 
 
 def finished_runs(runs: DataFrame) -> DataFrame:

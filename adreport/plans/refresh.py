@@ -12,7 +12,7 @@ from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, stack_streams
 from adreport.operators.merging import stored_months
 from adreport.operators.reports import keyed, report_month
-from adreport.operators.runs import finished_runs, in_run_window, run_windows
+from adreport.operators.runs import IN_RUN_WINDOW, finished_runs, run_windows
 from adreport.operators.snapshots import latest_snapshots, snapshot_rows, surviving_rows
 from adreport.sinks.warehouse import Warehouse, append, replace, replace_partitions
 from adreport.sources.tables import Tables
@@ -59,19 +59,22 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
     account_run = ["account_id", "run_id"]
     windows = run_windows(runs).join(finished_runs(runs), "run_id")
     days = keyed(log).select(*account_run, F.date_trunc("day", "start_time").alias("start_time"))
-    refreshes = join_on(days.distinct(), windows, ["run_id"]).where(in_run_window())
+    refreshes = join_on(days.distinct(), windows, ["run_id"]).where(IN_RUN_WINDOW)
     refreshes = refreshes.drop("start_time").distinct()
     if applied in warehouse:
         refreshes = refreshes.join(warehouse.read(applied), account_run, "anti")
     refreshes = materialize(refreshes)
 
-    rows = join_on(keyed(log), refreshes.select(*account_run), account_run, "semi")
-    rows, months, all_refreshes = rows.withColumn("month", report_month()), [], refreshes
+    rows, months, all_refreshes = keyed(log).withColumn("month", report_month()), [], refreshes
     if applied in warehouse:
         months = _months_in_reach(warehouse.partitions(table), refreshes)
+        rows = join_on(rows, refreshes.select(*account_run), account_run, "semi")
         rows = rows.unionByName(stored_months(warehouse, table, months))
         all_refreshes = refreshes.unionByName(warehouse.read(applied))
-    rows = latest_by_key(surviving_rows(rows, all_refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
+
+    # The survivors are chosen by ids and times alone, so the stats are shuffled only once.
+    chosen = latest_by_key(surviving_rows(rows, all_refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
+    rows = rows.dropDuplicates(["record_id"]).join(chosen.select("record_id"), "record_id")
     warehouse.commit(replace_partitions(table, rows, "month", months), append(applied, refreshes))
     return warehouse.read(table).select("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
 

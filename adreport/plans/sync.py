@@ -9,10 +9,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adreport.folders import materialize
 from adreport.functions.metrics import only_metrics
 from adreport.operators.catalog import Catalog
-from adreport.operators.keys import PAGE_ORDER, latest_by_key, stack_streams
-from adreport.operators.loading import Load, with_scope_reason
+from adreport.operators.keys import PAGE_ORDER, join_on, latest_by_key, stack_streams, union_all
+from adreport.operators.loading import ELEMENT, Load, out_of_scope
 from adreport.operators.merging import stream_table
 from adreport.operators.reports import is_one_day, report_day
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, check_runs, run_windows
@@ -60,6 +61,11 @@ class SyncSettings:
     page_format: str = "json"
 
 
+def _current(stream: Stream, records: DataFrame, settings: SyncSettings) -> DataFrame:
+    newest = latest_by_key(records, stream.keys, PAGE_ORDER)
+    return settings.hooks[stream.name](newest) if stream.name in settings.hooks else newest
+
+
 def _mapped_tables(stream: Stream, rows: DataFrame, settings: SyncSettings) -> list[Change]:
     rows = settings.catalog.prune(rows, stream)
     maps = [each for each in settings.stream_maps if each.stream == stream]
@@ -67,56 +73,48 @@ def _mapped_tables(stream: Stream, rows: DataFrame, settings: SyncSettings) -> l
     return mapped or [stream_table(stream, rows)]
 
 
-def run_sync(
-    spark: SparkSession, pages_dir: str, output_dir: str | None, settings: SyncSettings
-) -> Warehouse:
+def _period_warnings(records: DataFrame) -> DataFrame:
+    return records.where(~is_one_day()).selectExpr(
+        "*", "'$' AS path", "'not_one_day' AS rule", "to_json(struct(start_time, end_time)) AS sent"
+    )
+
+
+def run_sync(spark: SparkSession, pages_dir: str, output_dir: str | None, settings: SyncSettings) -> Warehouse:
     """Load a folder of page files into one table per selected stream, replacing the earlier ones.
 
     Each key gets its most recently fetched record, so page order and repeats change nothing. Bad
     input never stops the sync: rejected pages and elements go to ``quarantine``, faulty values to
     ``warnings``, and runs with bad settings to ``run_problems``. All tables appear together.
     """
-    strict = settings.runs is not None
-    pages = read_pages(spark, pages_dir, settings.page_format)
-    load = Load(pages, settings.catalog.streams_to_read, need_stats=strict)
-    changes, windows = [], None
+    strict, windows, changes = settings.runs is not None, None, []
     if strict:
         windows = run_windows(settings.runs, settings.default_window)
         checked = check_runs(settings.runs, settings.default_window)
         changes.append(replace("run_problems", checked.where("problem IS NOT NULL")))
 
-    current, out_of_scope, odd_periods = {}, [], []
-    for stream in load.streams:
-        if stream.is_report:
-            asked = load.records(stream, "stream_name", "parent_id")
-            judged = with_scope_reason(asked, stream, current[stream.parent], windows)
-            out_of_scope.append(judged.where("reason IS NOT NULL").withColumn("sent", record_json(stream)))
-            odd_periods.append(_period_warnings(asked))
-            records = judged.where("reason IS NULL").drop("stream_name", "parent_id", "reason")
-            if strict:
-                records = records.withColumn("stats", only_metrics(settings.metrics))
-        else:
-            records = load.records(stream)
-        current[stream] = latest_by_key(records, stream.keys, PAGE_ORDER)
-        if stream.name in settings.hooks:
-            current[stream] = settings.hooks[stream.name](current[stream])
-
-    for stream in reversed(settings.catalog.streams):
+    pages = read_pages(spark, pages_dir, settings.page_format)
+    load = Load(pages, settings.catalog.streams_to_read, need_stats=strict)
+    reports = [stream for stream in load.streams if stream.is_report]
+    current = {each: _current(each, load.records(each), settings) for each in load.streams if each not in reports}
+
+    rejected, odd_periods = [], []
+    if reports:
+        verdicts = union_all(out_of_scope(load, each, current[each.parent], windows) for each in reports)
+        verdicts = materialize(verdicts)
+    for report in reports:
+        landed = load.records(report, "stream_name", "parent_id")
+        rejected.append(join_on(landed, verdicts, ELEMENT).withColumn("sent", record_json(report)))
+        odd_periods.append(_period_warnings(landed))
+        kept = join_on(load.records(report), verdicts, ELEMENT, "anti")
+        kept = kept.withColumn("stats", only_metrics(settings.metrics)) if strict else kept
+        current[report] = _current(report, kept, settings)
+
+    for stream in settings.catalog.streams:
         changes += _mapped_tables(stream, current[stream], settings)
     return Warehouse(spark, output_dir).commit(
-        replace("quarantine", load.quarantine(*out_of_scope)),
-        replace("warnings", load.warnings(*odd_periods)),
         *changes,
-    )
-
-
-def _period_warnings(records: DataFrame) -> DataFrame:
-    return records.where(~is_one_day()).withColumns(
-        {
-            "path": F.lit("$"),
-            "rule": F.lit("not_one_day"),
-            "sent": F.to_json(F.struct("start_time", "end_time")),
-        }
+        replace("quarantine", load.quarantine(*rejected)),
+        replace("warnings", load.warnings(*odd_periods)),
     )
 
 

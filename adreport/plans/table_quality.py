@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adreport.functions.sketches import distinct_sketch
 from adreport.operators.keys import has_key, join_on, stack_streams, union_all
 from adreport.operators.reports import is_one_day, keyed, report_day, to_entries
-from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, in_run_window, run_windows
+from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, request_mismatches, run_windows
 from adreport.sinks.warehouse import Warehouse, replace, save_table
 from adreport.sources.tables import Tables
 from adreport.streams import (
@@ -51,14 +51,9 @@ def _with_broken_rules(tables: Tables, report: Stream) -> DataFrame:
     listed = tables.log(report.parent).withColumnRenamed("id", "entity_id").select(*request)
     rows = join_on(tables.log(report), run_windows(tables.runs()), ["run_id"], "left")
     rows = join_on(rows, listed.distinct().withColumn("is_listed", F.lit(True)), request, "left")
-    has_entity = F.col("entity_id").isNotNull()
-    rules = {
+    rules = {name: F.expr(condition) for name, condition in request_mismatches(report).items()} | {
         "null_key": ~has_key(report),
-        "wrong_entity_type": ~F.col("entity_type").eqNullSafe(report.entity_type),
-        "not_requested": has_entity & ~F.col("entity_id").eqNullSafe(F.col("parent_id")),
-        "unlisted_parent": has_entity & F.col("is_listed").isNull(),
-        "no_window": F.col("window_start").isNull(),
-        "outside_window": ~in_run_window(),
+        "unlisted_parent": F.expr("entity_id IS NOT NULL AND is_listed IS NULL"),
         "not_one_day": F.col("end_time").isNotNull() & ~is_one_day(),
     }
     broken = F.array_compact(F.array(*(F.when(applies, name) for name, applies in rules.items())))

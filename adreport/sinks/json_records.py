@@ -4,40 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from adreport.functions import json_sql, records
 from adreport.sources.pages import LOSSLESS_JSON
-from adreport.streams import FREE_FORM, Stream, stored_type
+from adreport.streams import Stream, stored_type
 
 # JSON allows these unescaped, but some line readers break lines at them.
 _UNICODE_LINE_BREAKS = (0x0085, 0x2028, 0x2029)
 
 
-def _has_free_form(declared: DataType) -> bool:
-    if isinstance(declared, StructType):
-        return any(_has_free_form(field.dataType) for field in declared)
-    return declared == FREE_FORM
-
-
-def _object(declared: StructType, prefix: str = "") -> str:
-    """A struct of the declared fields in which free-form text is an object again."""
-    members = []
-    for field in declared:
-        value = f"{prefix}`{field.name}`"
-        if field.dataType == FREE_FORM:
-            value = json_sql.at(json_sql.parse(value))
-        elif _has_free_form(field.dataType):
-            value = f"IF({value} IS NULL, NULL, {_object(field.dataType, f'{value}.')})"
-        members.append(f"'{field.name}', {value}")
-    return f"named_struct({', '.join(members)})"
+def _as_object(text: str) -> str:
+    return json_sql.at(json_sql.parse(text))
 
 
 def record_json(stream: Stream) -> Column:
     """A row's declared fields as one JSON object on one line."""
     options = ", ".join(f'"{name}", "{value}"' for name, value in LOSSLESS_JSON.items())
-    text = f"to_json({_object(stream.declared)}, map({options}))"
-    if _has_free_form(stream.declared):
+    fields = (
+        f"{records.map_free_form(field.name, field.dataType, _as_object)} AS {field.name}"
+        for field in stream.declared
+    )
+    text = f"to_json(struct({', '.join(fields)}), map({options}))"
+    if records.has_free_form(stream.declared):
         text = json_sql.unbox_numbers(text)
     for code_point in _UNICODE_LINE_BREAKS:
         escape = rf"\u{code_point:04x}"
@@ -47,10 +35,10 @@ def record_json(stream: Stream) -> Column:
 
 def json_record(text: str, stream: Stream) -> Column:
     """The typed record, as a struct, that ``record_json`` wrote into the column ``text``."""
-    if not _has_free_form(stream.declared):
+    if not records.has_free_form(stream.declared):
         return F.from_json(text, stored_type(stream.declared))
     # from_json is faster, but it would pass the numbers in a free-form object through a float.
-    outline = records.outline(json_sql.at(json_sql.parse(text)), stream.declared)
+    outline = records.outline(_as_object(text), stream.declared)
     return F.expr(json_sql.let("outline", outline, records.typed("outline", stream.declared)))
 
 

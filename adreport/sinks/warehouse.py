@@ -109,7 +109,7 @@ class Warehouse:
         if len(set(tables)) < len(tables) or not all(table.isidentifier() for table in tables):
             raise ValueError(f"table names must be distinct identifiers, got {tables}")
         write_one = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor(max_workers=8) as pool:
+        with ThreadPoolExecutor(max_workers=12) as pool:
             entries = list(pool.map(write_one, changes))
         self._tables.update(zip(tables, entries))
 

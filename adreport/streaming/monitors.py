@@ -16,14 +16,7 @@ from adreport.folders import materialize
 from adreport.operators.chains import page_links, walk_chains
 from adreport.operators.keys import latest_by_key, union_all
 from adreport.operators.ordering import in_order
-from adreport.operators.pages import (
-    by_stream,
-    distinct_pages,
-    in_streams,
-    parse_pages,
-    record_count,
-    request_events,
-)
+from adreport.operators.pages import by_stream, distinct_pages, in_streams, request_events, skim_pages
 from adreport.sinks.warehouse import Warehouse, append, replace
 from adreport.sources.pages import spread
 from adreport.streaming.runner import append_changes, current_states, related_rows, start
@@ -50,12 +43,12 @@ def monitor_landing(pages: DataFrame, output_dir: str, interval: str | None = No
     hourly = pages.withColumn("hour_start", F.date_trunc("hour", "fetched_at"))
     per_page = {
         "page_count": F.lit(1),
-        "unusable_pages": F.col("problem").isNotNull().cast("int"),
-        "empty_pages": (F.array_size("elements") == 0).cast("int"),
-        "record_count": record_count(),
+        "unusable_pages": F.expr("int(problem IS NOT NULL)"),
+        "empty_pages": F.expr("int(element_count = 0)"),
+        "record_count": F.col("record_count"),
         "body_bytes": F.octet_length("body"),
     }
-    measured = parse_pages(hourly).withColumns(per_page).select("page_id", *_HOUR, *per_page)
+    measured = skim_pages(hourly).withColumns(per_page).select("page_id", *_HOUR, *per_page)
     deliveries = hourly.select(*_HOUR, F.lit(1).alias("deliveries"))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("deliveries", *per_page))
     hours = union_all([distinct_pages(measured), deliveries]).groupBy(*_HOUR).agg(*sums)
@@ -100,7 +93,7 @@ def _with_history(warehouse: Warehouse, table: str, arrived: DataFrame) -> DataF
 
 
 def _update_chains(pages: DataFrame, warehouse: Warehouse) -> None:
-    arrived = materialize(page_links(spread(pages), record_count().alias("record_count")))
+    arrived = materialize(page_links(spread(pages), "record_count"))
     states = materialize(chain_states_of(_with_history(warehouse, "chain_pages", arrived)))
     warehouse.write(
         append("chain_pages", arrived),

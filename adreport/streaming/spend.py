@@ -1,12 +1,13 @@
 """Live totals and budget alerts from a stream of ad report rows.
 
 The source restates days, so a streaming sum would count a day once for each fetch. These queries
-keep each ad day's newest figures in a table, and sum again only the months that a batch touches.
+keep each ad day's newest figures in a table, and sum again only what a batch touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,55 +15,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adreport.folders import materialize
 from adreport.functions.metrics import as_doubles, totals
-from adreport.operators.hierarchy import ad_set_daily_spend, look_up, with_lifetime_budget
+from adreport.operators.hierarchy import look_up, with_lifetime_budget
 from adreport.operators.keys import LOG_ORDER, join_on, union_all
 from adreport.operators.merging import months_of, stored_months, upsert_months
 from adreport.operators.reports import metric_versions, report_day
-from adreport.sinks.warehouse import Warehouse, append, replace, replace_partitions
+from adreport.sinks.warehouse import Change, Warehouse, append, replace, replace_partitions
 from adreport.streaming.runner import start
 
 _TOTALED = ("impressions", "clicks", "spend", "revenue")
 _ALERT = ["ad_set_id", "threshold_percent"]
 
 
-def _maintain_sums(
-    batch: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    figures: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge a batch into the ad days behind ``table``, and write its daily sums of those months."""
-    arrived = materialize(metric_versions(batch, [figure.upper() for figure in figures]))
-    months, ad_days = months_of(arrived), f"{table}_ad_days"
-    warehouse.write(upsert_months(warehouse, ad_days, arrived, months, LOG_ORDER))
-    sums = summarize(stored_months(warehouse, ad_days, months).withColumn("day", report_day()))
-    sums = sums.withColumn("month", F.trunc("day", "month"))
-    warehouse.write(replace_partitions(table, sums, "month", months))
+def _merge_ad_days(warehouse: Warehouse, table: str, arrived: DataFrame) -> tuple[list[str], DataFrame]:
+    """Merge a batch into a table of ad days. Returns the months it touches, and all their ad days."""
+    months = months_of(arrived)
+    warehouse.write(upsert_months(warehouse, table, arrived, months, LOG_ORDER))
+    return months, stored_months(warehouse, table, months).withColumn("day", report_day())
 
 
-def total_account_days(rows: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep daily totals per account in which a restated ad day replaces its earlier figures."""
+def _replace_months(table: str, days: DataFrame, months: Sequence[str]) -> Change:
+    return replace_partitions(table, days.withColumn("month", F.trunc("day", "month")), "month", months)
 
-    def per_account(ad_days: DataFrame) -> DataFrame:
-        count = F.count("*").alias("report_rows")
-        return ad_days.groupBy("account_id", "day").agg(count, *totals(*_TOTALED))
 
-    def update(batch: DataFrame, warehouse: Warehouse) -> None:
-        _maintain_sums(batch, warehouse, "account_days", _TOTALED, per_account)
+def _update_totals(batch: DataFrame, warehouse: Warehouse) -> None:
+    arrived = materialize(metric_versions(batch, [figure.upper() for figure in _TOTALED]))
+    months, ad_days = _merge_ad_days(warehouse, "totaled_ad_days", arrived)
+    sums = ad_days.groupBy("account_id", "day").agg(F.count("*").alias("report_rows"), *totals(*_TOTALED))
+    warehouse.write(_replace_months("account_days", sums, months))
 
-    return start(rows, "account_days", output_dir, update, interval)
+
+def total_account_days(rows: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Keep daily totals per account in which a restated ad day replaces its earlier figures."""
+    return start(rows, "account_days", output_dir, _update_totals, interval)
 
 
 def account_days(warehouse: Warehouse) -> DataFrame:
     return warehouse.read("account_days").select("account_id", "day", "report_rows", *as_doubles(*_TOTALED))
 
 
-def reached_thresholds(daily_spend: DataFrame, ad_sets: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """One row for each share of its lifetime budget that an ad set has spent, and when it got there."""
+def reached_thresholds(ad_days: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """One row for each share of its ``budget`` that an ad set has spent, and the day it got there."""
     so_far = Window.partitionBy("ad_set_id").orderBy("day")
     return (
-        look_up(daily_spend, "ad_set_id", with_lifetime_budget(ad_sets), "budget", how="inner")
+        ad_days.groupBy("ad_set_id", "budget", report_day())
+        .agg(*totals("spend"))
         .withColumn("spend_to_date", F.sum("spend").over(so_far))
         .withColumn("threshold_percent", F.explode(F.lit(list(percents))))
         .withColumn("threshold", F.expr("budget * threshold_percent * 0.01"))
@@ -76,6 +72,28 @@ def reached_thresholds(daily_spend: DataFrame, ad_sets: DataFrame, percents: Seq
     )
 
 
+def _alert_events(before: DataFrame, after: DataFrame) -> DataFrame:
+    return union_all(
+        has.join(lacks, _ALERT, "anti").withColumn("event", F.lit(event))
+        for event, has, lacks in (("raised", after, before), ("withdrawn", before, after))
+    )
+
+
+def _update_alerts(batch: DataFrame, warehouse: Warehouse, funded_ads: DataFrame, percents: Sequence[int]) -> None:
+    arrived = materialize(metric_versions(batch, ["SPEND"]))
+    _merge_ad_days(warehouse, "budgeted_ad_days", arrived)
+    touched = look_up(arrived, "entity_id", funded_ads, "ad_set_id", how="inner").select("ad_set_id").distinct()
+    their_ads = join_on(funded_ads, touched, ["ad_set_id"], "semi")
+    ad_days = look_up(warehouse.read("budgeted_ad_days"), "entity_id", their_ads, "ad_set_id", "budget", how="inner")
+    after = materialize(reached_thresholds(ad_days, percents))
+    standing = budget_alerts(warehouse) if "budget_alerts" in warehouse else after.where("false")
+    events = _alert_events(standing.join(touched, "ad_set_id", "semi"), after)
+    warehouse.write(
+        replace("budget_alerts", standing.join(touched, "ad_set_id", "anti").unionByName(after)),
+        append("budget_alert_events", events.withColumn("commit_no", F.lit(warehouse.version + 1))),
+    )
+
+
 def watch_budgets(
     rows: DataFrame,
     ads: DataFrame,
@@ -86,25 +104,13 @@ def watch_budgets(
 ) -> StreamingQuery:
     """Keep ``budget_alerts`` current: the ad sets that have spent a share of their lifetime budget.
 
-    ``ads`` and ``ad_sets`` are current rows, read once at the start. A restatement can take spend
-    back under a threshold, so ``budget_alert_events`` logs alerts as raised and as withdrawn.
+    ``ads`` and ``ad_sets`` are current rows, read once at the start. A batch judges again only the
+    ad sets that it has rows for. A restatement can take spend back under a threshold, so
+    ``budget_alert_events`` logs alerts as raised and as withdrawn.
     """
-    ads = materialize(ads.select("id", "ad_set_id"))
-    ad_sets = materialize(ad_sets.select("id", "budget"))
-
-    def update(batch: DataFrame, warehouse: Warehouse) -> None:
-        _maintain_sums(batch, warehouse, "ad_set_days", ["spend"], lambda days: ad_set_daily_spend(days, ads))
-        standing = reached_thresholds(warehouse.read("ad_set_days"), ad_sets, percents)
-        before = budget_alerts(warehouse) if "budget_alerts" in warehouse else standing.where("false")
-        warehouse.write(replace("budget_alerts", standing))
-        after = budget_alerts(warehouse)
-        events = union_all(
-            join_on(has, lacks.select(*_ALERT), _ALERT, "anti").withColumn("event", F.lit(event))
-            for event, has, lacks in (("raised", after, before), ("withdrawn", before, after))
-        )
-        events = events.withColumn("commit_no", F.lit(warehouse.version + 1))
-        warehouse.write(append("budget_alert_events", events))
-
+    budgets = with_lifetime_budget(ad_sets)
+    funded_ads = materialize(look_up(ads.select("id", "ad_set_id"), "ad_set_id", budgets, "budget", how="inner"))
+    update = partial(_update_alerts, funded_ads=funded_ads, percents=percents)
     return start(rows, "budget_alerts", output_dir, update, interval)
 
 
