@@ -6,6 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,16 +32,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def _entries(self):
-        return self._files.listStatus(self._handle) if self.exists() else []
-
     def entry_count(self) -> int:
-        return len(self._entries())
+        return len(self._files.listStatus(self._handle)) if self.exists() else 0
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that Spark's readers would not skip as hidden."""
-        names = (entry.getPath().getName() for entry in self._entries())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def names(self, depth: int = 1) -> list[str]:
+        """The sorted paths that lie ``depth`` levels down, except those that Spark treats as hidden."""
+        entries = self._files.globStatus(self._handle.suffix("/*" * depth)) or []
+        paths = (entry.getPath().toString().split("/")[-depth:] for entry in entries)
+        return sorted("/".join(path) for path in paths if not any(name[0] in "_." for name in path))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._handle.suffix(f"/{name}"))
@@ -63,6 +64,9 @@ class Folder:
             raise FileExistsError(f"cannot create {target.path}/{new_name}")
 
 
+_scratch_scope: ContextVar[list[Folder]] = ContextVar("scratch_scope")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -82,12 +86,29 @@ def new_work_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def new_scratch_folder(spark: SparkSession) -> Folder:
-    """A new work folder that is removed when the application ends."""
+    """A new work folder that is removed when the ``scratch_scope`` or else the application ends."""
     folder = new_work_folder(spark, "scratch").create()
-    folder._files.deleteOnExit(folder._handle)
+    scope = _scratch_scope.get(None)
+    if scope is None:
+        folder._files.deleteOnExit(folder._handle)
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that batch after batch adds nothing up."""
+    made: list[Folder] = []
+    token = _scratch_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        for folder in made:
+            folder._files.delete(folder._handle, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table in the shared folder, and read that table.
 

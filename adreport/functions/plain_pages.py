@@ -8,6 +8,7 @@ members, just takes the checked way.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
@@ -51,32 +52,41 @@ def _other_members(known: Iterable[str], depth: int) -> str:
     return f"(?:{_member(unknown, value)})*+"
 
 
-def _field(field: StructField) -> str:
-    value = f'"(?:{"|".join(METRICS)})"' if field.name == "field_type" else _value(field.dataType)
+def _field(field: StructField, allow_undeclared: bool) -> str:
+    value = _value(field.dataType, allow_undeclared)
+    if field.name == "field_type":
+        value = f'"(?:{"|".join(METRICS)})"'
     return _member(field.name, f"{value}|null" if field.nullable else value)
 
 
-def _value(declared: DataType) -> str:
+def _value(declared: DataType, allow_undeclared: bool) -> str:
     if isinstance(declared, ArrayType):
-        return _array(_value(declared.elementType))
+        return _array(_value(declared.elementType, allow_undeclared))
     if declared == FREE_FORM:
         return _object(_other_members((), _FREE_FORM_DEPTH - 1))
     if not isinstance(declared, StructType):
         return {TEXT: _STRING, WHOLE: _INTEGER, AMOUNT: _DECIMAL, TIME: _INSTANT}[declared]
-    required = [field for field in declared if field.metadata.get("required")]
-    if not required:
-        return _object(f"(?:{'|'.join(map(_field, declared))})*+")
+    members = {_field(field, allow_undeclared): field.metadata.get("required") for field in declared}
+    if not any(members.values()):
+        return _object(f"(?:{'|'.join(members)})*+")
     # A pattern can only insist on a member if it knows where that member stands.
-    in_order = (_field(field) if field in required else f"(?:{_field(field)})?+" for field in declared)
-    return _object("".join(in_order) + _other_members(declared.names, 1))
+    in_order = "".join(member if required else f"(?:{member})?+" for member, required in members.items())
+    return _object(in_order + (_other_members(declared.names, 1) if allow_undeclared else ""))
 
 
-def plain_page_pattern(stream: Stream) -> str:
-    """A Java regular expression for the stream's plain pages. It takes time linear in the page."""
-    record = _value(stream.declared)
+def _page(stream: Stream, record: str, other_members: str) -> str:
+    page = f"(?:{record}|{_array(record)})"
     if stream.container:
-        others = _other_members([stream.container], 1)
-        page = _object(others + _member(stream.container, _array(record)) + others)
-    else:
-        page = f"(?:{record}|{_array(record)})"
-    return rf"\A{_SPACE}{page}{_SPACE}\z"
+        page = _object(other_members + _member(stream.container, _array(record)) + other_members)
+    return rf"body RLIKE r'\A{_SPACE}{page}{_SPACE}\z'"
+
+
+def is_plain(stream: Stream) -> str:
+    """SQL that is true only if ``body`` is a plain page of the stream. It takes linear time."""
+    return _page(stream, _value(stream.declared, True), _other_members([stream.container], 1))
+
+
+def is_plain_and_declared(stream: Stream, token_member: str) -> str:
+    """Like ``is_plain``, but also false if the page has a member that is not declared."""
+    token = _member(re.escape(token_member), f"{_STRING}|{_INTEGER}|null")
+    return _page(stream, _value(stream.declared, False), f"(?:{token})?+")

@@ -15,8 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adreport.functions import json_sql, records
-from adreport.functions.plain_pages import plain_page_pattern
+from adreport.functions import json_sql, plain_pages, records
 from adreport.streams import REPORT_STREAMS, STREAMS, Stream
 
 TOKEN_MEMBER = "next_page"
@@ -156,13 +155,12 @@ def _plain_records(stream: Stream) -> str:
 
 def _plain_or_sent_elements(pages: DataFrame, streams: Sequence[Stream]) -> DataFrame:
     """Split the pages into structs that hold a record of a plain page, or else the VARIANT ``sent``."""
-    is_plain = by_stream(streams, lambda stream: f"body RLIKE r'{plain_page_pattern(stream)}'")
     arrays = {"sent": _elements(streams, "variant")}
     for column in dict.fromkeys(map(record_column, streams)):
         own = [stream for stream in streams if record_column(stream) == column]
         arrays[column] = f"IF(is_plain, {by_stream(own, _plain_records)}, NULL)"
     return split_elements(
-        pages.selectExpr("*", computed_once(is_plain, "is_plain"))
+        pages.selectExpr("*", computed_once(by_stream(streams, plain_pages.is_plain), "is_plain"))
         .selectExpr("*", computed_once(f"IF(is_plain, NULL, {json_sql.parse('body')})", "document"))
         .selectExpr("*", *(f"{array} AS {name}" for name, array in arrays.items()))
         .selectExpr(

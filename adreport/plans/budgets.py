@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adreport.functions.metrics import as_doubles, from_micros, ratio, totals
-from adreport.operators.hierarchy import (
-    ad_set_daily_spend,
-    ads_with_ad_sets,
-    look_up,
-    with_lifetime_budget,
-)
+from adreport.operators.hierarchy import ad_set_daily_spend, ads_with_ad_sets, look_up, with_lifetime_budget
 from adreport.operators.intervals import with_version_in_force
 from adreport.operators.keys import LOG_ORDER
 from adreport.sources.tables import Tables

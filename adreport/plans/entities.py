@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adreport.folders import materialize
 from adreport.functions.text import link_host, link_scheme

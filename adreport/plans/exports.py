@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adreport.folders import materialize
 from adreport.functions import json_sql
@@ -67,10 +66,10 @@ def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     load = Load(distinct_pages(Tables(spark, data_dir).pages()), need_key=False, need_stats=False)
     lines = {each: load.records(each).select(record_json(each).alias("line")) for each in STREAMS}
     warehouse = Warehouse(spark, output_dir).commit(
-        *(replace(stream.name, rows, file_format="text") for stream, rows in lines.items()),
+        *(replace(f"{stream.name}_jsonl", rows, file_format="text") for stream, rows in lines.items()),
         replace("quarantine", load.quarantine()),
     )
-    return stack_streams(STREAMS, lambda stream: _describe_lines(warehouse.read(stream.name), stream))
+    return stack_streams(STREAMS, lambda each: _describe_lines(warehouse.read(f"{each.name}_jsonl"), each))
 
 
 def new_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -93,11 +92,11 @@ def sync_to_packed_warehouse(
     load = Load(pages, need_stats=False)
     packed = {each: pack(load.records(each, "stream_name"), each) for each in STREAMS}
     warehouse.commit(
-        *(append(stream.name, normalize_names(rows)) for stream, rows in packed.items()),
+        *(append(f"packed_{stream.name}", normalize_names(rows)) for stream, rows in packed.items()),
         append("quarantine", load.quarantine()),
         append("loaded_pages", pages.select("page_id", "run_id", "stream_name")),
     )
     lineage = ("page_id", "position", "stream_name", "run_id", "account_id", "fetched_at")
-    return union_all(warehouse.read(stream.name) for stream in STREAMS).select(
+    return union_all(warehouse.read(f"packed_{stream.name}") for stream in STREAMS).select(
         *lineage, "record_key", "start_time", "end_time", "data"
     )

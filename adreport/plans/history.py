@@ -14,14 +14,7 @@ from adreport.operators.runs import parse_date
 from adreport.operators.snapshots import latest_snapshots, snapshot_changes
 from adreport.sinks.warehouse import save_table
 from adreport.sources.tables import Tables
-from adreport.streams import (
-    AD_REPORT,
-    AD_SETS,
-    ADDITIVE_METRICS,
-    CAMPAIGN_REPORT,
-    ENTITY_STREAMS,
-    REPORT_KEY,
-)
+from adreport.streams import AD_REPORT, AD_SETS, ADDITIVE_METRICS, CAMPAIGN_REPORT, ENTITY_STREAMS, REPORT_KEY
 
 _LAGGING_METRICS = ("IMPRESSIONS", "CLICKS", "PAGE_VIEWS", "LEADS", "SIGN_UPS", "PURCHASES")
 

@@ -11,12 +11,12 @@ from adreport.folders import materialize
 from adreport.functions.text import null_if_empty, squeeze_spaces
 from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import union_all
-from adreport.operators.merging import stream_table
 from adreport.operators.stream_maps import read_stream_maps
 from adreport.plans.sync import RecordHook
+from adreport.sinks.stream_tables import StreamTable
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
-from adreport.streams import CAMPAIGN_REPORT, CAMPAIGNS, Stream
+from adreport.streams import CAMPAIGN_REPORT, Stream
 
 _CONFIG = Path(__file__).parent / "config"
 
@@ -74,12 +74,15 @@ def tidy_unarchived(records: DataFrame) -> DataFrame:
 def write_hooked(
     tables: Tables, output_dir: str | None, report: Stream, hook: RecordHook = keep_records
 ) -> Warehouse:
-    """Write the report's current parents as the hook leaves them, and only their report rows."""
+    """Write the report's current parents as the hook leaves them, and only their report rows.
+
+    The tables are named ``kept_<stream>``.
+    """
     warehouse = Warehouse(tables.spark, output_dir)
-    warehouse.write(stream_table(report.parent, hook(tables.current(report.parent))))
-    kept = warehouse.read(report.parent.name)
-    rows = look_up(tables.current(report), "entity_id", kept, how="semi")
-    return warehouse.commit(stream_table(report, rows))
+    parents, days = (StreamTable(warehouse, each, f"kept_{each.name}") for each in (report.parent, report))
+    warehouse.write(parents.replace(hook(tables.current(report.parent))))
+    kept = warehouse.read(parents.name)
+    return warehouse.commit(days.replace(look_up(tables.current(report), "entity_id", kept, how="semi")))
 
 
 def record_hook_campaigns(
@@ -87,9 +90,9 @@ def record_hook_campaigns(
 ) -> DataFrame:
     """Write the unarchived campaigns with tidy names, and count the report rows that follow them."""
     warehouse = write_hooked(Tables(spark, data_dir), output_dir, CAMPAIGN_REPORT, tidy_unarchived)
-    counts = warehouse.read(CAMPAIGN_REPORT.name).groupBy(F.col("entity_id").alias("id")).count()
+    counts = warehouse.read("kept_campaign_daily_report").groupBy(F.col("entity_id").alias("id")).count()
     return (
-        warehouse.read(CAMPAIGNS.name)
+        warehouse.read("kept_campaigns")
         .join(counts, "id", "left")
         .selectExpr("id", "account_id", "name", "status", "coalesce(count, 0) AS report_rows")
     )

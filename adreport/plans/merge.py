@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adreport.functions.metrics import metric
 from adreport.operators.keys import current_rows, has_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
-from adreport.operators.merging import merge_actions, stream_table, upsert
+from adreport.sinks.stream_tables import StreamTable, merge_actions
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
@@ -19,11 +19,11 @@ from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
 def _seed_from_logs(warehouse: Warehouse, tables: Tables, streams: Sequence[Stream]) -> None:
     """Start each table that the warehouse lacks from the current rows of its log."""
     no_page = {"page_id": F.lit(None).cast("long"), "position": F.lit(None).cast("int")}
-    seeds = [
-        stream_table(each, tables.current(each).withColumns(no_page).select(*LINEAGE, *each.fields))
-        for each in streams
-        if each.name not in warehouse
-    ]
+    seeds = []
+    for stream in streams:
+        if stream.name not in warehouse:
+            rows = tables.current(stream).withColumns(no_page).select(*LINEAGE, *stream.fields)
+            seeds.append(StreamTable(warehouse, stream).replace(rows))
     if seeds:
         warehouse.commit(*seeds)
 
@@ -42,7 +42,7 @@ def _merge_landed(
         streams, lambda each: merge_actions(warehouse.read(each.name), load.records(each), each)
     )
     warehouse.commit(
-        *(upsert(warehouse, stream, load.records(stream)) for stream in streams),
+        *(StreamTable(warehouse, stream).upsert(load.records(stream)) for stream in streams),
         replace("merge_actions", actions),
         replace("quarantine", load.quarantine()),
     )
@@ -87,11 +87,12 @@ def compact_report_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Compact both report logs to the most recently fetched row of each key."""
-    tables = Tables(spark, data_dir)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     unkeyed = stack_streams(REPORT_STREAMS, lambda each: tables.log(each).where(~has_key(each)))
-    warehouse = Warehouse(spark, output_dir).commit(
-        *(stream_table(stream, compact(tables.log(stream), stream)) for stream in REPORT_STREAMS),
+    compacted = {each: StreamTable(warehouse, each, f"compacted_{each.log_table}") for each in REPORT_STREAMS}
+    warehouse.commit(
+        *(table.replace(compact(tables.log(stream), stream)) for stream, table in compacted.items()),
         replace("unkeyed_report_rows", unkeyed.dropDuplicates(["stream_name", "record_id"])),
     )
     shown = ("record_id", "fetched_at", "account_id", "stats", "version_count", "first_fetched_at")
-    return stack_streams(REPORT_STREAMS, lambda each: warehouse.read(each.name).select(*REPORT_KEY, *shown))
+    return stack_streams(compacted, lambda each: warehouse.read(compacted[each].name).select(*REPORT_KEY, *shown))

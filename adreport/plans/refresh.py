@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize
 from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, stack_streams
-from adreport.operators.merging import stored_months
 from adreport.operators.reports import keyed, report_month
 from adreport.operators.runs import IN_RUN_WINDOW, finished_runs, run_windows
 from adreport.operators.snapshots import latest_snapshots, snapshot_rows, surviving_rows
@@ -22,11 +21,12 @@ from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_KEY, Stream
 def refresh_entities(
     warehouse: Warehouse, logs: Mapping[Stream, DataFrame], runs: DataFrame
 ) -> DataFrame:
-    """Replace the entity tables, in one commit, by each account's latest finished run."""
+    """Replace the tables ``refreshed_<stream>``, in one commit, by each account's latest finished run."""
     snapshots = materialize(latest_snapshots(logs.values(), runs, 1))
-    warehouse.commit(*(replace(each.name, snapshot_rows(log, snapshots)) for each, log in logs.items()))
+    names = {stream: f"refreshed_{stream.name}" for stream in logs}
+    warehouse.commit(*(replace(names[each], snapshot_rows(log, snapshots)) for each, log in logs.items()))
     shown = ("account_id", "id", "run_id", "record_id", "name", "status")
-    return stack_streams(logs, lambda stream: warehouse.read(stream.name).select(*shown))
+    return stack_streams(logs, lambda stream: warehouse.read(names[stream]).select(*shown))
 
 
 def full_refresh_entities(
@@ -41,21 +41,21 @@ def full_refresh_entities(
     return refresh_entities(Warehouse(spark, output_dir), logs, tables.runs())
 
 
-def _months_in_reach(months: Iterable[str], refreshes: DataFrame) -> list[str]:
-    """The months from the start of the earliest window to the end of the latest."""
+def _in_reach(partitions: Iterable[str], refreshes: DataFrame) -> list[str]:
+    """The partitions of the months from the start of the earliest window to the end of the latest."""
     bounds = ("string(trunc(min(window_start), 'month'))", "string(max(window_end))")
     first, end = refreshes.selectExpr(*bounds).first()
-    return [month for month in months if first and first <= month < end]
+    return [each for each in partitions if f"month={first}" <= each < f"month={end}"]
 
 
 def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Apply the finished ``runs`` that the report's table has not seen yet.
+    """Apply the finished ``runs`` that the table ``refreshed_<stream>`` has not seen yet.
 
     A run replaces its whole window for each account that it has rows for. The applied refreshes are
     kept in a table, so a run that is loaded late cannot undo a newer one. Only the months that the
     new windows touch are rewritten.
     """
-    table, applied = report.name, f"{report.name}_refreshes"
+    table, applied = f"refreshed_{report.name}", f"{report.name}_refreshes"
     account_run = ["account_id", "run_id"]
     windows = run_windows(runs).join(finished_runs(runs), "run_id")
     days = keyed(log).select(*account_run, F.date_trunc("day", "start_time").alias("start_time"))
@@ -67,15 +67,15 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
 
     rows, months, all_refreshes = keyed(log).withColumn("month", report_month()), [], refreshes
     if applied in warehouse:
-        months = _months_in_reach(warehouse.partitions(table), refreshes)
+        months = _in_reach(warehouse.partitions(table), refreshes)
         rows = join_on(rows, refreshes.select(*account_run), account_run, "semi")
-        rows = rows.unionByName(stored_months(warehouse, table, months))
+        rows = rows.unionByName(warehouse.read(table, months))
         all_refreshes = refreshes.unionByName(warehouse.read(applied))
 
     # The survivors are chosen by ids and times alone, so the stats are shuffled only once.
     chosen = latest_by_key(surviving_rows(rows, all_refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
     rows = rows.dropDuplicates(["record_id"]).join(chosen.select("record_id"), "record_id")
-    warehouse.commit(replace_partitions(table, rows, "month", months), append(applied, refreshes))
+    warehouse.commit(replace_partitions(table, rows, ["month"], months), append(applied, refreshes))
     return warehouse.read(table).select("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
 
 

@@ -16,7 +16,7 @@ from adreport.functions.metrics import as_doubles, totals
 from adreport.functions.text import ascii_upper, null_if_empty
 from adreport.operators import reports
 from adreport.operators.hierarchy import ads_with_ad_sets, look_up
-from adreport.operators.keys import union_all
+from adreport.operators.keys import join_on, union_all
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow
 from adreport.sinks.warehouse import save_table
 from adreport.sources.tables import Tables
@@ -111,8 +111,12 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ad_days = look_up(ad_days, "account_id", tables.current(AD_ACCOUNTS), "currency_code")
     groups = ["currency_code", "account_id", "campaign_id", "day"]
     levels = {"day": groups, "campaign": groups[:3], "account": groups[:2], "currency": groups[:1]}
-    counts = (F.count("*").alias("report_rows"), F.count_distinct("entity_id").alias("ad_count"))
-    return reports.at_levels(ad_days, levels, *counts, *totals(*figures)).select(
+
+    # A distinct count beside the sums would drag all of them through a shuffle by ad, once per level.
+    days = ad_days.groupBy(*groups).agg(F.count("*").alias("report_rows"), *totals(*figures))
+    sums = reports.at_levels(days, levels, *totals("report_rows", *figures))
+    ad_counts = reports.at_levels(ad_days, levels, F.count_distinct("entity_id").alias("ad_count"))
+    return join_on(sums, ad_counts, ["level", *groups]).select(
         "level", *groups, "report_rows", "ad_count", *as_doubles(*figures)
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import Folder
+from adreport.folders import Folder, scratch_scope
 from adreport.operators.keys import stack_streams, union_all
 from adreport.operators.loading import Load
 from adreport.plans.exports import new_pages
@@ -34,6 +34,7 @@ class ResumableLoad:
     def pending(self) -> list[str]:
         return sorted(set(self._inbox.names()) - set(self.finished))
 
+    @scratch_scope()
     def write(self, batch: str) -> None:
         delivered = read_pages(self.warehouse.spark, f"{self._inbox.path}/{batch}", self._page_format)
         pages = new_pages(delivered, self.warehouse)

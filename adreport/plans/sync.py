@@ -14,11 +14,11 @@ from adreport.functions.metrics import only_metrics
 from adreport.operators.catalog import Catalog
 from adreport.operators.keys import PAGE_ORDER, join_on, latest_by_key, stack_streams, union_all
 from adreport.operators.loading import ELEMENT, Load, out_of_scope
-from adreport.operators.merging import stream_table
 from adreport.operators.reports import is_one_day, report_day
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, check_runs, run_windows
 from adreport.operators.stream_maps import StreamMap
 from adreport.sinks.json_records import record_json
+from adreport.sinks.stream_tables import StreamTable
 from adreport.sinks.warehouse import Change, Warehouse, replace
 from adreport.sources.pages import read_pages
 from adreport.sources.tables import Tables
@@ -66,11 +66,10 @@ def _current(stream: Stream, records: DataFrame, settings: SyncSettings) -> Data
     return settings.hooks[stream.name](newest) if stream.name in settings.hooks else newest
 
 
-def _mapped_tables(stream: Stream, rows: DataFrame, settings: SyncSettings) -> list[Change]:
+def _mapped_tables(warehouse: Warehouse, stream: Stream, rows: DataFrame, settings: SyncSettings) -> list[Change]:
     rows = settings.catalog.prune(rows, stream)
-    maps = [each for each in settings.stream_maps if each.stream == stream]
-    mapped = [stream_table(stream, each.apply(rows), each.table) for each in maps]
-    return mapped or [stream_table(stream, rows)]
+    mapped = {each.table: each.apply(rows) for each in settings.stream_maps if each.stream == stream}
+    return [StreamTable(warehouse, stream, name).replace(each) for name, each in (mapped or {None: rows}).items()]
 
 
 def _period_warnings(records: DataFrame) -> DataFrame:
@@ -109,9 +108,10 @@ def run_sync(spark: SparkSession, pages_dir: str, output_dir: str | None, settin
         kept = kept.withColumn("stats", only_metrics(settings.metrics)) if strict else kept
         current[report] = _current(report, kept, settings)
 
+    warehouse = Warehouse(spark, output_dir)
     for stream in settings.catalog.streams:
-        changes += _mapped_tables(stream, current[stream], settings)
-    return Warehouse(spark, output_dir).commit(
+        changes += _mapped_tables(warehouse, stream, current[stream], settings)
+    return warehouse.commit(
         *changes,
         replace("quarantine", load.quarantine(*rejected)),
         replace("warnings", load.warnings(*odd_periods)),

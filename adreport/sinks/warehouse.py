@@ -4,8 +4,8 @@ Overwriting a Parquet folder shows readers a half-written table and cannot read
 replaces. Here every write goes to a new folder, and a small numbered commit file then names the
 folders that make up each table::
 
-    <root>/ads/write=<id>/part-*.parquet
-    <root>/ads_daily_report/write=<id>/month=2025-12-01/part-*.parquet
+    <root>/quarantine/write=<id>/part-*.parquet
+    <root>/ads_daily_report/write=<id>/month=2025-12-01/bucket=3/part-*.parquet
     <root>/commits/00000007.json
 
 Nothing is overwritten or deleted, so a failed job leaves the last commit as it was. One job at a
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -31,29 +31,35 @@ from adreport.session import prepare
 
 @dataclass(frozen=True)
 class Change:
-    """New rows for a table. ``keeps`` tells which of the table's earlier folders stay in it."""
+    """New rows for a table, and the partitions whose place they take; None stands for all rows.
+
+    A partition is named by its path, such as ``month=2025-12-01/bucket=3``.
+    """
 
     table: str
     rows: DataFrame
-    keeps: Callable[[str], bool]
-    partition_by: str | None = None
+    replaces: Collection[str] | None
+    partition_by: Sequence[str] = ()
     file_format: str = "parquet"
 
 
-def replace(
-    table: str, rows: DataFrame, partition_by: str | None = None, file_format: str = "parquet"
-) -> Change:
-    return Change(table, rows, lambda folder: False, partition_by, file_format)
+def replace(table: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Change:
+    return Change(table, rows, None, partition_by, file_format)
 
 
 def append(table: str, rows: DataFrame) -> Change:
-    return Change(table, rows, lambda folder: True)
+    return Change(table, rows, ())
 
 
-def replace_partitions(table: str, rows: DataFrame, partition_by: str, values: Iterable) -> Change:
-    """Replace the partitions named by ``values``. One that gets no new rows becomes empty."""
-    replaced = tuple(f"/{partition_by}={value}" for value in values)
-    return Change(table, rows, lambda folder: not folder.endswith(replaced), partition_by)
+def replace_partitions(
+    table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Collection[str] | None
+) -> Change:
+    """Replace only some partitions. One that gets no new rows becomes empty."""
+    return Change(table, rows, partitions, partition_by)
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
 class Warehouse:
@@ -81,22 +87,25 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold the table's files, for readers other than this class."""
+    def _entry(self, table: str) -> dict:
         if table not in self:
             raise KeyError(f"{self.root.path} has no table {table!r}, only {self.tables}")
-        return [f"{self.root.path}/{table}/{folder}" for folder in self._tables[table]["folders"]]
+        return self._tables[table]
 
-    def partitions(self, table: str) -> list[str]:
-        """The values, as text, for which a partitioned table has rows."""
-        return [folder.rpartition("=")[2] for folder in self.folders(table)]
+    def partitions(self, table: str) -> set[str]:
+        return set(map(_partition, self._entry(table)["folders"]))
+
+    def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table's files, for readers other than this class."""
+        wanted = self.partitions(table) if partitions is None else set(partitions)
+        folders = self._entry(table)["folders"]
+        return [f"{self.root.path}/{table}/{each}" for each in folders if _partition(each) in wanted]
 
-    def read(self, table: str) -> DataFrame:
-        folders, entry = self.folders(table), self._tables[table]
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        folders, entry = self.folders(table, partitions), self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.format(entry["format"]).schema(schema)
         if not entry["partition_by"]:
             return reader.load(folders)
@@ -116,16 +125,20 @@ class Warehouse:
     def _write(self, change: Change) -> dict:
         name = f"write=w{uuid.uuid4().hex}"
         path = f"{self.root.path}/{change.table}/{name}"
-        change.rows.write.save(path, change.file_format, partitionBy=change.partition_by)
+        change.rows.write.save(path, change.file_format, partitionBy=list(change.partition_by))
         written = [name]
         if change.partition_by:
-            written = [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
-        earlier = self._tables[change.table]["folders"] if change.table in self else []
+            partitions = Folder(self.spark, path).names(depth=len(change.partition_by))
+            written = [f"{name}/{partition}" for partition in partitions]
+        kept = []
+        if change.table in self and change.replaces is not None:
+            earlier = self._entry(change.table)["folders"]
+            kept = [folder for folder in earlier if _partition(folder) not in change.replaces]
         return {
             "format": change.file_format,
             "schema": change.rows.schema.toNullable().jsonValue(),
             "partition_by": change.partition_by,
-            "folders": [*filter(change.keeps, earlier), *written],
+            "folders": kept + written,
         }
 
     def publish(self, **progress) -> None:
@@ -141,12 +154,11 @@ class Warehouse:
         self.publish()
         return self
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small appends into evenly sized files."""
-        rows, entry = self.read(table), self._tables[table]
-        partition_by = entry["partition_by"]
-        rows = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
-        self.commit(replace(table, rows, partition_by, entry["format"]))
+    def compaction(self, table: str) -> Change:
+        """The change that rewrites a table of many small appends into evenly sized files."""
+        entry = self._entry(table)
+        rows = self.read(table).hint("rebalance", *entry["partition_by"])
+        return replace(table, rows, entry["partition_by"], entry["format"])
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes, which an operator may delete between jobs."""

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from adreport.folders import scratch_scope
 from adreport.operators.keys import join_on, latest_by_key
+from adreport.operators.loading import Load
 from adreport.session import prepare
 from adreport.sinks.warehouse import Change, Warehouse, append
 
+# A table that has been appended to this often is compacted, to keep it quick to list and scan.
+MAX_APPENDS = 200
+
 # Writes a micro-batch's changes to the warehouse, but does not publish them.
 BatchWriter = Callable[[DataFrame, Warehouse], None]
 
@@ -53,7 +58,10 @@ def start(
             # Stateful operators must still see the batch, to bring their state up to date.
             batch.write.format("noop").mode("append").save()
             return
-        write_batch(batch, warehouse)
+        with scratch_scope():
+            write_batch(batch, warehouse)
+        fragmented = [each for each in warehouse.tables if len(warehouse.folders(each, [""])) > MAX_APPENDS]
+        warehouse.write(*map(warehouse.compaction, fragmented))
         warehouse.publish(**{name: batch_id})
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -77,10 +85,12 @@ def related_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return join_on(nearby, batch.select(*keys).distinct(), keys, "semi")
 
 
-def append_quarantine(warehouse: Warehouse, rejected: DataFrame) -> Change:
+def append_quarantine(warehouse: Warehouse, load: Load) -> Change:
     """Append what a batch rejected, unless an earlier delivery of its page is there already."""
+    rejected = load.quarantine()
     if "quarantine" in warehouse:
-        rejected = rejected.join(warehouse.read("quarantine"), "page_id", "anti")
+        earlier = warehouse.read("quarantine").where(F.col("page_id") >= load.rows.agg(F.min("page_id")).scalar())
+        rejected = rejected.join(earlier, "page_id", "anti")
     return append("quarantine", rejected)
 
 

@@ -16,32 +16,35 @@ from pyspark.sql.streaming import StreamingQuery
 from adreport.folders import materialize
 from adreport.functions.metrics import as_doubles, totals
 from adreport.operators.hierarchy import look_up, with_lifetime_budget
-from adreport.operators.keys import LOG_ORDER, join_on, union_all
-from adreport.operators.merging import months_of, stored_months, upsert_months
+from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, union_all
 from adreport.operators.reports import metric_versions, report_day
+from adreport.sinks.stream_tables import StreamTable
 from adreport.sinks.warehouse import Change, Warehouse, append, replace, replace_partitions
 from adreport.streaming.runner import start
+from adreport.streams import AD_REPORT, REPORT_KEY
 
 _TOTALED = ("impressions", "clicks", "spend", "revenue")
 _ALERT = ["ad_set_id", "threshold_percent"]
 
 
-def _merge_ad_days(warehouse: Warehouse, table: str, arrived: DataFrame) -> tuple[list[str], DataFrame]:
-    """Merge a batch into a table of ad days. Returns the months it touches, and all their ad days."""
-    months = months_of(arrived)
-    warehouse.write(upsert_months(warehouse, table, arrived, months, LOG_ORDER))
-    return months, stored_months(warehouse, table, months).withColumn("day", report_day())
-
-
-def _replace_months(table: str, days: DataFrame, months: Sequence[str]) -> Change:
-    return replace_partitions(table, days.withColumn("month", F.trunc("day", "month")), "month", months)
+def _merge_ad_days(warehouse: Warehouse, table: str, arrived: DataFrame) -> Change:
+    newest = partial(latest_by_key, keys=REPORT_KEY, order=LOG_ORDER)
+    merge = StreamTable(warehouse, AD_REPORT, table).upsert(arrived, newest)
+    warehouse.write(merge)
+    return merge
 
 
 def _update_totals(batch: DataFrame, warehouse: Warehouse) -> None:
+    """An account's day lies in one partition, so the totals can be replaced partition by partition."""
     arrived = materialize(metric_versions(batch, [figure.upper() for figure in _TOTALED]))
-    months, ad_days = _merge_ad_days(warehouse, "totaled_ad_days", arrived)
-    sums = ad_days.groupBy("account_id", "day").agg(F.count("*").alias("report_rows"), *totals(*_TOTALED))
-    warehouse.write(_replace_months("account_days", sums, months))
+    merge = _merge_ad_days(warehouse, "totaled_ad_days", arrived)
+    sums = (
+        warehouse.read(merge.table, merge.replaces)
+        .groupBy(*merge.partition_by, "account_id", report_day())
+        .agg(F.count("*").alias("report_rows"), *totals(*_TOTALED))
+        .hint("rebalance", *merge.partition_by)
+    )
+    warehouse.write(replace_partitions("account_days", sums, merge.partition_by, merge.replaces))
 
 
 def total_account_days(rows: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:

@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from adreport.functions.metrics import metric
 from adreport.operators.keys import PAGE_ORDER, stack_streams
 from adreport.operators.loading import Load
-from adreport.operators.merging import upsert
-from adreport.sinks.warehouse import Change, Warehouse, replace
+from adreport.sinks.stream_tables import StreamTable
+from adreport.sinks.warehouse import Change, Warehouse
 from adreport.sources.pages import spread
 from adreport.streaming.runner import append_quarantine, start
 from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
@@ -23,13 +23,13 @@ from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
 def _merge_reports(pages: DataFrame, warehouse: Warehouse) -> None:
     load = Load(spread(pages), REPORT_STREAMS)
     warehouse.write(
-        *(upsert(warehouse, stream, load.records(stream)) for stream in REPORT_STREAMS),
-        append_quarantine(warehouse, load.quarantine()),
+        *(StreamTable(warehouse, stream).upsert(load.records(stream)) for stream in REPORT_STREAMS),
+        append_quarantine(warehouse, load),
     )
 
 
 def upsert_reports(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep both report tables current, rewriting only the months that a batch has rows for."""
+    """Keep both report tables current, rewriting only the partitions that a batch has rows for."""
     return start(pages, "report_upsert", output_dir, _merge_reports, interval)
 
 
@@ -41,21 +41,21 @@ def report_figures(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_with_first_seen(warehouse: Warehouse, stream: Stream, records: DataFrame) -> Change:
-    versions = records.withColumn("first_seen", F.col("fetched_at"))
-    if stream.name in warehouse:
-        versions = versions.unionByName(warehouse.read(stream.name), allowMissingColumns=True)
-    merged = versions.groupBy(*stream.keys).agg(
-        F.max_by(F.struct(*records.columns), F.struct(*PAGE_ORDER)).alias("newest"),
-        F.min(F.least("first_seen", "fetched_at")).alias("first_seen"),
-    )
-    return replace(stream.name, merged.select("newest.*", "first_seen"))
+    def resolve(versions: DataFrame) -> DataFrame:
+        merged = versions.groupBy(*stream.keys).agg(
+            F.expr(f"max_by(struct({', '.join(records.columns)}), struct({', '.join(PAGE_ORDER)})) AS newest"),
+            F.expr("min(least(first_seen, fetched_at)) AS first_seen"),
+        )
+        return merged.select("newest.*", "first_seen")
+
+    return StreamTable(warehouse, stream).upsert(records.selectExpr("*", "fetched_at AS first_seen"), resolve)
 
 
 def _merge_entities(pages: DataFrame, warehouse: Warehouse) -> None:
     load = Load(spread(pages), ENTITY_STREAMS)
     warehouse.write(
         *(_upsert_with_first_seen(warehouse, each, load.records(each)) for each in ENTITY_STREAMS),
-        append_quarantine(warehouse, load.quarantine()),
+        append_quarantine(warehouse, load),
     )
 
 

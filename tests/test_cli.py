@@ -3,6 +3,7 @@ import json
 import pytest
 
 from adreport.cli import main
+from adreport.operators.loading import LINEAGE
 from adreport.sinks.warehouse import Warehouse
 from tests.support.tables import logged, page, run, tuples, write_rows, write_tables
 
@@ -20,7 +21,7 @@ def test_a_discovered_catalog_can_be_cut_down_and_synced(spark, tmp_path, output
     data = write_tables(tmp_path, sync_runs=[run()], landed_pages=[page("ads", {"ads": {"id": "d1"}})])
     main(["sync", "--data-dir", data, "--output-dir", output_dir, "--catalog", str(catalog)])
     assert "row_count" in capsys.readouterr().out
-    assert Warehouse(spark, output_dir).read("ads").columns[-2:] == ["id", "name"]
+    assert Warehouse(spark, output_dir).read("ads").columns == [*LINEAGE, "id", "name", "bucket"]
 
 
 def test_job_parameters_are_options(spark, tmp_path, output_dir):

@@ -65,7 +65,7 @@ def test_json_lines_give_every_record_back(spark, data_dir, output_dir):
     )
     assert not expected - actual and not actual - expected
 
-    (folder,) = Warehouse(spark, output_dir).folders("ads")
+    (folder,) = Warehouse(spark, output_dir).folders("ads_jsonl")
     on_disk = [line for file in Path(folder).glob("part-*") for line in file.read_text("utf-8").splitlines()]
     assert sorted(on_disk) == sorted(row["line"] for row in rows if row["stream_name"] == "ads")
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adreport.plans import incremental, merge, refresh
+from adreport.sinks.stream_tables import ACCOUNT_BUCKETS
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_STREAMS
@@ -71,13 +72,24 @@ def test_a_merge_rewrites_only_the_months_it_has_rows_for(spark, tmp_path, outpu
     merged = merge.upsert_landed_reports(spark, data, output_dir)
     assert tuples(merged, "spend", "action") == [(1, "untouched"), (1, "untouched"), (2, "replaced")]
     before, after = (set(Warehouse(spark, output_dir, each).folders(AD_REPORT.name)) for each in (1, 2))
-    assert [folder.rpartition("/")[2] for folder in before & after] == ["month=2025-01-01"]
+    assert [folder.split("/")[-2] for folder in before & after] == ["month=2025-01-01"]
+
+
+def test_a_merge_follows_a_key_to_another_account_and_spares_other_buckets(spark, settings, tmp_path, output_dir):
+    settings({ACCOUNT_BUCKETS: 1000})
+    stored = [logged(id="moves", account_id="old"), logged(id="stays", account_id="other")]
+    landed = [page("ads", {"ads": {"id": "moves"}}, account_id="new")]
+    data = write_tables(tmp_path, ad_records=stored, landed_pages=landed)
+    merged = merge.upsert_landed_entities(spark, data, output_dir)
+    assert tuples(merged, "id", "account_id") == [("moves", "new"), ("stays", "other")]
+    before, after = (set(Warehouse(spark, output_dir, each).folders("ads")) for each in (1, 2))
+    assert (len(before), len(after), len(before & after)) == (2, 2, 1)
 
 
 def test_compacting_again_keeps_every_row(spark, odd_dir, output_dir):
     merge.compact_report_history(spark, odd_dir, output_dir)
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.read(AD_REPORT.name)
+    table = warehouse.read("compacted_ad_report_records")
     assert tuples(merge.compact(table, AD_REPORT), "record_id") == tuples(table, "record_id")
     unkeyed = warehouse.read("unkeyed_report_rows").where(F.col("stream_name") == AD_REPORT.name)
     versions = table.agg(F.sum("version_count")).first()[0]

@@ -11,7 +11,7 @@ from adreport.operators.stream_maps import StreamMap
 from adreport.plans import entities, mapping, reports, requests, table_quality
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
-from adreport.streams import AD_ACCOUNTS, ADS, CAMPAIGN_REPORT, CAMPAIGNS
+from adreport.streams import AD_ACCOUNTS, ADS, CAMPAIGN_REPORT
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, logged, query, rows_of, run, tuples, write_tables
 
@@ -92,9 +92,9 @@ def test_masked_fields_never_reach_the_written_files(spark, odd_dir, output_dir)
 
 def test_the_default_hook_keeps_every_record(spark, odd_dir):
     warehouse = mapping.write_hooked(Tables(spark, odd_dir), None, CAMPAIGN_REPORT)
-    assert_same_rows(warehouse.read(CAMPAIGNS.name), query(odd_dir, "FROM campaigns"))
+    assert_same_rows(warehouse.read("kept_campaigns").drop("bucket"), query(odd_dir, "FROM campaigns"))
     listed = query(odd_dir, "SELECT record_id FROM campaign_days SEMI JOIN campaigns ON id = entity_id")
-    assert_same_rows(warehouse.read(CAMPAIGN_REPORT.name).select("record_id"), listed)
+    assert_same_rows(warehouse.read("kept_campaign_daily_report").select("record_id"), listed)
 
 
 def test_a_parameter_hook_can_change_add_and_remove_parameters(spark, tmp_path):

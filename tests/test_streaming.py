@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adreport.sinks.stream_tables import ACCOUNT_BUCKETS
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
-from adreport.streaming import monitors, spend, upserts
+from adreport.streaming import monitors, runner, spend, upserts
 from adreport.streaming.runner import arriving_files
 from adreport.streams import AD_SETS, ADS, CHAIN_KEY, ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS
 from tests.support import brute_force
@@ -42,12 +43,15 @@ def feed(spark, tmp_path, output_dir):
 
 
 @pytest.fixture
-def replay(feed, odd_dir):
-    """Feed a whole table in two overlapping parts."""
+def replay(feed, odd_dir, settings):
+    """Feed a whole table in two overlapping parts, of which the second has only one account."""
+    settings({ACCOUNT_BUCKETS: 16})
 
     def in_parts(start_job, table):
         rows = read_table(odd_dir, table)
-        return feed(start_job, table, rows[: len(rows) // 2], rows[len(rows) // 3 :])
+        last = [row for row in rows if row["account_id"] == "a1"]
+        first = [row for row in rows if row["account_id"] != "a1"] + last[: len(last) // 2]
+        return feed(start_job, table, first, last[len(last) // 3 :])
 
     return in_parts
 
@@ -182,12 +186,14 @@ def test_a_restatement_withdraws_an_alert(spark, feed, tmp_path):
     assert events == [(1, "raised", 80), (1, "raised", 100), (2, "withdrawn", 100)]
 
 
-def test_a_chain_is_written_only_when_its_state_changes(feed):
+def test_a_chain_is_written_only_when_its_state_changes(feed, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_APPENDS", 2)
     first = page("ads", {"ads": [{"id": "d1"}], "next_page": "t"})
     last = page("ads", {"ads": [{"id": "d2"}]}, request_token="t")
     warehouse = feed(monitors.monitor_chains, "landed_pages", [first], [first], [last])
     changes = tuples(warehouse.read("chain_state_changes"), "commit_no", "state", "record_count", "waiting_for")
     assert changes == [(1, "waiting", 1, "t"), (3, "complete", 2, None)]
+    assert len(warehouse.folders("chain_pages")) == 1
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_its_commit", "after_its_commit"])

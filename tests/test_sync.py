@@ -14,16 +14,7 @@ from adreport.sources.pages import write_page_files
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, AD_SETS, ADS, METRICS, STREAMS
 from tests.support import brute_force
-from tests.support.tables import (
-    assert_same_rows,
-    page,
-    query,
-    rows_of,
-    run,
-    sent_day,
-    tuples,
-    write_tables,
-)
+from tests.support.tables import assert_same_rows, page, query, rows_of, run, sent_day, tuples, write_tables
 
 
 def acceptable(data_dir, stream):

@@ -1,9 +1,11 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize, new_work_folder
+from adreport.folders import materialize, new_work_folder, scratch_scope
 from adreport.sinks.warehouse import Warehouse, append, replace, replace_partitions
 from tests.support.tables import tuples
 
@@ -38,10 +40,10 @@ def test_a_second_writer_is_refused(spark, output_dir):
 
 def test_replaced_partitions_can_end_up_empty(spark, output_dir):
     rows = spark.range(3).selectExpr("id", "id * 11 AS part")
-    warehouse = Warehouse(spark, output_dir).commit(replace("a", rows, "part"))
-    warehouse.commit(replace_partitions("a", rows.where("id = 0"), "part", [0, 1, 22]))
+    warehouse = Warehouse(spark, output_dir).commit(replace("a", rows, ["part"]))
+    warehouse.commit(replace_partitions("a", rows.where("id = 0"), ["part"], ["part=0", "part=1", "part=22"]))
     assert ids(warehouse, "a") == [0, 1]
-    warehouse.commit(replace_partitions("a", rows.where("false"), "part", [0, 11]))
+    warehouse.commit(replace_partitions("a", rows.where("false"), ["part"], ["part=0", "part=11"]))
     assert ids(warehouse, "a") == [] and warehouse.read("a").dtypes == rows.dtypes
 
 
@@ -49,7 +51,7 @@ def test_compaction_keeps_the_rows_of_all_appends(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
     for start in range(3):
         warehouse.commit(append("a", spark.range(start, start + 2)))
-    warehouse.compact("a")
+    warehouse.commit(warehouse.compaction("a"))
     assert ids(warehouse, "a") == [0, 1, 1, 2, 2, 3] and len(warehouse.folders("a")) == 1
 
 
@@ -64,6 +66,14 @@ def test_scratch_tables_live_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = [Path(urlsplit(file).path) for file in materialize(outside).inputFiles()]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside) and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
