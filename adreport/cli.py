@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adreport import __version__
-from adreport.jobs import BATCH_JOBS, STREAMING_JOBS
+from adreport.jobs import BATCH_JOBS, STREAMING_JOBS, StreamingJob
 from adreport.operators.catalog import Catalog, discover
 from adreport.operators.stream_maps import read_stream_maps
 from adreport.plans.fetch import fetch_api_pages
@@ -47,7 +47,9 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
             command.add_argument(option, default=default, help="default: %(default)s", **kind)
 
 
-def _sync(spark: SparkSession, data_dir, output_dir, catalog, stream_maps) -> DataFrame:
+def _sync(
+    spark: SparkSession, data_dir: str, output_dir: str, catalog: str | None, stream_maps: str | None
+) -> DataFrame:
     tables = Tables(spark, data_dir)
     pages_dir, page_format = tables.page_files()
     settings = SyncSettings(
@@ -59,7 +61,7 @@ def _sync(spark: SparkSession, data_dir, output_dir, catalog, stream_maps) -> Da
     return sync_summary(run_sync(spark, pages_dir, output_dir, settings))
 
 
-def _fetch(spark: SparkSession, data_dir, output_dir, **connection) -> DataFrame:
+def _fetch(spark: SparkSession, data_dir: str, output_dir: str, **connection) -> DataFrame:
     try:
         secrets = {name: os.environ[f"ADREPORT_{name.upper()}"] for name in _SECRETS}
     except KeyError as missing:
@@ -68,7 +70,15 @@ def _fetch(spark: SparkSession, data_dir, output_dir, **connection) -> DataFrame
     return pages.groupBy("stream_name").count()
 
 
-def _stream(spark: SparkSession, job, inbox_dir, output_dir, file_format, interval, data_dir=None) -> DataFrame:
+def _stream(
+    spark: SparkSession,
+    job: StreamingJob,
+    inbox_dir: str,
+    output_dir: str,
+    file_format: str,
+    interval: str | None,
+    data_dir: str | None = None,
+) -> DataFrame:
     rows = arriving_files(spark, inbox_dir, job.schema, file_format)
     entities = [Tables(spark, data_dir).current(stream) for stream in job.entities]
     job.start(rows, *entities, output_dir, interval).awaitTermination()

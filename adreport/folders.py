@@ -29,11 +29,11 @@ class Folder:
         self._files.mkdirs(self._handle)
         return self
 
-    def exists(self) -> bool:
-        return self._files.exists(self._handle)
+    def __contains__(self, name: str) -> bool:
+        return self._files.exists(self._handle.suffix(f"/{name}"))
 
     def entry_count(self) -> int:
-        return len(self._files.listStatus(self._handle)) if self.exists() else 0
+        return len(self._files.listStatus(self._handle)) if self._files.exists(self._handle) else 0
 
     def names(self, depth: int = 1) -> list[str]:
         """The sorted paths that lie ``depth`` levels down, except those that Spark treats as hidden."""

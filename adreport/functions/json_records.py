@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adreport.functions import json_sql, records
-from adreport.sources.pages import LOSSLESS_JSON
 from adreport.streams import Stream, stored_type
 
+# Spark's JSON writer would otherwise drop null fields and cut times to milliseconds.
+LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+}
+
 # JSON allows these unescaped, but some line readers break lines at them.
 _UNICODE_LINE_BREAKS = (0x0085, 0x2028, 0x2029)
 
@@ -40,17 +46,3 @@ def json_record(text: str, stream: Stream) -> Column:
     # from_json is faster, but it would pass the numbers in a free-form object through a float.
     outline = records.outline(_as_object(text), stream.declared)
     return F.expr(json_sql.let("outline", outline, records.typed("outline", stream.declared)))
-
-
-def pack(rows: DataFrame, stream: Stream) -> DataFrame:
-    """Keep lineage and key as columns, and hold the whole record as JSON in ``data``.
-
-    Packed tables of all streams have the same columns, and a new source field changes none of them.
-    """
-    lineage = [column for column in rows.columns if column not in stream.fields]
-    period = [
-        F.col(time) if stream.is_report else F.lit(None).cast("timestamp").alias(time)
-        for time in ("start_time", "end_time")
-    ]
-    record_key = F.col(stream.keys[0]).alias("record_key")
-    return rows.select(*lineage, record_key, *period, record_json(stream).alias("data"))

@@ -25,6 +25,7 @@ from adreport.plans import (
     refresh,
     reports,
     requests,
+    resume,
     sync,
     table_quality,
     targeting,
@@ -48,6 +49,7 @@ BATCH_JOBS = {
         exports.sync_to_json_lines,
         exports.sync_to_packed_warehouse,
         exports.extract_page_records,
+        resume.append_landed_records,
         merge.upsert_landed_entities,
         merge.upsert_landed_reports,
         merge.compact_report_history,

@@ -60,7 +60,7 @@ def _calendar(log: DataFrame, ad_sets: DataFrame, first_day: date) -> DataFrame:
 
 
 def _weekday_factors(calendar: DataFrame) -> DataFrame:
-    """How much more than its usual day a campaign delivers on each weekday, on average."""
+    """How much more than its usual day a campaign delivers on each weekday: seven rows at most."""
     per_ad_set = F.when(F.col("observed") > 0, ratio("observed", "running"))
     relative = ratio(per_ad_set, F.avg(per_ad_set).over(Window.partitionBy("campaign_id")))
     # A week of ordinary days is mixed in, so that a handful of campaigns cannot make up a pattern.

@@ -75,13 +75,15 @@ def monthly_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(reach) AS daily_reach"),
         )
     )
+    # If nobody is reached twice on a day, the audience is too large to tell.
+    audience = f"IF(daily_frequency > 1.000001, daily_impressions / {_DAILY_RATE}, NULL)"
     floor = "least(greatest(best_day, impressions / cap, 1), reach_ceiling)"
     modelled = "IF(audience IS NULL, impressions, -audience * expm1(-impressions / audience))"
     bounded = f"IF(best_day IS NULL, NULL, least(greatest({modelled}, reach_floor), reach_ceiling))"
     return (
         months.join(_monthly_caps(months, tables.current(AD_SETS)), ["campaign_id", "month"], "left")
         .selectExpr("*", "daily_impressions / daily_reach AS daily_frequency", f"{floor} AS reach_floor")
-        .selectExpr("*", f"IF(daily_frequency > 1.000001, daily_impressions / {_DAILY_RATE}, NULL) AS audience")
+        .selectExpr("*", f"{audience} AS audience")
         .withColumn("estimated_reach", F.expr(bounded))
         .selectExpr(
             "campaign_id",

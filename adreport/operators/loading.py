@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from adreport.folders import materialize
+from adreport.functions.json_records import record_json
+from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import join_on, union_all
 from adreport.operators.pages import PAGE_LINEAGE, by_stream, in_streams, record_column, typed_records
 from adreport.operators.runs import request_mismatches
@@ -53,30 +55,45 @@ class Load:
         need_key: bool = True,
         need_stats: bool = True,
     ):
-        self.streams = tuple(streams)
-        if len(self.streams) < len(STREAMS):
+        self.reports = [stream for stream in streams if stream.is_report]
+        self._verdicts: DataFrame | None = None
+        if len(streams) < len(STREAMS):
             pages = pages.where(in_streams(streams))
         rejection = by_stream(streams, lambda stream: _rejection(stream, need_key, need_stats))
         typed = typed_records(pages, streams)
         self.rows = materialize(typed.selectExpr("*", f"coalesce(problem, {rejection}) AS reason"))
 
+    def reject_reports(self, verdicts: DataFrame) -> None:
+        """Also reject the report records for whose ``ELEMENT`` the ``verdicts`` give a ``reason``."""
+        self._verdicts = verdicts
+
+    def _well_formed(self, stream: Stream, *extra: str) -> DataFrame:
+        rows = self.rows.where(f"stream_name = '{stream.name}' AND reason IS NULL")
+        return rows.selectExpr(*LINEAGE, *extra, f"{record_column(stream)}.*")
+
     def records(self, stream: Stream, *extra: str) -> DataFrame:
         """The stream's accepted records: their lineage, ``extra`` columns and declared fields."""
-        accepted = self.rows.where(f"stream_name = '{stream.name}' AND reason IS NULL")
-        return accepted.selectExpr(*LINEAGE, *extra, f"{record_column(stream)}.*")
+        records = self._well_formed(stream, *extra)
+        if stream.is_report and self._verdicts is not None:
+            return join_on(records, self._verdicts, ELEMENT, "anti")
+        return records
 
     def quarantine(self, *also_rejected: DataFrame) -> DataFrame:
         """Each rejected page and element once, with the ``reason`` and what was ``sent``."""
-        parts = (self.rows.where("reason IS NOT NULL"), *also_rejected)
-        rejected = union_all(part.select(*QUARANTINE_COLUMNS) for part in parts)
-        return rejected.dropDuplicates(ELEMENT)
+        parts = [self.rows.where("reason IS NOT NULL"), *also_rejected]
+        if self._verdicts is not None:
+            for report in self.reports:
+                records = self._well_formed(report, "stream_name", "parent_id")
+                rejected = join_on(records, self._verdicts, ELEMENT)
+                parts.append(rejected.withColumn("sent", record_json(report)))
+        return union_all(part.selectExpr(*QUARANTINE_COLUMNS) for part in parts).dropDuplicates(ELEMENT)
 
     def warnings(self, *others: DataFrame) -> DataFrame:
         """Each fault once: its element, its ``path``, the broken ``rule`` and the value ``sent``."""
         faults = self.rows.where("sent IS NOT NULL").selectExpr(
             "page_id", "position", "stream_name", "inline(faults)"
         )
-        return union_all(part.select(*WARNING_COLUMNS) for part in (faults, *others)).distinct()
+        return union_all(part.selectExpr(*WARNING_COLUMNS) for part in (faults, *others)).distinct()
 
 
 def out_of_scope(load: Load, report: Stream, parents: DataFrame, windows: DataFrame | None) -> DataFrame:
@@ -89,6 +106,6 @@ def out_of_scope(load: Load, report: Stream, parents: DataFrame, windows: DataFr
     if windows is not None:
         judged = join_on(judged, windows, ["run_id"], "left")
         reasons = request_mismatches(report)
-    judged = join_on(judged, parents.selectExpr("id AS entity_id", "true AS is_listed"), ["entity_id"], "left")
+    judged = look_up(judged, "entity_id", parents, "true AS is_listed")
     reason = _first_true(reasons | {"unlisted_parent": "is_listed IS NULL"})
     return judged.selectExpr(*ELEMENT, f"{reason} AS reason").where("reason IS NOT NULL").distinct()

@@ -56,7 +56,8 @@ def _elements(streams: Sequence[Stream], element_type: str) -> str:
             json_sql.at("document", stream.container),
             f"IF({json_sql.is_object('lone')}, array(CAST(lone AS {element_type})), NULL)",
         )
-        return f"coalesce({json_sql.at('document', stream.container, f'array<{element_type}>')}, {lone_object})"
+        items = json_sql.at("document", stream.container, f"array<{element_type}>")
+        return f"coalesce({items}, {lone_object})"
 
     return by_stream(streams, of_stream)
 
@@ -71,13 +72,11 @@ def _problem(streams: Sequence[Stream], is_usable: str = "elements IS NOT NULL")
 
 
 def _next_token(token_member: str) -> str:
+    # A skim leaves wide numbers inexact, so the rare page with such a token is parsed again.
     exactly = json_sql.at(json_sql.parse("body"), token_member)
     digits = json_sql.json_text(f"IF(schema_of_variant(token) = 'DOUBLE', {exactly}, token)")
-    return json_sql.let(
-        "token",
-        json_sql.at("document", token_member),
-        f"nullif(coalesce({json_sql.as_string('token')}, regexp_extract({digits}, '^-?[1-9][0-9]*$', 0)), '')",
-    )
+    text = f"coalesce({json_sql.as_string('token')}, regexp_extract({digits}, '^-?[1-9][0-9]*$', 0))"
+    return json_sql.let("token", json_sql.at("document", token_member), f"nullif({text}, '')")
 
 
 def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
@@ -153,11 +152,15 @@ def _plain_records(stream: Stream) -> str:
     return f"from_json(body, '{array_type}')"
 
 
+def _by_record_column(streams: Sequence[Stream]) -> dict[str, list[Stream]]:
+    columns = map(record_column, streams)
+    return {column: [each for each in streams if record_column(each) == column] for column in columns}
+
+
 def _plain_or_sent_elements(pages: DataFrame, streams: Sequence[Stream]) -> DataFrame:
     """Split the pages into structs that hold a record of a plain page, or else the VARIANT ``sent``."""
     arrays = {"sent": _elements(streams, "variant")}
-    for column in dict.fromkeys(map(record_column, streams)):
-        own = [stream for stream in streams if record_column(stream) == column]
+    for column, own in _by_record_column(streams).items():
         arrays[column] = f"IF(is_plain, {by_stream(own, _plain_records)}, NULL)"
     return split_elements(
         pages.selectExpr("*", computed_once(by_stream(streams, plain_pages.is_plain), "is_plain"))
@@ -180,19 +183,16 @@ def typed_records(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> Data
     ``record_column``. ``faults`` lists where an element breaks the declared schema. ``sent`` keeps
     the JSON of an element with faults, and the body of an unusable page.
     """
-    outlines, values = {}, {}
-    for stream in streams:
-        column = record_column(stream)
-        own = _is_among([each for each in streams if record_column(each) == column])
-        plain = records.stored(f"element.{column}", stream.declared)
-        outlines[f"{column}_outline"] = f"IF({own}, {records.outline('element.sent', stream.declared)}, NULL)"
-        values[column] = f"IF(element.sent IS NULL, {plain}, {records.typed(f'{column}_outline', stream.declared)})"
-
-    def marks(stream: Stream) -> str:
-        column = record_column(stream)
-        return records.fault_marks("element.sent", f"{column}_outline", column, stream.declared)
+    outlines, values, marks = {}, {}, {}
+    for column, own in _by_record_column(streams).items():
+        declared, outline = own[0].declared, f"{column}_outline"
+        plain = records.stored(f"element.{column}", declared)
+        outlines[outline] = f"IF({_is_among(own)}, {records.outline('element.sent', declared)}, NULL)"
+        values[column] = f"IF(element.sent IS NULL, {plain}, {records.typed(outline, declared)})"
+        marks[column] = records.fault_marks("element.sent", outline, column, declared)
+    own_marks = by_stream(streams, lambda stream: marks[record_column(stream)])
+    faults = json_sql.let("marks", own_marks, records.faults("element.sent", "marks"))
 
-    faults = json_sql.let("marks", by_stream(streams, marks), records.faults("element.sent", "marks"))
     rows = _plain_or_sent_elements(pages, streams)
     for step in (outlines, values, {"faults": f"IF(element.sent IS NULL, NULL, {faults})"}):
         rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))

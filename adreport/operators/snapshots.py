@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreport.operators.keys import LOG_ORDER, RUN_ORDER, join_on, latest_by_key, union_all
@@ -12,37 +12,37 @@ from adreport.operators.reports import report_day
 from adreport.operators.runs import finished_runs
 from adreport.streams import Stream
 
-_ACCOUNT_RUN = ("account_id", "run_id")
+ACCOUNT_RUN = ("account_id", "run_id")
 
 
 def latest_snapshots(logs: Iterable[DataFrame], runs: DataFrame, count: int) -> DataFrame:
     """Each account's last ``count`` finished runs that left rows for it; ``recency`` 1 is the last."""
-    seen = union_all(log.select(*_ACCOUNT_RUN) for log in logs).distinct()
+    seen = union_all(log.select(*ACCOUNT_RUN) for log in logs).distinct()
     newest_first = Window.partitionBy("account_id").orderBy(*map(F.desc, RUN_ORDER))
     return (
         join_on(seen, finished_runs(runs), ["run_id"])
-        .select(*_ACCOUNT_RUN, F.row_number().over(newest_first).alias("recency"))
+        .select(*ACCOUNT_RUN, F.row_number().over(newest_first).alias("recency"))
         .where(F.col("recency") <= count)
     )
 
 
 def snapshot_rows(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     """An entity log's newest row per account and id, within one chosen run for each account."""
-    chosen = join_on(log.where("id IS NOT NULL"), snapshots.select(*_ACCOUNT_RUN), _ACCOUNT_RUN, "semi")
+    chosen = join_on(log.where("id IS NOT NULL"), snapshots.select(*ACCOUNT_RUN), ACCOUNT_RUN, "semi")
     return latest_by_key(chosen, ["account_id", "id"], LOG_ORDER)
 
 
 def snapshot_changes(log: DataFrame, stream: Stream, run_pairs: DataFrame) -> DataFrame:
     """The entities that differ between each account's ``old_run_id`` and ``new_run_id``."""
 
-    def version(side: str):
+    def version(side: str) -> Column:
         order = F.when(F.col("run_id") == F.col(f"{side}_run_id"), F.struct(*LOG_ORDER))
         return F.max_by(F.struct(*stream.fields), order).alias(side)
 
     runs = run_pairs.withColumn("run_id", F.explode(F.array("old_run_id", "new_run_id")))
     differing = (f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(stream.fields))
     return (
-        join_on(log.where("id IS NOT NULL"), runs, _ACCOUNT_RUN)
+        join_on(log.where("id IS NOT NULL"), runs, ACCOUNT_RUN)
         .groupBy("account_id", "id", "old_run_id", "new_run_id")
         .agg(version("old"), version("new"))
         .where("NOT old <=> new")
@@ -74,4 +74,4 @@ def surviving_rows(rows: DataFrame, refreshes: DataFrame) -> DataFrame:
         )
     )
     owners = latest_by_key(covered, ["account_id", "day"], RUN_ORDER).drop("started_at")
-    return join_on(rows, owners, [*_ACCOUNT_RUN, "day"], "semi").drop("day")
+    return join_on(rows, owners, [*ACCOUNT_RUN, "day"], "semi").drop("day")

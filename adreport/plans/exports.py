@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adreport.folders import materialize
 from adreport.functions import json_sql
+from adreport.functions.json_records import json_record, record_json
 from adreport.operators.keys import stack_streams, union_all
 from adreport.operators.loading import QUARANTINE_COLUMNS, Load
 from adreport.operators.pages import by_stream, distinct_pages, parse_pages, split_elements
 from adreport.operators.shaping import normalize_names
-from adreport.sinks.json_records import json_record, pack, record_json
+from adreport.sinks.packed import pack
+from adreport.sinks.page_ledger import PageLedger
 from adreport.sinks.warehouse import Warehouse, append, replace
 from adreport.sources.tables import Tables
 from adreport.streams import STREAMS, Stream
@@ -72,14 +74,6 @@ def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stack_streams(STREAMS, lambda each: _describe_lines(warehouse.read(f"{each.name}_jsonl"), each))
 
 
-def new_pages(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each page once, unless the warehouse's ``loaded_pages`` already lists it."""
-    pages = distinct_pages(pages)
-    if "loaded_pages" in warehouse:
-        return pages.join(warehouse.read("loaded_pages"), "page_id", "anti")
-    return pages
-
-
 def sync_to_packed_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -87,14 +81,14 @@ def sync_to_packed_warehouse(
 
     Loaded pages are listed in the same commit as their records, so loading one again adds nothing.
     """
-    warehouse = Warehouse(spark, output_dir)
-    pages = new_pages(Tables(spark, data_dir).pages(), warehouse)
+    warehouse, ledger = Warehouse(spark, output_dir), PageLedger("packed_pages")
+    pages = ledger.new_pages(Tables(spark, data_dir).pages(), warehouse)
     load = Load(pages, need_stats=False)
     packed = {each: pack(load.records(each, "stream_name"), each) for each in STREAMS}
     warehouse.commit(
         *(append(f"packed_{stream.name}", normalize_names(rows)) for stream, rows in packed.items()),
-        append("quarantine", load.quarantine()),
-        append("loaded_pages", pages.select("page_id", "run_id", "stream_name")),
+        append("packed_quarantine", load.quarantine()),
+        ledger.entries(pages),
     )
     lineage = ("page_id", "position", "stream_name", "run_id", "account_id", "fetched_at")
     return union_all(warehouse.read(f"packed_{stream.name}") for stream in STREAMS).select(

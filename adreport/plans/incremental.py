@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
+from adreport.functions.json_records import LOSSLESS_JSON
 from adreport.operators.keys import LOG_ORDER, PAGE_ORDER, join_on, latest_by_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
 from adreport.operators.ordering import in_order
@@ -13,7 +14,6 @@ from adreport.operators.pages import record_column
 from adreport.operators.requests import DEFAULT_BASE_URL, list_requests
 from adreport.operators.runs import finished_runs, run_accounts
 from adreport.sinks.warehouse import Warehouse, replace, save_table
-from adreport.sources.pages import LOSSLESS_JSON
 from adreport.sources.tables import Tables
 from adreport.streams import ENTITY_STREAMS, STREAMS, Stream
 

@@ -68,7 +68,7 @@ def upsert_landed_reports(
 ) -> DataFrame:
     """Merge landed report days into the stored reports, so that restated figures replace old ones.
 
-    Only the months in which landed rows start are rewritten.
+    Only the partitions that hold or get a landed key are rewritten.
     """
     shown = ("account_id", "fetched_at", metric("IMPRESSIONS"), metric("SPEND"))
     return _merge_landed(Tables(spark, data_dir), output_dir, REPORT_STREAMS, *shown)
@@ -95,4 +95,5 @@ def compact_report_history(
         replace("unkeyed_report_rows", unkeyed.dropDuplicates(["stream_name", "record_id"])),
     )
     shown = ("record_id", "fetched_at", "account_id", "stats", "version_count", "first_fetched_at")
-    return stack_streams(compacted, lambda each: warehouse.read(compacted[each].name).select(*REPORT_KEY, *shown))
+    written = stack_streams(compacted, lambda stream: warehouse.read(compacted[stream].name))
+    return written.select("stream_name", *REPORT_KEY, *shown)

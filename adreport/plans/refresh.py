@@ -12,7 +12,7 @@ from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, stack_streams
 from adreport.operators.reports import keyed, report_month
 from adreport.operators.runs import IN_RUN_WINDOW, finished_runs, run_windows
-from adreport.operators.snapshots import latest_snapshots, snapshot_rows, surviving_rows
+from adreport.operators.snapshots import ACCOUNT_RUN, latest_snapshots, snapshot_rows, surviving_rows
 from adreport.sinks.warehouse import Warehouse, append, replace, replace_partitions
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_KEY, Stream
@@ -48,6 +48,13 @@ def _in_reach(partitions: Iterable[str], refreshes: DataFrame) -> list[str]:
     return [each for each in partitions if f"month={first}" <= each < f"month={end}"]
 
 
+def _refreshes(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each finished run, with its window, for each account that it has a row in that window for."""
+    windows = run_windows(runs).join(finished_runs(runs), "run_id")
+    days = keyed(log).select(*ACCOUNT_RUN, F.date_trunc("day", "start_time").alias("start_time"))
+    return join_on(days.distinct(), windows, ["run_id"]).where(IN_RUN_WINDOW).drop("start_time").distinct()
+
+
 def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply the finished ``runs`` that the table ``refreshed_<stream>`` has not seen yet.
 
@@ -56,26 +63,20 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
     new windows touch are rewritten.
     """
     table, applied = f"refreshed_{report.name}", f"{report.name}_refreshes"
-    account_run = ["account_id", "run_id"]
-    windows = run_windows(runs).join(finished_runs(runs), "run_id")
-    days = keyed(log).select(*account_run, F.date_trunc("day", "start_time").alias("start_time"))
-    refreshes = join_on(days.distinct(), windows, ["run_id"]).where(IN_RUN_WINDOW)
-    refreshes = refreshes.drop("start_time").distinct()
-    if applied in warehouse:
-        refreshes = refreshes.join(warehouse.read(applied), account_run, "anti")
-    refreshes = materialize(refreshes)
-
-    rows, months, all_refreshes = keyed(log).withColumn("month", report_month()), [], refreshes
+    rows = keyed(log).withColumn("month", report_month())
     if applied in warehouse:
-        months = _in_reach(warehouse.partitions(table), refreshes)
-        rows = join_on(rows, refreshes.select(*account_run), account_run, "semi")
-        rows = rows.unionByName(warehouse.read(table, months))
-        all_refreshes = refreshes.unionByName(warehouse.read(applied))
+        new = materialize(join_on(_refreshes(log, runs), warehouse.read(applied), ACCOUNT_RUN, "anti"))
+        months = _in_reach(warehouse.partitions(table), new)
+        rows = join_on(rows, new, ACCOUNT_RUN, "semi").unionByName(warehouse.read(table, months))
+        refreshes = new.unionByName(warehouse.read(applied))
+    else:
+        refreshes = new = materialize(_refreshes(log, runs))
+        months = []
 
     # The survivors are chosen by ids and times alone, so the stats are shuffled only once.
-    chosen = latest_by_key(surviving_rows(rows, all_refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
+    chosen = latest_by_key(surviving_rows(rows, refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
     rows = rows.dropDuplicates(["record_id"]).join(chosen.select("record_id"), "record_id")
-    warehouse.commit(replace_partitions(table, rows, ["month"], months), append(applied, refreshes))
+    warehouse.commit(replace_partitions(table, rows, ["month"], months), append(applied, new))
     return warehouse.read(table).select("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
 
 

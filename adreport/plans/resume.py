@@ -1,4 +1,8 @@
-"""A load in batches that can stop at any point and go on from its saved progress."""
+"""Appending landed records to the logs, each page exactly once however often a load stops.
+
+The logs are what the reports, histories and models read. If ``output_dir`` is the data folder
+itself, they find them there.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,65 @@ from pyspark.sql import functions as F
 
 from adreport.folders import Folder, scratch_scope
 from adreport.operators.keys import stack_streams, union_all
-from adreport.operators.loading import Load
-from adreport.plans.exports import new_pages
+from adreport.operators.loading import ELEMENT, Load
+from adreport.sinks.page_ledger import PageLedger
 from adreport.sinks.warehouse import Warehouse, append
 from adreport.sources.pages import read_pages
-from adreport.streams import STREAMS
+from adreport.sources.tables import Tables
+from adreport.streams import STREAMS, Stream
+
+_LEDGER = PageLedger("logged_pages")
+
+
+@scratch_scope()
+def write_logs(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Write, but do not publish, the records of the pages that the warehouse has not loaded.
+
+    Record ids go on from the last load and follow page and position, which takes no shuffle.
+    """
+    pages = _LEDGER.new_pages(pages, warehouse)
+    load = Load(pages, need_key=False, need_stats=False)
+    extent = load.rows.selectExpr("min(page_id)", "max(page_id)", "max(position) + 1").first()
+    first_page, last_page, page_size = (bound or 0 for bound in extent)
+    first_id = warehouse.progress.get("next_record_id", 1)
+    record_id = f"(page_id - {first_page}) * {page_size} + position + {first_id} AS record_id"
+
+    def log_rows(stream: Stream) -> DataFrame:
+        numbered = load.records(stream, "parent_id").selectExpr("*", record_id)
+        return numbered.selectExpr(*stream.log_schema.names, *ELEMENT)
+
+    warehouse.write(
+        *(append(stream.log_table, log_rows(stream)) for stream in STREAMS),
+        append("log_quarantine", load.quarantine()),
+        _LEDGER.entries(pages),
+    )
+    warehouse.progress["next_record_id"] = first_id + (last_page - first_page + 1) * page_size
+
+
+def log_summary(warehouse: Warehouse) -> DataFrame:
+    """Per run and stream: the pages loaded, the unusable ones among them, and their records."""
+    counted = {
+        "page_count": warehouse.read(_LEDGER.table),
+        "unusable_pages": warehouse.read("log_quarantine").where("position IS NULL"),
+        "record_count": stack_streams(STREAMS, lambda each: warehouse.read(each.log_table).select("run_id")),
+    }
+    rows = union_all(
+        table.selectExpr("run_id", "stream_name", f"'{name}' AS kind") for name, table in counted.items()
+    )
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
+    return rows.groupBy("run_id", "stream_name").agg(*counts)
+
+
+def append_landed_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the records of all new landed pages to the logs, and sum up what the logs hold."""
+    warehouse = Warehouse(spark, output_dir)
+    write_logs(warehouse, Tables(spark, data_dir).pages())
+    warehouse.publish()
+    return log_summary(warehouse)
 
 
 class ResumableLoad:
-    """Appends landed records to one log table per stream, loading each page exactly once.
+    """Loads an inbox batch by batch, and saves its progress after each.
 
     Each folder in ``inbox_dir`` is a batch of page files, and must be complete when it appears. A
     batch's rows become visible in the commit that marks it as done. One that was written but not
@@ -34,44 +88,22 @@ class ResumableLoad:
     def pending(self) -> list[str]:
         return sorted(set(self._inbox.names()) - set(self.finished))
 
-    @scratch_scope()
     def write(self, batch: str) -> None:
-        delivered = read_pages(self.warehouse.spark, f"{self._inbox.path}/{batch}", self._page_format)
-        pages = new_pages(delivered, self.warehouse)
-        load = Load(pages, need_key=False, need_stats=False)
-        self.warehouse.write(
-            *(append(stream.log_table, load.records(stream, "parent_id")) for stream in STREAMS),
-            append("quarantine", load.quarantine()),
-            append("loaded_pages", pages.select("page_id", "run_id", "stream_name")),
-        )
+        pages = read_pages(self.warehouse.spark, f"{self._inbox.path}/{batch}", self._page_format)
+        write_logs(self.warehouse, pages)
 
     def mark_done(self, batch: str) -> None:
         self.warehouse.publish(finished_batches=[*self.finished, batch])
 
-    def summary(self) -> DataFrame:
-        """Per run and stream: the pages loaded, the unusable ones among them, and their records."""
-        read = self.warehouse.read
-        counted = {
-            "page_count": read("loaded_pages"),
-            "unusable_pages": read("quarantine").where("position IS NULL"),
-            "record_count": stack_streams(STREAMS, lambda each: read(each.log_table).select("run_id")),
-        }
-        rows = union_all(
-            table.select("run_id", "stream_name", F.lit(name).alias("kind"))
-            for name, table in counted.items()
-        )
-        counts = (F.count_if(F.col("kind") == name).alias(name) for name in counted)
-        return rows.groupBy("run_id", "stream_name").agg(*counts)
-
 
 def load_pending_batches(
     spark: SparkSession, inbox_dir: str, output_dir: str, page_format: str = "json"
 ) -> DataFrame:
-    """Load the batches of an inbox that are not done yet, and sum up all that has been loaded."""
+    """Append the batches of an inbox that are not done yet to the logs, and sum up what these hold."""
     load = ResumableLoad(spark, inbox_dir, output_dir, page_format)
     for batch in load.pending():
         load.write(batch)
         load.mark_done(batch)
     if not load.finished:
         raise FileNotFoundError(f"{inbox_dir} holds no batch of pages")
-    return load.summary()
+    return log_summary(load.warehouse)

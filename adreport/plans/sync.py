@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize
 from adreport.functions.metrics import only_metrics
 from adreport.operators.catalog import Catalog
-from adreport.operators.keys import PAGE_ORDER, join_on, latest_by_key, stack_streams, union_all
-from adreport.operators.loading import ELEMENT, Load, out_of_scope
+from adreport.operators.keys import PAGE_ORDER, latest_by_key, stack_streams, union_all
+from adreport.operators.loading import Load, out_of_scope
 from adreport.operators.reports import is_one_day, report_day
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, check_runs, run_windows
 from adreport.operators.stream_maps import StreamMap
-from adreport.sinks.json_records import record_json
 from adreport.sinks.stream_tables import StreamTable
 from adreport.sinks.warehouse import Change, Warehouse, replace
 from adreport.sources.pages import read_pages
@@ -49,7 +48,8 @@ class SyncSettings:
     inside its run's window, and with stats, of which only ``metrics`` are kept.
 
     ``hooks`` maps stream names to record hooks; a parent that a hook skips loses its report.
-    A stream that has ``stream_maps`` is written once for each of them.
+    A stream that has ``stream_maps`` is written once for each of them. The quarantine and the
+    warnings keep what the source sent, so fields that a map hides can still appear there.
     """
 
     runs: DataFrame | None = None
@@ -60,62 +60,69 @@ class SyncSettings:
     stream_maps: Sequence[StreamMap] = ()
     page_format: str = "json"
 
+    @property
+    def checks_requests(self) -> bool:
+        return self.runs is not None
+
 
 def _current(stream: Stream, records: DataFrame, settings: SyncSettings) -> DataFrame:
     newest = latest_by_key(records, stream.keys, PAGE_ORDER)
     return settings.hooks[stream.name](newest) if stream.name in settings.hooks else newest
 
 
-def _mapped_tables(warehouse: Warehouse, stream: Stream, rows: DataFrame, settings: SyncSettings) -> list[Change]:
-    rows = settings.catalog.prune(rows, stream)
-    mapped = {each.table: each.apply(rows) for each in settings.stream_maps if each.stream == stream}
-    return [StreamTable(warehouse, stream, name).replace(each) for name, each in (mapped or {None: rows}).items()]
+def _scope_verdicts(load: Load, settings: SyncSettings) -> DataFrame:
+    """The report records to reject. They are usually few enough for Spark to broadcast them."""
+    windows = run_windows(settings.runs, settings.default_window) if settings.checks_requests else None
 
+    def of_report(report: Stream) -> DataFrame:
+        parents = _current(report.parent, load.records(report.parent), settings)
+        return out_of_scope(load, report, parents, windows)
 
-def _period_warnings(records: DataFrame) -> DataFrame:
-    return records.where(~is_one_day()).selectExpr(
-        "*", "'$' AS path", "'not_one_day' AS rule", "to_json(struct(start_time, end_time)) AS sent"
-    )
+    return materialize(union_all(map(of_report, load.reports)))
+
+
+def _stream_changes(warehouse: Warehouse, load: Load, stream: Stream, settings: SyncSettings) -> list[Change]:
+    records = load.records(stream)
+    if stream.is_report and settings.checks_requests:
+        records = records.withColumn("stats", only_metrics(settings.metrics))
+    rows = settings.catalog.prune(_current(stream, records, settings), stream)
+    maps = [each for each in settings.stream_maps if each.stream == stream]
+    if not maps:
+        return [StreamTable(warehouse, stream).replace(rows)]
+    return [StreamTable(warehouse, stream, each.alias).replace(each.apply(rows)) for each in maps]
+
+
+def _period_warnings(load: Load, report: Stream) -> DataFrame:
+    odd = load.records(report, "stream_name").where(~is_one_day())
+    period = "to_json(struct(start_time, end_time)) AS sent"
+    return odd.selectExpr("*", "'$' AS path", "'not_one_day' AS rule", period)
 
 
-def run_sync(spark: SparkSession, pages_dir: str, output_dir: str | None, settings: SyncSettings) -> Warehouse:
+def run_sync(
+    spark: SparkSession, pages_dir: str, output_dir: str | None, settings: SyncSettings
+) -> Warehouse:
     """Load a folder of page files into one table per selected stream, replacing the earlier ones.
 
     Each key gets its most recently fetched record, so page order and repeats change nothing. Bad
     input never stops the sync: rejected pages and elements go to ``quarantine``, faulty values to
     ``warnings``, and runs with bad settings to ``run_problems``. All tables appear together.
     """
-    strict, windows, changes = settings.runs is not None, None, []
-    if strict:
-        windows = run_windows(settings.runs, settings.default_window)
-        checked = check_runs(settings.runs, settings.default_window)
-        changes.append(replace("run_problems", checked.where("problem IS NOT NULL")))
-
     pages = read_pages(spark, pages_dir, settings.page_format)
-    load = Load(pages, settings.catalog.streams_to_read, need_stats=strict)
-    reports = [stream for stream in load.streams if stream.is_report]
-    current = {each: _current(each, load.records(each), settings) for each in load.streams if each not in reports}
-
-    rejected, odd_periods = [], []
-    if reports:
-        verdicts = union_all(out_of_scope(load, each, current[each.parent], windows) for each in reports)
-        verdicts = materialize(verdicts)
-    for report in reports:
-        landed = load.records(report, "stream_name", "parent_id")
-        rejected.append(join_on(landed, verdicts, ELEMENT).withColumn("sent", record_json(report)))
-        odd_periods.append(_period_warnings(landed))
-        kept = join_on(load.records(report), verdicts, ELEMENT, "anti")
-        kept = kept.withColumn("stats", only_metrics(settings.metrics)) if strict else kept
-        current[report] = _current(report, kept, settings)
+    load = Load(pages, settings.catalog.streams_to_read, need_stats=settings.checks_requests)
+    if load.reports:
+        load.reject_reports(_scope_verdicts(load, settings))
 
     warehouse = Warehouse(spark, output_dir)
+    changes = [
+        replace("quarantine", load.quarantine()),
+        replace("warnings", load.warnings(*(_period_warnings(load, report) for report in load.reports))),
+    ]
+    if settings.checks_requests:
+        checked = check_runs(settings.runs, settings.default_window)
+        changes.append(replace("run_problems", checked.where("problem IS NOT NULL")))
     for stream in settings.catalog.streams:
-        changes += _mapped_tables(warehouse, stream, current[stream], settings)
-    return warehouse.commit(
-        *changes,
-        replace("quarantine", load.quarantine(*rejected)),
-        replace("warnings", load.warnings(*odd_periods)),
-    )
+        changes += _stream_changes(warehouse, load, stream, settings)
+    return warehouse.commit(*changes)
 
 
 def sync_summary(warehouse: Warehouse) -> DataFrame:

@@ -26,7 +26,8 @@ def _bucket_count(warehouse: Warehouse) -> int:
     """The count is fixed by a warehouse's first write. By default it follows the cluster's size."""
     spark = warehouse.spark
     default = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-    return warehouse.progress.setdefault("account_buckets", int(spark.conf.get(ACCOUNT_BUCKETS, str(default))))
+    configured = int(spark.conf.get(ACCOUNT_BUCKETS, str(default)))
+    return warehouse.progress.setdefault("account_buckets", configured)
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,9 @@ class Change:
     file_format: str = "parquet"
 
 
-def replace(table: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Change:
+def replace(
+    table: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+) -> Change:
     return Change(table, rows, None, partition_by, file_format)
 
 

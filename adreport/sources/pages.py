@@ -4,16 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adreport.functions.json_records import LOSSLESS_JSON
 from adreport.session import prepare
 from adreport.streams import PAGE_SCHEMA
 
-# Spark's JSON writer would otherwise drop null fields and cut times to milliseconds.
-LOSSLESS_JSON = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
-
 
 def spread(pages: DataFrame) -> DataFrame:
     """Give every core some pages to parse, if the input has fewer partitions than there are cores."""

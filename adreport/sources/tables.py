@@ -2,7 +2,8 @@
 
 A data folder holds ``sync_runs.parquet``, ``landed_pages.parquet`` and one append-only log per
 stream, such as ``ad_records.parquet``. Each can be a single file or a folder of files. The pages can
-also be JSON lines, named ``landed_pages.jsonl``.
+also be JSON lines, named ``landed_pages.jsonl``, and the logs can also be the tables of a warehouse
+in the same folder.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from adreport.folders import Folder
 from adreport.operators.keys import current_rows
 from adreport.operators.reports import current_metrics
 from adreport.session import prepare
+from adreport.sinks.warehouse import Warehouse
 from adreport.sources.pages import read_pages
 from adreport.streams import RUN_SCHEMA, Stream
 
@@ -21,24 +23,20 @@ from adreport.streams import RUN_SCHEMA, Stream
 class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = prepare(spark)
-        self._data_dir = str(data_dir).rstrip("/")
+        self._folder = Folder(spark, data_dir)
 
-    def path(self, table: str) -> str:
-        return f"{self._data_dir}/{table}.parquet"
-
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+    def _read(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{table}.parquet")
 
     def runs(self) -> DataFrame:
         """One row per sync run, with its settings as they were entered."""
-        return self.read("sync_runs", RUN_SCHEMA)
+        return self._read("sync_runs", RUN_SCHEMA)
 
     def page_files(self) -> tuple[str, str]:
         """The path and the file format of the landed pages."""
-        json_lines = Folder(self.spark, f"{self._data_dir}/landed_pages.jsonl")
-        if json_lines.exists():
-            return json_lines.path, "json"
-        return self.path("landed_pages"), "parquet"
+        if "landed_pages.jsonl" in self._folder:
+            return f"{self._folder.path}/landed_pages.jsonl", "json"
+        return f"{self._folder.path}/landed_pages.parquet", "parquet"
 
     def pages(self) -> DataFrame:
         """One row per delivery of a raw API response."""
@@ -46,7 +44,10 @@ class Tables:
 
     def log(self, stream: Stream) -> DataFrame:
         """Every version of the stream's records that has been loaded."""
-        return self.read(stream.log_table, stream.log_schema)
+        if f"{stream.log_table}.parquet" in self._folder:
+            return self._read(stream.log_table, stream.log_schema)
+        warehouse = Warehouse(self.spark, self._folder.path)
+        return warehouse.read(stream.log_table).select(*stream.log_schema.names)
 
     def current(self, stream: Stream) -> DataFrame:
         """The newest version of each of the stream's records."""

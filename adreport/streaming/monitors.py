@@ -56,6 +56,7 @@ def monitor_landing(pages: DataFrame, output_dir: str, interval: str | None = No
 
 
 def landing_health(warehouse: Warehouse) -> DataFrame:
+    """The hourly table that ``monitor_landing`` has written."""
     return warehouse.read("landing_health")
 
 
@@ -110,6 +111,7 @@ def monitor_chains(pages: DataFrame, output_dir: str, interval: str | None = Non
 
 
 def chain_states(warehouse: Warehouse) -> DataFrame:
+    """The last state that ``monitor_chains`` has written for each chain."""
     return current_states(warehouse.read("chain_state_changes"), CHAIN_KEY)
 
 
@@ -160,4 +162,5 @@ def monitor_report_lag(
 
 
 def listing_states(warehouse: Warehouse) -> DataFrame:
+    """The last state that ``monitor_report_lag`` has written for each listing."""
     return current_states(warehouse.read("listing_changes"), _LISTING)

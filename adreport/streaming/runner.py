@@ -89,7 +89,8 @@ def append_quarantine(warehouse: Warehouse, load: Load) -> Change:
     """Append what a batch rejected, unless an earlier delivery of its page is there already."""
     rejected = load.quarantine()
     if "quarantine" in warehouse:
-        earlier = warehouse.read("quarantine").where(F.col("page_id") >= load.rows.agg(F.min("page_id")).scalar())
+        first_page = load.rows.agg(F.min("page_id")).scalar()
+        earlier = warehouse.read("quarantine").where(F.col("page_id") >= first_page)
         rejected = rejected.join(earlier, "page_id", "anti")
     return append("quarantine", rejected)
 

@@ -53,6 +53,7 @@ def total_account_days(rows: DataFrame, output_dir: str, interval: str | None =
 
 
 def account_days(warehouse: Warehouse) -> DataFrame:
+    """The totals that ``total_account_days`` has written."""
     return warehouse.read("account_days").select("account_id", "day", "report_rows", *as_doubles(*_TOTALED))
 
 
@@ -82,12 +83,12 @@ def _alert_events(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _update_alerts(batch: DataFrame, warehouse: Warehouse, funded_ads: DataFrame, percents: Sequence[int]) -> None:
+def _update_alerts(batch: DataFrame, warehouse: Warehouse, ads: DataFrame, percents: Sequence[int]) -> None:
     arrived = materialize(metric_versions(batch, ["SPEND"]))
-    _merge_ad_days(warehouse, "budgeted_ad_days", arrived)
-    touched = look_up(arrived, "entity_id", funded_ads, "ad_set_id", how="inner").select("ad_set_id").distinct()
-    their_ads = join_on(funded_ads, touched, ["ad_set_id"], "semi")
-    ad_days = look_up(warehouse.read("budgeted_ad_days"), "entity_id", their_ads, "ad_set_id", "budget", how="inner")
+    merge = _merge_ad_days(warehouse, "budgeted_ad_days", arrived)
+    touched = look_up(arrived, "entity_id", ads, "ad_set_id", how="inner").select("ad_set_id").distinct()
+    funded = join_on(ads.where("budget IS NOT NULL"), touched, ["ad_set_id"], "semi")
+    ad_days = look_up(warehouse.read(merge.table), "entity_id", funded, "ad_set_id", "budget", how="inner")
     after = materialize(reached_thresholds(ad_days, percents))
     standing = budget_alerts(warehouse) if "budget_alerts" in warehouse else after.where("false")
     events = _alert_events(standing.join(touched, "ad_set_id", "semi"), after)
@@ -108,14 +109,15 @@ def watch_budgets(
     """Keep ``budget_alerts`` current: the ad sets that have spent a share of their lifetime budget.
 
     ``ads`` and ``ad_sets`` are current rows, read once at the start. A batch judges again only the
-    ad sets that it has rows for. A restatement can take spend back under a threshold, so
-    ``budget_alert_events`` logs alerts as raised and as withdrawn.
+    ad sets that it has rows for, so a changed budget takes effect with the ad set's next row. A
+    restatement can take spend back under a threshold, so ``budget_alert_events`` logs alerts as raised
+    and as withdrawn.
     """
-    budgets = with_lifetime_budget(ad_sets)
-    funded_ads = materialize(look_up(ads.select("id", "ad_set_id"), "ad_set_id", budgets, "budget", how="inner"))
-    update = partial(_update_alerts, funded_ads=funded_ads, percents=percents)
+    ads = look_up(ads.select("id", "ad_set_id"), "ad_set_id", with_lifetime_budget(ad_sets), "budget")
+    update = partial(_update_alerts, ads=materialize(ads), percents=percents)
     return start(rows, "budget_alerts", output_dir, update, interval)
 
 
 def budget_alerts(warehouse: Warehouse) -> DataFrame:
+    """The standing alerts that ``watch_budgets`` has written."""
     return warehouse.read("budget_alerts")

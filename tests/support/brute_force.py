@@ -62,8 +62,8 @@ def typed(value, data_type: DataType):
     if data_type == WHOLE:
         return int(value) if -(2**63) <= value < 2**63 and value == int(value) else None
     if data_type == AMOUNT:
-        rounded = value.quantize(Decimal("1e-18"), ROUND_HALF_UP, Context(prec=5000))
-        return rounded if rounded.copy_abs() < 10**20 else None
+        rounded = value.quantize(Decimal("1e-18"), ROUND_HALF_UP, Context(prec=38, traps=[]))
+        return None if rounded.is_nan() else rounded
     if data_type == TIME:
         time = _time(value)
         return time and time.replace(tzinfo=time.tzinfo or UTC).astimezone(UTC)

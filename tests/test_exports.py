@@ -5,7 +5,8 @@ import pytest
 
 from adreport.plans import exports, resume
 from adreport.sinks.warehouse import Warehouse
-from adreport.streams import stream_named
+from adreport.sources.tables import Tables
+from adreport.streams import STREAMS, stream_named
 from tests.support import brute_force
 from tests.support.tables import assert_same_rows, read_table, rows_of, write_rows
 
@@ -82,7 +83,7 @@ def test_packed_rows_hold_every_keyed_record_once(spark, data_dir, output_dir):
             **dict(zip(("record_key", "start_time", "end_time"), (*record.key, None, None))),
             "data": record.fields,
         }
-    rejected = Warehouse(spark, output_dir).read("quarantine").where("position IS NOT NULL").count()
+    rejected = Warehouse(spark, output_dir).read("packed_quarantine").where("position IS NOT NULL").count()
     assert len(rows) + rejected == sum(len(page.elements) for page in brute_force.pages(data_dir))
 
 
@@ -111,13 +112,29 @@ def test_a_stopped_load_goes_on_without_loss_or_repeats(spark, odd_dir, tmp_path
     stopped.write("b")
     restarted = resume.ResumableLoad(*arguments)
     assert restarted.pending() == ["b", "c"]
-    assert restarted.warehouse.read("loaded_pages").count() == len({row["page_id"] for row in pages[:400]})
+    assert restarted.warehouse.read("logged_pages").count() == len({row["page_id"] for row in pages[:400]})
 
     assert_same_rows(resume.load_pending_batches(*arguments), expected_load_summary(odd_dir))
     resume.load_pending_batches(*arguments)
     assert Warehouse(spark, output_dir).version == 3
 
 
+def test_appended_logs_are_input_for_the_reports(spark, odd_dir, tmp_path):
+    pages = sorted(read_table(odd_dir, "landed_pages"), key=lambda row: row["page_id"])
+    for name, rows in {"early": pages[:500], "late": pages[500:]}.items():
+        write_rows(tmp_path / "landed_pages.parquet" / name, "landed_pages", rows)
+        summary = resume.append_landed_records(spark, tmp_path, tmp_path)
+    assert_same_rows(summary, expected_load_summary(odd_dir))
+
+    for stream in STREAMS:
+        current = Tables(spark, tmp_path).current(stream).select("run_id", *stream.fields)
+        newest = brute_force.latest(brute_force.records(odd_dir, stream))
+        expected = [record.columns(*current.columns) for record in newest]
+        assert Counter(hashable(brute_force.with_parsed_geo(row)) for row in rows_of(current)) == Counter(
+            map(hashable, expected)
+        )
+
+
 def test_an_inbox_without_batches_is_an_error(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError):
         resume.load_pending_batches(spark, str(tmp_path / "mistyped"), output_dir)
