@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreport.streams import Stream
@@ -26,8 +26,9 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Spark applies the rank limit before the shuffle too, so each task sends at most one row per key
     and a key with very many versions overloads no task.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(column) for column in order))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    newest_first = ", ".join(f"{column} DESC" for column in order)
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def current_rows(log: DataFrame, stream: Stream) -> DataFrame:

@@ -21,6 +21,9 @@ from adreport.streams import REPORT_STREAMS, STREAMS, Stream
 TOKEN_MEMBER = "next_page"
 PAGE_LINEAGE = ("page_id", "run_id", "stream_name", "account_id", "parent_id", "fetched_at")
 
+_UNUSABLE_BODY = "IF(problem IS NULL, NULL, body) AS unusable_body"
+_IS_ELEMENT_OR_UNUSABLE = "position IS NOT NULL OR problem IS NOT NULL"
+
 
 def _is_among(streams: Sequence[Stream]) -> str:
     names = ", ".join(f"'{stream.name}'" for stream in streams)
@@ -134,9 +137,9 @@ def split_elements(parsed: DataFrame) -> DataFrame:
     """
     page = (*PAGE_LINEAGE, "problem")
     return (
-        parsed.selectExpr(*page, "IF(problem IS NULL, NULL, body) AS unusable_body", "elements")
+        parsed.selectExpr(*page, _UNUSABLE_BODY, "elements")
         .selectExpr(*page, "unusable_body", "posexplode_outer(elements) AS (position, element)")
-        .where("position IS NOT NULL OR problem IS NOT NULL")
+        .where(_IS_ELEMENT_OR_UNUSABLE)
     )
 
 
@@ -152,28 +155,25 @@ def _plain_records(stream: Stream) -> str:
     return f"from_json(body, '{array_type}')"
 
 
-def _by_record_column(streams: Sequence[Stream]) -> dict[str, list[Stream]]:
-    columns = map(record_column, streams)
-    return {column: [each for each in streams if record_column(each) == column] for column in columns}
+def _typed_rows(stream: Stream, columns: Sequence[str]) -> str:
+    """SQL for a page's rows: the record columns, fault ``marks``, and the ``element`` if it has any."""
 
+    def row(record: str, marks: str, element: str) -> str:
+        fields = (f"{record if each == record_column(stream) else 'NULL'} AS {each}" for each in columns)
+        return f"struct(at AS position, {', '.join(fields)}, {marks} AS marks, {element} AS element)"
 
-def _plain_or_sent_elements(pages: DataFrame, streams: Sequence[Stream]) -> DataFrame:
-    """Split the pages into structs that hold a record of a plain page, or else the VARIANT ``sent``."""
-    arrays = {"sent": _elements(streams, "variant")}
-    for column, own in _by_record_column(streams).items():
-        arrays[column] = f"IF(is_plain, {by_stream(own, _plain_records)}, NULL)"
-    return split_elements(
-        pages.selectExpr("*", computed_once(by_stream(streams, plain_pages.is_plain), "is_plain"))
-        .selectExpr("*", computed_once(f"IF(is_plain, NULL, {json_sql.parse('body')})", "document"))
-        .selectExpr("*", *(f"{array} AS {name}" for name, array in arrays.items()))
-        .selectExpr(
-            *PAGE_LINEAGE,
-            "body",
-            _problem(streams, "is_plain OR sent IS NOT NULL"),
-            *(f"coalesce({name}, array()) AS {name}" for name in arrays),
-        )
-        .selectExpr("*", f"arrays_zip({', '.join(arrays)}) AS elements")
-    )
+    steps = {
+        "outline": records.outline("element", stream.declared),
+        "record": records.typed("outline", stream.declared),
+        "marks": records.fault_marks("element", "outline", "record", stream.declared),
+    }
+    checked = row("record", "marks", "IF(marks = '', NULL, element)")
+    for name, value in reversed(steps.items()):
+        checked = json_sql.let(name, value, checked)
+    plain = row(records.stored("record", stream.declared), "''", "NULL")
+    return f"""IF(is_plain,
+        transform({_plain_records(stream)}, (record, at) -> {plain}),
+        transform(elements, (element, at) -> {checked}))"""
 
 
 def typed_records(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
@@ -183,18 +183,21 @@ def typed_records(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> Data
     ``record_column``. ``faults`` lists where an element breaks the declared schema. ``sent`` keeps
     the JSON of an element with faults, and the body of an unusable page.
     """
-    outlines, values, marks = {}, {}, {}
-    for column, own in _by_record_column(streams).items():
-        declared, outline = own[0].declared, f"{column}_outline"
-        plain = records.stored(f"element.{column}", declared)
-        outlines[outline] = f"IF({_is_among(own)}, {records.outline('element.sent', declared)}, NULL)"
-        values[column] = f"IF(element.sent IS NULL, {plain}, {records.typed(outline, declared)})"
-        marks[column] = records.fault_marks("element.sent", outline, column, declared)
-    own_marks = by_stream(streams, lambda stream: marks[record_column(stream)])
-    faults = json_sql.let("marks", own_marks, records.faults("element.sent", "marks"))
-
-    rows = _plain_or_sent_elements(pages, streams)
-    for step in (outlines, values, {"faults": f"IF(element.sent IS NULL, NULL, {faults})"}):
-        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
-    sent = f"IF(faults IS NULL, unusable_body, {json_sql.json_text('element.sent')}) AS sent"
-    return rows.selectExpr(*PAGE_LINEAGE, "position", "problem", *values, "faults", sent)
+    columns = list(dict.fromkeys(map(record_column, streams)))
+    return (
+        pages.selectExpr("*", computed_once(by_stream(streams, plain_pages.is_plain), "is_plain"))
+        .selectExpr("*", computed_once(f"IF(is_plain, NULL, {json_sql.parse('body')})", "document"))
+        .selectExpr("*", computed_once(_elements(streams, "variant"), "elements"))
+        .selectExpr("*", _problem(streams, "is_plain OR elements IS NOT NULL"))
+        .selectExpr("*", _UNUSABLE_BODY)
+        .selectExpr("*", f"inline_outer({by_stream(streams, lambda each: _typed_rows(each, columns))})")
+        .where(_IS_ELEMENT_OR_UNUSABLE)
+        .selectExpr(
+            *PAGE_LINEAGE,
+            "position",
+            "problem",
+            *columns,
+            f"{records.faults('element', 'marks')} AS faults",
+            f"coalesce(unusable_body, {json_sql.json_text('element')}) AS sent",
+        )
+    )

@@ -173,11 +173,11 @@ class _Generator(Random):
         return self.with_copies(rows)
 
     def stats(self) -> list[dict | None]:
-        values = "0 1 2 3 3.5 3.5 4 5 0.01 0.000000000000000001 -2.5 90".split()
+        values = [Decimal(text) for text in "0 1 2 3 3.5 3.5 4 5 0.01 1e-18 -2.5 90".split()]
         names = [name for name in TEXT_POOLS["field_type"] if self.chance(0.85)]
         names = self.sample(names + names[:6], len(names)) if self.chance(0.95) else []
         entries = (
-            {"field_type": self.or_none(name, 0.02), "field_value": self.or_none(Decimal(self.choice(values)))}
+            {"field_type": self.or_none(name, 0.02), "field_value": self.or_none(self.choice(values))}
             for name in names
         )
         return [self.or_none(entry, 0.02) for entry in entries]
@@ -239,8 +239,8 @@ class _Generator(Random):
             "entity_type": [stream.entity_type] * 9 + ["ad"],
         }
         dirt = self.choice([0, 0.005, 0.05, 0.05])
-        records = self.sent("", ArrayType(stream.declared) if self.chance(0.9) else stream.declared, pools, dirt)
-        body = records
+        container = ArrayType(stream.declared) if self.chance(0.9) else stream.declared
+        body = records = self.sent("", container, pools, dirt)
         if stream.container:
             tokens = [*map(self.json_text, TOKENS), "20", "0", '""', "null", "1.5", "true"]
             members = [(stream.container, records)] + [("next_page", self.choice(tokens))] * self.chance(0.8)

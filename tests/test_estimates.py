@@ -2,7 +2,6 @@
 
 import math
 from datetime import timedelta
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -10,7 +9,6 @@ import pytest
 from adreport.models import campaigns, click_rate, delivery, reach, rejection
 from adreport.plans import performance, table_quality
 from adreport.streams import ENTITY_STREAMS, TEXT
-from tests.support import brute_force
 from tests.support.tables import (
     SCHEMAS,
     assert_same_rows,
@@ -89,13 +87,11 @@ def test_cost_quantiles_are_near_their_ranks(spark, data_dir):
 
 
 def with_other_future(data_dir, folder, table, cutoff):
-    """A copy of a data folder in which the clicks and impressions from ``cutoff`` on are halved."""
+    """A copy of a data folder with twice the clicks and four times the impressions from ``cutoff`` on."""
     tables = {name: read_table(data_dir, name) for name in SCHEMAS}
-    for row in tables[table]:
-        if row["start_time"] and row["start_time"] >= at(cutoff):
-            for entry in filter(None, row["stats"] or ()):
-                divisor = {"CLICKS": 4, "IMPRESSIONS": 2}.get(entry["field_type"], 1)
-                entry["field_value"] = entry["field_value"] and (entry["field_value"] / divisor).quantize(Decimal("1e-6"))
+    future = (row for row in tables[table] if row["start_time"] and row["start_time"] >= at(cutoff))
+    for entry in (entry for row in future for entry in row["stats"] or () if entry and entry["field_value"]):
+        entry["field_value"] *= {"CLICKS": 2, "IMPRESSIONS": 4}.get(entry["field_type"], 1)
     return write_tables(folder, **tables)
 
 
@@ -123,19 +119,21 @@ def test_every_later_ad_day_gets_a_click_rate(spark, odd_dir):
 
 def test_click_rates_do_not_look_ahead(spark, sample_dir, tmp_path):
     folders = sample_dir, with_other_future(sample_dir, tmp_path, "ad_report_records", "2025-11-15")
-    assert_same_rows(*(rows_of(click_rate.click_rate_model(spark, each).drop("impressions", "clicks")) for each in folders))
+    real, other = (click_rate.click_rate_model(spark, each).drop("impressions", "clicks") for each in folders)
+    assert_same_rows(other, rows_of(real))
 
 
 def test_the_forecast_beats_last_weeks_mean(spark, large_dir):
     days = delivery.campaign_delivery_forecast(spark, large_dir).toArrow().to_pandas()
-    forecast, baseline = ((days.actual_impressions - days[f"{each}_impressions"]).abs().sum() for each in ("forecast", "baseline"))
-    assert forecast < 0.7 * baseline
+    errors = days.filter(like="impressions").sub(days.actual_impressions, axis=0).abs().sum()
+    assert errors.forecast_impressions < 0.7 * errors.baseline_impressions
 
 
 def test_every_running_campaign_gets_a_week_of_forecasts(spark, data_dir):
     days = rows_of(delivery.campaign_delivery_forecast(spark, data_dir))
     assert all(0 <= row.pop("forecast_impressions") < math.inf for row in days)
-    expected = """SELECT campaign_id, day, coalesce(sum(impressions), 0) AS actual_impressions, baseline_impressions
+    expected = """
+        SELECT campaign_id, day, coalesce(sum(impressions), 0) AS actual_impressions, baseline_impressions
         FROM (
             SELECT campaign_id, sum(impressions) / 7 AS baseline_impressions,
                 DATE '2025-12-01' + unnest(range(7))::INT AS day
@@ -147,19 +145,21 @@ def test_every_running_campaign_gets_a_week_of_forecasts(spark, data_dir):
 
 def test_the_forecast_does_not_look_ahead(spark, sample_dir, tmp_path):
     folders = sample_dir, with_other_future(sample_dir, tmp_path, "campaign_report_records", "2025-12-01")
-    assert_same_rows(*(rows_of(delivery.campaign_delivery_forecast(spark, each).drop("actual_impressions")) for each in folders))
+    real, other = (delivery.campaign_delivery_forecast(spark, each) for each in folders)
+    assert_same_rows(other.drop("actual_impressions"), rows_of(real.drop("actual_impressions")))
 
 
 def test_rejected_ads_get_the_higher_risk(spark, large_dir):
-    risks = brute_force.grouped(tuples(rejection.ad_rejection_model(spark, large_dir), "rejected", "risk"), lambda row: row[0])
-    rejected, accepted = (np.array(risks[verdict])[:, 1] for verdict in (True, False))
+    scored = tuples(rejection.ad_rejection_model(spark, large_dir), "rejected", "risk")
+    rejected = np.array([risk for verdict, risk in scored if verdict is True])
+    accepted = np.array([risk for verdict, risk in scored if verdict is False])
     assert (1 + np.sign(rejected[:, None] - accepted).mean()) / 2 > 0.85
 
 
 def test_risk_depends_on_the_creative_alone_even_with_one_kind_of_verdict(spark, tmp_path):
     ads = [
         logged(id="old", status="ACTIVE", created_at=at("2025-01-01"), tagline="calm"),
-        logged(id="new", status="REJECTED", created_at=at("2025-11-01"), tagline="calm", reject_reason="loud"),
+        logged(id="new", status="REJECTED", created_at=at("2025-11-01"), tagline="calm", delivery="OFF"),
         logged(id="undated", status="PENDING", tagline="calm"),
         logged(id=""),
     ]
@@ -212,8 +212,11 @@ def test_frequency_caps_raise_the_reach_only_if_every_running_ad_set_has_one(spa
     figures = {"IMPRESSIONS": 300, "REACH": 100}
     days = [logged_day(name, f"2025-04-1{day}", figures) for name in ("capped", "open") for day in range(10)]
     data = write_tables(tmp_path, campaign_report_records=days, ad_set_records=ad_sets)
-    estimates = tuples(reach.monthly_reach_estimate(spark, data), "campaign_id", "reach_floor", "round(estimated_reach)")
-    assert estimates == [("capped", 750, 750), ("open", 100, 106)]
+    estimates = reach.monthly_reach_estimate(spark, data)
+    assert tuples(estimates, "campaign_id", "reach_floor", "round(estimated_reach)") == [
+        ("capped", 750, 750),
+        ("open", 100, 106),
+    ]
 
 
 def test_monthly_reach_stays_within_its_bounds(spark, data_dir):

@@ -50,7 +50,9 @@ def test_elements_keep_every_member_and_digit(spark, data_dir, output_dir):
 
 def test_json_lines_give_every_record_back(spark, data_dir, output_dir):
     rows = rows_of(exports.sync_to_json_lines(spark, data_dir, output_dir))
-    actual = Counter(hashable(row | {"line": read_back(row["line"], stream_named(row["stream_name"]))}) for row in rows)
+    actual = Counter(
+        hashable(row | {"line": read_back(row["line"], stream_named(row["stream_name"]))}) for row in rows
+    )
     expected = Counter(
         hashable(
             {
@@ -74,7 +76,7 @@ def test_json_lines_give_every_record_back(spark, data_dir, output_dir):
 def test_packed_rows_hold_every_keyed_record_once(spark, data_dir, output_dir):
     exports.sync_to_packed_warehouse(spark, data_dir, output_dir)
     rows = rows_of(exports.sync_to_packed_warehouse(spark, data_dir, output_dir))
-    expected = {record.order[1:]: record for record in brute_force.records(data_dir) if None not in record.key}
+    expected = {each.order[1:]: each for each in brute_force.records(data_dir) if None not in each.key}
     assert len(rows) == len(expected)
     for row in rows:
         record = expected[row["page_id"], row["position"]]

@@ -40,7 +40,8 @@ def test_one_access_token_serves_a_whole_chain():
     (_, login, form), *gets = sent
     assert b64decode(login.removeprefix("Basic ")) == b"app:s3cret"
     assert form == {"grant_type": "refresh_token", "refresh_token": "r3fresh"}
-    assert gets == [(REQUEST["url"] + query, "Bearer t1", None) for query in ("", "?offset=a%2Bb", "?offset=20")]
+    queries = ("", "?offset=a%2Bb", "?offset=20")
+    assert gets == [(REQUEST["url"] + query, "Bearer t1", None) for query in queries]
 
 
 @pytest.mark.parametrize(("lifetime", "first_status"), [(60, 503), (3600, 401)])
@@ -82,7 +83,8 @@ def test_http_outcomes_become_responses(monkeypatch):
             raise HTTPError(request.full_url, 429, "busy", {"Retry-After": "7"}, None)
         if "down" in request.full_url:
             raise URLError("down")
-        answer = io.BytesIO(f"{request.get_method()} {request.data} {request.get_header('Authorization')}".encode())
+        echo = f"{request.get_method()} {request.data} {request.get_header('Authorization')}"
+        answer = io.BytesIO(echo.encode())
         answer.status = 200
         return answer
 
@@ -103,14 +105,13 @@ def made_up_api(failing_offset=None):
         account, _, stream = urlsplit(url).path.removeprefix("/v/").partition("/")
         query = dict(parse_qsl(urlsplit(url).query))
         offset = int(query.get("offset", 0))
+        entity = {"entity_id": query.get("entity_ids"), "entity_type": query.get("entity_type")}
         bodies = {
             "": {"id": account},
             "campaigns": {"campaigns": [{"id": f"{account} & co"}]},
             "ad_sets": {"ad_sets": []},
             "ads": {"ads": [{"id": f"{account}-{offset}"}, {"id": ""}], "next_page": (offset + 1) % 3},
-            "aggregate_reports": {
-                "rows": [template | {"entity_id": query.get("entity_ids"), "entity_type": query.get("entity_type")}]
-            },
+            "aggregate_reports": {"rows": [template | entity]},
         }
         return Response(503) if offset == failing_offset else Response(200, json.dumps(bodies[stream]))
 
@@ -122,7 +123,8 @@ def test_fetching_resumes_after_an_outage_and_its_pages_sync(spark, tmp_path):
     write_rows(tmp_path / "sync_runs.parquet", "sync_runs", runs)
 
     fetch.fetch_api_pages(spark, tmp_path, made_up_api(failing_offset=1), tmp_path)
-    assert tuples(paging.broken_page_chains(spark, tmp_path), "stream_name", "account_id") == [("ads", "a"), ("ads", "b")]
+    broken = paging.broken_page_chains(spark, tmp_path)
+    assert tuples(broken, "stream_name", "account_id") == [("ads", "a"), ("ads", "b")]
 
     pages = fetch.fetch_api_pages(spark, tmp_path, made_up_api(), tmp_path)
     assert tuples(pages, "count(*)", "count(DISTINCT page_id)", "count(body)") == [(22, 22, 20)]

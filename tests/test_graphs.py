@@ -49,16 +49,16 @@ def test_components_that_no_task_sees_whole(spark):
 
 
 def true_pairs(data_dir):
-    items = query(data_dir, "FROM target_items WHERE ends_with(list_name, '_ids') AND target_value IS NOT NULL")
+    items = query(data_dir, "FROM target_items WHERE list_name LIKE '%_ids' AND target_value IS NOT NULL")
     audiences = {
         ad_set_id: {(row["list_name"], row["target_value"]) for row in rows}
         for ad_set_id, rows in brute_force.grouped(items, lambda row: row["ad_set_id"]).items()
     }
     large = sorted((name, members) for name, members in audiences.items() if len(members) >= 5)
     return [
-        {"left_id": left, "right_id": right, "shared_targets": len(a & b), "similarity": len(a & b) / len(a | b)}
+        {"left_id": left, "right_id": right, "shared_targets": shared, "similarity": shared / len(a | b)}
         for (left, a), (right, b) in combinations(large, 2)
-        if 5 * len(a & b) >= 4 * len(a | b)
+        if 5 * (shared := len(a & b)) >= 4 * len(a | b)
     ]
 
 
@@ -78,7 +78,8 @@ def test_audiences_ignore_order_repeats_and_nulls_but_not_the_list(spark, tmp_pa
         "small_too": {"genre_ids": list("wxyz")},
         "untargeted": None,
     }
-    data = write_tables(tmp_path, ad_set_records=[logged(id=name, targets=each) for name, each in audiences.items()])
+    ad_sets = [logged(id=name, targets=targets) for name, targets in audiences.items()]
+    data = write_tables(tmp_path, ad_set_records=ad_sets)
     assert tuples(targeting.similar_audience_search(spark, data), "*") == [
         ("", "at_threshold", 8, 0.8),
         ("", "equal", 8, 1.0),

@@ -38,7 +38,8 @@ def expected_merge(data_dir, streams, *shown):
             if stored and record.page.fetched_at < stored["fetched_at"]:
                 stored["action"] = "stale"
             else:
-                table[record.key] = record.columns(*columns) | {"action": "replaced" if stored else "inserted"}
+                action = "replaced" if stored else "inserted"
+                table[record.key] = record.columns(*columns) | {"action": action}
         merged += [row | {"stream_name": stream.name} for key, row in table.items() if None not in key]
     return merged
 
@@ -75,7 +76,7 @@ def test_a_merge_rewrites_only_the_months_it_has_rows_for(spark, tmp_path, outpu
     assert [folder.split("/")[-2] for folder in before & after] == ["month=2025-01-01"]
 
 
-def test_a_merge_follows_a_key_to_another_account_and_spares_other_buckets(spark, settings, tmp_path, output_dir):
+def test_a_merge_follows_a_moved_key_and_spares_other_buckets(spark, settings, tmp_path, output_dir):
     settings({ACCOUNT_BUCKETS: 1000})
     stored = [logged(id="moves", account_id="old"), logged(id="stays", account_id="other")]
     landed = [page("ads", {"ads": {"id": "moves"}}, account_id="new")]
@@ -93,7 +94,8 @@ def test_compacting_again_keeps_every_row(spark, odd_dir, output_dir):
     assert tuples(merge.compact(table, AD_REPORT), "record_id") == tuples(table, "record_id")
     unkeyed = warehouse.read("unkeyed_report_rows").where(F.col("stream_name") == AD_REPORT.name)
     versions = table.agg(F.sum("version_count")).first()[0]
-    assert versions + unkeyed.count() == len({row["record_id"] for row in read_table(odd_dir, AD_REPORT.log_table)})
+    record_ids = {row["record_id"] for row in read_table(odd_dir, AD_REPORT.log_table)}
+    assert versions + unkeyed.count() == len(record_ids)
 
 
 def test_a_refresh_drops_deleted_entities_and_ignores_stopped_runs(spark, tmp_path, output_dir):
@@ -146,7 +148,7 @@ def expected_increment(data_dir):
             ]
             rows.sort(key=lambda row: (row["updated_at"], row["id"]))
             for seq, row in enumerate(rows, start=1):
-                emitted.append(row | {"old_bookmark": old, "seq": seq, "new_bookmark": rows[-1]["updated_at"]})
+                emitted.append(dict(row, old_bookmark=old, seq=seq, new_bookmark=rows[-1]["updated_at"]))
     return emitted
 
 

@@ -53,8 +53,10 @@ def test_numbers_are_read_from_their_written_digits(spark, tmp_path):
         "[1e5]": (None, "not_number"),
     }
     entries = ",".join(f'{{"field_value": {written}}}' for written in cases)
-    data = write_tables(tmp_path, landed_pages=[page("ads_daily_report", f'{{"rows": {{"stats": [{entries}]}}}}')])
-    assert tuples(page_quality.exact_metric_values(spark, data), "entry_no", "field_value", "value_state") == [
+    body = f'{{"rows": {{"stats": [{entries}]}}}}'
+    data = write_tables(tmp_path, landed_pages=[page("ads_daily_report", body)])
+    values = page_quality.exact_metric_values(spark, data)
+    assert tuples(values, "entry_no", "field_value", "value_state") == [
         (entry_no, value and Decimal(value), state) for entry_no, (value, state) in enumerate(cases.values())
     ]
 
@@ -71,8 +73,10 @@ def test_violations_are_found_at_every_depth_and_split_the_elements(spark, data_
 
     read = Warehouse(spark, output_dir).read
     offending = {(row["page_id"], row["position"]) for row in expected}
-    kept = {row[:2]: brute_force.parse(row[2]) for row in tuples(read("offending_elements"), "page_id", "position", "sent")}
-    assert kept == {(each.page_id, at): sent for each, at, sent in elements if (each.page_id, at) in offending}
+    kept = tuples(read("offending_elements"), "page_id", "position", "sent")
+    originals = {(each.page_id, position): sent for each, position, sent in elements}
+    assert [row[:2] for row in kept] == sorted(offending)
+    assert all(brute_force.parse(text) == originals[page_id, position] for page_id, position, text in kept)
     assert sum(read(f"clean_{stream.name}").count() for stream in STREAMS) == len(elements) - len(offending)
 
 
@@ -129,7 +133,8 @@ def test_column_name(source, column):
 
 
 def test_sent_names_are_mapped_and_collisions_flagged(spark, data_dir):
-    counts = Counter((each.page.stream_name, name) for each in brute_force.records(data_dir) for name in each.sent)
+    records = brute_force.records(data_dir)
+    counts = Counter((record.page.stream_name, name) for record in records for name in record.sent)
     columns = Counter((stream_name, column_name(name)) for stream_name, name in counts)
     expected = [
         {

@@ -1,4 +1,4 @@
-from urllib.parse import quote_plus
+from urllib.parse import urlencode
 
 import pytest
 
@@ -32,7 +32,7 @@ def test_continuation_requests(spark, data_dir):
             **chain,
             "token": token,
             "after_page_id": max(each.order for each in usable if each.next_token == token)[1],
-            "parameter": ("continuation_token=" if usable[0].stream.parent else "offset=") + quote_plus(token),
+            "parameter": urlencode({"continuation_token" if usable[0].stream.parent else "offset": token}),
             "failed_attempts": sum(each.request_token == token for each in pages),
         }
         for chain, pages, usable in chains(data_dir)
@@ -42,7 +42,7 @@ def test_continuation_requests(spark, data_dir):
 
 
 def test_missing_requests(spark, data_dir):
-    pages = brute_force.pages(data_dir)
+    pages = [each for each in brute_force.pages(data_dir) if each.request_token is None]
     due = {
         (row["run_id"], stream.name, row["account_id"], None)
         for row in query(data_dir, "FROM run_accounts SEMI JOIN landed_pages USING (run_id)")
@@ -53,7 +53,7 @@ def test_missing_requests(spark, data_dir):
         for record in brute_force.records(data_dir, report.parent)
         if record.fields["id"]
     }
-    first_pages = brute_force.grouped((each for each in pages if each.request_token is None), lambda each: each.chain)
+    first_pages = brute_force.grouped(pages, lambda each: each.chain)
     expected = [
         dict(zip(CHAIN_KEY, chain), reason="unusable" if first_pages[chain] else "not_landed")
         for chain in due
@@ -76,8 +76,9 @@ def expected_walk(data_dir):
             level = {target for source in level for target in leads_to.get(source, ())} - depths.keys()
         for each in usable:
             depth = depths.get(each.page_id)
-            back = depth is not None and any(depths[target] <= depth for target in leads_to.get(each.page_id, ()))
-            rows.append(each.columns("page_id", "run_id", "stream_name") | {"depth": depth, "points_back": back})
+            onward = leads_to.get(each.page_id, ())
+            back = depth is not None and any(depths[target] <= depth for target in onward)
+            rows.append(dict(each.columns("page_id", "run_id", "stream_name"), depth=depth, points_back=back))
     return rows
 
 
@@ -93,7 +94,7 @@ def test_walk_is_the_same_when_chains_span_tasks(spark, odd_dir):
 @pytest.mark.usefixtures("tiny_groups")
 def test_a_long_chain_with_a_shortcut_and_a_loop_is_walked_across_tasks(spark, tmp_path):
     steps = [(None, 1), *((n, n + 1) for n in range(1, 300)), (20, 90), (300, 250), (400, 401), (401, 400)]
-    pages = [page("ads", {"ads": [], "next_page": to}, request_token=sent and str(sent)) for sent, to in steps]
+    pages = [page("ads", {"ads": [], "next_page": to}, request_token=at and str(at)) for at, to in steps]
     data = write_tables(tmp_path, landed_pages=pages)
     expected = expected_walk(data)
     assert max(row["depth"] or 0 for row in expected) == 231
@@ -103,4 +104,5 @@ def test_a_long_chain_with_a_shortcut_and_a_loop_is_walked_across_tasks(spark, t
 def test_the_token_can_have_another_name(spark, tmp_path):
     data = write_tables(tmp_path, landed_pages=[page("ads", {"ads": [], "cursor": "a b"})])
     assert paging.continuation_requests(spark, data).isEmpty()
-    assert tuples(paging.continuation_requests(spark, data, token_member="cursor"), "parameter") == [("offset=a+b",)]
+    planned = paging.continuation_requests(spark, data, token_member="cursor")
+    assert tuples(planned, "parameter") == [("offset=a+b",)]

@@ -28,7 +28,8 @@ def test_nearly_plain_pages_are_read_like_any_other(spark, sample_dir, tmp_path)
         damaged.append(page(row["stream_name"], body))
     data = write_tables(tmp_path, landed_pages=damaged)
 
-    read = {(row["page_id"], row["position"]): row for row in rows_of(typed_records(Tables(spark, data).pages()))}
+    rows = rows_of(typed_records(Tables(spark, data).pages()))
+    read = {(row["page_id"], row["position"]): row for row in rows}
     for each in brute_force.pages(data):
         if not each.is_usable:
             assert read.pop((each.page_id, None))["sent"] == each.body

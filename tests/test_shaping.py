@@ -17,8 +17,9 @@ from tests.support.tables import assert_same_rows, logged, query, rows_of, run,
 
 
 def test_nested_names_are_normalized_and_values_kept(spark):
-    rows = spark.sql("SELECT 1 AS `cost.Center`, array(struct(2 AS `3rdParty`, map('K', struct(3 AS aB)) AS M)) AS myList")
-    assert rows_of(normalize_names(rows)) == [{"cost_center": 1, "my_list": [{"_3rd_party": 2, "m": [("K", {"a_b": 3})]}]}]
+    item = "struct(2 AS `3rdParty`, map('K', struct(3 AS aB)) AS M)"
+    (row,) = rows_of(normalize_names(spark.sql(f"SELECT 1 AS `cost.Center`, array({item}) AS myList")))
+    assert row == {"cost_center": 1, "my_list": [{"_3rd_party": 2, "m": [("K", {"a_b": 3})]}]}
 
 
 @pytest.mark.parametrize(
@@ -43,8 +44,11 @@ def leaves(value, path="$"):
             yield from leaves(item, f"{path}[{index}]")
     else:
         kind = brute_force.kind(value)
-        text = f"{value.normalize(Context(prec=100)):f}" if kind == "number" else value
-        yield {"path": path, "json_kind": kind, "leaf_value": json.dumps(value) if kind == "boolean" else text}
+        if kind == "number":
+            value = f"{value.normalize(Context(prec=100)):f}"
+        elif kind == "boolean":
+            value = json.dumps(value)
+        yield {"path": path, "json_kind": kind, "leaf_value": value}
 
 
 def test_geo_targets_are_opened_to_any_depth(spark, data_dir):
@@ -70,7 +74,7 @@ def test_geo_targets_are_opened_to_any_depth(spark, data_dir):
         {"source": "ad_accounts", "filter": "true"},
     ],
 )
-def test_a_faulty_stream_map_is_refused_before_anything_is_written(spark, odd_dir, tmp_path, output_dir, stream_map):
+def test_a_faulty_stream_map_is_refused_before_any_write(spark, odd_dir, tmp_path, output_dir, stream_map):
     (tmp_path / "maps.json").write_text(json.dumps([stream_map]))
     with pytest.raises(ValueError):
         mapping.stream_map_mask_accounts(spark, odd_dir, output_dir, tmp_path / "maps.json")
@@ -78,8 +82,9 @@ def test_a_faulty_stream_map_is_refused_before_anything_is_written(spark, odd_di
 
 
 def test_a_stream_map_sees_the_unmapped_record(spark, tmp_path):
-    log = Tables(spark, write_tables(tmp_path, account_records=[logged(id="a", name="n", status="s")])).log(AD_ACCOUNTS)
-    swap = StreamMap("ad_accounts", where="name = 'n'", columns={"name": "status", "status": "name"}, drop=["tax_id"])
+    data = write_tables(tmp_path, account_records=[logged(id="a", name="n", status="s")])
+    log, swapped = Tables(spark, data).log(AD_ACCOUNTS), {"name": "status", "status": "name"}
+    swap = StreamMap("ad_accounts", where="name = 'n'", columns=swapped, drop=["tax_id"])
     assert tuples(swap.apply(log), "name", "status") == [("s", "n")]
     assert set(log.columns) - set(swap.apply(log).columns) == {"tax_id"}
 
@@ -116,7 +121,13 @@ def test_batches_hold_one_id_unless_told_otherwise(spark):
 
 @pytest.mark.parametrize(
     "setting",
-    [{"start": "2025-1-1"}, {"end": "2025-02-30"}, {"end": "20251231"}, {"metrics": ["clicks"]}, {"entity_type": "ad"}],
+    [
+        {"start": "2025-1-1"},
+        {"end": "2025-02-30"},
+        {"end": "20251231"},
+        {"metrics": ["clicks"]},
+        {"entity_type": "ad"},
+    ],
 )
 def test_an_extract_refuses_bad_settings(spark, odd_dir, setting):
     with pytest.raises(ValueError):
@@ -125,7 +136,8 @@ def test_an_extract_refuses_bad_settings(spark, odd_dir, setting):
 
 def test_what_cannot_be_planned_is_reported(spark, tmp_path, output_dir):
     runs = [run(1), run(2, ad_account_ids=" ,", end_date="soon")]
-    data = write_tables(tmp_path, sync_runs=runs, ad_records=[logged(id="d1", run_id=each) for each in (1, 2, 3)])
+    ads = [logged(id="d1", run_id=run_id) for run_id in (1, 2, 3)]
+    data = write_tables(tmp_path, sync_runs=runs, ad_records=ads)
     requests.list_request_manifest(spark, data, output_dir)
     requests.report_request_manifest(spark, data, output_dir)
     read = Warehouse(spark, output_dir).read
@@ -137,7 +149,7 @@ def test_scope_errors_are_quarantined_and_all_other_rows_kept(spark, odd_dir, ou
     row = ("stream_name", "record_id")
     violations = table_quality.report_scope_violations(spark, odd_dir, output_dir)
     errors = set(tuples(violations.where("severity = 'error'"), *row))
-    logged_rows = {tuple(each.values()) for each in query(odd_dir, "SELECT stream_name, record_id FROM report_log")}
+    logged_rows = {(each["stream_name"], each["record_id"]) for each in query(odd_dir, "FROM report_log")}
     read = Warehouse(spark, output_dir).read
     assert tuples(read("quarantined_report_rows"), *row) == sorted(errors)
     assert tuples(read("clean_report_rows"), *row) == sorted(logged_rows - errors)

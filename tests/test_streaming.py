@@ -57,9 +57,10 @@ def replay(feed, odd_dir, settings):
 
 
 def expected_report_figures(data_dir):
-    records = (each for each in brute_force.records(data_dir, *REPORT_STREAMS) if each.fields["stats"] is not None)
-    shown = ("stream_name", *REPORT_KEY, "page_id", "account_id", "fetched_at", "impressions", "clicks", "spend")
-    return [record.columns(*shown) for record in brute_force.latest(records)]
+    records = brute_force.records(data_dir, *REPORT_STREAMS)
+    newest = brute_force.latest(record for record in records if record.fields["stats"] is not None)
+    lineage = ("stream_name", "page_id", "account_id", "fetched_at")
+    return [record.columns(*REPORT_KEY, *lineage, "impressions", "clicks", "spend") for record in newest]
 
 
 def expected_entity_states(data_dir):
@@ -96,7 +97,8 @@ def expected_landing_health(data_dir):
 def expected_chain_states(data_dir):
     states = []
     for chain, pages in brute_force.grouped(brute_force.pages(data_dir), lambda each: each.chain).items():
-        answers = {each.request_token: each for each in sorted(pages, key=lambda each: each.order) if each.is_usable}
+        pages.sort(key=lambda each: each.order)
+        answers = {each.request_token: each for each in pages if each.is_usable}
         visited, token, state = {}, None, "waiting"
         while state == "waiting" and token in answers:
             visited[token] = len(answers[token].records)
@@ -109,12 +111,16 @@ def expected_chain_states(data_dir):
 
 def expected_listing_states(data_dir):
     pages, states = brute_force.pages(data_dir), []
-    answers = brute_force.grouped((each for each in pages if each.is_usable), lambda each: (*each.chain, each.request_token))
+    first_pages = (each for each in pages if each.is_usable and each.request_token is None)
+    answers = brute_force.grouped(first_pages, lambda each: each.chain)
     for report in REPORT_STREAMS:
         for listing in (each for each in pages if each.stream == report.parent):
             for parent_id in {record.fields["id"] for record in listing.records} - {None, ""}:
-                times = [each.fetched_at for each in answers[listing.run_id, report.name, listing.account_id, parent_id, None]]
-                timely = [time for time in times if timedelta(0) <= time - listing.fetched_at <= timedelta(hours=2)]
+                timely = [
+                    each.fetched_at
+                    for each in answers[listing.run_id, report.name, listing.account_id, parent_id]
+                    if timedelta(0) <= each.fetched_at - listing.fetched_at <= timedelta(hours=2)
+                ]
                 states.append(
                     {
                         **listing.columns("page_id", "stream_name"),
@@ -156,13 +162,20 @@ def test_listings_meet_their_reports_in_any_order(replay, odd_dir):
     assert_same_rows(monitors.listing_states(warehouse), expected_listing_states(odd_dir))
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_listings_are_matched_the_same_when_requests_span_tasks(feed, odd_dir):
+    warehouse = feed(monitors.monitor_report_lag, "landed_pages", read_table(odd_dir, "landed_pages"))
+    assert_same_rows(monitors.listing_states(warehouse), expected_listing_states(odd_dir))
+
+
 def test_account_totals_count_each_ad_day_once(replay, odd_dir):
     warehouse = replay(spend.total_account_days, "ad_report_records")
     assert_same_rows(spend.account_days(warehouse), defined(odd_dir, "account_daily_totals"))
 
 
 def budget_watcher(tables):
-    return lambda rows, output_dir: spend.watch_budgets(rows, tables.current(ADS), tables.current(AD_SETS), output_dir)
+    ads, ad_sets = tables.current(ADS), tables.current(AD_SETS)
+    return lambda rows, output_dir: spend.watch_budgets(rows, ads, ad_sets, output_dir)
 
 
 def test_standing_alerts_match_the_final_spend(spark, replay, odd_dir):
@@ -191,8 +204,11 @@ def test_a_chain_is_written_only_when_its_state_changes(feed, monkeypatch):
     first = page("ads", {"ads": [{"id": "d1"}], "next_page": "t"})
     last = page("ads", {"ads": [{"id": "d2"}]}, request_token="t")
     warehouse = feed(monitors.monitor_chains, "landed_pages", [first], [first], [last])
-    changes = tuples(warehouse.read("chain_state_changes"), "commit_no", "state", "record_count", "waiting_for")
-    assert changes == [(1, "waiting", 1, "t"), (3, "complete", 2, None)]
+    changes = warehouse.read("chain_state_changes")
+    assert tuples(changes, "commit_no", "state", "record_count", "waiting_for") == [
+        (1, "waiting", 1, "t"),
+        (3, "complete", 2, None),
+    ]
     assert len(warehouse.folders("chain_pages")) == 1
 
 

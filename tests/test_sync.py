@@ -166,7 +166,7 @@ def test_hooks_and_stream_maps_apply_inside_a_sync(spark, tmp_path):
 
 def test_a_catalog_writes_only_its_fields_and_the_keys(spark, data_dir, output_dir):
     listed = {record.fields["id"] for record in brute_force.records(data_dir, ADS)}
-    reports = [each for each in brute_force.records(data_dir, AD_REPORT) if each.fields["entity_id"] in listed]
+    reports = [each for each in brute_force.records(data_dir, AD_REPORT) if each.key[0] in listed]
     selected = {
         "id name campaign_id budget.micro_amount budget.currency targets.language": brute_force.latest(
             brute_force.records(data_dir, AD_SETS)
