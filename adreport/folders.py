@@ -98,7 +98,10 @@ def new_scratch_folder(spark: SparkSession) -> Folder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that batch after batch adds nothing up."""
+    """Remove the scratch folders made inside a block or a decorated function when it ends.
+
+    Use it for work whose results are all written, so that nothing reads its scratch tables later.
+    """
     made: list[Folder] = []
     token = _scratch_scope.set(made)
     try:

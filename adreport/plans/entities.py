@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions.text import link_host, link_scheme
 from adreport.operators.hierarchy import look_up
 from adreport.operators.json_tree import json_leaves
@@ -83,6 +83,7 @@ def flatten_entities(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@scratch_scope()
 def ad_set_child_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the frequency caps, conversion events and age ranges of ad sets as three child tables."""
     current = Tables(spark, data_dir).current(AD_SETS)

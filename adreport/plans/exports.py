@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions import json_sql
 from adreport.functions.json_records import json_record, record_json
 from adreport.operators.keys import stack_streams, union_all
@@ -18,6 +18,7 @@ from adreport.sources.tables import Tables
 from adreport.streams import STREAMS, Stream
 
 
+@scratch_scope()
 def extract_page_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +61,7 @@ def _describe_lines(lines: DataFrame, stream: Stream) -> DataFrame:
     )
 
 
+@scratch_scope()
 def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every landed record as a typed JSON line in its stream's folder, and read them back.
 
@@ -74,6 +76,7 @@ def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stack_streams(STREAMS, lambda each: _describe_lines(warehouse.read(f"{each.name}_jsonl"), each))
 
 
+@scratch_scope()
 def sync_to_packed_warehouse(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

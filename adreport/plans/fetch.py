@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import Folder, materialize, new_work_folder
+from adreport.folders import Folder, materialize, new_work_folder, scratch_scope
 from adreport.operators.chains import page_links, token_ledger
 from adreport.operators.keys import join_on, union_all
 from adreport.operators.pages import in_streams, request_events
@@ -39,6 +39,7 @@ def _land(requests: DataFrame, streams: tuple[Stream, ...], api: ApiSettings, pa
     pages.write.partitionBy("stream_name").mode("append").parquet(pages_dir)
 
 
+@scratch_scope()
 def fetch_runs(runs: DataFrame, api: ApiSettings, pages_dir: str) -> None:
     """Send the requests of all runs with valid settings, and append the pages to ``pages_dir``.
 

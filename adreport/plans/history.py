@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions.metrics import as_doubles, metric, ratio
 from adreport.operators.keys import LOG_ORDER, latest_by_key, stack_streams
 from adreport.operators.ordering import in_order
@@ -35,6 +35,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_streams(logs, lambda stream: snapshot_changes(logs[stream], stream, run_pairs))
 
 
+@scratch_scope()
 def ad_set_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn repeated snapshots into the periods for which an ad set's status, bid and budget held."""
     state = F.struct(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions.json_records import LOSSLESS_JSON
 from adreport.operators.keys import LOG_ORDER, PAGE_ORDER, join_on, latest_by_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
@@ -34,6 +34,7 @@ def _saved_bookmarks(tables: Tables, warehouse: Warehouse) -> DataFrame:
     return _greatest_bookmarks(marks)
 
 
+@scratch_scope()
 def incremental_entity_sync(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions.text import null_if_empty, squeeze_spaces
 from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import union_all
@@ -21,6 +21,7 @@ from adreport.streams import CAMPAIGN_REPORT, Stream
 _CONFIG = Path(__file__).parent / "config"
 
 
+@scratch_scope()
 def write_mapped_streams(
     tables: Tables, output_dir: str | None, maps_file: str | Path
 ) -> dict[str, DataFrame]:

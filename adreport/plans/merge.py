@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adreport.folders import scratch_scope
 from adreport.functions.metrics import metric
 from adreport.operators.keys import current_rows, has_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
@@ -28,6 +29,7 @@ def _seed_from_logs(warehouse: Warehouse, tables: Tables, streams: Sequence[Stre
         warehouse.commit(*seeds)
 
 
+@scratch_scope()
 def _merge_landed(
     tables: Tables, output_dir: str | None, streams: Sequence[Stream], *shown: Column | str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions import json_sql, plain_pages, records
 from adreport.functions.names import column_name_of
 from adreport.operators.keys import join_on
@@ -55,6 +55,7 @@ def exact_metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def record_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every landed element against its schema at every depth, and list the broken rules.
 

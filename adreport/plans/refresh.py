@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, stack_streams
 from adreport.operators.reports import keyed, report_month
@@ -18,6 +18,7 @@ from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_KEY, Stream
 
 
+@scratch_scope()
 def refresh_entities(
     warehouse: Warehouse, logs: Mapping[Stream, DataFrame], runs: DataFrame
 ) -> DataFrame:
@@ -55,6 +56,7 @@ def _refreshes(log: DataFrame, runs: DataFrame) -> DataFrame:
     return join_on(days.distinct(), windows, ["run_id"]).where(IN_RUN_WINDOW).drop("start_time").distinct()
 
 
+@scratch_scope()
 def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs: DataFrame) -> DataFrame:
     """Apply the finished ``runs`` that the table ``refreshed_<stream>`` has not seen yet.
 

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import materialize
+from adreport.folders import materialize, scratch_scope
 from adreport.functions.metrics import only_metrics
 from adreport.operators.catalog import Catalog
 from adreport.operators.keys import PAGE_ORDER, latest_by_key, stack_streams, union_all
@@ -98,6 +98,7 @@ def _period_warnings(load: Load, report: Stream) -> DataFrame:
     return odd.selectExpr("*", "'$' AS path", "'not_one_day' AS rule", period)
 
 
+@scratch_scope()
 def run_sync(
     spark: SparkSession, pages_dir: str, output_dir: str | None, settings: SyncSettings
 ) -> Warehouse:

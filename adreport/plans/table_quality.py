@@ -1,4 +1,4 @@
-"""Audits of the loaded tables: broken contracts, dangling links, missing days and odd fields."""
+"""Audits of the loaded tables: broken rules, dangling links, missing days and odd fields."""
 
 from __future__ import annotations
 

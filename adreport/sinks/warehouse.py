@@ -28,6 +28,8 @@ from pyspark.sql.types import StructType
 from adreport.folders import Folder, new_work_folder
 from adreport.session import prepare
 
+_PARALLEL_WRITES = 12
+
 
 @dataclass(frozen=True)
 class Change:
@@ -119,10 +121,11 @@ class Warehouse:
         tables = [change.table for change in changes]
         if len(set(tables)) < len(tables) or not all(table.isidentifier() for table in tables):
             raise ValueError(f"table names must be distinct identifiers, got {tables}")
-        write_one = inheritable_thread_target(self.spark)(self._write)
-        with ThreadPoolExecutor(max_workers=12) as pool:
-            entries = list(pool.map(write_one, changes))
-        self._tables.update(zip(tables, entries))
+        # Each wrapper gives its thread its own copy of the caller's job group and other properties.
+        writers = [inheritable_thread_target(self.spark)(self._write) for _ in changes]
+        with ThreadPoolExecutor(max_workers=_PARALLEL_WRITES) as pool:
+            writes = list(map(pool.submit, writers, changes))
+        self._tables.update({table: write.result() for table, write in zip(tables, writes)})
 
     def _write(self, change: Change) -> dict:
         name = f"write=w{uuid.uuid4().hex}"

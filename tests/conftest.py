@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from adreport.jobs import BATCH_JOBS
 from adreport.operators.ordering import MAX_GROUP_ROWS
 from adreport.session import build_session
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import write_tables
+from tests.support.tables import rows_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +45,27 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed))
 
 
-@pytest.fixture(params=["odd_dir", "sample_dir"])
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Start the batch jobs that a module's selected tests name, side by side, and give their futures.
+
+    On small tables a job mostly plans and waits, so one at a time would leave most cores idle.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = {test.callspec.params["job"]: None for test in tests if "job" in test.fixturenames}
+
+    def run(name: str, data_dir: str) -> list[dict]:
+        return rows_of(BATCH_JOBS[name](spark, data_dir))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield lambda data_dir: {name: pool.submit(run, name, data_dir) for name in names}
+
+
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")

@@ -10,11 +10,16 @@ DEFINED = [name for name, path in defined_results().items() if path.parent.paren
 ORDERED_PASSES = ["ad_set_history", "batched_report_requests", "competing_ad_sets", "report_restatements"]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, data_dir, name):
-    expected = defined(data_dir, name)
+@pytest.fixture(scope="module")
+def results(start_jobs, data_dir):
+    return start_jobs(data_dir)
+
+
+@pytest.mark.parametrize("job", DEFINED)
+def test_job_matches_its_definition(results, data_dir, job):
+    expected = defined(data_dir, job)
     assert expected
-    assert_same_rows(BATCH_JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 @pytest.mark.usefixtures("tiny_groups")

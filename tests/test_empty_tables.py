@@ -9,10 +9,14 @@ from adreport.streaming.runner import arriving_files
 from tests.support.tables import rows_of, write_rows, write_tables
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_batch_job(spark, tmp_path, name):
-    rows = rows_of(BATCH_JOBS[name](spark, write_tables(tmp_path)))
-    assert all(row["row_count"] == 0 for row in rows)
+@pytest.fixture(scope="module")
+def results(start_jobs, tmp_path_factory):
+    return start_jobs(write_tables(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS)
+def test_batch_job(results, job):
+    assert all(row["row_count"] == 0 for row in results[job].result())
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
