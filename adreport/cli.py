@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 import os
 from collections.abc import Callable, Sequence
 
@@ -117,6 +118,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("adreport").setLevel(logging.INFO)
     run, result_dir = options.pop("run"), options.pop("result_dir", None)
     if run is None:
         print(json.dumps(discover(), indent=2))

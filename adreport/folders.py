@@ -32,8 +32,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._handle.suffix(f"/{name}"))
 
-    def entry_count(self) -> int:
-        return len(self._files.listStatus(self._handle)) if self._files.exists(self._handle) else 0
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern."""
+        entries = self._files.globStatus(self._handle.suffix(f"/{pattern}"))
+        return entries[-1].getPath().getName() if entries else None
 
     def names(self, depth: int = 1) -> list[str]:
         """The sorted paths that lie ``depth`` levels down, except those that Spark treats as hidden."""
@@ -72,7 +74,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     temporary = tempfile.mkdtemp(prefix="adreport-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adreport.functions import json_sql, records
+from adreport.functions.sql_text import let, literals
 from adreport.streams import Stream, stored_type
 
 # Spark's JSON writer would otherwise drop null fields and cut times to milliseconds.
@@ -25,7 +28,7 @@ def _as_object(text: str) -> str:
 
 def record_json(stream: Stream) -> Column:
     """A row's declared fields as one JSON object on one line."""
-    options = ", ".join(f'"{name}", "{value}"' for name, value in LOSSLESS_JSON.items())
+    options = literals(chain.from_iterable(LOSSLESS_JSON.items()))
     fields = (
         f"{records.map_free_form(field.name, field.dataType, _as_object)} AS {field.name}"
         for field in stream.declared
@@ -45,4 +48,4 @@ def json_record(text: str, stream: Stream) -> Column:
         return F.from_json(text, stored_type(stream.declared))
     # from_json is faster, but it would pass the numbers in a free-form object through a float.
     outline = records.outline(_as_object(text), stream.declared)
-    return F.expr(json_sql.let("outline", outline, records.typed("outline", stream.declared)))
+    return F.expr(let("outline", outline, records.typed("outline", stream.declared)))

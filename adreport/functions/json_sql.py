@@ -9,12 +9,13 @@ it reaches the JVM in one call, where the Column API would need several calls fo
 
 from __future__ import annotations
 
+from adreport.functions.sql_text import let
+
 # VARIANT holds a number with an exponent or more than 38 digits as a binary float. To keep such a
 # wide number exact, ``parse`` boxes it: it becomes an object with this one member, whose value is
 # the number in plain digits. The name starts with a noncharacter, which Unicode sets aside for
 # a program's own markers.
 BOXED_NUMBER = "\ufdd0number"
-
 _BOX_START, _BOX_END = f'{{"{BOXED_NUMBER}":"', '\ufdd0"}'
 
 # A number keeps its exponent if its plain digits would need more zeros than this.
@@ -26,6 +27,7 @@ _MIN_EXPONENT = -1_000_000
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NARROW_NUMBER = r"-?[0-9.]{1,38}+(?![0-9.eE])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+# A quick test that can be wrong inside strings, and the exact search, which steps over them.
 _MAY_HAVE_WIDE_NUMBER = r"[0-9](?:[0-9.]{38}|[eE][-+]?[0-9]++\s*+(?:[,\]}]|\z))"
 _UP_TO_WIDE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_NARROW_NUMBER})*+)({_NUMBER})'
 # Valid JSON never holds a raw control character, so one can mark where to cut the text.
@@ -36,11 +38,6 @@ _CLOCK = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[-+][0-9]{2}:[0-9]{2})"
 
 
-def let(name: str, value: str, result: str) -> str:
-    """Evaluate ``value`` once and use it under ``name`` in ``result``."""
-    return f"transform(array({value}), {name} -> {result})[0]"
-
-
 def _spelled_out(number: str) -> str:
     """A JSON number's text with the exponent applied and without needless zeros."""
     parts = f"""named_struct(
@@ -155,7 +152,7 @@ def as_decimal(value: str) -> str:
 
 
 def loses_digits(number: str) -> str:
-    """Whether ``as_decimal`` has to round the number."""
+    """Whether the number has more decimal places than ``as_decimal`` keeps."""
     return f"({json_text(number)} RLIKE '[.][0-9]{{19}}|e-')"
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adreport.functions.sql_text import literals
 from adreport.streams import METRICS
 
 MICROS_PER_UNIT = 1_000_000
@@ -37,8 +38,7 @@ def metric_or_zero(name: str) -> Column:
 
 def only_metrics(names: Iterable[str] = METRICS) -> Column:
     """``stats`` cut down to the entries of these metrics, in their order and with repeats."""
-    wanted = ", ".join(f"'{name}'" for name in check_metrics(names))
-    return F.expr(f"filter(stats, entry -> entry.field_type IN ({wanted or 'NULL'}))")
+    return F.expr(f"filter(stats, entry -> entry.field_type IN ({literals(check_metrics(names))}))")
 
 
 def totals(*columns: str) -> list[Column]:

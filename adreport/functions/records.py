@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from adreport.functions import json_sql
+from adreport.functions.sql_text import let, literals
 from adreport.streams import AMOUNT, FREE_FORM, METRICS, TEXT, TIME, WHOLE
 
 
@@ -30,10 +31,6 @@ _LEAVES = {
 }
 
 
-def _sql_list(texts: Iterable[str]) -> str:
-    return ", ".join(f"'{text}'" for text in texts)
-
-
 def outline_type(declared: DataType) -> str:
     if isinstance(declared, StructType):
         fields = ", ".join(f"`{field.name}`: {outline_type(field.dataType)}" for field in declared)
@@ -142,7 +139,7 @@ def _marks(place: _Place, field: StructField) -> str:
     elif declared == TIME:
         with_value = f"IF({json_sql.has_zone(sent)}, '', {mark})"
     elif field.name == "field_type":
-        with_value = f"IF({place.value} IN ({_sql_list(METRICS)}), '', {mark})"
+        with_value = f"IF({place.value} IN ({literals(METRICS)}), '', {mark})"
     else:
         with_value = "''"
     return f"IF({place.value} IS NULL, {without_value}, {with_value})"
@@ -167,7 +164,7 @@ def faults(record: str, marks: str) -> str:
         WHEN {json_sql.as_timestamp("sent")} IS NOT NULL THEN 'no_zone'
         ELSE 'bad_value'
     END"""
-    fault = json_sql.let(
+    fault = let(
         "sent",
         f"try_variant_get({record}, {path}, 'variant')",
         f"named_struct('path', {path}, 'rule', {rule}, 'sent', {json_sql.json_text('sent')})",
@@ -177,10 +174,10 @@ def faults(record: str, marks: str) -> str:
 
 def members_except(value: str, known: Iterable[str], prefix: str = "") -> str:
     """An array of (path, sent) for an object's members that are not among ``known``."""
-    unknown = f"array_except({json_sql.member_names(value)}, array({_sql_list(known)}))"
+    unknown = f"array_except({json_sql.member_names(value)}, array({literals(known)}))"
     listed = f"transform(unknown, name -> named_struct('path', '{prefix}' || name, 'sent', sent[name]))"
-    found = json_sql.let("sent", json_sql.members(value), listed)
-    return json_sql.let("unknown", unknown, f"IF(size(unknown) > 0, {found}, array())")
+    found = let("sent", json_sql.members(value), listed)
+    return let("unknown", unknown, f"IF(size(unknown) > 0, {found}, array())")
 
 
 def undeclared(value: str, declared: StructType, prefix: str = "") -> str:

@@ -34,9 +34,7 @@ def count_overlaps(intervals: DataFrame, group: Sequence[str], name: str) -> Dat
     return swept.rows.groupBy(*group, name).agg(overlaps)
 
 
-def with_version_in_force(
-    days: DataFrame, versions: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
+def with_version_in_force(days: DataFrame, versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add to each (``key``, ``day``) the ``version`` with which that day ended, or null.
 
     ``versions`` has ``key``, a ``version`` struct and the ``order`` columns, the first being the time

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from adreport.folders import materialize
 from adreport.functions import json_sql
+from adreport.functions.sql_text import computed_once
 from adreport.operators.keys import union_all
-from adreport.operators.pages import computed_once
 
 _LEVELS_PER_PASS = 4
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from adreport.folders import materialize
 from adreport.functions.json_records import record_json
+from adreport.functions.sql_text import first_true
 from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import join_on, union_all
 from adreport.operators.pages import PAGE_LINEAGE, by_stream, in_streams, record_column, typed_records
@@ -21,11 +22,6 @@ QUARANTINE_COLUMNS = (*PAGE_LINEAGE, "position", "reason", "sent")
 WARNING_COLUMNS = (*ELEMENT, "path", "stream_name", "rule", "sent")
 
 
-def _first_true(conditions: Mapping[str, str]) -> str:
-    branches = (f"WHEN {condition} THEN '{name}'" for name, condition in conditions.items())
-    return f"CASE {' '.join(branches)} END"
-
-
 def _rejection(stream: Stream, need_key: bool, need_stats: bool) -> str:
     record = record_column(stream)
     conditions = {"not_an_object": f"{record} IS NULL"}
@@ -33,7 +29,7 @@ def _rejection(stream: Stream, need_key: bool, need_stats: bool) -> str:
         conditions["null_key"] = " OR ".join(f"{record}.{key} IS NULL" for key in stream.keys)
     if need_stats and stream.is_report:
         conditions["no_stats"] = f"{record}.stats IS NULL"
-    return _first_true(conditions)
+    return first_true(conditions)
 
 
 class Load:
@@ -55,6 +51,7 @@ class Load:
         need_key: bool = True,
         need_stats: bool = True,
     ):
+        self.streams = streams
         self.reports = [stream for stream in streams if stream.is_report]
         self._verdicts: DataFrame | None = None
         if len(streams) < len(STREAMS):
@@ -90,9 +87,7 @@ class Load:
 
     def warnings(self, *others: DataFrame) -> DataFrame:
         """Each fault once: its element, its ``path``, the broken ``rule`` and the value ``sent``."""
-        faults = self.rows.where("sent IS NOT NULL").selectExpr(
-            "page_id", "position", "stream_name", "inline(faults)"
-        )
+        faults = self.rows.selectExpr(*ELEMENT, "stream_name", "inline(faults)")
         return union_all(part.selectExpr(*WARNING_COLUMNS) for part in (faults, *others)).distinct()
 
 
@@ -107,5 +102,5 @@ def out_of_scope(load: Load, report: Stream, parents: DataFrame, windows: DataFr
         judged = join_on(judged, windows, ["run_id"], "left")
         reasons = request_mismatches(report)
     judged = look_up(judged, "entity_id", parents, "true AS is_listed")
-    reason = _first_true(reasons | {"unlisted_parent": "is_listed IS NULL"})
+    reason = first_true(reasons | {"unlisted_parent": "is_listed IS NULL"})
     return judged.selectExpr(*ELEMENT, f"{reason} AS reason").where("reason IS NOT NULL").distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreport.functions import json_sql, plain_pages, records
+from adreport.functions.sql_text import computed_once, let, literals
 from adreport.streams import REPORT_STREAMS, STREAMS, Stream
 
 TOKEN_MEMBER = "next_page"
@@ -26,8 +27,7 @@ _IS_ELEMENT_OR_UNUSABLE = "position IS NOT NULL OR problem IS NOT NULL"
 
 
 def _is_among(streams: Sequence[Stream]) -> str:
-    names = ", ".join(f"'{stream.name}'" for stream in streams)
-    return f"stream_name IN ({names})"
+    return f"stream_name IN ({literals(stream.name for stream in streams)})"
 
 
 def in_streams(streams: Sequence[Stream]) -> Column:
@@ -39,12 +39,8 @@ def by_stream(streams: Sequence[Stream], expression: Callable[[Stream], str]) ->
     users: dict[str, list[Stream]] = {}
     for stream in streams:
         users.setdefault(expression(stream), []).append(stream)
-    return f"CASE {' '.join(f'WHEN {_is_among(each)} THEN {sql}' for sql, each in users.items())} END"
-
-
-def computed_once(sql: str, name: str) -> str:
-    """SQL for a costly column, which the optimizer must not copy into the filters that use it."""
-    return f"explode(array({sql})) AS {name}"
+    branches = (f"WHEN {_is_among(each)} THEN {sql}" for sql, each in users.items())
+    return f"CASE {' '.join(branches)} END"
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -54,7 +50,7 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def _elements(streams: Sequence[Stream], element_type: str) -> str:
     def of_stream(stream: Stream) -> str:
-        lone_object = json_sql.let(
+        lone_object = let(
             "lone",
             json_sql.at("document", stream.container),
             f"IF({json_sql.is_object('lone')}, array(CAST(lone AS {element_type})), NULL)",
@@ -79,7 +75,7 @@ def _next_token(token_member: str) -> str:
     exactly = json_sql.at(json_sql.parse("body"), token_member)
     digits = json_sql.json_text(f"IF(schema_of_variant(token) = 'DOUBLE', {exactly}, token)")
     text = f"coalesce({json_sql.as_string('token')}, regexp_extract({digits}, '^-?[1-9][0-9]*$', 0))"
-    return json_sql.let("token", json_sql.at("document", token_member), f"nullif({text}, '')")
+    return let("token", json_sql.at("document", token_member), f"nullif({text}, '')")
 
 
 def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
@@ -169,7 +165,7 @@ def _typed_rows(stream: Stream, columns: Sequence[str]) -> str:
     }
     checked = row("record", "marks", "IF(marks = '', NULL, element)")
     for name, value in reversed(steps.items()):
-        checked = json_sql.let(name, value, checked)
+        checked = let(name, value, checked)
     plain = row(records.stored("record", stream.declared), "''", "NULL")
     return f"""IF(is_plain,
         transform({_plain_records(stream)}, (record, at) -> {plain}),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adreport.functions.metrics import metric, metric_or_zero, only_metrics, totals
+from adreport.functions.sql_text import first_true, literals
 from adreport.operators.keys import LOG_ORDER, has_key, join_on, latest_by_key
 from adreport.operators.runs import DateWindow
 from adreport.streams import AD_REPORT, METRICS, REPORT_KEY
@@ -63,17 +64,18 @@ def to_entries(rows: DataFrame) -> DataFrame:
 
     ``rule`` is null for a metric's first entry, and else null_type, unknown_type or repeated_type.
     """
-    known = ", ".join(f"'{name}'" for name in METRICS)
-    rule = f"""CASE
-        WHEN entry.field_type IS NULL THEN 'null_type'
-        WHEN entry.field_type NOT IN ({known}) THEN 'unknown_type'
-        WHEN array_position(_types, entry.field_type) <= entry_no THEN 'repeated_type'
-    END AS rule"""
+    rule = first_true(
+        {
+            "null_type": "entry.field_type IS NULL",
+            "unknown_type": f"entry.field_type NOT IN ({literals(METRICS)})",
+            "repeated_type": "array_position(_types, entry.field_type) <= entry_no",
+        }
+    )
     others = [column for column in rows.columns if column != "stats"]
     return (
         rows.withColumn("_types", F.col("stats.field_type"))
         .select(*others, "_types", F.posexplode("stats").alias("entry_no", "entry"))
-        .selectExpr(*others, "entry_no", "entry.*", rule)
+        .selectExpr(*others, "entry_no", "entry.*", f"{rule} AS rule")
     )
 
 

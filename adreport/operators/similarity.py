@@ -44,14 +44,14 @@ def _with_itself(groups: DataFrame) -> DataFrame:
 
 def _candidates(sets: DataFrame, bands: int) -> DataFrame:
     """The pairs of sets that agree in all min-hashes of at least one band."""
-    min_hashes = (
-        f"array_min(transform(hashes, hash -> xxhash64(hash, band, {row})))"
-        for row in range(_HASHES_PER_BAND)
-    )
+    min_hashes = ", ".join(f"min(xxhash64(hash, band, {row}))" for row in range(_HASHES_PER_BAND))
     bucketed = materialize(
-        sets.selectExpr("group AS id", "transform(members, member -> xxhash64(member)) AS hashes")
+        sets.selectExpr("group AS id", "explode(members) AS member")
+        .selectExpr("id", "xxhash64(member) AS hash")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr(f"xxhash64(band, {', '.join(min_hashes)}) AS group", "id")
+        .groupBy("id", "band")
+        .agg(F.expr(f"xxhash64(band, {min_hashes}) AS group"))
+        .drop("band")
     )
     buckets = bucketed.groupBy("group").agg(F.count("*").alias("size"), _block_count())
     shared = buckets.where("size > 1").drop("size")

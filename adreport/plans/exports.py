@@ -19,9 +19,7 @@ from adreport.streams import STREAMS, Stream
 
 
 @scratch_scope()
-def extract_page_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def extract_page_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the pages into a table of untyped elements that keeps every member and digit.
 
     When the source adds or changes a field, it can be read from here without fetching again.
@@ -77,9 +75,7 @@ def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 @scratch_scope()
-def sync_to_packed_warehouse(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def sync_to_packed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the records of new pages to tables that hold each record as one JSON column.
 
     Loaded pages are listed in the same commit as their records, so loading one again adds nothing.

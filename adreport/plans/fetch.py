@@ -36,7 +36,7 @@ def _land(requests: DataFrame, streams: tuple[Stream, ...], api: ApiSettings, pa
     else:
         requests = requests.withColumn("token", F.lit(None).cast("string"))
     pages = fetch(requests.withColumnRenamed("token", "request_token"), api, (last_page_id or 0) + 1)
-    pages.write.partitionBy("stream_name").mode("append").parquet(pages_dir)
+    pages.write.mode("append").parquet(pages_dir)
 
 
 @scratch_scope()
@@ -53,7 +53,8 @@ def fetch_runs(runs: DataFrame, api: ApiSettings, pages_dir: str) -> None:
     accounts = run_accounts(runs).selectExpr("run_id", "account_id", "string(NULL) AS parent_id")
     _land(list_requests(accounts, api.base_url), ENTITY_STREAMS, api, pages_dir)
 
-    lists = read_pages(spark, pages_dir, "parquet").where(in_streams([r.parent for r in REPORT_STREAMS]))
+    with_reports = [report.parent for report in REPORT_STREAMS]
+    lists = read_pages(spark, pages_dir, "parquet").where(in_streams(with_reports))
     due = request_events(lists).where("event = 'due'").select(*CHAIN_KEY).distinct()
     parents = materialize(due.withColumnRenamed("parent_id", "id"))
     reports = union_all(

@@ -13,6 +13,7 @@ from adreport.operators.ordering import in_order
 from adreport.operators.pages import record_column
 from adreport.operators.requests import DEFAULT_BASE_URL, list_requests
 from adreport.operators.runs import finished_runs, run_accounts
+from adreport.sinks.stream_tables import replace_streams
 from adreport.sinks.warehouse import Warehouse, replace, save_table
 from adreport.sources.tables import Tables
 from adreport.streams import ENTITY_STREAMS, STREAMS, Stream
@@ -35,9 +36,7 @@ def _saved_bookmarks(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
 
 @scratch_scope()
-def incremental_entity_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def incremental_entity_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass on the entities changed since their bookmark, oldest change first, and advance it.
 
     A change made exactly at the bookmark is passed on again, since another may share that instant.
@@ -72,7 +71,7 @@ def incremental_entity_sync(
 
     warehouse.commit(
         *(replace(f"changed_{stream.name}", changes_of(stream)) for stream in ENTITY_STREAMS),
-        replace("quarantine", load.quarantine(undated)),
+        replace_streams(warehouse, "quarantine", load.quarantine(undated), ENTITY_STREAMS),
     )
     shown = ("account_id", "id", "status", "updated_at", "old_bookmark", "seq")
     emitted = stack_streams(

@@ -86,9 +86,7 @@ def write_hooked(
     return warehouse.commit(days.replace(look_up(tables.current(report), "entity_id", kept, how="semi")))
 
 
-def record_hook_campaigns(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def record_hook_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the unarchived campaigns with tidy names, and count the report rows that follow them."""
     warehouse = write_hooked(Tables(spark, data_dir), output_dir, CAMPAIGN_REPORT, tidy_unarchived)
     counts = warehouse.read("kept_campaign_daily_report").groupBy(F.col("entity_id").alias("id")).count()

@@ -11,7 +11,7 @@ from adreport.folders import scratch_scope
 from adreport.functions.metrics import metric
 from adreport.operators.keys import current_rows, has_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
-from adreport.sinks.stream_tables import StreamTable, merge_actions
+from adreport.sinks.stream_tables import StreamTable, merge_actions, replace_streams
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
@@ -45,18 +45,16 @@ def _merge_landed(
     )
     warehouse.commit(
         *(StreamTable(warehouse, stream).upsert(load.records(stream)) for stream in streams),
-        replace("merge_actions", actions),
-        replace("quarantine", load.quarantine()),
+        replace("last_merge_actions", actions),
+        replace_streams(warehouse, "quarantine", load.quarantine(), streams),
     )
     keys = streams[0].keys
     merged = stack_streams(streams, lambda each: warehouse.read(each.name).select(*keys, *shown))
-    audited = merged.join(warehouse.read("merge_actions"), ["stream_name", *keys], "left")
+    audited = merged.join(warehouse.read("last_merge_actions"), ["stream_name", *keys], "left")
     return audited.fillna({"action": "untouched"})
 
 
-def upsert_landed_entities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def upsert_landed_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge landed accounts, campaigns, ad sets and ads into the stored tables by id.
 
     A landed record replaces the whole stored row unless it was fetched earlier. Nothing is deleted.
@@ -65,9 +63,7 @@ def upsert_landed_entities(
     return _merge_landed(Tables(spark, data_dir), output_dir, ENTITY_STREAMS, *shown)
 
 
-def upsert_landed_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def upsert_landed_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge landed report days into the stored reports, so that restated figures replace old ones.
 
     Only the partitions that hold or get a landed key are rewritten.
@@ -85,9 +81,7 @@ def compact(log: DataFrame, stream: Stream) -> DataFrame:
     return current_rows(log.select(*stream.log_schema.names), stream).join(history, list(stream.keys))
 
 
-def compact_report_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def compact_report_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact both report logs to the most recently fetched row of each key."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     unkeyed = stack_streams(REPORT_STREAMS, lambda each: tables.log(each).where(~has_key(each)))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize, scratch_scope
 from adreport.functions import json_sql, plain_pages, records
 from adreport.functions.names import column_name_of
+from adreport.functions.sql_text import computed_once
 from adreport.operators.keys import join_on
 from adreport.operators.loading import LINEAGE, Load
 from adreport.operators.pages import (
     PAGE_LINEAGE,
     TOKEN_MEMBER,
     by_stream,
-    computed_once,
     distinct_pages,
     in_streams,
     parse_pages,
@@ -98,6 +98,7 @@ def schema_drift(spark: SparkSession, data_dir: str, token_member: str = TOKEN_M
     found = f"""stack(2, 'record', {by_stream(STREAMS, in_records)},
         'page', {by_stream(wrapped, in_page)}) AS (level, members)"""
     page = ("page_id", "stream_name", "fetched_at")
+    # Most pages can be cleared by a pattern, which is much cheaper than opening every object.
     without_drift = by_stream(STREAMS, lambda stream: plain_pages.is_plain_and_declared(stream, token_member))
     pages = Tables(spark, data_dir).pages().selectExpr("*", computed_once(without_drift, "without_drift"))
     return (

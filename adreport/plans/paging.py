@@ -16,9 +16,7 @@ from adreport.sources.tables import Tables
 from adreport.streams import CHAIN_KEY
 
 
-def broken_page_chains(
-    spark: SparkSession, data_dir: str, token_member: str = TOKEN_MEMBER
-) -> DataFrame:
+def broken_page_chains(spark: SparkSession, data_dir: str, token_member: str = TOKEN_MEMBER) -> DataFrame:
     """Find paged requests whose landed pages do not form a whole chain.
 
     A chain is broken if it has no usable first page, a next token that nothing answers (dangling),

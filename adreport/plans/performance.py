@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize
 from adreport.functions.metrics import as_doubles, ratio, totals
 from adreport.functions.sketches import distinct_sketch
+from adreport.functions.sql_text import computed_once
 from adreport.operators.hierarchy import ads_with_ad_sets, look_up
 from adreport.operators.reports import at_levels, campaign_totals
 from adreport.sinks.warehouse import save_table
@@ -87,15 +88,15 @@ def spend_anomalies(
 
     The yardstick is the median absolute deviation, so one earlier spike does not hide the next.
     """
-    distances = F.expr("sort_array(transform(history, each -> abs(2 * each - twice_median)))")
+    distances = "sort_array(transform(history, each -> abs(2 * each - twice_median)))"
     return (
         _campaign_days(Tables(spark, data_dir), "SPEND")
         .withColumn("history", F.sort_array(_over_days(F.collect_list("spend"), -lookback_days, -1)))
         .withColumn("history_days", _over_days(F.count("*"), -lookback_days, -1))
         .where(F.col("history_days") >= min_days)
         .withColumn("twice_median", _twice_median("history"))
-        .withColumn("distances", F.explode(F.array(distances)))
-        .withColumn("four_deviations", _twice_median("distances"))
+        .selectExpr("*", computed_once(distances, "twice_distances"))
+        .withColumn("four_deviations", _twice_median("twice_distances"))
         .where("four_deviations > 0")
         .where(F.expr("2 * abs(2 * spend - twice_median)") > deviations * F.col("four_deviations"))
         .selectExpr(
@@ -165,9 +166,7 @@ def delivery_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_delivering_ads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def approx_delivering_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many different ads delivered, by account, by month, by both and in total.
 
     Distinct counts cannot be added, but sketches can be merged. One sketch per account and month is

@@ -19,9 +19,7 @@ from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_KEY, Stream
 
 
 @scratch_scope()
-def refresh_entities(
-    warehouse: Warehouse, logs: Mapping[Stream, DataFrame], runs: DataFrame
-) -> DataFrame:
+def refresh_entities(warehouse: Warehouse, logs: Mapping[Stream, DataFrame], runs: DataFrame) -> DataFrame:
     """Replace the tables ``refreshed_<stream>``, in one commit, by each account's latest finished run."""
     snapshots = materialize(latest_snapshots(logs.values(), runs, 1))
     names = {stream: f"refreshed_{stream.name}" for stream in logs}
@@ -30,9 +28,7 @@ def refresh_entities(
     return stack_streams(logs, lambda stream: warehouse.read(names[stream]).select(*shown))
 
 
-def full_refresh_entities(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def full_refresh_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make each account's entities those of its latest finished run, so deleted ones disappear.
 
     A run that stopped early may have listed only some entities, so it is never used.
@@ -82,9 +78,7 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
     return warehouse.read(table).select("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
 
 
-def replace_report_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def replace_report_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the ad report by whole date windows, so days that the source withdrew are removed."""
     tables = Tables(spark, data_dir)
     return refresh_windows(Warehouse(spark, output_dir), AD_REPORT, tables.log(AD_REPORT), tables.runs())

@@ -72,9 +72,7 @@ def campaign_report_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enriched_campaign_days(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def enriched_campaign_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the daily campaign table, with each campaign's current name, objective and currency.
 
     Days of an unknown campaign stay, so the totals equal those of the report.

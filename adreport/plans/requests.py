@@ -55,9 +55,7 @@ def _parent_ids(tables: Tables) -> DataFrame:
     ).where("id != ''")
 
 
-def report_request_manifest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def report_request_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Plan the daily report request of every ad and campaign that a run listed.
 
     Parents of a run that is unknown or has invalid dates go to ``unplanned_parents``.

@@ -17,7 +17,7 @@ from adreport.operators.loading import Load, out_of_scope
 from adreport.operators.reports import is_one_day, report_day
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, check_runs, run_windows
 from adreport.operators.stream_maps import StreamMap
-from adreport.sinks.stream_tables import StreamTable
+from adreport.sinks.stream_tables import StreamTable, replace_streams
 from adreport.sinks.warehouse import Change, Warehouse, replace
 from adreport.sources.pages import read_pages
 from adreport.sources.tables import Tables
@@ -114,9 +114,10 @@ def run_sync(
         load.reject_reports(_scope_verdicts(load, settings))
 
     warehouse = Warehouse(spark, output_dir)
+    warnings = load.warnings(*(_period_warnings(load, report) for report in load.reports))
     changes = [
-        replace("quarantine", load.quarantine()),
-        replace("warnings", load.warnings(*(_period_warnings(load, report) for report in load.reports))),
+        replace_streams(warehouse, "quarantine", load.quarantine(), load.streams),
+        replace_streams(warehouse, "warnings", warnings, load.streams),
     ]
     if settings.checks_requests:
         checked = check_runs(settings.runs, settings.default_window)
@@ -185,9 +186,7 @@ def sync_ads(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return sync_stream(spark, data_dir, output_dir, ADS)
 
 
-def sync_ads_daily_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def sync_ads_daily_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the daily report of every listed ad, within its run's window and with exact decimals."""
     return sync_stream(spark, data_dir, output_dir, AD_REPORT)
 

@@ -60,9 +60,7 @@ def _with_broken_rules(tables: Tables, report: Stream) -> DataFrame:
     return rows.select("record_id", "run_id", "entity_id", broken.alias("rules"))
 
 
-def report_scope_violations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def report_scope_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check that each logged report row is what its request asked for, and split the rows by that.
 
     A row that is not one UTC day only gets a warning, because its figures are still true. Rows with

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adreport.operators.keys import PAGE_ORDER, latest_by_key, union_all
+from adreport.operators.pages import in_streams
 from adreport.operators.reports import report_month
 from adreport.sinks.warehouse import Change, Warehouse, replace, replace_partitions
-from adreport.streams import Stream
+from adreport.streams import STREAMS, Stream
 
 ACCOUNT_BUCKETS = "spark.adreport.accountBuckets"
 _CORES_PER_BUCKET = 16
@@ -91,6 +92,14 @@ def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[str]:
     return {partition for (partition,) in rows.select(name).distinct().collect()}
 
 
+def replace_streams(warehouse: Warehouse, table: str, rows: DataFrame, streams: Sequence[Stream]) -> Change:
+    """Replace these streams' rows in a table that all streams share, such as the quarantine."""
+    others = [stream for stream in STREAMS if stream not in streams]
+    if others and table in warehouse:
+        rows = rows.unionByName(warehouse.read(table).where(in_streams(others)))
+    return replace(table, rows)
+
+
 def merge_actions(stored: DataFrame, incoming: DataFrame, stream: Stream) -> DataFrame:
     """The ``action`` that an upsert takes for each incoming key: inserted, replaced or stale."""
     keys = list(stream.keys)

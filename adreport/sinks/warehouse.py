@@ -15,6 +15,7 @@ time may write to a warehouse.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,8 @@ from adreport.session import prepare
 
 _PARALLEL_WRITES = 12
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Change:
@@ -77,7 +80,9 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = Folder(spark, root) if root else new_work_folder(spark, "warehouse")
         self._commits = self.root / "commits"
-        self.version = self._commits.entry_count() if version is None else version
+        if version is None:
+            version = int((self._commits.last_name("[0-9]*.json") or "0").removesuffix(".json"))
+        self.version = version
         state = {"tables": {}, "progress": {}}
         if self.version:
             state = json.loads(self._commits.read_text(f"{self.version:08d}.json"))
@@ -131,6 +136,7 @@ class Warehouse:
         name = f"write=w{uuid.uuid4().hex}"
         path = f"{self.root.path}/{change.table}/{name}"
         change.rows.write.save(path, change.file_format, partitionBy=list(change.partition_by))
+        logger.info("wrote %s", path)
         written = [name]
         if change.partition_by:
             partitions = Folder(self.spark, path).names(depth=len(change.partition_by))
@@ -153,6 +159,7 @@ class Warehouse:
         self.root.write_text(draft, json.dumps({"tables": self._tables, "progress": self.progress}))
         self.root.move(draft, self._commits, f"{self.version + 1:08d}.json")
         self.version += 1
+        logger.info("published commit %d of %s", self.version, self.root.path)
 
     def commit(self, *changes: Change) -> Warehouse:
         self.write(*changes)

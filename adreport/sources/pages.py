@@ -8,12 +8,15 @@ from adreport.functions.json_records import LOSSLESS_JSON
 from adreport.session import prepare
 from adreport.streams import PAGE_SCHEMA
 
+# The most tasks that share one input partition. More would only write tiny files.
+_MAX_SPREAD = 16
+
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Give every core some pages to parse, if the input has fewer partitions than there are cores."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() * 2 <= cores:
-        return pages.repartition(cores, "page_id")
+    """Share the parsing among more tasks if a few well compressed files would leave most cores idle."""
+    cores, partitions = pages.sparkSession.sparkContext.defaultParallelism, pages.rdd.getNumPartitions()
+    if 0 < partitions <= cores // 2:
+        return pages.repartition(min(cores, partitions * _MAX_SPREAD), "page_id")
     return pages
 
 

@@ -29,7 +29,10 @@ def arriving_files(
     file_format: str = "json",
     max_files_per_batch: int = 10_000,
 ) -> DataFrame:
-    """The rows of the files that appear anywhere under ``inbox_dir``, however old those files are."""
+    """The rows of the files that appear anywhere under ``inbox_dir``, however old those files are.
+
+    The files must hold all columns themselves; folder names are not read as partitions.
+    """
     return (
         prepare(spark)
         .readStream.format(file_format)

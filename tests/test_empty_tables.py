@@ -6,7 +6,7 @@ from adreport.jobs import BATCH_JOBS, STREAMING_JOBS
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
 from adreport.streaming.runner import arriving_files
-from tests.support.tables import rows_of, write_rows, write_tables
+from tests.support.tables import write_rows, write_tables
 
 
 @pytest.fixture(scope="module")

@@ -148,6 +148,14 @@ def test_a_rerun_replaces_the_earlier_tables(spark, tmp_path, output_dir):
     assert tuples(Warehouse(spark, output_dir, version=1).read("campaigns"), "id") == [("old",)]
 
 
+def test_syncing_one_stream_keeps_what_was_set_aside_for_another(spark, tmp_path, output_dir):
+    data = write_tables(tmp_path, landed_pages=[page("campaigns", None), page("ads", None)])
+    for job in (sync.sync_campaigns, sync.sync_ads, sync.sync_campaigns):
+        job(spark, data, output_dir)
+    quarantine = Warehouse(spark, output_dir).read("quarantine")
+    assert tuples(quarantine, "stream_name") == [("ads",), ("campaigns",)]
+
+
 def test_hooks_and_stream_maps_apply_inside_a_sync(spark, tmp_path):
     campaigns = [{"id": "c1", "name": " a \n b "}, {"id": "c2", "status": "ARCHIVED"}]
     days = [sent_day(each["id"], "2025-03-01", {}, "CAMPAIGN") for each in campaigns]

@@ -30,6 +30,12 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, output_dir):
     assert ids(Warehouse(spark, output_dir), "a") == [10, 11]
 
 
+def test_old_commit_files_may_be_removed(spark, output_dir):
+    Warehouse(spark, output_dir).commit(replace("a", spark.range(1))).commit(replace("a", spark.range(2)))
+    Path(output_dir, "commits", "00000001.json").unlink()
+    assert ids(Warehouse(spark, output_dir), "a") == [0, 1]
+
+
 def test_a_second_writer_is_refused(spark, output_dir):
     first, second = Warehouse(spark, output_dir), Warehouse(spark, output_dir)
     first.commit(replace("a", spark.range(1)))
