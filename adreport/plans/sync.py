@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize, scratch_scope
-from adreport.functions.metrics import only_metrics
+from adreport.functions.metrics import check_metrics, only_metrics
 from adreport.operators.catalog import Catalog
 from adreport.operators.keys import PAGE_ORDER, latest_by_key, stack_streams, union_all
 from adreport.operators.loading import Load, out_of_scope
@@ -31,6 +31,7 @@ from adreport.streams import (
     METRICS,
     STREAMS,
     Stream,
+    stream_named,
 )
 
 BUDGET_CATALOG = Path(__file__).parent / "config" / "budget_catalog.json"
@@ -60,6 +61,11 @@ class SyncSettings:
     stream_maps: Sequence[StreamMap] = ()
     page_format: str = "json"
 
+    def __post_init__(self):
+        check_metrics(self.metrics)
+        for name in self.hooks:
+            stream_named(name)
+
     @property
     def checks_requests(self) -> bool:
         return self.runs is not None

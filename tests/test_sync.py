@@ -172,6 +172,12 @@ def test_hooks_and_stream_maps_apply_inside_a_sync(spark, tmp_path):
     assert tuples(warehouse.read("campaign_daily_report"), "entity_id") == [("c1",)]
 
 
+@pytest.mark.parametrize("setting", [{"metrics": ["clicks"]}, {"hooks": {"campaign": tidy_unarchived}}])
+def test_mistyped_settings_are_refused_before_any_work(setting):
+    with pytest.raises(ValueError):
+        sync.SyncSettings(**setting)
+
+
 def test_a_catalog_writes_only_its_fields_and_the_keys(spark, data_dir, output_dir):
     listed = {record.fields["id"] for record in brute_force.records(data_dir, ADS)}
     reports = [each for each in brute_force.records(data_dir, AD_REPORT) if each.key[0] in listed]
