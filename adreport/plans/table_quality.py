@@ -74,7 +74,7 @@ def report_scope_violations(spark: SparkSession, data_dir: str, output_dir: str
     found = found.selectExpr(*row, "rule", severity, "run_id", "entity_id").distinct()
     warehouse.write(replace("report_scope_violations", found))
 
-    # The checks shuffle only ids. The whole rows move once, to drop copies and meet their verdict.
+    # The checks shuffled only ids. The whole rows meet just their verdict, which is usually small.
     violations = warehouse.read("report_scope_violations")
     errors = violations.where("severity = 'error'").groupBy(*row)
     errors = errors.agg(F.sort_array(F.collect_list("rule")).alias("errors"))

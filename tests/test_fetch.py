@@ -8,6 +8,7 @@ from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from adreport.plans import fetch, paging, sync
 from adreport.streams import METRICS
@@ -118,6 +119,19 @@ def made_up_api(failing_offset=None):
     return replace(API, transport=transport, connections=3)
 
 
+def test_a_fetch_task_that_dies_lands_its_pages_once(spark, tmp_path):
+    answer = made_up_api().transport
+
+    def dying(url, headers, form):
+        if "offset=2" in url and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("made-up loss of an executor")
+        return answer(url, headers, form)
+
+    write_rows(tmp_path / "sync_runs.parquet", "sync_runs", [run(1, ad_account_ids="a,b")])
+    pages = fetch.fetch_api_pages(spark, tmp_path, replace(API, transport=dying))
+    assert tuples(pages, "count(*)", "count(DISTINCT page_id)") == [(20, 20)]
+
+
 def test_fetching_resumes_after_an_outage_and_its_pages_sync(spark, tmp_path):
     runs = [run(1, ad_account_ids="a, b,a"), run(2, start_date="junk"), run(3, ad_account_ids=None)]
     write_rows(tmp_path / "sync_runs.parquet", "sync_runs", runs)

@@ -1,13 +1,16 @@
 """The shortcut for plain pages must never change a result, however slightly a page is damaged."""
 
+import json
 from random import Random
 
+import pytest
+
 from adreport.functions import plain_pages
 from adreport.operators.pages import by_stream, record_column, typed_records
 from adreport.sources.tables import Tables
 from adreport.streams import STREAMS
 from tests.support import brute_force
-from tests.support.tables import page, rows_of, write_tables
+from tests.support.tables import page, rows_of, tuples, write_tables
 
 IS_PLAIN = by_stream(STREAMS, plain_pages.is_plain)
 # Made-up damage: each of these takes the place of up to one character of a plain page.
@@ -19,6 +22,17 @@ def test_most_real_pages_are_plain(spark, sample_dir):
     assert share > 0.8
 
 
+@pytest.mark.parametrize(("last_record", "is_plain"), [('{"id":"z"}', True), ('{"id":"z","n":1e5}', False)])
+def test_very_long_pages_and_texts_are_read_whole(spark, tmp_path, last_record, is_plain):
+    name = 'a "quoted" 1e5,\n' * 100_000
+    records = [json.dumps({"id": str(n), "name": "short" if n else name}) for n in range(50_000)]
+    body = f'{{"campaigns":[{",".join(records)},{last_record}]}}'
+    pages = Tables(spark, write_tables(tmp_path, landed_pages=[page("campaigns", body)])).pages()
+    assert tuples(pages, IS_PLAIN) == [(is_plain,)]
+    names = dict(tuples(typed_records(pages), "campaigns_record.id", "campaigns_record.name"))
+    assert len(names) == 50_001 and names["0"] == name
+
+
 def test_nearly_plain_pages_are_read_like_any_other(spark, sample_dir, tmp_path):
     small = Tables(spark, sample_dir).pages().where(f"length(body) BETWEEN 200 AND 2500 AND {IS_PLAIN}")
     originals, random, damaged = rows_of(small.orderBy("page_id")), Random(11), []

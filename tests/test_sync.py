@@ -3,6 +3,7 @@ from decimal import Decimal
 from functools import reduce
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from adreport.operators.catalog import Catalog, discover
@@ -172,6 +173,18 @@ def test_hooks_and_stream_maps_apply_inside_a_sync(spark, tmp_path):
     assert tuples(warehouse.read("campaign_daily_report"), "entity_id") == [("c1",)]
 
 
+def test_tasks_that_die_while_writing_leave_no_rows_behind(spark, odd_dir):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    hooks = {stream.name: lambda rows: rows.mapInArrow(die_once, rows.schema) for stream in STREAMS}
+    settings = sync.SyncSettings(Tables(spark, odd_dir).runs(), hooks=hooks, page_format="parquet")
+    warehouse = sync.run_sync(spark, f"{odd_dir}/landed_pages.parquet", None, settings)
+    assert_same_rows(sync.sync_summary(warehouse), expected_summary(odd_dir))
+
+
 @pytest.mark.parametrize("setting", [{"metrics": ["clicks"]}, {"hooks": {"campaign": tidy_unarchived}}])
 def test_mistyped_settings_are_refused_before_any_work(setting):
     with pytest.raises(ValueError):
