@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from adreport.folders import materialize
 from adreport.operators.keys import join_on
@@ -39,15 +40,17 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node connected with it, from two columns of text.
+    """``node`` and ``component``, the least node connected with it, from two columns of texts or ids.
 
     A component's least node has no row. Each task first merges the edges that it holds, which
     settles most components if related edges share a partition. The rest is the alternating star
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It takes
     only the minimum of a node's neighbors and never gathers them, so hubs are safe.
     """
-    merge = partial(merge_nearby, max_nodes=max_group_rows(edges.sparkSession))
-    links = materialize(edges.mapInArrow(merge, "node string, neighbor string"))
+    edges = edges.toDF("node", "neighbor")
+    node_type = to_arrow_type(edges.schema["node"].dataType)
+    merge = partial(merge_nearby, node_type=node_type, max_nodes=max_group_rows(edges.sparkSession))
+    links = materialize(edges.mapInArrow(merge, edges.schema))
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("neighbor", "component")

@@ -78,6 +78,16 @@ class OrderedGroups:
         """Add what each value was in the group's closest earlier row where it is not null."""
         return self._scan(values, _PREVIOUS)
 
+    def reordered(self, order: Sequence[str]) -> OrderedGroups:
+        """Go on by columns that give the same order but settle its ties, such as a row number."""
+        return replace(self, _order=order)
+
+    def condensed(self, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """Prepare a pass over an aggregate of these rows, whose groups cannot have grown."""
+        if self._is_sliced:
+            return in_order(materialize(rows), self._group, order)
+        return replace(self, _rows=rows, _order=order)
+
     def _scan(self, values: Mapping[str, Column], scan: _Scan) -> OrderedGroups:
         rows = self._rows.withColumns(dict(values))
         piece = [*self._group, "_slice"] if self._is_sliced else self._group

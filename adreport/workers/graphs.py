@@ -6,6 +6,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
+Node = str | int
+
 
 def walk_tokens(sent: list[str | None], issued: list[str | None]) -> list[tuple[int | None, bool]]:
     """For each page of a chain, given by its request token and next token: (depth, points_back)."""
@@ -29,14 +31,16 @@ def walk_tokens(sent: list[str | None], issued: list[str | None]) -> list[tuple[
     return [(depths.get(token), points_back(token, after)) for token, after in zip(sent, issued)]
 
 
-def merge_nearby(batches: Iterable[pa.RecordBatch], max_nodes: int) -> Iterator[pa.RecordBatch]:
+def merge_nearby(
+    batches: Iterable[pa.RecordBatch], node_type: pa.DataType, max_nodes: int
+) -> Iterator[pa.RecordBatch]:
     """Replace edges by links from each node to the least node that they connect it with.
 
     This is a union-find that starts afresh whenever it has grown to ``max_nodes``.
     """
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         top = node
         while top in parents:
             top = parents[top]
@@ -46,7 +50,7 @@ def merge_nearby(batches: Iterable[pa.RecordBatch], max_nodes: int) -> Iterator[
 
     def drain() -> pa.RecordBatch:
         nodes = list(parents)
-        columns = [pa.array(column, pa.string()) for column in (nodes, list(map(root, nodes)))]
+        columns = [pa.array(column, node_type) for column in (nodes, list(map(root, nodes)))]
         parents.clear()
         return pa.record_batch(columns, names=["node", "neighbor"])
 
