@@ -27,7 +27,7 @@ def _mix(values: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The texts' distinct shingle hashes, ascending within each text, and how many each text has."""
     rows, codes, words = coded_words(pc.ascii_lower(texts))
-    spellings = words.cast(pa.large_binary()).to_pylist()
+    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
 
     # Zeros fill a short text up to one whole shingle.

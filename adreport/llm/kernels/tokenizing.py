@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
+import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from adreport.llm.kernels.texts import bounds_of, ranges, text_chunks
 ID_TYPE = np.dtype("<u4")
 _SPACE_MARK = "▁"
 # The Unicode white space ends with U+3000. U+180E was white space in older versions.
-_SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "᠎", _SPACE_MARK]
-_MAX_REMEMBERED_TOKENS = 2_000_000
+_SPACES = {*filter(str.isspace, map(chr, range(0x3001))), "\u180e", _SPACE_MARK}
+_MAX_REMEMBERED_TOKENS = 3_000_000
 _PRE_TOKENS_PER_CALL = 2_000
 
 
@@ -52,25 +52,52 @@ class JsonModel:
     lead = ""
 
     def __init__(self, content: bytes):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
+        self._token_bytes = self._bytes_per_token() if self.splits_at_spaces() else None
 
     def vocabulary(self) -> list[str]:
         ids = range(self._model.get_vocab_size())
         return [self._model.decode([token], skip_special_tokens=False) for token in ids]
 
     def splits_at_spaces(self) -> bool:
-        """Whether this is byte-level BPE with the usual pattern, which ends a word at the next space."""
-        spec = json.loads(self._model.to_str())
-        usual = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        spaced = any(" " in added["content"] or added["rstrip"] for added in spec["added_tokens"])
-        return usual.items() <= (spec["pre_tokenizer"] or {}).items() and not spec["normalizer"] and not spaced
+        """Whether this is plain byte-level BPE with the usual pattern, which ends a word at a space."""
+        model, splitter = self._model.model, self._model.pre_tokenizer
+        added = self._model.get_added_tokens_decoder().values()
+        return (
+            isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+            and isinstance(model, tokenizers.models.BPE)
+            and splitter.use_regex
+            and not (splitter.add_prefix_space or self._model.normalizer)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, splitter.alphabet())
+            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+        )
+
+    def _bytes_per_token(self) -> np.ndarray:
+        spellings = map(self._model.id_to_token, range(self._model.get_vocab_size()))
+        sizes = np.fromiter(map(len, spellings), np.int64)
+        for token, added in self._model.get_added_tokens_decoder().items():
+            sizes[token] = len(added.content.encode())
+        return sizes
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._model.encode_batch_fast(texts, add_special_tokens=False)
+        return _flattened([each.ids for each in encoded])
 
     def merge(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._model.encode(pre_tokens, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoded.word_ids, np.int64)
-        return np.array(encoded.ids, ID_TYPE), np.bincount(owners, minlength=len(pre_tokens))
+        """A call costs as much as a word, so words go in joined and are told apart by their bytes."""
+        if self._token_bytes is None:
+            return self._encode(pre_tokens)
+        pairs = enumerate(pairwise(pre_tokens), 1)
+        breaks = [at for at, (before, after) in pairs if before[-1] in _SPACES or after[0] != " "]
+        runs = pairwise([0, *breaks, len(pre_tokens)])
+        ids, _ = self._encode(["".join(pre_tokens[start:end]) for start, end in runs])
+        byte_bounds = bounds_of([len(text.encode()) for text in pre_tokens])
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds))
 
 
 _MODELS = {".model": PieceModel, ".json": JsonModel}
@@ -89,7 +116,7 @@ def prove_shortcuts(suffix: str, content: bytes) -> dict:
     if suffix not in _MODELS:
         raise ValueError(f"a tokenizer file must end in {' or '.join(_MODELS)}")
     model = _MODELS[suffix](content)
-    strings = [text for text in model.vocabulary() if text.startswith(model.lead)]
+    strings = [text for text in model.vocabulary() if text and text.startswith(model.lead)]
     ids, lengths = model.merge(strings)
     first = bounds_of(lengths)
     whole = {strings[at]: int(ids[first[at]]) for at in np.flatnonzero(lengths == 1)}

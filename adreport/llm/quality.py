@@ -14,7 +14,7 @@ from adreport.operators.keys import join_on
 
 _SYMBOLS = "#*$%&|<>"
 # Most of a text is white space, small letters, letters of scripts without case, and combining marks.
-_PLAIN = rf"a-z{SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}"
+_PLAIN = rf"{SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}"
 # The classes counted among the rest: capitals, digits, symbols and sentence punctuation.
 _RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _SYMBOLS, ".,;:'\"()\\-")
 _WINDOW_WORDS = 3
@@ -55,7 +55,9 @@ def _char_histogram(text: Column, word_chars: Column) -> Column:
         common = [F.length(text) - word_chars, word_chars - F.length(rare)]
         return F.array(*common, *(_count_in(rare, characters) for characters in _RARE_CLASSES))
 
-    return _with_rest(let(F.regexp_replace(text, f"[{_PLAIN}]+", ""), counts), F.length(text))
+    # A class of ASCII characters is several times faster, and leaves little for the full one.
+    rare = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), f"[{_PLAIN}]+", "")
+    return _with_rest(let(rare, counts), F.length(text))
 
 
 def _word_histogram(words: Column, common: Column, longest: Column) -> Column:
@@ -126,10 +128,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > _WINDOW_WORDS, let(mask, count)).otherwise(0)
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
+def _with_counts(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("words", words_of(F.col("text")))
     sizes = {"n_words": F.size("words"), "word_chars": F.length(F.concat_ws("", "words"))}
-    return rows.withColumns({name: size.cast("long") for name, size in sizes.items()})
+    rows = rows.withColumns({name: size.cast("long") for name, size in sizes.items()})
+    return rows.withColumn("chars", _char_histogram(F.col("text"), F.col("word_chars")))
 
 
 def _without_dominant_copies(rows: DataFrame) -> DataFrame:
@@ -157,8 +160,9 @@ def language_references(
 
     All documents count, but a mass of copies of one text counts once, so that it cannot become the norm.
     """
-    rows = _with_words(_without_dominant_copies(_language_rows(docs, id_col, text_col, lang_col)))
-    histograms = rows.select("lang", "n_words", _char_histogram(F.col("text"), F.col("word_chars")).alias("chars"))
+    rows = _with_counts(_without_dominant_copies(_language_rows(docs, id_col, text_col, lang_col)))
+    # One generated row keeps the optimizer from computing the histogram anew for each of its sums.
+    histograms = rows.select("lang", "n_words", F.explode_outer(F.array("chars")).alias("chars"))
     sums = F.array(*(F.sum(F.col("chars")[n]) for n in range(len(_RARE_CLASSES) + 3)))
     languages = histograms.groupBy("lang").agg(sums.alias("chars"), F.sum("n_words").alias("total_words"))
 
@@ -209,14 +213,14 @@ def judge_quality(
     references = references.withColumn("longest", F.array_max(F.transform("common", lambda w: F.octet_length(w))))
     longest = references.agg(F.max("longest")).first()[0] or 0
     references = broadcast_if_small(references, row_bytes=(longest + 32) * rules.common_words + 256)
-    rows = _with_words(join_on(_language_rows(docs, id_col, text_col, lang_col), references, ["lang"], "left"))
+    rows = _with_counts(join_on(_language_rows(docs, id_col, text_col, lang_col), references, ["lang"], "left"))
 
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
-    char_shares = _shares(_char_histogram(text, F.col("word_chars")))
+    char_shares = _shares(F.col("chars"))
     word_shares = _shares(_word_histogram(words, F.col("common"), F.col("longest")))
     word_distance = F.when(F.col("lang").isNotNull(), jensen_shannon_distance(word_shares, F.col("word_shares")))
     measures = {
-        "n_symbols": _count_in(text, _SYMBOLS),
+        "n_symbols": F.col("chars")[2 + _RARE_CLASSES.index(_SYMBOLS)],
         "n_dup_lines": _duplicate_lines(text),
         "n_repeat_words": _repeated_words(words),
         "char_distance": jensen_shannon_distance(char_shares, F.col("char_shares")),
