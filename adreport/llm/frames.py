@@ -42,6 +42,16 @@ def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= bound else table
 
 
+def one_row_per_id(docs: DataFrame, id_col: str) -> DataFrame:
+    """Of rows that share an id, the least as text. Only the ids are shuffled unless some repeat."""
+    identified = docs.where(F.col(id_col).isNotNull())
+    if identified.groupBy(id_col).agg(F.count("*").alias("_rows")).where("_rows > 1").isEmpty():
+        return docs
+    row = F.struct(docs["*"])
+    least = identified.groupBy(id_col).agg(F.min_by(row, row.cast("string")).alias("_row"))
+    return least.select("_row.*").union(docs.where(F.col(id_col).isNull()))
+
+
 def with_shuffled_offsets(
     table: DataFrame, group: str, keys: Sequence[str], size: Column, name: str, seed: int = 0
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.llm.frames import broadcast_if_small, text_rows
+from adreport.llm.frames import broadcast_if_small, one_row_per_id, text_rows
 from adreport.llm.kernels.shingles import PartEnum, profile_rows, set_rows, signature_rows
 from adreport.operators.graphs import connected_components
 from adreport.operators.keys import join_on
@@ -204,7 +204,8 @@ def similar_groups(
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each group, and rows without an id, with all columns."""
+    """Keep one row of each group, that with the least ``doc_id``, and all rows without an id."""
+    docs = one_row_per_id(docs, "doc_id")
     copies = similar_groups(docs, width, percent).where("doc_id != component_id").select("doc_id")
-    kept = docs.join(broadcast_if_small(materialize(copies), row_bytes=16), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+    copies = broadcast_if_small(materialize(copies), row_bytes=16)
+    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.llm.frames import broadcast_if_small, clean_text, let, with_shuffled_offsets, words_of
+from adreport.llm.frames import (
+    broadcast_if_small,
+    clean_text,
+    let,
+    one_row_per_id,
+    with_shuffled_offsets,
+    words_of,
+)
 from adreport.operators.keys import join_on
 from adreport.session import prepare
 
@@ -193,10 +200,7 @@ class Mix:
         holds_middle = F.expr("size DIV 2 >= start AND size DIV 2 < start + length")
         place = F.struct("shard", "position", "offset").alias("place")
         picks = materialize(self.pieces.where(holds_middle).select("doc_id", place))
-        rows = docs.select(F.col(id_col).alias("doc_id"), F.struct("*").alias("row"))
-        if not self.documents.groupBy("doc_id").count().where("count > 1").isEmpty():
-            first = F.min_by("row", F.col("row").cast("string"))
-            rows = rows.groupBy("doc_id").agg(first.alias("row"))
+        rows = one_row_per_id(docs, id_col).select(F.col(id_col).alias("doc_id"), F.struct("*").alias("row"))
         mixed = rows.join(broadcast_if_small(picks, row_bytes=64), "doc_id")
         return mixed.orderBy("place").select("row.*")
 
