@@ -14,15 +14,16 @@ from adreport.functions.sql_text import let
 # VARIANT holds a number with an exponent or more than 38 digits as a binary float. To keep such a
 # wide number exact, ``parse`` boxes it: it becomes an object with this one member, whose value is
 # the number in plain digits. The name starts with a noncharacter, which Unicode sets aside for
-# a program's own markers.
-BOXED_NUMBER = "\ufdd0number"
-_BOX_START, _BOX_END = f'{{"{BOXED_NUMBER}":"', '\ufdd0"}'
+# a program's own markers. A name that was sent with that marker in front gets a second one while it is
+# parsed, so nothing in the input can pass for a box.
+MARKER = "\ufdd0"
+BOXED_NUMBER = f"{MARKER}number"
+_BOX_START, _BOX_END = f'{{"{BOXED_NUMBER}":"', '"}'
 
-# A number keeps its exponent if its plain digits would need more zeros than this.
-_MAX_ZEROS = 1_000
-# Rounding a smaller number would stall a task. JSON lets a reader limit the range of numbers, so
-# text that holds one counts as invalid.
-_MIN_EXPONENT = -1_000_000
+# Both spellings have the same value. A box keeps the exponent if plain digits would need more zeros than
+# the first number, and ``plain_digits`` only if they would need more than a Spark value can hold.
+_BOXED_ZEROS = 1_000
+_SPELLED_ZEROS = 128 << 20
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NARROW_NUMBER = r"-?[0-9.]{1,38}+(?![0-9.eE])"
@@ -30,6 +31,10 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
 # A quick test that can be wrong inside strings, and the exact search, which steps over them.
 _MAY_HAVE_WIDE_NUMBER = r"[0-9](?:[0-9.]{38}|[eE][-+]?[0-9]++\s*+(?:[,\]}]|\z))"
 _UP_TO_WIDE_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_NARROW_NUMBER})*+)({_NUMBER})'
+_REST_OF_NAME = r'(?:[^"\\]++|\\.)*+"\s*+:'
+_SENT_MARKER = rf'(?<!\\)"(?=(?:{MARKER}|\\u(?i:fdd0)){_REST_OF_NAME})'
+_ADDED_MARKER = rf'(?<!\\)"{MARKER}(?={_REST_OF_NAME})'
+_BOX = rf'\{{"{BOXED_NUMBER}":"([^"]*+)"\}}'
 # Valid JSON never holds a raw control character, so one can mark where to cut the text.
 _CUT = r"\u0001"
 
@@ -38,7 +43,7 @@ _CLOCK = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[-+][0-9]{2}:[0-9]{2})"
 
 
-def _spelled_out(number: str) -> str:
+def _spelled_out(number: str, max_zeros: int) -> str:
     """A JSON number's text with the exponent applied and without needless zeros."""
     parts = f"""named_struct(
         'sign', IF(startswith({number}, '-'), '-', ''),
@@ -52,8 +57,7 @@ def _spelled_out(number: str) -> str:
     trimmed = f"regexp_replace(trim(TRAILING '0' FROM {pointed}), '^0+(?=[0-9])|[.]$', '')"
     spelled = f"""CASE
         WHEN trim(BOTH '0' FROM parts.digits) = '' THEN '0'
-        WHEN parts.point < {_MIN_EXPONENT} THEN '{_CUT}'
-        WHEN abs(parts.point) > {_MAX_ZEROS} + length(parts.digits) THEN lower({number})
+        WHEN abs(parts.point) > {max_zeros} + length(parts.digits) THEN lower({number})
         ELSE concat(parts.sign, {trimmed})
     END"""
     return let("parts", parts, spelled)
@@ -61,24 +65,37 @@ def _spelled_out(number: str) -> str:
 
 def _box_wide_numbers(text: str) -> str:
     pieces = f"split(regexp_replace({text}, r'{_UP_TO_WIDE_NUMBER}', '$1{_CUT}$2{_CUT}'), '{_CUT}')"
-    box = f"concat('{_BOX_START}', {_spelled_out('piece')}, '{_BOX_END}')"
+    box = f"concat('{_BOX_START}', {_spelled_out('piece', _BOXED_ZEROS)}, '{_BOX_END}')"
     boxed = f"array_join(transform({pieces}, (piece, n) -> IF(n % 2 = 1, {box}, piece)), '')"
     needed = f"{text} RLIKE r'{_MAY_HAVE_WIDE_NUMBER}' AND NOT contains({text}, '{_CUT}')"
     return f"IF({needed}, {boxed}, {text})"
 
 
+def _escape_markers(text: str) -> str:
+    needed = " OR ".join(f"contains({text}, r'{start}')" for start in (MARKER, r"\uf", r"\uF"))
+    return f"""IF({needed}, regexp_replace({text}, r'{_SENT_MARKER}', '"{MARKER}'), {text})"""
+
+
 def parse(text: str, exact_numbers: bool = True) -> str:
     """A document to read with ``at``, or null unless ``text`` is exactly one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. The text is therefore
     parsed as the first item of an array whose second item must be the text's own checksum.
+
+    Without ``exact_numbers``, numbers are only boxed if the parser refuses the text as it is, which it
+    does for very long ones. Either way the same texts are valid.
     """
-    value = _box_wide_numbers(text) if exact_numbers else text
-    return let(
-        "parsed",
-        f"try_parse_json(concat('[', {value}, ',', xxhash64({text}), ']'))",
-        f"IF(try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}), parsed, NULL)",
-    )
+
+    def whole(value: str) -> str:
+        return let(
+            "parsed",
+            f"try_parse_json(concat('[', {value}, ',', xxhash64({text}), ']'))",
+            f"IF(try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}), parsed, NULL)",
+        )
+
+    exact = whole(_box_wide_numbers("escaped"))
+    document = exact if exact_numbers else f"coalesce({whole('escaped')}, {exact})"
+    return let("escaped", _escape_markers(text), document)
 
 
 def at(document: str, name: str | None = None, data_type: str = "variant") -> str:
@@ -103,15 +120,20 @@ def items(value: str) -> str:
     return f"try_cast({value} AS ARRAY<VARIANT>)"
 
 
+def _sent_name(name: str) -> str:
+    return f"IF(startswith({name}, '{MARKER}'), substring({name}, 2), {name})"
+
+
 def members(value: str) -> str:
     """An object as a map from member name to value, or null for any other value."""
-    return f"IF({is_object(value)}, try_cast({value} AS MAP<STRING, VARIANT>), NULL)"
+    as_map = f"IF({is_object(value)}, try_cast({value} AS MAP<STRING, VARIANT>), NULL)"
+    return f"transform_keys({as_map}, (held_name, unused) -> {_sent_name('held_name')})"
 
 
 def member_names(value: str) -> str:
     """An object's member names, or null for any other value. The values are not copied."""
     names = f"map_keys(try_cast({value} AS MAP<STRING, STRUCT<>>))"
-    return f"IF({is_object(value)}, {names}, NULL)"
+    return f"IF({is_object(value)}, transform({names}, held_name -> {_sent_name('held_name')}), NULL)"
 
 
 def kind(value: str) -> str:
@@ -122,8 +144,10 @@ def kind(value: str) -> str:
 
 
 def unbox_numbers(json: str) -> str:
-    """Write the boxed numbers in JSON text as the numbers they stand for."""
-    return f"replace(replace({json}, '{_BOX_START}', ''), '{_BOX_END}', '')"
+    """Undo in JSON text what ``parse`` did: write boxes as their numbers, and names as they were sent."""
+    unboxed = f"regexp_replace(boxed, r'{_BOX}', '$1')"
+    as_sent = f"""regexp_replace({unboxed}, r'{_ADDED_MARKER}', '"')"""
+    return let("boxed", json, f"IF(contains(boxed, '{MARKER}'), {as_sent}, boxed)")
 
 
 def json_text(value: str) -> str:
@@ -131,24 +155,36 @@ def json_text(value: str) -> str:
     return unbox_numbers(f"to_json({value})")
 
 
+def plain_digits(scalar: str) -> str:
+    """Like ``json_text``, but a number is written without an exponent even if that takes many zeros."""
+    spelled = _spelled_out("written", _SPELLED_ZEROS)
+    return let("written", json_text(scalar), f"IF(written RLIKE '^[-0-9.]+e', {spelled}, written)")
+
+
 def as_string(value: str) -> str:
     """A JSON string's content. No other kind of value can be cast to BINARY."""
     return f"CAST(try_cast({value} AS BINARY) AS STRING)"
 
 
-def _as_number(value: str, data_type: str) -> str:
-    """Of all JSON text, only a number's can be cast. Nulls skip the cast, which fails slowly."""
-    return f"IF(is_variant_null({value}), NULL, try_cast({json_text(value)} AS {data_type}))"
+def _number_text(value: str) -> str:
+    """JSON text to cast, which only works for a number's. Nulls skip the cast, which fails slowly."""
+    return f"IF(is_variant_null({value}), NULL, {json_text(value)})"
 
 
 def as_long(value: str) -> str:
     """A whole number within 64 bits, however it is written: 5, 5.0 or 0.5e1."""
-    return _as_number(value, "BIGINT")
+    return f"try_cast({_number_text(value)} AS BIGINT)"
 
 
 def as_decimal(value: str) -> str:
-    """The written number rounded half-up to 18 places, if it is below 1e20 in size."""
-    return _as_number(value, "DECIMAL(38, 18)")
+    """The written number rounded half-up to 18 places, if it is below 1e20 in size.
+
+    A number that kept its exponent is far from that range, and its sign tells on which side. Casting it
+    would work through all of its zeros.
+    """
+    settled = "IF(written RLIKE '^[-0-9.]+e-', '0', NULL)"
+    text = let("written", _number_text(value), f"IF(contains(written, 'e'), {settled}, written)")
+    return f"try_cast({text} AS DECIMAL(38, 18))"
 
 
 def loses_digits(number: str) -> str:

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from adreport.functions.json_sql import MARKER
 from adreport.streams import AMOUNT, FREE_FORM, METRICS, TEXT, TIME, WHOLE, Stream
 
 _SPACE = r"[\x20\t\r\n]*+"
@@ -48,7 +49,7 @@ def _other_members(known: Iterable[str], depth: int) -> str:
     for _ in range(depth):
         nested_object = _object(f"(?:{_member(_CHARACTERS, value)})*+")
         value = f"{_STRING}|{_DECIMAL}|null|true|false|{nested_object}|{_array(f'(?:{value})')}"
-    unknown = "".join(f'(?!{name}")' for name in known) + _CHARACTERS
+    unknown = "".join(f'(?!{name}")' for name in known) + f"(?!{MARKER}){_CHARACTERS}"
     return f"(?:{_member(unknown, value)})*+"
 
 

@@ -40,5 +40,5 @@ def json_leaves(rows: DataFrame, json_column: str) -> DataFrame:
         opened = materialize(nested.selectExpr("*", f"{json_sql.kind('value')} AS json_kind"))
         leaves.append(opened.where(is_leaf))
         nested = opened.where(f"NOT {is_leaf}")
-    text = f"coalesce({json_sql.as_string('value')}, nullif({json_sql.json_text('value')}, 'null'))"
+    text = f"coalesce({json_sql.as_string('value')}, nullif({json_sql.plain_digits('value')}, 'null'))"
     return union_all(leaves).selectExpr(*others, "path", "json_kind", f"{text} AS leaf_value")

@@ -14,10 +14,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adreport.functions import json_sql, plain_pages, records
 from adreport.functions.sql_text import computed_once, let, literals
-from adreport.streams import REPORT_STREAMS, STREAMS, Stream
+from adreport.streams import REPORT_STREAMS, STREAMS, TEXT, Stream
 
 TOKEN_MEMBER = "next_page"
 PAGE_LINEAGE = ("page_id", "run_id", "stream_name", "account_id", "parent_id", "fetched_at")
@@ -73,7 +74,7 @@ def _problem(streams: Sequence[Stream], is_usable: str = "elements IS NOT NULL")
 def _next_token(token_member: str) -> str:
     # A skim leaves wide numbers inexact, so the rare page with such a token is parsed again.
     exactly = json_sql.at(json_sql.parse("body"), token_member)
-    digits = json_sql.json_text(f"IF(schema_of_variant(token) = 'DOUBLE', {exactly}, token)")
+    digits = json_sql.plain_digits(f"IF(schema_of_variant(token) = 'DOUBLE', {exactly}, token)")
     text = f"coalesce({json_sql.as_string('token')}, regexp_extract({digits}, '^-?[1-9][0-9]*$', 0))"
     return let("token", json_sql.at("document", token_member), f"nullif({text}, '')")
 
@@ -86,15 +87,16 @@ def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
     ``element_count`` and ``record_count`` are its sizes, and ``listed_ids`` its distinct non-empty ids.
     """
     ids = f"transform(elements, element -> {json_sql.as_string('element.id')})"
+    element_type = records.outline_type(StructType().add("id", TEXT))
     return (
         pages.selectExpr("*", computed_once(json_sql.parse("body", exact_numbers=False), "document"))
-        .selectExpr("*", computed_once(_elements(STREAMS, "struct<id: variant>"), "elements"))
+        .selectExpr("*", computed_once(_elements(STREAMS, element_type), "elements"))
         .selectExpr(
             "* EXCEPT (document, elements)",
             _problem(STREAMS),
             f"IF(elements IS NULL, NULL, {_next_token(token_member)}) AS next_token",
             "array_size(elements) AS element_count",
-            "array_size(array_compact(elements)) AS record_count",
+            f"array_size(filter(elements, each -> {records.outlines_object('each')})) AS record_count",
             f"filter(array_distinct({ids}), id -> id != '') AS listed_ids",
         )
     )
