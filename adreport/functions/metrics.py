@@ -41,13 +41,7 @@ def only_metrics(names: Iterable[str] = METRICS) -> Column:
     return F.expr(f"filter(stats, entry -> entry.field_type IN ({literals(check_metrics(names))}))")
 
 
-def totals(*columns: str) -> list[Column]:
-    """The sum of each column under its own name."""
-    return [F.expr(f"sum({column}) AS {column}") for column in columns]
-
-
 def as_doubles(*columns: str) -> list[Column]:
-    """Exact amounts as doubles. This is the last step, after all sums and comparisons."""
     return [F.expr(f"CAST({column} AS DOUBLE) AS {column}") for column in columns]
 
 

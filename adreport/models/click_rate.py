@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.functions.metrics import as_doubles, totals
+from adreport.functions.metrics import as_doubles
 from adreport.operators.hierarchy import ads_with_ad_sets, look_up
 from adreport.operators.keys import join_on
 from adreport.operators.runs import parse_date
@@ -67,8 +67,9 @@ def _with_rate(rows: DataFrame, model: Warehouse, base_rate: float, factors: Ite
 def train_click_rate(examples: DataFrame, model: Warehouse) -> None:
     """Fit the multipliers and publish them in the warehouse ``model``."""
     levels = [column for columns in FACTORS.values() for column in columns]
-    cells = materialize(examples.groupBy(*levels).agg(*totals("impressions", "clicks")))
-    impressions, clicks = (total or 0 for total in cells.agg(*totals("impressions", "clicks")).first())
+    sums = [F.sum(name).alias(name) for name in ("impressions", "clicks")]
+    cells = materialize(examples.groupBy(*levels).agg(*sums))
+    impressions, clicks = (total or 0 for total in cells.agg(*sums).first())
     base_rate = (clicks + _PRIOR_RATE) / (impressions + 1)
     multiplier = (F.sum("clicks") + _PRIOR_CLICKS) / (F.expr("sum(impressions * rate)") + _PRIOR_CLICKS)
     fitted: list[str] = []

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreport.functions.metrics import from_micros, totals
+from adreport.functions import totals
+from adreport.functions.metrics import from_micros
 from adreport.operators.keys import join_on
 
 
@@ -34,9 +35,9 @@ def ads_with_ad_sets(ads: DataFrame, ad_sets: DataFrame) -> DataFrame:
 
 
 def ad_set_daily_spend(ad_days: DataFrame, ads: DataFrame) -> DataFrame:
-    """``spend`` per ``ad_set_id`` and ``day``, from the report rows of known ads."""
+    """The total ``spend`` per ``ad_set_id`` and ``day``, from the report rows of known ads."""
     linked = look_up(ad_days, "entity_id", ads.where("ad_set_id IS NOT NULL"), "ad_set_id", how="inner")
-    return linked.groupBy("ad_set_id", "day").agg(*totals("spend"))
+    return linked.groupBy("ad_set_id", "day").agg(*totals.subtotals("spend"))
 
 
 def with_lifetime_budget(ad_sets: DataFrame) -> DataFrame:

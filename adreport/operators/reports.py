@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adreport.functions.metrics import metric, metric_or_zero, only_metrics, totals
+from adreport.functions import totals
+from adreport.functions.metrics import metric, metric_or_zero, only_metrics
 from adreport.functions.sql_text import first_true, literals
 from adreport.operators.keys import LOG_ORDER, has_key, join_on, latest_by_key
 from adreport.operators.runs import DateWindow
@@ -48,10 +49,16 @@ def current_metrics(log: DataFrame, names: Sequence[str]) -> DataFrame:
     return current.select("*", report_day(), report_month())
 
 
-def campaign_totals(log: DataFrame, names: Sequence[str], *periods: str) -> DataFrame:
-    """Exact sums of the campaign report per ``campaign_id`` and, if asked, ``day`` or ``month``."""
+def campaign_subtotals(log: DataFrame, names: Sequence[str], *periods: str) -> DataFrame:
+    """Exact totals of the campaign report per ``campaign_id`` and, if asked, ``day`` or ``month``."""
     current = current_metrics(log, names).withColumnRenamed("entity_id", "campaign_id")
-    return current.groupBy("campaign_id", *periods).agg(*totals(*(name.lower() for name in names)))
+    return current.groupBy("campaign_id", *periods).agg(*totals.subtotals(*map(str.lower, names)))
+
+
+def campaign_totals(log: DataFrame, names: Sequence[str], *periods: str) -> DataFrame:
+    """``campaign_subtotals`` as doubles."""
+    figures = totals.rounded(*map(str.lower, names))
+    return campaign_subtotals(log, names, *periods).select("campaign_id", *periods, *figures)
 
 
 def to_wide(rows: DataFrame, names: Sequence[str] = METRICS) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.functions.metrics import as_doubles, from_micros, ratio, totals
+from adreport.functions import totals
+from adreport.functions.metrics import as_doubles, from_micros, ratio
 from adreport.operators.hierarchy import ad_set_daily_spend, ads_with_ad_sets, look_up, with_lifetime_budget
 from adreport.operators.intervals import with_version_in_force
 from adreport.operators.keys import LOG_ORDER
@@ -28,15 +29,17 @@ def lifetime_budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     days = look_up(_daily_spend(tables), "ad_set_id", flights, *fields, how="inner")
     elapsed = "(unix_micros(timestamp(day + 1)) - begins) / (ends - begins)"
     progress = {
-        "spend_to_date": F.sum("spend").over(Window.partitionBy("ad_set_id").orderBy("day")),
+        "spend_to_date": F.expr(totals.of_totals("spend", "OVER (PARTITION BY ad_set_id ORDER BY day)")),
         "planned_to_date": F.expr(f"double(budget) * greatest(0, least(1, {elapsed}))"),
     }
     return days.withColumns(progress).select(
         "ad_set_id",
         "day",
-        *as_doubles("budget", "spend", *progress),
-        ratio("spend_to_date", "planned_to_date").alias("pace"),
-        (F.col("spend_to_date") > F.col("budget")).alias("over_budget"),
+        *as_doubles("budget"),
+        *totals.rounded("spend", "spend_to_date"),
+        "planned_to_date",
+        ratio(*totals.rounded("spend_to_date"), "planned_to_date").alias("pace"),
+        F.expr(f"spend_to_date > {totals.of('budget')} AS over_budget"),
     )
 
 
@@ -52,14 +55,15 @@ def daily_budget_overspend(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = log.select(F.col("id").alias("ad_set_id"), *order, version.alias("version"))
     return (
         with_version_in_force(_daily_spend(tables), versions, "ad_set_id", order)
-        .where("version.type = 'DAILY' AND version.budget > 0 AND spend > version.budget")
+        .withColumn("allowed", F.expr(totals.of("version.budget")))
+        .where("version.type = 'DAILY' AND version.budget > 0 AND spend > allowed")
         .selectExpr(
             "ad_set_id",
             "day",
             "version.record_id AS version_record_id",
             "double(version.budget) AS budget",
-            "double(spend) AS spend",
-            "double(spend - version.budget) AS overspend",
+            f"{totals.double('spend')} AS spend",
+            f"{totals.double(totals.minus('spend', 'allowed'))} AS overspend",
         )
     )
 
@@ -75,7 +79,6 @@ def delivery_outside_flight(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("account_id")
     )
     side = "CASE WHEN end_time <= flight_start THEN 'before' WHEN start_time >= flight_end THEN 'after' END"
-    span = ("report_rows", "first_day", "last_day")
     return (
         look_up(delivered, "ad_id", ads, "account_id", "flight_start", "flight_end", how="inner")
         .withColumn("side", F.expr(side))
@@ -85,7 +88,6 @@ def delivery_outside_flight(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("report_rows"),
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
-            *totals("impressions", "spend"),
+            *totals.sums("impressions", "spend"),
         )
-        .select("ad_id", "side", "account_id", *span, *as_doubles("impressions", "spend"))
     )

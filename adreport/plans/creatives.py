@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.functions.metrics import as_doubles, ratio, totals
+from adreport.functions import totals
+from adreport.functions.metrics import ratio
 from adreport.operators.graphs import connected_components
 from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import join_on
@@ -28,8 +29,7 @@ def creative_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         join_on(ad_days, first_days, ["asset_id"])
         .groupBy("asset_id", F.expr("int(datediff(day, first_day) DIV 7)").alias("week_no"))
-        .agg(F.count_distinct("entity_id").alias("ad_count"), *totals("impressions", "clicks"))
-        .select("asset_id", "week_no", "ad_count", *as_doubles("impressions", "clicks"))
+        .agg(F.count_distinct("entity_id").alias("ad_count"), *totals.sums("impressions", "clicks"))
         .withColumn("click_rate", ratio("clicks", "impressions"))
         .withColumn("rate_vs_first", ratio("click_rate", first_rate))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize, scratch_scope
-from adreport.functions.metrics import as_doubles, metric, ratio
+from adreport.functions import totals
+from adreport.functions.metrics import metric, ratio
 from adreport.operators.keys import LOG_ORDER, latest_by_key, stack_streams
 from adreport.operators.ordering import in_order
 from adreport.operators.reports import keyed, metric_versions, report_month
@@ -109,13 +110,15 @@ def spend_as_of_close(spark: SparkSession, data_dir: str, close: str = "2025-12-
         )
     )
     parts = {
-        "closed_spend": "closed",
-        "restated_spend": "now.spend - closed",
-        "late_spend": "IF(closed IS NULL, now.spend, NULL)",
-        "current_spend": "now.spend",
+        "closed_spend": totals.of_amounts("closed"),
+        "restated_spend": totals.minus(
+            totals.of_amounts("IF(closed IS NULL, NULL, now.spend)"), totals.of_amounts("closed")
+        ),
+        "late_spend": totals.of_amounts("IF(closed IS NULL, now.spend, NULL)"),
+        "current_spend": totals.of_amounts("now.spend"),
     }
     return per_key.groupBy(F.col("now.account_id").alias("account_id"), report_month()).agg(
-        *(F.expr(f"double(coalesce(sum({part}), 0)) AS {name}") for name, part in parts.items()),
+        *(F.expr(f"coalesce({totals.double(part)}, 0) AS {name}") for name, part in parts.items()),
         F.expr("count_if(now.spend != closed) AS restated_keys"),
     )
 
@@ -145,18 +148,8 @@ def conversion_lag_curve(spark: SparkSession, data_dir: str, settle_days: int =
         .where(F.col("final_age") > settle_days)
         .select("final", F.posexplode("by_age").alias("index", "early"))
         .selectExpr("index + 1 AS age_days", "early", "final")
-        .select("age_days", F.inline(figures).alias("field_type", "early_value", "final_value"))
+        .select("age_days", F.inline(figures).alias("field_type", "early_total", "final_total"))
         .groupBy("age_days", "field_type")
-        .agg(
-            F.count("*").alias("key_count"),
-            F.sum("early_value").alias("early_total"),
-            F.sum("final_value").alias("final_total"),
-        )
-        .select(
-            "age_days",
-            "field_type",
-            "key_count",
-            *as_doubles("early_total", "final_total"),
-            ratio("early_total", "final_total").alias("completeness"),
-        )
+        .agg(F.count("*").alias("key_count"), *totals.sums("early_total", "final_total"))
+        .withColumn("completeness", ratio("early_total", "final_total"))
     )

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.functions.metrics import as_doubles, ratio, totals
+from adreport.functions import totals
+from adreport.functions.metrics import ratio
 from adreport.functions.sketches import distinct_sketch
 from adreport.functions.sql_text import computed_once
 from adreport.operators.hierarchy import ads_with_ad_sets, look_up
-from adreport.operators.reports import at_levels, campaign_totals
+from adreport.operators.reports import at_levels, campaign_subtotals, campaign_totals
 from adreport.sinks.warehouse import save_table
 from adreport.sources.tables import Tables
 from adreport.streams import AD_ACCOUNTS, AD_REPORT, AD_SETS, ADS, CAMPAIGN_REPORT, CAMPAIGNS
@@ -33,7 +34,7 @@ def campaign_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_totals(log, counters, "month").select(
         "campaign_id",
         "month",
-        *as_doubles("spend"),
+        "spend",
         ratio("clicks", "impressions").alias("click_rate"),
         ratio("completes", "starts").alias("completion_rate"),
         (1000 * ratio("spend", "impressions")).alias("cost_per_mille"),
@@ -45,40 +46,39 @@ def campaign_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _over_days(aggregate: Column, first: int, last: int) -> Column:
-    """An aggregate over a campaign's calendar days, counted from the row's day as 0.
+def _over_days(first: int, last: int) -> str:
+    """A window of a campaign's calendar days, counted from the row's day as 0.
 
     There is one row per campaign and day, so the calendar bounds the size of a window partition.
     """
-    by_day = Window.partitionBy("campaign_id").orderBy("day_no")
-    return aggregate.over(by_day.rangeBetween(first, last))
+    frame = f"RANGE BETWEEN {-first:d} PRECEDING AND {-last:d} PRECEDING"
+    return f"OVER (PARTITION BY campaign_id ORDER BY day_no {frame})"
 
 
 def _campaign_days(tables: Tables, *names: str) -> DataFrame:
-    days = campaign_totals(tables.log(CAMPAIGN_REPORT), names, "day")
+    days = campaign_subtotals(tables.log(CAMPAIGN_REPORT), names, "day")
     return days.withColumn("day_no", F.unix_date("day"))
 
 
 def rolling_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each campaign's trailing 7-day and 28-day spend, click rate and weekly change."""
 
-    def this_week(figure: str) -> Column:
-        return _over_days(F.sum(figure), -6, 0)
+    def trailing(figure: str, first: int = -6, last: int = 0) -> Column:
+        return F.expr(totals.double(totals.of_totals(figure, _over_days(first, last))))
 
     days = _campaign_days(Tables(spark, data_dir), "SPEND", "CLICKS", "IMPRESSIONS")
     trends = {
-        "spend_7d": this_week("spend"),
-        "spend_28d": _over_days(F.sum("spend"), -27, 0),
-        "click_rate_7d": ratio(this_week("clicks"), this_week("impressions")),
-        "week_ratio": ratio(this_week("spend"), _over_days(F.sum("spend"), -13, -7)),
+        "spend_7d": trailing("spend"),
+        "spend_28d": trailing("spend", -27),
+        "click_rate_7d": ratio(trailing("clicks"), trailing("impressions")),
+        "week_ratio": ratio(trailing("spend"), trailing("spend", -13, -7)),
     }
-    return days.withColumns(trends).select("campaign_id", "day", *as_doubles("spend", *trends))
+    return days.withColumns(trends).select("campaign_id", "day", *totals.rounded("spend"), *trends)
 
 
-def _twice_median(ordered: str) -> Column:
-    """The sum of a sorted array's middle two values. Unlike the median, it needs no rounding."""
-    middle = (f"get({ordered}, int((size({ordered}) - {shift}) DIV 2))" for shift in (0, 1))
-    return F.expr(" + ".join(middle))
+def _twice_median(ordered: str) -> str:
+    """The sum of the middle two of some sorted totals. Unlike the median, it needs no rounding."""
+    return totals.plus(*(f"get({ordered}, int((size({ordered}) - {shift}) DIV 2))" for shift in (0, 1)))
 
 
 def spend_anomalies(
@@ -88,25 +88,28 @@ def spend_anomalies(
 
     The yardstick is the median absolute deviation, so one earlier spike does not hide the next.
     """
-    distances = "sort_array(transform(history, each -> abs(2 * each - twice_median)))"
+    lookback = _over_days(-lookback_days, -1)
+    distances = f"sort_array(transform(twice_history, each -> {totals.distance('each', 'twice_median')}))"
+    doubled = f"transform(history, each -> {totals.times(2, 'each')})"
     return (
         _campaign_days(Tables(spark, data_dir), "SPEND")
-        .withColumn("history", F.sort_array(_over_days(F.collect_list("spend"), -lookback_days, -1)))
-        .withColumn("history_days", _over_days(F.count("*"), -lookback_days, -1))
+        .selectExpr("*", f"sort_array(collect_list(spend) {lookback}) AS history")
+        .selectExpr("*", "size(history) AS history_days", f"{totals.times(2, 'spend')} AS twice_spend")
         .where(F.col("history_days") >= min_days)
-        .withColumn("twice_median", _twice_median("history"))
+        .selectExpr("*", f"{doubled} AS twice_history", computed_once(_twice_median("history"), "twice_median"))
         .selectExpr("*", computed_once(distances, "twice_distances"))
-        .withColumn("four_deviations", _twice_median("twice_distances"))
-        .where("four_deviations > 0")
-        .where(F.expr("2 * abs(2 * spend - twice_median)") > deviations * F.col("four_deviations"))
+        .selectExpr("*", computed_once(_twice_median("twice_distances"), "four_deviations"))
+        .selectExpr("*", computed_once(totals.distance("twice_spend", "twice_median"), "twice_distance"))
+        .where(f"four_deviations > {totals.ZERO}")
+        .where(f"{totals.times(2, 'twice_distance')} > {totals.times(deviations, 'four_deviations')}")
         .selectExpr(
             "campaign_id",
             "day",
-            "double(spend) AS spend",
-            "int(history_days) AS history_days",
-            "double(twice_median) / 2 AS median_spend",
-            "double(four_deviations) / 4 AS deviation",
-            "IF(2 * spend > twice_median, 'spike', 'drop') AS direction",
+            f"{totals.double('spend')} AS spend",
+            "history_days",
+            f"{totals.double('twice_median')} / 2 AS median_spend",
+            f"{totals.double('four_deviations')} / 4 AS deviation",
+            "IF(twice_spend > twice_median, 'spike', 'drop') AS direction",
         )
     )
 
@@ -118,21 +121,22 @@ def top_ads_per_account(spark: SparkSession, data_dir: str, top: int = 10) -> Da
     spenders = materialize(
         tables.metrics(AD_REPORT, "SPEND", "CLICKS")
         .groupBy(*account_month, F.col("entity_id").alias("ad_id"))
-        .agg(*totals("spend", "clicks"))
-        .where("spend > 0")
+        .agg(*totals.subtotals("spend"), *totals.sums("clicks"))
+        .where(f"spend > {totals.ZERO}")
     )
     # The rank limit applies before the shuffle too. A total in the same window would prevent that.
     by_spend = Window.partitionBy(*account_month).orderBy(F.desc("spend"), "ad_id")
     ranked = spenders.withColumn("spend_rank", F.row_number().over(by_spend))
-    account_totals = spenders.groupBy(*account_month).agg(F.sum("spend").alias("account_spend"))
+    account_totals = spenders.groupBy(*account_month).agg(F.expr(f"{totals.of_totals('spend')} AS total"))
     leaders = ranked.where(F.col("spend_rank") <= top).join(account_totals, account_month)
     return look_up(leaders, "ad_id", tables.current(ADS), "name AS ad_name").select(
         *account_month,
         "spend_rank",
         "ad_id",
         "ad_name",
-        *as_doubles("spend", "clicks"),
-        ratio("spend", "account_spend").alias("spend_share"),
+        *totals.rounded("spend"),
+        "clicks",
+        ratio(*totals.rounded("spend", "total")).alias("spend_share"),
     )
 
 
@@ -143,7 +147,7 @@ def _funnel_stage(funnel: str, number: int) -> Column:
         F.lit(funnel).alias("funnel"),
         F.lit(number).alias("stage_no"),
         F.lit(total.upper()).alias("stage"),
-        F.col(total).cast("double").alias("total"),
+        F.col(total).alias("total"),
         ratio(total, stages[number - 2] if number > 1 else F.lit(None)).alias("step_rate"),
         ratio(total, stages[0]).alias("overall_rate"),
     )
@@ -153,15 +157,16 @@ def delivery_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where people drop off in playback and before a purchase, by ad format and objective."""
     tables = Tables(spark, data_dir)
     names = [stage for stages in FUNNELS.values() for stage in stages]
-    sums = totals(*(name.lower() for name in names))
+    figures = [name.lower() for name in names]
     ads = ads_with_ad_sets(tables.current(ADS), tables.current(AD_SETS))
     ads = look_up(ads, "campaign_id", tables.current(CAMPAIGNS), "objective")
-    per_ad = tables.metrics(AD_REPORT, *names).groupBy("entity_id").agg(*sums)
+    per_ad = tables.metrics(AD_REPORT, *names).groupBy("entity_id").agg(*totals.subtotals(*figures))
     stages = [_funnel_stage(name, at + 1) for name, each in FUNNELS.items() for at in range(len(each))]
     return (
         look_up(per_ad, "entity_id", ads, "asset_format", "objective")
         .groupBy("asset_format", "objective")
-        .agg(*sums)
+        .agg(*totals.merged_subtotals(*figures))
+        .select("asset_format", "objective", *totals.rounded(*figures))
         .select("asset_format", "objective", F.inline(F.array(*stages)))
     )
 
@@ -187,7 +192,7 @@ def approx_delivering_ads(spark: SparkSession, data_dir: str, output_dir: str |
     }
     estimate = F.hll_sketch_estimate(F.hll_union_agg("ads")).alias("delivering_ads")
     written = save_table(sketches, output_dir, "delivering_ad_sketches")
-    return at_levels(written, levels, *totals("report_rows"), estimate).select(
+    return at_levels(written, levels, F.sum("report_rows").alias("report_rows"), estimate).select(
         "level", "account_id", "month", "report_rows", "delivering_ads"
     )
 

@@ -1,6 +1,6 @@
 """The daily reports as analysts and finance use them: reshaped, enriched, summed and reconciled.
 
-Amounts are summed and compared as exact decimals, and become doubles only in the result.
+Amounts are summed and compared exactly, and become doubles only in the result.
 """
 
 from __future__ import annotations
@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.functions.metrics import as_doubles, totals
+from adreport.functions import totals
 from adreport.functions.text import ascii_upper, null_if_empty
 from adreport.operators import reports
 from adreport.operators.hierarchy import ads_with_ad_sets, look_up
@@ -82,13 +82,13 @@ def enriched_campaign_days(spark: SparkSession, data_dir: str, output_dir: str |
     days = (
         tables.metrics(CAMPAIGN_REPORT, *map(str.upper, figures))
         .groupBy(F.col("entity_id").alias("campaign_id"), "day")
-        .agg(F.count("*").alias("report_rows"), *totals(*figures))
+        .agg(F.count("*").alias("report_rows"), *totals.sums(*figures))
     )
     campaigns = tables.current(CAMPAIGNS).withColumnRenamed("name", "campaign_name")
     campaigns = look_up(campaigns, "account_id", tables.current(AD_ACCOUNTS), "currency_code")
     attributes = ("campaign_name", "status", "objective", "account_id", "currency_code")
     enriched = look_up(days, "campaign_id", campaigns, *attributes).select(
-        "campaign_id", "day", *attributes, "report_rows", *as_doubles(*figures)
+        "campaign_id", "day", *attributes, "report_rows", *figures
     )
     return save_table(enriched, output_dir, "campaign_days")
 
@@ -108,14 +108,19 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ad_days = _with_campaign(tables, tables.metrics(AD_REPORT, *ADDITIVE_METRICS))
     ad_days = look_up(ad_days, "account_id", tables.current(AD_ACCOUNTS), "currency_code")
     groups = ["currency_code", "account_id", "campaign_id", "day"]
+    ad_days = materialize(ad_days.select(*groups, "entity_id", *figures))
     levels = {"day": groups, "campaign": groups[:3], "account": groups[:2], "currency": groups[:1]}
 
     # A distinct count beside the sums would drag all of them through a shuffle by ad, once per level.
-    days = ad_days.groupBy(*groups).agg(F.count("*").alias("report_rows"), *totals(*figures))
-    sums = reports.at_levels(days, levels, *totals("report_rows", *figures))
-    ad_counts = reports.at_levels(ad_days, levels, F.count_distinct("entity_id").alias("ad_count"))
-    return join_on(sums, ad_counts, ["level", *groups]).select(
-        "level", *groups, "report_rows", "ad_count", *as_doubles(*figures)
+    days = ad_days.groupBy(*groups).agg(F.count("*").alias("report_rows"), *totals.subtotals(*figures))
+    report_rows = F.sum("report_rows").alias("report_rows")
+    sums = reports.at_levels(days, levels, report_rows, *totals.merged_subtotals(*figures))
+    ad_count = F.count_distinct("entity_id").alias("ad_count")
+    daily_counts = ad_days.groupBy(*groups).agg(F.lit("day").alias("level"), ad_count)
+    upper_levels = {name: columns for name, columns in levels.items() if name != "day"}
+    upper_counts = reports.at_levels(ad_days.select(*groups[:3], "entity_id").distinct(), upper_levels, ad_count)
+    return join_on(sums, union_all([daily_counts, upper_counts]), ["level", *groups]).select(
+        "level", *groups, "report_rows", "ad_count", *totals.rounded(*figures)
     )
 
 
@@ -139,17 +144,18 @@ def reconcile_ads_to_campaigns(
     )
     sums = [f"{side}_{figure}" for figure in figures for side in sides]
     same_counts = F.expr("ads_impressions = campaign_impressions AND ads_clicks = campaign_clicks")
-    same_spend = F.expr("abs(ads_spend - campaign_spend)") <= Decimal(str(spend_tolerance))
+    tolerance = totals.of(f"{Decimal(str(spend_tolerance)):f}")
+    same_spend = F.expr(f"{totals.distance('ads_spend', 'campaign_spend')} <= {tolerance}")
     verdict = (
-        F.when(F.col("campaign_spend").isNull(), "ads_only")
-        .when(F.col("ads_spend").isNull(), "campaign_only")
+        F.when(F.col("campaign_spend.whole").isNull(), "ads_only")
+        .when(F.col("ads_spend.whole").isNull(), "campaign_only")
         .when(same_counts & same_spend, "match")
         .otherwise("mismatch")
     )
     return (
         both.groupBy("campaign_id", "day")
-        .agg(*totals(*sums))
-        .select("campaign_id", "day", *as_doubles(*sums), verdict.alias("verdict"))
+        .agg(*totals.subtotals(*sums))
+        .select("campaign_id", "day", *totals.rounded(*sums), verdict.alias("verdict"))
     )
 
 
@@ -164,20 +170,20 @@ def purchase_order_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     campaign_months = (
         tables.metrics(CAMPAIGN_REPORT, "SPEND")
         .groupBy("account_id", "entity_id", "month")
-        .agg(*totals("spend"))
+        .agg(*totals.subtotals("spend"))
     )
     months = (
         look_up(campaign_months, "entity_id", campaigns, "purchase_order")
         .groupBy("account_id", "purchase_order", "month")
-        .agg(F.count("*").alias("campaign_count"), *totals("spend"))
+        .agg(F.count("*").alias("campaign_count"), *totals.merged_subtotals("spend"))
     )
-    so_far = Window.partitionBy("account_id", "purchase_order").orderBy("month")
-    months = months.withColumn("spend_to_date", F.sum("spend").over(so_far))
+    so_far = "OVER (PARTITION BY account_id, purchase_order ORDER BY month)"
+    months = months.withColumn("spend_to_date", F.expr(totals.of_totals("spend", so_far)))
     return look_up(months, "account_id", tables.current(AD_ACCOUNTS), "currency_code").select(
         "account_id",
         "purchase_order",
         "month",
         "currency_code",
         "campaign_count",
-        *as_doubles("spend", "spend_to_date"),
+        *totals.rounded("spend", "spend_to_date"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.functions.metrics import ratio, totals
+from adreport.functions import totals
+from adreport.functions.metrics import ratio
 from adreport.operators.hierarchy import look_up
 from adreport.operators.intervals import count_overlaps
 from adreport.operators.similarity import similar_pairs
@@ -48,11 +49,14 @@ def targeting_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     An ad set counts in full for each of its targets, so the rows overlap and must not be added.
     """
     tables = Tables(spark, data_dir)
-    sums = totals("impressions", "clicks")
-    per_ad = tables.metrics(AD_REPORT, "IMPRESSIONS", "CLICKS").groupBy("entity_id").agg(*sums)
+    figures = ("impressions", "clicks")
+    sums = totals.merged_subtotals(*figures)
+    ad_days = tables.metrics(AD_REPORT, *map(str.upper, figures))
+    per_ad = ad_days.groupBy("entity_id").agg(*totals.subtotals(*figures))
     linked = look_up(per_ad, "entity_id", tables.current(ADS), "ad_set_id")
     per_ad_set = materialize(linked.groupBy(F.col("ad_set_id").alias("id")).agg(*sums))
-    overall_rate = per_ad_set.agg(ratio(F.sum("clicks"), F.sum("impressions"))).scalar()
+    overall = per_ad_set.agg(*sums).select(*totals.rounded(*figures))
+    overall_rate = overall.select(ratio("clicks", "impressions")).scalar()
     return (
         tables.current(AD_SETS)
         .join(per_ad_set, "id", "left")
@@ -60,11 +64,9 @@ def targeting_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("target_id", F.explode(F.array_distinct("items")))
         .where("target_id IS NOT NULL")
         .groupBy("list_name", "target_id")
-        .agg(
-            F.count("*").alias("ad_set_count"),
-            F.expr("double(coalesce(sum(impressions), 0)) AS impressions"),
-            F.expr("double(coalesce(sum(clicks), 0)) AS clicks"),
-        )
+        .agg(F.count("*").alias("ad_set_count"), *sums)
+        .select("list_name", "target_id", "ad_set_count", *totals.rounded(*figures))
+        .fillna(0, figures)
         .withColumn("click_rate", ratio("clicks", "impressions"))
         .withColumn("lift", ratio("click_rate", overall_rate))
     )

@@ -9,12 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adreport.folders import materialize
-from adreport.functions.metrics import as_doubles, totals
+from adreport.functions import totals
+from adreport.functions.metrics import as_doubles
 from adreport.operators.hierarchy import look_up, with_lifetime_budget
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, union_all
 from adreport.operators.reports import metric_versions, report_day
@@ -41,7 +42,7 @@ def _update_totals(batch: DataFrame, warehouse: Warehouse) -> None:
     sums = (
         warehouse.read(merge.table, merge.replaces)
         .groupBy(*merge.partition_by, "account_id", report_day())
-        .agg(F.count("*").alias("report_rows"), *totals(*_TOTALED))
+        .agg(F.count("*").alias("report_rows"), *totals.subtotals(*_TOTALED))
         .hint("rebalance", *merge.partition_by)
     )
     warehouse.write(replace_partitions("account_days", sums, merge.partition_by, merge.replaces))
@@ -54,25 +55,26 @@ def total_account_days(rows: DataFrame, output_dir: str, interval: str | None =
 
 def account_days(warehouse: Warehouse) -> DataFrame:
     """The totals that ``total_account_days`` has written."""
-    return warehouse.read("account_days").select("account_id", "day", "report_rows", *as_doubles(*_TOTALED))
+    days = warehouse.read("account_days")
+    return days.select("account_id", "day", "report_rows", *totals.rounded(*_TOTALED))
 
 
 def reached_thresholds(ad_days: DataFrame, percents: Sequence[int]) -> DataFrame:
     """One row for each share of its ``budget`` that an ad set has spent, and the day it got there."""
-    so_far = Window.partitionBy("ad_set_id").orderBy("day")
+    so_far = "OVER (PARTITION BY ad_set_id ORDER BY day)"
     return (
         ad_days.groupBy("ad_set_id", "budget", report_day())
-        .agg(*totals("spend"))
-        .withColumn("spend_to_date", F.sum("spend").over(so_far))
+        .agg(*totals.subtotals("spend"))
+        .withColumn("spend_to_date", F.expr(totals.of_totals("spend", so_far)))
         .withColumn("threshold_percent", F.explode(F.lit(list(percents))))
-        .withColumn("threshold", F.expr("budget * threshold_percent * 0.01"))
+        .withColumn("threshold", F.expr(totals.of("budget * threshold_percent * 0.01")))
         .groupBy(*_ALERT, "budget", "threshold")
         .agg(
             F.expr("min(IF(spend_to_date >= threshold, day, NULL)) AS crossed_on"),
-            F.sum("spend").alias("total_spend"),
+            F.expr(totals.of_totals("spend")).alias("total_spend"),
         )
         .where("total_spend >= threshold")
-        .select(*_ALERT, "crossed_on", *as_doubles("budget", "total_spend"))
+        .select(*_ALERT, "crossed_on", *as_doubles("budget"), *totals.rounded("total_spend"))
     )
 
 
