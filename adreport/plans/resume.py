@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import Folder, scratch_scope
+from adreport.folders import Folder, materialize, scratch_scope
 from adreport.operators.keys import stack_streams, union_all
 from adreport.operators.loading import ELEMENT, Load
+from adreport.operators.ordering import in_order
 from adreport.sinks.page_ledger import PageLedger
 from adreport.sinks.warehouse import Warehouse, append
 from adreport.sources.pages import read_pages
@@ -21,29 +22,37 @@ from adreport.streams import STREAMS, Stream
 _LEDGER = PageLedger("logged_pages")
 
 
+def _next_record_id(warehouse: Warehouse) -> int:
+    """The id after all that the warehouse has given out or that the logs in its folder have."""
+    tables = Tables(warehouse.spark, warehouse.root.path)
+    ids = [part.select("record_id") for stream in STREAMS for part in tables.log_parts(stream)]
+    greatest = union_all(ids).agg(F.max("record_id")).first()[0] if ids else None
+    return max((greatest or 0) + 1, warehouse.progress.get("next_record_id", 1))
+
+
 @scratch_scope()
 def write_logs(warehouse: Warehouse, pages: DataFrame) -> None:
     """Write, but do not publish, the records of the pages that the warehouse has not loaded.
 
-    Record ids go on from the last load and follow page and position, which takes no shuffle.
+    Record ids go on from the greatest so far, in the order of page and position.
     """
     pages = _LEDGER.new_pages(pages, warehouse)
     load = Load(pages, need_key=False, need_stats=False)
-    extent = load.rows.selectExpr("min(page_id)", "max(page_id)", "max(position) + 1").first()
-    first_page, last_page, page_size = (bound or 0 for bound in extent)
-    first_id = warehouse.progress.get("next_record_id", 1)
-    record_id = f"(page_id - {first_page}) * {page_size} + position + {first_id} AS record_id"
+    first_id = _next_record_id(warehouse)
+    sizes = materialize(load.rows.where("position IS NOT NULL").groupBy("page_id").count())
+    ends = in_order(sizes, [], ["page_id"]).with_running_sums(end=F.col("count")).rows
+    starts = materialize(ends.selectExpr("page_id", f"end - count + {first_id} AS first_id"))
 
     def log_rows(stream: Stream) -> DataFrame:
-        numbered = load.records(stream, "parent_id").selectExpr("*", record_id)
-        return numbered.selectExpr(*stream.log_schema.names, *ELEMENT)
+        records = load.records(stream, "parent_id").join(starts, "page_id")
+        return records.selectExpr("*", "first_id + position AS record_id").select(*stream.log_schema.names, *ELEMENT)
 
     warehouse.write(
         *(append(stream.log_table, log_rows(stream)) for stream in STREAMS),
         append("log_quarantine", load.quarantine()),
         _LEDGER.entries(pages),
     )
-    warehouse.progress["next_record_id"] = first_id + (last_page - first_page + 1) * page_size
+    warehouse.progress["next_record_id"] = first_id + (sizes.agg(F.sum("count")).first()[0] or 0)
 
 
 def log_summary(warehouse: Warehouse) -> DataFrame:
@@ -83,7 +92,9 @@ class ResumableLoad:
 
     @property
     def finished(self) -> list[str]:
-        return self.warehouse.progress.get("finished_batches", [])
+        if "logged_batches" not in self.warehouse:
+            return []
+        return [row.batch for row in self.warehouse.read("logged_batches").collect()]
 
     def pending(self) -> list[str]:
         return sorted(set(self._inbox.names()) - set(self.finished))
@@ -93,7 +104,7 @@ class ResumableLoad:
         write_logs(self.warehouse, pages)
 
     def mark_done(self, batch: str) -> None:
-        self.warehouse.publish(finished_batches=[*self.finished, batch])
+        self.warehouse.commit(append("logged_batches", self.warehouse.spark.sql("SELECT ? AS batch", [batch])))
 
 
 def load_pending_batches(

@@ -2,8 +2,8 @@
 
 A data folder holds ``sync_runs.parquet``, ``landed_pages.parquet`` and one append-only log per
 stream, such as ``ad_records.parquet``. Each can be a single file or a folder of files. The pages can
-also be JSON lines, named ``landed_pages.jsonl``, and the logs can also be the tables of a warehouse
-in the same folder.
+also be JSON lines, named ``landed_pages.jsonl``, and a warehouse in the same folder can hold the
+logs or continue them.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adreport.folders import Folder
-from adreport.operators.keys import current_rows
+from adreport.operators.keys import current_rows, union_all
 from adreport.operators.reports import current_metrics
 from adreport.session import prepare
 from adreport.sinks.warehouse import Warehouse
@@ -24,6 +24,7 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = prepare(spark)
         self._folder = Folder(spark, data_dir)
+        self._warehouse = Warehouse(spark, data_dir)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{table}.parquet")
@@ -43,11 +44,19 @@ class Tables:
         return read_pages(self.spark, *self.page_files())
 
     def log(self, stream: Stream) -> DataFrame:
-        """Every version of the stream's records that has been loaded."""
+        """Every version of the stream's records: those given as Parquet, and those appended since."""
+        parts = self.log_parts(stream)
+        if not parts:
+            raise FileNotFoundError(f"{self._folder.path} has no log {stream.log_table}")
+        return union_all(parts)
+
+    def log_parts(self, stream: Stream) -> list[DataFrame]:
+        parts = []
         if f"{stream.log_table}.parquet" in self._folder:
-            return self._read(stream.log_table, stream.log_schema)
-        warehouse = Warehouse(self.spark, self._folder.path)
-        return warehouse.read(stream.log_table).select(*stream.log_schema.names)
+            parts.append(self._read(stream.log_table, stream.log_schema))
+        if stream.log_table in self._warehouse:
+            parts.append(self._warehouse.read(stream.log_table).select(*stream.log_schema.names))
+        return parts
 
     def current(self, stream: Stream) -> DataFrame:
         """The newest version of each of the stream's records."""
