@@ -142,14 +142,16 @@ def approx_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def values(stream: Stream) -> DataFrame:
         texts = [field.name for field in stream.declared if field.dataType == TEXT]
-        return tables.current(stream).unpivot([], texts, "field_name", "value")
+        found = tables.current(stream).unpivot([], texts, "field_name", "value")
+        declared = spark.range(1).select(F.explode(F.lit(texts)).alias("field_name"))
+        return union_all([found.withColumn("is_row", F.lit(True)), declared])
 
     return (
         stack_streams(ENTITY_STREAMS, values)
         .groupBy("stream_name", "field_name")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("value").isNull()).alias("null_count"),
+            F.count("is_row").alias("row_count"),
+            (F.count("is_row") - F.count("value")).alias("null_count"),
             F.count_if(F.trim("value") == "").alias("blank_count"),
             F.max(F.length("value")).alias("max_length"),
             F.hll_sketch_estimate(distinct_sketch("value")).alias("distinct_values"),

@@ -16,7 +16,8 @@ def results(start_jobs, tmp_path_factory):
 
 @pytest.mark.parametrize("job", BATCH_JOBS)
 def test_batch_job(results, job):
-    assert all(row["row_count"] == 0 for row in results[job].result())
+    one_row_per_field = {"approx_field_profile": 38, "sync_selected_catalog": 11}
+    assert [row["row_count"] for row in results[job].result()] == [0] * one_row_per_field.get(job, 0)
 
 
 @pytest.mark.parametrize("name", STREAMING_JOBS)
