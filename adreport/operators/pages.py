@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adreport.folders import materialize
 from adreport.functions import json_sql, plain_pages, records
 from adreport.functions.sql_text import computed_once, let, literals
 from adreport.streams import REPORT_STREAMS, STREAMS, TEXT, Stream
 
 TOKEN_MEMBER = "next_page"
+MAX_REPEATED_PAGES = 2_000_000
 PAGE_LINEAGE = ("page_id", "run_id", "stream_name", "account_id", "parent_id", "fetched_at")
 
 _UNUSABLE_BODY = "IF(problem IS NULL, NULL, body) AS unusable_body"
@@ -45,8 +47,19 @@ def by_stream(streams: Sequence[Stream], expression: Callable[[Stream], str]) ->
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id. Copies are merged before the shuffle, so a much repeated page is cheap."""
-    return pages.dropDuplicates(["page_id"])
+    """One row per page_id.
+
+    Repeats are rare, so they are found from the ids alone and only their bodies are shuffled. If there are
+    too many to broadcast, all are. Either way copies are merged before the shuffle.
+    """
+    repeated = materialize(pages.groupBy("page_id").count().where("count > 1").select("page_id"))
+    count = repeated.count()
+    if count > MAX_REPEATED_PAGES:
+        return pages.dropDuplicates(["page_id"])
+    if not count:
+        return pages
+    copies = pages.join(F.broadcast(repeated), "page_id", "semi").dropDuplicates(["page_id"])
+    return pages.join(F.broadcast(repeated), "page_id", "anti").union(copies)
 
 
 def _elements(streams: Sequence[Stream], element_type: str) -> str:

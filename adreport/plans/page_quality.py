@@ -129,7 +129,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "stream_name", f"flatten({names}) AS names"
     )
     mapped = (
-        distinct_pages(per_page)
+        per_page.dropDuplicates(["page_id"])
         .select("stream_name", F.explode("names").alias("source_name"))
         .groupBy("stream_name", "source_name")
         .agg(column_name_of("source_name").alias("column_name"), F.count("*").alias("record_count"))

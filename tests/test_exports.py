@@ -3,12 +3,22 @@ from pathlib import Path
 
 import pytest
 
+from adreport.operators import pages as page_operators
 from adreport.plans import exports, resume
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
 from adreport.streams import STREAMS, stream_named
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, read_table, rows_of, write_rows
+from tests.support.tables import (
+    assert_same_rows,
+    logged,
+    page,
+    read_table,
+    rows_of,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 
 def read_back(text, stream):
@@ -137,6 +147,25 @@ def test_appended_logs_are_input_for_the_reports(spark, odd_dir, tmp_path):
         )
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_appended_records_continue_the_given_logs(spark, tmp_path):
+    page_ids = (-(2**62), 1, 2, 3, 2**62)
+    pages = [page("ads", {"ads": [{"id": "new"}, {"id": str(each)}]}, page_id=each) for each in page_ids]
+    data = write_tables(tmp_path, ad_records=[logged(id="old", record_id=10**10)], landed_pages=pages)
+    expected = ["old", *(name for each in page_ids for name in ("new", str(each)))]
+    for _ in range(2):
+        resume.append_landed_records(spark, data, data)
+        log = Tables(spark, data).log(stream_named("ads"))
+        assert tuples(log, "record_id", "id") == list(enumerate(expected, 10**10))
+
+
+@pytest.mark.parametrize("bound", [0, 1_000_000])
+def test_each_page_is_kept_once_however_many_repeat(spark, odd_dir, monkeypatch, bound):
+    monkeypatch.setattr(page_operators, "MAX_REPEATED_PAGES", bound)
+    expected = {row["page_id"]: row for row in read_table(odd_dir, "landed_pages")}
+    assert_same_rows(page_operators.distinct_pages(Tables(spark, odd_dir).pages()), list(expected.values()))
+
+
 def test_an_inbox_without_batches_is_an_error(spark, tmp_path, output_dir):
     with pytest.raises(FileNotFoundError):
         resume.load_pending_batches(spark, str(tmp_path / "mistyped"), output_dir)
