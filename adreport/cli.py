@@ -18,6 +18,7 @@ from adreport.operators.stream_maps import read_stream_maps
 from adreport.plans.fetch import fetch_api_pages
 from adreport.plans.resume import load_pending_batches
 from adreport.plans.sync import SyncSettings, run_sync, sync_summary
+from adreport.plans.upkeep import compact_warehouse
 from adreport.session import build_session
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
@@ -103,7 +104,7 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("--catalog", help="a JSON file that selects streams and fields")
     sync.add_argument("--stream-maps", help="a JSON file of stream maps")
 
-    for job in (load_pending_batches, *BATCH_JOBS.values()):
+    for job in (load_pending_batches, compact_warehouse, *BATCH_JOBS.values()):
         _add_job(commands, job)
 
     for name, job in STREAMING_JOBS.items():

@@ -39,13 +39,23 @@ def token_ledger(links: DataFrame) -> DataFrame:
     )
 
 
+# Whether each page, in the order of fetching, answers the one before, and no token comes up twice.
+_IS_STRAIGHT = """page.request_token <=> array_prepend(slice(page.next_token, 1, size(page) - 1), NULL)
+    AND size(array_distinct(page.request_token)) = size(page)
+    AND size(array_distinct(page.next_token)) = size(page)"""
+
+
 def _walk_each_in_one_task(links: DataFrame) -> DataFrame:
+    """Straight chains are numbered as they stand. Only those with gaps, forks or loops need a search."""
     walk = F.udf(walk_tokens, "array<struct<depth: int, points_back: boolean>>", useArrow=True)
-    page = F.struct(*(column for column in links.columns if column not in CHAIN_KEY))
+    page = F.struct("fetched_at", *links.drop("fetched_at", *CHAIN_KEY).columns)
+    chains = links.groupBy(*CHAIN_KEY).agg(F.sort_array(F.collect_list(page)).alias("page"))
+    numbered = F.expr("transform(page, (each, depth) -> named_struct('depth', depth, 'points_back', false))")
+    searched = walk("page.request_token", "page.next_token")
     return (
-        links.groupBy(*CHAIN_KEY)
-        .agg(F.collect_list(page).alias("page"))
-        .withColumn("step", walk("page.request_token", "page.next_token"))
+        chains.where(_IS_STRAIGHT)
+        .withColumn("step", numbered)
+        .union(chains.where(f"NOT ({_IS_STRAIGHT})").withColumn("step", searched))
         .select(*CHAIN_KEY, F.inline_outer(F.arrays_zip("page", "step")))
         .select(*CHAIN_KEY, "page.*", "step.*")
     )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize, scratch_scope
 from adreport.functions.text import null_if_empty, squeeze_spaces
 from adreport.operators.hierarchy import look_up
-from adreport.operators.keys import union_all
+from adreport.operators.keys import LOG_ORDER, union_all
 from adreport.operators.stream_maps import read_stream_maps
 from adreport.plans.sync import RecordHook
-from adreport.sinks.stream_tables import StreamTable
+from adreport.sinks.stream_tables import stream_table
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import CAMPAIGN_REPORT, Stream
@@ -80,7 +80,8 @@ def write_hooked(
     The tables are named ``kept_<stream>``.
     """
     warehouse = Warehouse(tables.spark, output_dir)
-    parents, days = (StreamTable(warehouse, each, f"kept_{each.name}") for each in (report.parent, report))
+    family = (report.parent, report)
+    parents, days = (stream_table(warehouse, each, f"kept_{each.name}", LOG_ORDER) for each in family)
     warehouse.write(parents.replace(hook(tables.current(report.parent))))
     kept = warehouse.read(parents.name)
     return warehouse.commit(days.replace(look_up(tables.current(report), "entity_id", kept, how="semi")))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from adreport.folders import scratch_scope
 from adreport.functions.metrics import metric
-from adreport.operators.keys import current_rows, has_key, stack_streams
+from adreport.operators.keys import LOG_ORDER, has_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
-from adreport.sinks.stream_tables import StreamTable, merge_actions, replace_streams
+from adreport.sinks.stream_tables import append_quarantine, merge_actions, stream_table
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
@@ -24,7 +24,7 @@ def _seed_from_logs(warehouse: Warehouse, tables: Tables, streams: Sequence[Stre
     for stream in streams:
         if stream.name not in warehouse:
             rows = tables.current(stream).withColumns(no_page).select(*LINEAGE, *stream.fields)
-            seeds.append(StreamTable(warehouse, stream).replace(rows))
+            seeds.append(stream_table(warehouse, stream).replace(rows))
     if seeds:
         warehouse.commit(*seeds)
 
@@ -41,12 +41,12 @@ def _merge_landed(
     _seed_from_logs(warehouse, tables, streams)
     load = Load(tables.pages(), streams)
     actions = stack_streams(
-        streams, lambda each: merge_actions(warehouse.read(each.name), load.records(each), each)
+        streams, lambda each: merge_actions(warehouse.versions(each.name), load.records(each), each)
     )
     warehouse.commit(
-        *(StreamTable(warehouse, stream).upsert(load.records(stream)) for stream in streams),
+        *(stream_table(warehouse, stream).merge(load.records(stream)) for stream in streams),
         replace("last_merge_actions", actions),
-        replace_streams(warehouse, "quarantine", load.quarantine(), streams),
+        append_quarantine(warehouse, load.quarantine()),
     )
     keys = streams[0].keys
     merged = stack_streams(streams, lambda each: warehouse.read(each.name).select(*keys, *shown))
@@ -66,7 +66,7 @@ def upsert_landed_entities(spark: SparkSession, data_dir: str, output_dir: str |
 def upsert_landed_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge landed report days into the stored reports, so that restated figures replace old ones.
 
-    Only the partitions that hold or get a landed key are rewritten.
+    Only the landed rows are written; no stored row is rewritten.
     """
     shown = ("account_id", "fetched_at", metric("IMPRESSIONS"), metric("SPEND"))
     return _merge_landed(Tables(spark, data_dir), output_dir, REPORT_STREAMS, *shown)
@@ -74,18 +74,22 @@ def upsert_landed_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
 def compact(log: DataFrame, stream: Stream) -> DataFrame:
     """A log's current rows, each with its key's ``version_count`` and ``first_fetched_at``."""
-    history = log.groupBy(*stream.keys).agg(
+    versions = log.select(*stream.log_schema.names).where(has_key(stream))
+    compacted = versions.groupBy(*stream.keys).agg(
+        F.max_by(F.struct("*"), F.struct(*LOG_ORDER)).alias("newest"),
         F.count_distinct("record_id").alias("version_count"),
         F.min("fetched_at").alias("first_fetched_at"),
     )
-    return current_rows(log.select(*stream.log_schema.names), stream).join(history, list(stream.keys))
+    return compacted.select("newest.*", "version_count", "first_fetched_at")
 
 
 def compact_report_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact both report logs to the most recently fetched row of each key."""
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     unkeyed = stack_streams(REPORT_STREAMS, lambda each: tables.log(each).where(~has_key(each)))
-    compacted = {each: StreamTable(warehouse, each, f"compacted_{each.log_table}") for each in REPORT_STREAMS}
+    compacted = {
+        each: stream_table(warehouse, each, f"compacted_{each.log_table}", LOG_ORDER) for each in REPORT_STREAMS
+    }
     warehouse.commit(
         *(table.replace(compact(tables.log(stream), stream)) for stream, table in compacted.items()),
         replace("unkeyed_report_rows", unkeyed.dropDuplicates(["stream_name", "record_id"])),

@@ -80,5 +80,5 @@ def missing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_chain_walk(spark: SparkSession, data_dir: str, token_member: str = TOKEN_MEMBER) -> DataFrame:
     """Recover the true order of pages from their tokens, and expose unreachable pages and loops."""
     links = page_links(Tables(spark, data_dir).pages(), token_member=token_member)
-    usable = links.where("is_usable").drop("is_usable", "fetched_at")
+    usable = links.where("is_usable").drop("is_usable")
     return walk_chains(usable).select("page_id", "run_id", "stream_name", "depth", "points_back")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize, scratch_scope
 from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, stack_streams
-from adreport.operators.reports import keyed, report_month
+from adreport.operators.reports import keyed
 from adreport.operators.runs import IN_RUN_WINDOW, finished_runs, run_windows
 from adreport.operators.snapshots import ACCOUNT_RUN, latest_snapshots, snapshot_rows, surviving_rows
-from adreport.sinks.warehouse import Warehouse, append, replace, replace_partitions
+from adreport.sinks.growing_tables import GrowingTable
+from adreport.sinks.layout import Layout
+from adreport.sinks.stream_tables import BY_MONTH
+from adreport.sinks.warehouse import Warehouse, append, replace
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_KEY, Stream
 
@@ -38,11 +41,17 @@ def full_refresh_entities(spark: SparkSession, data_dir: str, output_dir: str |
     return refresh_entities(Warehouse(spark, output_dir), logs, tables.runs())
 
 
-def _in_reach(partitions: Iterable[str], refreshes: DataFrame) -> list[str]:
-    """The partitions of the months from the start of the earliest window to the end of the latest."""
-    bounds = ("string(trunc(min(window_start), 'month'))", "string(max(window_end))")
-    first, end = refreshes.selectExpr(*bounds).first()
-    return [each for each in partitions if f"month={first}" <= each < f"month={end}"]
+def _in_reach(table: GrowingTable, refreshes: DataFrame) -> list[str]:
+    """In each refreshed bucket, the stored months from its earliest window's start to its latest's end."""
+    bounds = F.expr("string(trunc(min(window_start), 'month'))"), F.expr("string(max(window_end))")
+    spans = table.layout.placed(refreshes.withColumn("start_time", F.col("window_start"))).groupBy("bucket")
+    reach = {f"bucket={n}": (f"month={first}", f"month={end}") for n, first, end in spans.agg(*bounds).collect()}
+
+    def is_reached(partition: str) -> bool:
+        month, _, bucket = partition.partition("/")
+        return bucket in reach and reach[bucket][0] <= month < reach[bucket][1]
+
+    return list(filter(is_reached, table.warehouse.partitions(table.name)))
 
 
 def _refreshes(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -57,25 +66,25 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
     """Apply the finished ``runs`` that the table ``refreshed_<stream>`` has not seen yet.
 
     A run replaces its whole window for each account that it has rows for. The applied refreshes are
-    kept in a table, so a run that is loaded late cannot undo a newer one. Only the months that the
-    new windows touch are rewritten.
+    kept in a table, so a run that is loaded late cannot undo a newer one. Only the buckets of the
+    refreshed accounts are rewritten, and only in the months that their new windows touch.
     """
-    table, applied = f"refreshed_{report.name}", f"{report.name}_refreshes"
-    rows = keyed(log).withColumn("month", report_month())
+    table = GrowingTable(warehouse, f"refreshed_{report.name}", Layout(BY_MONTH, ["account_id"], buckets=8))
+    applied = f"{report.name}_refreshes"
+    rows, partitions = keyed(log), None
     if applied in warehouse:
         new = materialize(join_on(_refreshes(log, runs), warehouse.read(applied), ACCOUNT_RUN, "anti"))
-        months = _in_reach(warehouse.partitions(table), new)
-        rows = join_on(rows, new, ACCOUNT_RUN, "semi").unionByName(warehouse.read(table, months))
+        partitions = _in_reach(table, new) if warehouse.layout(table.name) else None
+        stored = warehouse.read(table.name, partitions).select(*rows.columns)
+        rows = join_on(rows, new, ACCOUNT_RUN, "semi").union(stored)
         refreshes = new.unionByName(warehouse.read(applied))
     else:
         refreshes = new = materialize(_refreshes(log, runs))
-        months = []
 
-    # The survivors are chosen by ids and times alone, so the stats are shuffled only once.
-    chosen = latest_by_key(surviving_rows(rows, refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
-    rows = rows.dropDuplicates(["record_id"]).join(chosen.select("record_id"), "record_id")
-    warehouse.commit(replace_partitions(table, rows, ["month"], months), append(applied, new))
-    return warehouse.read(table).select("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
+    survivors = latest_by_key(surviving_rows(rows, refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
+    warehouse.commit(table.replace(survivors, partitions), append(applied, new))
+    shown = ("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
+    return warehouse.read(table.name).select(*shown)
 
 
 def replace_report_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

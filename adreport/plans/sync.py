@@ -17,7 +17,7 @@ from adreport.operators.loading import Load, out_of_scope
 from adreport.operators.reports import is_one_day, report_day
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, check_runs, run_windows
 from adreport.operators.stream_maps import StreamMap
-from adreport.sinks.stream_tables import StreamTable, replace_streams
+from adreport.sinks.stream_tables import replace_streams, stream_table
 from adreport.sinks.warehouse import Change, Warehouse, replace
 from adreport.sources.pages import read_pages
 from adreport.sources.tables import Tables
@@ -94,8 +94,8 @@ def _stream_changes(warehouse: Warehouse, load: Load, stream: Stream, settings:
     rows = settings.catalog.prune(_current(stream, records, settings), stream)
     maps = [each for each in settings.stream_maps if each.stream == stream]
     if not maps:
-        return [StreamTable(warehouse, stream).replace(rows)]
-    return [StreamTable(warehouse, stream, each.alias).replace(each.apply(rows)) for each in maps]
+        return [stream_table(warehouse, stream).replace(rows)]
+    return [stream_table(warehouse, stream, each.alias).replace(each.apply(rows)) for each in maps]
 
 
 def _period_warnings(load: Load, report: Stream) -> DataFrame:

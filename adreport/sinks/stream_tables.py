@@ -1,111 +1,67 @@
-"""The layout of stream tables, and merges that rewrite only the partitions they have to.
-
-Reports are partitioned by ``month``, and all stream tables by a ``bucket`` of the account. A sync
-brings the recent days of a few accounts, so it touches a small share of the partitions.
-"""
+"""The tables that loads write: one per stream, and the quarantine that all streams share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreport.operators.keys import PAGE_ORDER, latest_by_key, union_all
+from adreport.operators.keys import PAGE_ORDER, join_on
+from adreport.operators.loading import ELEMENT
 from adreport.operators.pages import in_streams
 from adreport.operators.reports import report_month
-from adreport.sinks.warehouse import Change, Warehouse, replace, replace_partitions
+from adreport.sinks.growing_tables import GrowingTable
+from adreport.sinks.layout import BY_RUN, Layout
+from adreport.sinks.warehouse import Change, Warehouse, replace
 from adreport.streams import STREAMS, Stream
 
-ACCOUNT_BUCKETS = "spark.adreport.accountBuckets"
-_CORES_PER_BUCKET = 16
-
-
-def _bucket_count(warehouse: Warehouse) -> int:
-    """The count is fixed by a warehouse's first write. By default it follows the cluster's size."""
-    spark = warehouse.spark
-    default = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-    configured = int(spark.conf.get(ACCOUNT_BUCKETS, str(default)))
-    return warehouse.progress.setdefault("account_buckets", configured)
-
-
-@dataclass(frozen=True)
-class StreamTable:
-    """A warehouse table with one row per key of ``stream``, by default named like the stream."""
-
-    warehouse: Warehouse
-    stream: Stream
-    alias: str | None = None
-
-    @property
-    def name(self) -> str:
-        return self.alias or self.stream.name
+BY_MONTH = {"month": "trunc(start_time, 'month')"}
 
-    @property
-    def partition_by(self) -> tuple[str, ...]:
-        return ("month", "bucket") if self.stream.is_report else ("bucket",)
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        bucket = F.expr(f"int(pmod(xxhash64(account_id), {_bucket_count(self.warehouse)}))")
-        columns = {"month": report_month(), "bucket": bucket}
-        return rows.withColumns({name: columns[name] for name in self.partition_by})
+def stream_table(
+    warehouse: Warehouse,
+    stream: Stream,
+    alias: str | None = None,
+    order: Sequence[str] = PAGE_ORDER,
+    **earliest: str,
+) -> GrowingTable:
+    """The table with one row per key of a stream, in buckets of the entity and, for reports, by month.
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Without this, every task would write a small file to every bucket."""
-        return rows.hint("rebalance", *self.partition_by) if _bucket_count(self.warehouse) > 1 else rows
+    By default the newest landed record wins. A stored row that came from a log has no page, so it gives
+    way to a landed record fetched at the same time.
+    """
+    ranges = BY_MONTH if "start_time" in stream.keys else {}
+    layout = Layout(ranges, stream.keys[:1], keys=stream.keys, order=order, earliest=earliest)
+    return GrowingTable(warehouse, alias or stream.name, layout)
 
-    def replace(self, rows: DataFrame) -> Change:
-        return replace(self.name, self._clustered(self._placed(rows)), self.partition_by)
 
-    def _touched(self, incoming: DataFrame) -> set[str]:
-        """The partitions of the incoming rows, and those of stored rows whose account has changed."""
-        touched = _partitions_of(incoming, self.partition_by)
-        months = {partition.rpartition("/")[0] for partition in touched}
-        stored = self.warehouse.partitions(self.name)
-        others = [each for each in stored if each not in touched and each.rpartition("/")[0] in months]
-        if not others:
-            return touched
-        keys = list(self.stream.keys)
-        moved = self.warehouse.read(self.name, others).join(incoming.select(*keys).distinct(), keys, "semi")
-        return touched | _partitions_of(moved, self.partition_by)
-
-    def upsert(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> Change:
-        """Merge rows into the table. ``resolve`` reduces stored and incoming versions to one per key.
-
-        By default the newest landed record wins. A stored row that came from a log has no page, so it
-        gives way to a landed record fetched at the same time. Because that order is total, merges can
-        be repeated and applied in any order.
-        """
-        resolve = resolve or partial(latest_by_key, keys=self.stream.keys, order=PAGE_ORDER)
-        if self.name not in self.warehouse:
-            return self.replace(resolve(incoming))
-        touched = self._touched(self._placed(incoming))
-        merged = self._placed(resolve(union_all([self.warehouse.read(self.name, touched), incoming])))
-        return replace_partitions(self.name, self._clustered(merged), self.partition_by, touched)
+def replace_streams(warehouse: Warehouse, table: str, rows: DataFrame, streams: Sequence[Stream]) -> Change:
+    """Replace these streams' rows in a table that all streams share, such as the quarantine.
 
+    A load of all streams also judges the pages of unknown streams again, so it replaces their rows too.
+    """
+    if table not in warehouse:
+        return replace(table, rows)
+    others = warehouse.read(table).where(~in_streams(streams)).select(*rows.columns)
+    if "reason" in rows.columns and set(STREAMS) <= set(streams):
+        others = others.where("reason != 'unknown_stream'")
+    return replace(table, rows.union(others))
 
-def _partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[str]:
-    """The calendar and the number of buckets bound the size of this set."""
-    name = F.expr(" || '/' || ".join(f"'{column}=' || string({column})" for column in partition_by))
-    return {partition for (partition,) in rows.select(name).distinct().collect()}
 
-
-def replace_streams(warehouse: Warehouse, table: str, rows: DataFrame, streams: Sequence[Stream]) -> Change:
-    """Replace these streams' rows in a table that all streams share, such as the quarantine."""
-    others = [stream for stream in STREAMS if stream not in streams]
-    if others and table in warehouse:
-        rows = rows.unionByName(warehouse.read(table).where(in_streams(others)))
-    return replace(table, rows)
+def append_quarantine(warehouse: Warehouse, rejected: DataFrame) -> Change:
+    """Add what a load rejected, unless an earlier delivery of its page is there already."""
+    quarantine = GrowingTable(warehouse, "quarantine", BY_RUN)
+    known = quarantine.related(rejected.select("run_id", *ELEMENT), ["page_id"]).select(*ELEMENT)
+    return quarantine.merge(join_on(rejected, known, ELEMENT, "anti"))
 
 
 def merge_actions(stored: DataFrame, incoming: DataFrame, stream: Stream) -> DataFrame:
-    """The ``action`` that an upsert takes for each incoming key: inserted, replaced or stale."""
+    """The ``action`` for each incoming key, given all ``stored`` versions: inserted, replaced or stale."""
     keys = list(stream.keys)
     newest = incoming.groupBy(*keys).agg(F.max("fetched_at").alias("incoming_at"))
-    action = "IF(stored_at IS NULL, 'inserted', IF(incoming_at < stored_at, 'stale', 'replaced'))"
     if stream.is_report:
         stored = stored.where(F.col("month") >= incoming.agg(F.min(report_month())).scalar())
-    before = stored.selectExpr(*keys, "fetched_at AS stored_at")
-    return newest.join(before, keys, "left").selectExpr(*keys, f"{action} AS action")
+    met = newest.join(stored.select(*keys, "fetched_at"), keys, "left").groupBy(*keys, "incoming_at")
+    action = "IF(stored_at IS NULL, 'inserted', IF(incoming_at < stored_at, 'stale', 'replaced'))"
+    return met.agg(F.max("fetched_at").alias("stored_at")).selectExpr(*keys, f"{action} AS action")

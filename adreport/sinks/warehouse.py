@@ -17,9 +17,10 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from pyspark.sql.types import StructType
 
 from adreport.folders import Folder, new_work_folder
 from adreport.session import prepare
+from adreport.sinks.layout import Layout
 
 _PARALLEL_WRITES = 12
 
@@ -46,6 +48,7 @@ class Change:
     replaces: Collection[str] | None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    layout: Layout | None = None
 
 
 def replace(
@@ -58,13 +61,6 @@ def append(table: str, rows: DataFrame) -> Change:
     return Change(table, rows, ())
 
 
-def replace_partitions(
-    table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Collection[str] | None
-) -> Change:
-    """Replace only some partitions. One that gets no new rows becomes empty."""
-    return Change(table, rows, partitions, partition_by)
-
-
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -101,8 +97,16 @@ class Warehouse:
             raise KeyError(f"{self.root.path} has no table {table!r}, only {self.tables}")
         return self._tables[table]
 
-    def partitions(self, table: str) -> set[str]:
-        return set(map(_partition, self._entry(table)["folders"]))
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def layout(self, table: str) -> Layout | None:
+        layout = self._tables.get(table, {}).get("layout")
+        return layout and Layout(**layout)
+
+    def partitions(self, table: str) -> Counter[str]:
+        """The table's partitions, and how many writes make up each."""
+        return Counter(map(_partition, self._entry(table)["folders"]))
 
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table's files, for readers other than this class."""
@@ -111,8 +115,17 @@ class Warehouse:
         return [f"{self.root.path}/{table}/{each}" for each in folders if _partition(each) in wanted]
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        folders, entry = self.folders(table, partitions), self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
+        """The table's rows. Only partitions that were merged into since their compaction need a shuffle."""
+        writes, layout = self.partitions(table), self.layout(table)
+        wanted = set(writes if partitions is None else partitions)
+        unsettled = {partition for partition in wanted if writes[partition] > 1}
+        if not (unsettled and layout and layout.keys):
+            return self.versions(table, wanted)
+        return layout.resolve(self.versions(table, unsettled)).union(self.versions(table, wanted - unsettled))
+
+    def versions(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """All stored rows, including those that a later merge has superseded."""
+        folders, entry, schema = self.folders(table, partitions), self._entry(table), self.schema(table)
         if not folders:
             return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         reader = self.spark.read.format(entry["format"]).schema(schema)
@@ -149,6 +162,7 @@ class Warehouse:
             "format": change.file_format,
             "schema": change.rows.schema.toNullable().jsonValue(),
             "partition_by": change.partition_by,
+            "layout": change.layout and asdict(change.layout),
             "folders": kept + written,
         }
 
@@ -176,9 +190,12 @@ class Warehouse:
         """Folders of failed or superseded writes, which an operator may delete between jobs."""
         unused = []
         for table, entry in self._tables.items():
-            used = {folder.split("/")[0] for folder in entry["folders"]}
-            folder = self.root / table
-            unused += [f"{folder.path}/{name}" for name in folder.names() if name not in used]
+            folder, used = self.root / table, set(entry["folders"])
+            writes = {each.split("/")[0] for each in used}
+            names = [name for name in folder.names() if name not in writes]
+            leaves = folder.names(depth=1 + len(entry["partition_by"]))
+            names += [name for name in leaves if name not in used and name.split("/")[0] in writes]
+            unused += [f"{folder.path}/{name}" for name in names]
         return unused
 
 

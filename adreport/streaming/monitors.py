@@ -1,6 +1,7 @@
 """Watching pages arrive: their health, whether their chains are whole, and late reports.
 
-None of these queries has a watermark, because a page can arrive days late and must still count.
+None of these queries has a watermark, because a page can arrive days late and must still count. What
+they remember is in partitioned tables, not in executor memory.
 """
 
 from __future__ import annotations
@@ -14,33 +15,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adreport.folders import materialize
 from adreport.operators.chains import page_links, walk_chains
-from adreport.operators.keys import latest_by_key, union_all
+from adreport.operators.keys import join_on, latest_by_key, union_all
 from adreport.operators.ordering import in_order
-from adreport.operators.pages import by_stream, distinct_pages, in_streams, request_events, skim_pages
-from adreport.sinks.warehouse import Warehouse, append, replace
+from adreport.operators.pages import by_stream, in_streams, request_events, skim_pages
+from adreport.sinks.growing_tables import GrowingTable
+from adreport.sinks.layout import BY_RUN, Layout
+from adreport.sinks.warehouse import Warehouse
 from adreport.sources.pages import spread
-from adreport.streaming.runner import append_changes, current_states, related_rows, start
+from adreport.streaming.runner import append_changes, current_states, start, with_commit_no
 from adreport.streams import CHAIN_KEY, REPORT_STREAMS
 
 _HOUR = ["stream_name", "hour_start"]
+_BY_HOUR = Layout({"month": "trunc(hour_start, 'month')"}, keys=_HOUR, order=["commit_no"])
 _LISTING = ["page_id", "parent_id"]
 
 
-def _replace_hours(updated: DataFrame, warehouse: Warehouse) -> None:
-    if "landing_health" in warehouse:
-        # Every update of an hour comes with at least one more delivery.
-        versions = updated.unionByName(warehouse.read("landing_health"))
-        updated = latest_by_key(versions, _HOUR, ["deliveries"])
-    warehouse.write(replace("landing_health", updated))
-
-
-def monitor_landing(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Count deliveries, pages, failures, empty answers, records and bytes by stream and hour.
-
-    Spark's state holds the page ids seen and the hourly sums. Bodies are measured before the
-    shuffle, so they never enter it.
-    """
-    hourly = pages.withColumn("hour_start", F.date_trunc("hour", "fetched_at"))
+def _update_health(pages: DataFrame, warehouse: Warehouse) -> None:
     per_page = {
         "page_count": F.lit(1),
         "unusable_pages": F.expr("int(problem IS NOT NULL)"),
@@ -48,23 +38,36 @@ def monitor_landing(pages: DataFrame, output_dir: str, interval: str | None = No
         "record_count": F.col("record_count"),
         "body_bytes": F.octet_length("body"),
     }
-    measured = skim_pages(hourly).withColumns(per_page).select("page_id", *_HOUR, *per_page)
-    deliveries = hourly.select(*_HOUR, F.lit(1).alias("deliveries"))
+    hourly = skim_pages(spread(pages)).withColumns({"hour_start": F.date_trunc("hour", "fetched_at"), **per_page})
+    measured = materialize(hourly.select("run_id", "page_id", *_HOUR, *per_page))
+    ledger = GrowingTable(warehouse, "counted_pages", BY_RUN)
+    new = join_on(measured.distinct(), ledger.related(measured, ["page_id"]), ["page_id"], "anti")
+
+    health = GrowingTable(warehouse, "landing_health", _BY_HOUR)
+    deliveries = measured.select(*_HOUR, F.lit(1).alias("deliveries"))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("deliveries", *per_page))
-    hours = union_all([distinct_pages(measured), deliveries]).groupBy(*_HOUR).agg(*sums)
-    return start(hours, "landing_health", output_dir, _replace_hours, interval)
+    hours = union_all([new, deliveries, health.related(deliveries, _HOUR)]).groupBy(*_HOUR).agg(*sums)
+    warehouse.write(ledger.merge(new.select("run_id", "page_id")), health.merge(with_commit_no(hours, warehouse)))
+
+
+def monitor_landing(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
+    """Count deliveries, pages, failures, empty answers, records and bytes by stream and hour.
+
+    The pages seen are listed in a table, of which a batch reads only its own runs' part.
+    """
+    return start(pages, "landing_health", output_dir, _update_health, interval)
 
 
 def landing_health(warehouse: Warehouse) -> DataFrame:
     """The hourly table that ``monitor_landing`` has written."""
-    return warehouse.read("landing_health")
+    return warehouse.read("landing_health").drop("commit_no", "month")
 
 
 def chain_states_of(links: DataFrame) -> DataFrame:
     """Whether each chain is complete, looping or waiting, when a token's newest answer counts."""
     usable = links.where("is_usable")
     answers = latest_by_key(usable, [*CHAIN_KEY, "request_token"], ["fetched_at", "page_id"])
-    answers = answers.select(*CHAIN_KEY, "request_token", "next_token", "record_count")
+    answers = answers.select(*CHAIN_KEY, "fetched_at", "request_token", "next_token", "record_count")
     visited = walk_chains(answers).where("depth IS NOT NULL")
     state = """CASE WHEN last.points_back THEN 'looping'
         WHEN last IS NOT NULL AND last.next_token IS NULL THEN 'complete' ELSE 'waiting' END"""
@@ -86,20 +89,11 @@ def chain_states_of(links: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(warehouse: Warehouse, table: str, arrived: DataFrame) -> DataFrame:
-    """The rows that have just arrived, and the table's earlier rows of the same chains."""
-    if table not in warehouse:
-        return arrived
-    return arrived.unionByName(related_rows(warehouse.read(table), arrived, CHAIN_KEY))
-
-
 def _update_chains(pages: DataFrame, warehouse: Warehouse) -> None:
+    log = GrowingTable(warehouse, "chain_pages", BY_RUN)
     arrived = materialize(page_links(spread(pages), "record_count"))
-    states = materialize(chain_states_of(_with_history(warehouse, "chain_pages", arrived)))
-    warehouse.write(
-        append("chain_pages", arrived),
-        append_changes(warehouse, "chain_state_changes", states, CHAIN_KEY),
-    )
+    states = materialize(chain_states_of(arrived.unionByName(log.related(arrived, CHAIN_KEY))))
+    warehouse.write(log.merge(arrived), append_changes(warehouse, "chain_state_changes", states, CHAIN_KEY))
 
 
 def monitor_chains(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -129,6 +123,7 @@ def match_listings(events: DataFrame, timeout: timedelta) -> DataFrame:
     parent_stream = by_stream(REPORT_STREAMS, lambda report: f"'{report.parent.name}'")
     return listings.select(
         *_LISTING,
+        "run_id",
         F.expr(parent_stream).alias("stream_name"),
         F.col("fetched_at").alias("listed_at"),
         answered_at.alias("answered_at"),
@@ -140,11 +135,9 @@ def _update_listings(pages: DataFrame, warehouse: Warehouse, timeout: timedelta)
     family = [*REPORT_STREAMS, *(report.parent for report in REPORT_STREAMS)]
     events = request_events(spread(pages.where(in_streams(family))))
     arrived = materialize(events.where(in_streams(REPORT_STREAMS)).where("event != 'failed'"))
-    listings = materialize(match_listings(_with_history(warehouse, "report_events", arrived), timeout))
-    warehouse.write(
-        append("report_events", arrived),
-        append_changes(warehouse, "listing_changes", listings, _LISTING),
-    )
+    log = GrowingTable(warehouse, "report_events", BY_RUN)
+    listings = materialize(match_listings(arrived.unionByName(log.related(arrived, CHAIN_KEY)), timeout))
+    warehouse.write(log.merge(arrived), append_changes(warehouse, "listing_changes", listings, _LISTING))
 
 
 def monitor_report_lag(
@@ -163,4 +156,4 @@ def monitor_report_lag(
 
 def listing_states(warehouse: Warehouse) -> DataFrame:
     """The last state that ``monitor_report_lag`` has written for each listing."""
-    return current_states(warehouse.read("listing_changes"), _LISTING)
+    return current_states(warehouse.read("listing_changes"), _LISTING).drop("run_id")

@@ -11,12 +11,14 @@ from pyspark.sql.types import StructType
 
 from adreport.folders import scratch_scope
 from adreport.operators.keys import join_on, latest_by_key
-from adreport.operators.loading import Load
 from adreport.session import prepare
-from adreport.sinks.warehouse import Change, Warehouse, append
+from adreport.sinks.growing_tables import GrowingTable
+from adreport.sinks.layout import BY_RUN
+from adreport.sinks.warehouse import Change, Warehouse
 
-# A table that has been appended to this often is compacted, to keep it quick to list and scan.
-MAX_APPENDS = 200
+# A partition with more writes than this is compacted, to keep it quick to list and scan.
+MAX_APPENDS = 32
+_PARTITIONS_PER_COMPACTION = 16
 
 # Writes a micro-batch's changes to the warehouse, but does not publish them.
 BatchWriter = Callable[[DataFrame, Warehouse], None]
@@ -45,6 +47,17 @@ def arriving_files(
     )
 
 
+def _compact_worst_partitions(warehouse: Warehouse) -> None:
+    """A bounded step of upkeep, taken once a batch's own rows are visible."""
+    changes = []
+    for name in filter(warehouse.layout, warehouse.tables):
+        table = GrowingTable(warehouse, name, warehouse.layout(name))
+        if worst := table.fragmented(MAX_APPENDS)[:_PARTITIONS_PER_COMPACTION]:
+            changes.append(table.compaction(worst))
+    if changes:
+        warehouse.commit(*changes)
+
+
 def start(
     rows: DataFrame, name: str, output_dir: str, write_batch: BatchWriter, interval: str | None
 ) -> StreamingQuery:
@@ -63,9 +76,8 @@ def start(
             return
         with scratch_scope():
             write_batch(batch, warehouse)
-        fragmented = [each for each in warehouse.tables if len(warehouse.folders(each, [""])) > MAX_APPENDS]
-        warehouse.write(*map(warehouse.compaction, fragmented))
         warehouse.publish(**{name: batch_id})
+        _compact_worst_partitions(warehouse)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
@@ -77,35 +89,19 @@ def start(
     )
 
 
-def related_rows(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a growing table that share ``keys`` with a batch.
-
-    The first key should be an id that rises over time. The batch's range of it is pushed into the
-    scan, which then skips the files of all other times.
-    """
-    least, greatest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    nearby = table.where(F.col(keys[0]).between(F.lit(least), F.lit(greatest)))
-    return join_on(nearby, batch.select(*keys).distinct(), keys, "semi")
-
-
-def append_quarantine(warehouse: Warehouse, load: Load) -> Change:
-    """Append what a batch rejected, unless an earlier delivery of its page is there already."""
-    rejected = load.quarantine()
-    if "quarantine" in warehouse:
-        first_page = load.rows.agg(F.min("page_id")).scalar()
-        earlier = warehouse.read("quarantine").where(F.col("page_id") >= first_page)
-        rejected = rejected.join(earlier, "page_id", "anti")
-    return append("quarantine", rejected)
+def with_commit_no(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Mark rows with the coming commit, which orders them after all that are stored."""
+    return rows.withColumn("commit_no", F.lit(warehouse.version + 1))
 
 
 def current_states(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The last state of each key in a log written by ``append_changes``."""
-    return latest_by_key(changes, keys, ["commit_no"]).drop("commit_no")
+    return latest_by_key(changes, keys, ["commit_no"]).drop("commit_no", *BY_RUN.ranges)
 
 
 def append_changes(warehouse: Warehouse, table: str, states: DataFrame, keys: Sequence[str]) -> Change:
-    """Append the states that differ from their key's last one, marked with the coming commit."""
+    """Append the states, each of some ``run_id``, that differ from their key's last one."""
+    log = GrowingTable(warehouse, table, BY_RUN)
     if table in warehouse:
-        known = current_states(related_rows(warehouse.read(table), states, keys), keys)
-        states = join_on(states, known, states.columns, "anti")
-    return append(table, states.withColumn("commit_no", F.lit(warehouse.version + 1)))
+        states = join_on(states, current_states(log.related(states, keys), keys), states.columns, "anti")
+    return log.merge(with_commit_no(states, warehouse))

@@ -17,35 +17,40 @@ from adreport.folders import materialize
 from adreport.functions import totals
 from adreport.functions.metrics import as_doubles
 from adreport.operators.hierarchy import look_up, with_lifetime_budget
-from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, union_all
+from adreport.operators.keys import LOG_ORDER, join_on, union_all
 from adreport.operators.reports import metric_versions, report_day
-from adreport.sinks.stream_tables import StreamTable
-from adreport.sinks.warehouse import Change, Warehouse, append, replace, replace_partitions
-from adreport.streaming.runner import start
+from adreport.sinks.growing_tables import GrowingTable
+from adreport.sinks.layout import Layout
+from adreport.sinks.stream_tables import stream_table
+from adreport.sinks.warehouse import Warehouse
+from adreport.streaming.runner import start, with_commit_no
 from adreport.streams import AD_REPORT, REPORT_KEY
 
 _TOTALED = ("impressions", "clicks", "spend", "revenue")
+_ACCOUNT_DAY = ["account_id", "day"]
 _ALERT = ["ad_set_id", "threshold_percent"]
 
-
-def _merge_ad_days(warehouse: Warehouse, table: str, arrived: DataFrame) -> Change:
-    newest = partial(latest_by_key, keys=REPORT_KEY, order=LOG_ORDER)
-    merge = StreamTable(warehouse, AD_REPORT, table).upsert(arrived, newest)
-    warehouse.write(merge)
-    return merge
+_ACCOUNT_DAYS = Layout({"month": "trunc(day, 'month')"}, ["account_id"], keys=_ACCOUNT_DAY, order=["commit_no"])
+# An alert needs all days of an ad set's ads, so these are found by ad and not by month.
+_DAYS_BY_AD = Layout(hashed=["entity_id"], buckets=16, keys=REPORT_KEY, order=LOG_ORDER)
+_ALERTS = Layout(hashed=["ad_set_id"], keys=_ALERT, order=["commit_no"])
 
 
 def _update_totals(batch: DataFrame, warehouse: Warehouse) -> None:
-    """An account's day lies in one partition, so the totals can be replaced partition by partition."""
+    """Take what the batch's keys contributed so far out of the totals, and put their new figures in."""
+    ad_days = stream_table(warehouse, AD_REPORT, "totaled_ad_days", LOG_ORDER)
     arrived = materialize(metric_versions(batch, [figure.upper() for figure in _TOTALED]))
-    merge = _merge_ad_days(warehouse, "totaled_ad_days", arrived)
-    sums = (
-        warehouse.read(merge.table, merge.replaces)
-        .groupBy(*merge.partition_by, "account_id", report_day())
-        .agg(F.count("*").alias("report_rows"), *totals.subtotals(*_TOTALED))
-        .hint("rebalance", *merge.partition_by)
-    )
-    warehouse.write(replace_partitions("account_days", sums, merge.partition_by, merge.replaces))
+    before = ad_days.related(arrived, REPORT_KEY)
+    after = ad_days.layout.resolve(before.unionByName(arrived)).withColumn("report_rows", F.lit(1))
+    undone = before.withColumns({"report_rows": F.lit(-1), **{name: -F.col(name) for name in _TOTALED}})
+    report_rows = F.sum("report_rows").alias("report_rows")
+    changes = after.unionByName(undone).groupBy("account_id", report_day())
+    changes = materialize(changes.agg(report_rows, *totals.subtotals(*_TOTALED)))
+
+    table = GrowingTable(warehouse, "account_days", _ACCOUNT_DAYS)
+    sums = union_all([changes, table.related(changes, _ACCOUNT_DAY)]).groupBy(*_ACCOUNT_DAY)
+    sums = sums.agg(report_rows, *totals.merged_subtotals(*_TOTALED))
+    warehouse.write(ad_days.merge(arrived), table.merge(with_commit_no(sums, warehouse)))
 
 
 def total_account_days(rows: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -55,7 +60,7 @@ def total_account_days(rows: DataFrame, output_dir: str, interval: str | None =
 
 def account_days(warehouse: Warehouse) -> DataFrame:
     """The totals that ``total_account_days`` has written."""
-    days = warehouse.read("account_days")
+    days = warehouse.read("account_days").where("report_rows > 0")
     return days.select("account_id", "day", "report_rows", *totals.rounded(*_TOTALED))
 
 
@@ -78,25 +83,25 @@ def reached_thresholds(ad_days: DataFrame, percents: Sequence[int]) -> DataFrame
     )
 
 
-def _alert_events(before: DataFrame, after: DataFrame) -> DataFrame:
-    return union_all(
-        has.join(lacks, _ALERT, "anti").withColumn("event", F.lit(event))
-        for event, has, lacks in (("raised", after, before), ("withdrawn", before, after))
-    )
-
-
 def _update_alerts(batch: DataFrame, warehouse: Warehouse, ads: DataFrame, percents: Sequence[int]) -> None:
+    ad_days = GrowingTable(warehouse, "budgeted_ad_days", _DAYS_BY_AD)
     arrived = materialize(metric_versions(batch, ["SPEND"]))
-    merge = _merge_ad_days(warehouse, "budgeted_ad_days", arrived)
+    warehouse.write(ad_days.merge(arrived))
     touched = look_up(arrived, "entity_id", ads, "ad_set_id", how="inner").select("ad_set_id").distinct()
-    funded = join_on(ads.where("budget IS NOT NULL"), touched, ["ad_set_id"], "semi")
-    ad_days = look_up(warehouse.read(merge.table), "entity_id", funded, "ad_set_id", "budget", how="inner")
-    after = materialize(reached_thresholds(ad_days, percents))
-    standing = budget_alerts(warehouse) if "budget_alerts" in warehouse else after.where("false")
-    events = _alert_events(standing.join(touched, "ad_set_id", "semi"), after)
+    affected = materialize(join_on(ads.withColumnRenamed("id", "entity_id"), touched, ["ad_set_id"], "semi"))
+    funded = affected.where("budget IS NOT NULL")
+    spent = join_on(ad_days.related(funded, ["entity_id"]), funded, ["entity_id"])
+    after = materialize(reached_thresholds(spent, percents)).withColumn("stands", F.lit(True))
+
+    alerts = GrowingTable(warehouse, "budget_alerts", _ALERTS)
+    before = union_all([after.limit(0), alerts.related(affected.select("ad_set_id"), ["ad_set_id"])]).where("stands")
+    withdrawn = join_on(before, after, _ALERT, "anti").withColumn("stands", F.lit(False))
+    events = union_all([join_on(after, before, _ALERT, "anti"), withdrawn])
+    events = events.withColumn("event", F.expr("IF(stands, 'raised', 'withdrawn')")).drop("stands")
+    event_log = GrowingTable(warehouse, "budget_alert_events", Layout({"commit_range": "commit_no DIV 1024"}))
     warehouse.write(
-        replace("budget_alerts", standing.join(touched, "ad_set_id", "anti").unionByName(after)),
-        append("budget_alert_events", events.withColumn("commit_no", F.lit(warehouse.version + 1))),
+        alerts.merge(with_commit_no(union_all([after, withdrawn]), warehouse)),
+        event_log.merge(with_commit_no(events, warehouse)),
     )
 
 
@@ -122,4 +127,4 @@ def watch_budgets(
 
 def budget_alerts(warehouse: Warehouse) -> DataFrame:
     """The standing alerts that ``watch_budgets`` has written."""
-    return warehouse.read("budget_alerts")
+    return warehouse.read("budget_alerts").where("stands").drop("stands", "commit_no", "bucket")

@@ -7,29 +7,28 @@ late an older one arrives. Each batch is therefore merged into the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adreport.functions.metrics import metric
-from adreport.operators.keys import PAGE_ORDER, stack_streams
+from adreport.operators.keys import stack_streams
 from adreport.operators.loading import Load
-from adreport.sinks.stream_tables import StreamTable
+from adreport.sinks.stream_tables import append_quarantine, stream_table
 from adreport.sinks.warehouse import Change, Warehouse
 from adreport.sources.pages import spread
-from adreport.streaming.runner import append_quarantine, start
+from adreport.streaming.runner import start
 from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
 
 
 def _merge_reports(pages: DataFrame, warehouse: Warehouse) -> None:
     load = Load(spread(pages), REPORT_STREAMS)
     warehouse.write(
-        *(StreamTable(warehouse, stream).upsert(load.records(stream)) for stream in REPORT_STREAMS),
-        append_quarantine(warehouse, load),
+        *(stream_table(warehouse, stream).merge(load.records(stream)) for stream in REPORT_STREAMS),
+        append_quarantine(warehouse, load.quarantine()),
     )
 
 
 def upsert_reports(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Keep both report tables current, rewriting only the partitions that a batch has rows for."""
+    """Keep both report tables current, writing only each batch's own newest rows."""
     return start(pages, "report_upsert", output_dir, _merge_reports, interval)
 
 
@@ -41,21 +40,15 @@ def report_figures(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_with_first_seen(warehouse: Warehouse, stream: Stream, records: DataFrame) -> Change:
-    def resolve(versions: DataFrame) -> DataFrame:
-        merged = versions.groupBy(*stream.keys).agg(
-            F.max_by(F.struct(*records.columns), F.struct(*PAGE_ORDER)).alias("newest"),
-            F.min(F.least("first_seen", "fetched_at")).alias("first_seen"),
-        )
-        return merged.select("newest.*", "first_seen")
-
-    return StreamTable(warehouse, stream).upsert(records.selectExpr("*", "fetched_at AS first_seen"), resolve)
+    table = stream_table(warehouse, stream, first_seen="least(first_seen, fetched_at)")
+    return table.merge(records.selectExpr("*", "fetched_at AS first_seen"))
 
 
 def _merge_entities(pages: DataFrame, warehouse: Warehouse) -> None:
     load = Load(spread(pages), ENTITY_STREAMS)
     warehouse.write(
         *(_upsert_with_first_seen(warehouse, each, load.records(each)) for each in ENTITY_STREAMS),
-        append_quarantine(warehouse, load),
+        append_quarantine(warehouse, load.quarantine()),
     )
 
 

@@ -1,8 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from adreport.plans import incremental, merge, refresh
-from adreport.sinks.stream_tables import ACCOUNT_BUCKETS
+from adreport.plans import incremental, merge, refresh, sync
+from adreport.plans.upkeep import compact_warehouse
+from adreport.sinks.growing_tables import BUCKETS
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, ENTITY_STREAMS, REPORT_STREAMS
@@ -66,25 +67,45 @@ def test_merging_again_changes_no_table(spark, odd_dir, output_dir, job, streams
         assert_same_rows(Warehouse(spark, output_dir).read(stream.name), rows_of(before.read(stream.name)))
 
 
-def test_a_merge_rewrites_only_the_months_it_has_rows_for(spark, tmp_path, output_dir):
-    stored = [logged_day("d1", day, {"SPEND": 1}) for day in ("2025-01-31", "2025-02-01", "2025-02-02")]
+def test_a_merge_writes_only_its_own_rows_until_a_compaction(spark, tmp_path, output_dir):
+    days = ("2025-01-31", "2025-02-01", "2025-02-02")
+    stored = [logged_day(f"d{number}", day, {"SPEND": 1}) for number in range(1000) for day in days]
     restated = page("ads_daily_report", {"rows": [sent_day("d1", "2025-02-01", {"SPEND": 2})]})
     data = write_tables(tmp_path, ad_report_records=stored, landed_pages=[restated])
     merged = merge.upsert_landed_reports(spark, data, output_dir)
-    assert tuples(merged, "spend", "action") == [(1, "untouched"), (1, "untouched"), (2, "replaced")]
+    assert tuples(merged, "spend", "action") == [(1, "untouched")] * 2999 + [(2, "replaced")]
     before, after = (set(Warehouse(spark, output_dir, each).folders(AD_REPORT.name)) for each in (1, 2))
-    assert [folder.split("/")[-2] for folder in before & after] == ["month=2025-01-01"]
+    assert before < after and spark.read.parquet(*after - before).count() == 1
 
+    unused = tuple(folder for (folder,) in tuples(compact_warehouse(spark, output_dir), "*"))
+    compacted = Warehouse(spark, output_dir)
+    assert [folder.split("/")[-2] for folder in after if not folder.startswith(unused)] == ["month=2025-01-01"]
+    assert not any(folder.startswith(unused) for folder in compacted.folders(AD_REPORT.name))
+    expected = rows_of(Warehouse(spark, output_dir, 2).read(AD_REPORT.name).drop("bucket"))
+    assert_same_rows(compacted.versions(AD_REPORT.name).drop("bucket"), expected)
 
-def test_a_merge_follows_a_moved_key_and_spares_other_buckets(spark, settings, tmp_path, output_dir):
-    settings({ACCOUNT_BUCKETS: 1000})
+    compact_warehouse(spark, output_dir, rows_per_bucket=600)
+    merge.upsert_landed_reports(spark, data, output_dir)
+    grown = Warehouse(spark, output_dir)
+    assert len(grown.partitions(AD_REPORT.name)) == 2 * 4
+    assert_same_rows(grown.read(AD_REPORT.name).drop("bucket"), expected)
+
+
+def test_a_merge_follows_a_key_to_another_account(spark, settings, tmp_path):
+    settings({BUCKETS: 1000})
     stored = [logged(id="moves", account_id="old"), logged(id="stays", account_id="other")]
     landed = [page("ads", {"ads": {"id": "moves"}}, account_id="new")]
-    data = write_tables(tmp_path, ad_records=stored, landed_pages=landed)
-    merged = merge.upsert_landed_entities(spark, data, output_dir)
+    merged = merge.upsert_landed_entities(spark, write_tables(tmp_path, ad_records=stored, landed_pages=landed))
     assert tuples(merged, "id", "account_id") == [("moves", "new"), ("stays", "other")]
-    before, after = (set(Warehouse(spark, output_dir, each).folders("ads")) for each in (1, 2))
-    assert (len(before), len(after), len(before & after)) == (2, 2, 1)
+
+
+def test_a_merge_keeps_what_earlier_loads_rejected(spark, tmp_path, output_dir):
+    pages = [page("ads", None) for _ in range(3)]
+    sync.sync_ads(spark, write_tables(tmp_path / "synced", landed_pages=pages[:1]), output_dir)
+    for name, landed in {"first": pages[:2], "second": pages[2:]}.items():
+        merge.upsert_landed_entities(spark, write_tables(tmp_path / name, landed_pages=landed), output_dir)
+    quarantine = Warehouse(spark, output_dir).read("quarantine")
+    assert tuples(quarantine, "page_id") == [(each["page_id"],) for each in pages]
 
 
 def test_compacting_again_keeps_every_row(spark, odd_dir, output_dir):
@@ -132,6 +153,9 @@ def test_a_window_refresh_empties_a_withdrawn_month_and_spares_other_accounts(sp
         ("d1", at("2025-03-16")),
         ("d2", at("2025-03-15")),
     ]
+    first, last = (Warehouse(spark, output_dir, each).folders("refreshed_ads_daily_report") for each in (1, 3))
+    spared = [spark.read.parquet(folder).first() for folder in set(first) & set(last)]
+    assert sorted((row.entity_id, row.start_time.month) for row in spared) == [("d1", 1), ("d2", 3)]
 
 
 def expected_increment(data_dir):

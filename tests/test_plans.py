@@ -7,8 +7,8 @@ from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import latest_by_key
 from adreport.operators.ordering import in_order
 from adreport.operators.pages import typed_records
-from adreport.plans import paging, performance, reports
-from adreport.sinks.stream_tables import StreamTable
+from adreport.plans import merge, paging, performance, reports
+from adreport.sinks.stream_tables import stream_table
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT, ADS
@@ -59,11 +59,21 @@ def test_a_date_window_reaches_the_scan(spark, odd_dir, plan_of):
 
 def test_a_month_of_a_report_table_is_read_alone(spark, odd_dir, plan_of):
     warehouse = Warehouse(spark)
-    warehouse.commit(StreamTable(warehouse, AD_REPORT).replace(Tables(spark, odd_dir).current(AD_REPORT)))
+    warehouse.commit(stream_table(warehouse, AD_REPORT).replace(Tables(spark, odd_dir).current(AD_REPORT)))
     (scan,) = steps(plan_of(warehouse.read(AD_REPORT.name).where("month = '2025-11-01'")), "FileScan")
     assert "PartitionFilters: [isnotnull(month" in scan
 
 
+def test_a_log_is_compacted_in_one_scan_without_a_join(spark, odd_dir, plan_of):
+    plan = plan_of(merge.compact(Tables(spark, odd_dir).log(AD_REPORT), AD_REPORT))
+    assert len(steps(plan, "FileScan")) == 1 and not steps(plan, "Join")
+
+
+def test_the_levels_of_a_rollup_do_not_go_back_to_the_log(spark, odd_dir, plan_of):
+    plan = plan_of(reports.metric_rollup(spark, odd_dir))
+    assert not steps(plan, "ad_report_records") and not steps(plan, "Window")
+
+
 def test_top_ads_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     assert steps(plan_of(performance.top_ads_per_account(spark, odd_dir)), "row_number(), 10, Partial")
 

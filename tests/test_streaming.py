@@ -1,13 +1,13 @@
 """Streaming jobs give the batch answer, whatever the order of arrival and however often they restart."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adreport.sinks.stream_tables import ACCOUNT_BUCKETS
+from adreport.sinks.growing_tables import BUCKETS
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
 from adreport.streaming import monitors, runner, spend, upserts
@@ -45,7 +45,7 @@ def feed(spark, tmp_path, output_dir):
 @pytest.fixture
 def replay(feed, odd_dir, settings):
     """Feed a whole table in two overlapping parts, of which the second has only one account."""
-    settings({ACCOUNT_BUCKETS: 16})
+    settings({BUCKETS: 16})
 
     def in_parts(start_job, table):
         rows = read_table(odd_dir, table)
@@ -199,6 +199,55 @@ def test_a_restatement_withdraws_an_alert(spark, feed, tmp_path):
     assert events == [(1, "raised", 80), (1, "raised", 100), (2, "withdrawn", 100)]
 
 
+@pytest.fixture
+def partitions_read(monkeypatch):
+    """The partitions that have been opened of each table."""
+    opened, folders = defaultdict(set), Warehouse.folders
+
+    def noting(warehouse, table, partitions=None):
+        found = folders(warehouse, table, partitions)
+        opened[table] |= {folder.rpartition("/")[2] for folder in found}
+        return found
+
+    monkeypatch.setattr(Warehouse, "folders", noting)
+    return opened
+
+
+def test_alerts_are_exact_and_read_only_the_buckets_of_their_ads(spark, feed, tmp_path, partitions_read):
+    budget = {"type": "LIFETIME", "micro_amount": 100_000_000}
+    data = write_tables(
+        tmp_path / "data",
+        ad_records=[logged(id=f"d{number}", ad_set_id=f"s{number}") for number in range(50)],
+        ad_set_records=[logged(id=f"s{number}", budget=budget) for number in range(50)],
+    )
+    watcher = budget_watcher(Tables(spark, data))
+    nearly = [logged_day(f"d{number}", "2025-05-01", {"SPEND": "79.99999999999999"}) for number in range(50)]
+    assert spend.budget_alerts(feed(watcher, "ad_report_records", nearly)).isEmpty()
+    partitions_read.clear()
+    warehouse = feed(watcher, "ad_report_records", [logged_day("d7", "2025-05-02", {"SPEND": "1e-14"})])
+    assert len(partitions_read["budgeted_ad_days"]) == 1
+    assert tuples(spend.budget_alerts(warehouse), "ad_set_id", "threshold_percent") == [("s7", 80)]
+
+
+@pytest.mark.parametrize(
+    ("monitor", "log"),
+    [
+        (monitors.monitor_chains, "chain_pages"),
+        (monitors.monitor_report_lag, "report_events"),
+        (monitors.monitor_landing, "counted_pages"),
+    ],
+)
+def test_a_late_page_opens_only_its_own_runs(feed, monkeypatch, partitions_read, output_dir, monitor, log):
+    monkeypatch.setattr(runner, "MAX_APPENDS", 0)
+    pages = [page("ads", {"ads": [{"id": "d1"}]}, run_id=1024 * number) for number in range(6)]
+    feed(monitor, "landed_pages", pages)
+    monkeypatch.setattr(runner, "MAX_APPENDS", 2)
+    partitions_read.clear()
+    assert feed(monitor, "landed_pages", [pages[0], pages[5]]).version == 3
+    assert partitions_read[log] == {"run_range=0", "run_range=5"}
+    assert not list(Path(output_dir).glob("_checkpoints/*/state"))
+
+
 def test_a_chain_is_written_only_when_its_state_changes(feed, monkeypatch):
     monkeypatch.setattr(runner, "MAX_APPENDS", 2)
     first = page("ads", {"ads": [{"id": "d1"}], "next_page": "t"})

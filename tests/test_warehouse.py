@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize, new_work_folder, scratch_scope
-from adreport.sinks.warehouse import Warehouse, append, replace, replace_partitions
+from adreport.sinks.warehouse import Change, Warehouse, append, replace
 from tests.support.tables import tuples
 
 
@@ -47,9 +47,9 @@ def test_a_second_writer_is_refused(spark, output_dir):
 def test_replaced_partitions_can_end_up_empty(spark, output_dir):
     rows = spark.range(3).selectExpr("id", "id * 11 AS part")
     warehouse = Warehouse(spark, output_dir).commit(replace("a", rows, ["part"]))
-    warehouse.commit(replace_partitions("a", rows.where("id = 0"), ["part"], ["part=0", "part=1", "part=22"]))
+    warehouse.commit(Change("a", rows.where("id = 0"), ["part=0", "part=1", "part=22"], ["part"]))
     assert ids(warehouse, "a") == [0, 1]
-    warehouse.commit(replace_partitions("a", rows.where("false"), ["part"], ["part=0", "part=11"]))
+    warehouse.commit(Change("a", rows.where("false"), ["part=0", "part=11"], ["part"]))
     assert ids(warehouse, "a") == [] and warehouse.read("a").dtypes == rows.dtypes
 
 
