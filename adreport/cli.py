@@ -12,15 +12,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from adreport import __version__
+from adreport.declarations import read_declarations
 from adreport.jobs import BATCH_JOBS, STREAMING_JOBS, StreamingJob
 from adreport.operators.catalog import Catalog, discover
 from adreport.operators.stream_maps import read_stream_maps
+from adreport.plans.exports import export_json_lines, export_packed
 from adreport.plans.fetch import fetch_api_pages
 from adreport.plans.resume import load_pending_batches
-from adreport.plans.sync import SyncSettings, run_sync, sync_summary
+from adreport.plans.settings import SyncSettings
+from adreport.plans.sync import run_sync, sync_summary
 from adreport.plans.upkeep import compact_warehouse
 from adreport.session import build_session
 from adreport.sinks.warehouse import Warehouse
+from adreport.sources.api import LiveApi
 from adreport.sources.tables import Tables
 from adreport.streaming.runner import arriving_files
 from adreport.streams import STREAMS
@@ -49,27 +53,41 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
             command.add_argument(option, default=default, help="default: %(default)s", **kind)
 
 
-def _sync(
-    spark: SparkSession, data_dir: str, output_dir: str, catalog: str | None, stream_maps: str | None
-) -> DataFrame:
+def _settings(streams: str | None, catalog: str | None, stream_maps: str | None, **others) -> SyncSettings:
+    known = read_declarations(streams) if streams else STREAMS
+    return SyncSettings(
+        catalog=Catalog.from_file(catalog, known) if catalog else Catalog.of(*known, known=known),
+        stream_maps=read_stream_maps(stream_maps, known) if stream_maps else (),
+        **others,
+    )
+
+
+def _sync(spark: SparkSession, data_dir: str, output_dir: str, **files) -> DataFrame:
     tables = Tables(spark, data_dir)
     pages_dir, page_format = tables.page_files()
-    settings = SyncSettings(
-        runs=tables.runs(),
-        catalog=Catalog.from_file(catalog) if catalog else Catalog.of(*STREAMS),
-        stream_maps=read_stream_maps(stream_maps) if stream_maps else (),
-        page_format=page_format,
-    )
-    return sync_summary(run_sync(spark, pages_dir, output_dir, settings))
+    settings = _settings(**files, runs=tables.runs(), page_format=page_format)
+    return sync_summary(run_sync(spark, pages_dir, output_dir, settings), settings.catalog.known)
 
 
-def _fetch(spark: SparkSession, data_dir: str, output_dir: str, **connection) -> DataFrame:
-    try:
-        secrets = {name: os.environ[f"ADREPORT_{name.upper()}"] for name in _SECRETS}
-    except KeyError as missing:
-        raise SystemExit(f"set the environment variable {missing}") from None
-    pages = fetch_api_pages(spark, data_dir, ApiSettings(**connection, **secrets), output_dir)
-    return pages.groupBy("stream_name").count()
+def _export(spark: SparkSession, sink: Callable, data_dir: str, output_dir: str, **files) -> DataFrame:
+    warehouse = Warehouse(spark, output_dir)
+    sink(Tables(spark, data_dir).pages(), warehouse, _settings(**files))
+    counts = [(table, warehouse.read(table).count()) for table in warehouse.tables]
+    return spark.createDataFrame(counts, "table string, row_count long")
+
+
+def _fetch(
+    spark: SparkSession, data_dir: str, output_dir: str, streams: str | None, **connection
+) -> DataFrame:
+    api = None
+    if connection["base_url"] or connection["token_url"]:
+        secrets = {name: os.environ.get(f"ADREPORT_{name.upper()}") for name in _SECRETS}
+        if not all((connection | secrets).values()):
+            names = ", ".join(f"ADREPORT_{name.upper()}" for name in _SECRETS)
+            raise SystemExit(f"give both --base-url and --token-url, and set {names}")
+        api = LiveApi(ApiSettings(**connection, **secrets))
+    known = read_declarations(streams) if streams else STREAMS
+    return fetch_api_pages(spark, data_dir, api, output_dir, known).groupBy("stream_name").count()
 
 
 def _stream(
@@ -94,15 +112,21 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("discover", help="Print a catalog of all streams and fields.").set_defaults(run=None)
 
     fetch = _add_command(commands, "fetch", fetch_api_pages, _fetch)
-    for option in ("--data-dir", "--output-dir", "--base-url", "--token-url"):
-        fetch.add_argument(option, required=True)
+    for option in ("--base-url", "--token-url"):
+        fetch.add_argument(option)
     fetch.add_argument("--connections", type=int, default=ApiSettings.connections)
 
-    sync = _add_command(commands, "sync", run_sync, _sync)
-    for option in ("--data-dir", "--output-dir"):
-        sync.add_argument(option, required=True)
-    sync.add_argument("--catalog", help="a JSON file that selects streams and fields")
-    sync.add_argument("--stream-maps", help="a JSON file of stream maps")
+    loads = [_add_command(commands, "sync", run_sync, _sync)]
+    for sink in (export_json_lines, export_packed):
+        loads.append(_add_command(commands, sink.__name__, sink, _export))
+        loads[-1].set_defaults(sink=sink)
+    for command in (fetch, *loads):
+        for option in ("--data-dir", "--output-dir"):
+            command.add_argument(option, required=True)
+        command.add_argument("--streams", help="a JSON file that declares more streams")
+    for command in loads:
+        command.add_argument("--catalog", help="a JSON file that selects streams and fields")
+        command.add_argument("--stream-maps", help="a JSON file of stream maps")
 
     for job in (load_pending_batches, compact_warehouse, *BATCH_JOBS.values()):
         _add_job(commands, job)

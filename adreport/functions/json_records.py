@@ -6,10 +6,11 @@ from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from adreport.functions import json_sql, records
 from adreport.functions.sql_text import let, literals
-from adreport.streams import Stream, stored_type
+from adreport.streams import FREE_FORM, TEXT, Stream, stored_type
 
 # Spark's JSON writer would otherwise drop null fields and cut times to milliseconds.
 LOSSLESS_JSON = {
@@ -26,15 +27,26 @@ def _as_object(text: str) -> str:
     return json_sql.at(json_sql.parse(text))
 
 
-def record_json(stream: Stream) -> Column:
-    """A row's declared fields as one JSON object on one line."""
+def _as_declared(stored: DataType, declared: DataType | None) -> DataType:
+    """A stored type, perhaps cut down or added to, with the free-form fields that it still has."""
+    if isinstance(stored, StructType) and isinstance(declared, StructType):
+        known = {field.name: field.dataType for field in declared}
+        return StructType(
+            [StructField(each.name, _as_declared(each.dataType, known.get(each.name))) for each in stored]
+        )
+    return FREE_FORM if (stored, declared) == (TEXT, FREE_FORM) else stored
+
+
+def record_json(stream: Stream, columns: StructType | None = None) -> Column:
+    """A row's declared fields, or else these ``columns`` of it, as one JSON object on one line."""
+    shape = stream.declared if columns is None else _as_declared(columns, stream.declared)
     options = literals(chain.from_iterable(LOSSLESS_JSON.items()))
     fields = (
-        f"{records.map_free_form(field.name, field.dataType, _as_object)} AS {field.name}"
-        for field in stream.declared
+        f"{records.map_free_form(f'`{field.name}`', field.dataType, _as_object)} AS `{field.name}`"
+        for field in shape
     )
     text = f"to_json(struct({', '.join(fields)}), map({options}))"
-    if records.has_free_form(stream.declared):
+    if records.has_free_form(shape):
         text = json_sql.unbox_numbers(text)
     for code_point in _UNICODE_LINE_BREAKS:
         escape = rf"\u{code_point:04x}"

@@ -15,6 +15,7 @@ from adreport.plans import (
     creatives,
     entities,
     exports,
+    fetch,
     history,
     incremental,
     mapping,
@@ -48,7 +49,9 @@ BATCH_JOBS = {
         sync.sync_selected_catalog,
         exports.sync_to_json_lines,
         exports.sync_to_packed_warehouse,
+        exports.sync_configured_export,
         exports.extract_page_records,
+        fetch.sync_declared_stream,
         resume.append_landed_records,
         merge.upsert_landed_entities,
         merge.upsert_landed_reports,
@@ -56,6 +59,7 @@ BATCH_JOBS = {
         refresh.full_refresh_entities,
         refresh.replace_report_windows,
         incremental.incremental_entity_sync,
+        incremental.sync_from_saved_state,
         incremental.state_bookmarks,
         incremental.incremental_list_requests,
         mapping.stream_map_mask_accounts,

@@ -51,14 +51,15 @@ def _pruned(declared: StructType, selected: Sequence[str], prefix: str = "") ->
 
 
 class Catalog:
-    """A checked selection of streams and fields. Key fields are selected whether named or not."""
+    """A checked selection of the ``known`` streams and their fields. Keys are always selected."""
 
-    def __init__(self, selection: Mapping[str, Sequence[str]]):
+    def __init__(self, selection: Mapping[str, Sequence[str]], known: Sequence[Stream] = STREAMS):
         if not selection:
             raise ValueError("the catalog selects no stream")
+        self.known = known
         self._paths: dict[str, list[str]] = {}
         for name, paths in selection.items():
-            stream = stream_named(name)
+            stream = stream_named(name, known)
             paths = stream.fields if paths == ALL_FIELDS else paths
             unknown = sorted(set(paths) - set(field_paths(stream.declared)))
             if unknown:
@@ -66,30 +67,33 @@ class Catalog:
             self._paths[name] = list(dict.fromkeys([*stream.keys, *paths]))
 
     @classmethod
-    def from_file(cls, path: str | Path) -> Catalog:
-        return cls(json.loads(Path(path).read_text(encoding="utf-8")))
+    def from_file(cls, path: str | Path, known: Sequence[Stream] = STREAMS) -> Catalog:
+        return cls(json.loads(Path(path).read_text(encoding="utf-8")), known)
 
     @classmethod
-    def of(cls, *streams: Stream) -> Catalog:
+    def of(cls, *streams: Stream, known: Sequence[Stream] = STREAMS) -> Catalog:
         """All fields of the given streams."""
-        return cls({stream.name: ALL_FIELDS for stream in streams})
+        return cls({stream.name: ALL_FIELDS for stream in streams}, known)
 
     @property
     def streams(self) -> list[Stream]:
-        return [stream for stream in STREAMS if stream.name in self._paths]
+        return [stream for stream in self.known if stream.name in self._paths]
 
     @property
     def streams_to_read(self) -> list[Stream]:
         """The selected streams and their parents, which decide the children even if not written."""
         parents = [stream.parent for stream in self.streams]
-        return [stream for stream in STREAMS if stream in self.streams or stream in parents]
+        return [stream for stream in self.known if stream in self.streams or stream in parents]
 
     def paths(self, stream: Stream) -> list[str]:
         return self._paths[stream.name]
 
+    def selects_all(self, stream: Stream) -> bool:
+        return set(stream.fields) <= set(self.paths(stream))
+
     def prune(self, records: DataFrame, stream: Stream) -> DataFrame:
         """Drop the declared fields that are not selected. Other columns, such as lineage, stay."""
-        if set(stream.fields) <= set(self.paths(stream)):
+        if self.selects_all(stream):
             return records
         others = [column for column in records.columns if column not in stream.fields]
         return records.select(*others, *_pruned(stream.declared, self.paths(stream)))

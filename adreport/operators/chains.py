@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,14 +12,16 @@ from adreport.operators.graphs import shortest_depths
 from adreport.operators.keys import join_on, union_all
 from adreport.operators.ordering import large_groups
 from adreport.operators.pages import TOKEN_MEMBER, skim_pages
-from adreport.streams import CHAIN_KEY
+from adreport.streams import CHAIN_KEY, STREAMS, Stream
 from adreport.workers.graphs import walk_tokens
 
 
-def page_links(pages: DataFrame, *extra: str, token_member: str = TOKEN_MEMBER) -> DataFrame:
+def page_links(
+    pages: DataFrame, *extra: str, token_member: str = TOKEN_MEMBER, streams: Sequence[Stream] = STREAMS
+) -> DataFrame:
     """Each page once, with its chain, both tokens and ``is_usable``. No body is shuffled."""
     link = ("page_id", "fetched_at", "request_token", "next_token", "problem IS NULL AS is_usable")
-    return skim_pages(pages, token_member).selectExpr(*CHAIN_KEY, *link, *extra).distinct()
+    return skim_pages(pages, token_member, streams).selectExpr(*CHAIN_KEY, *link, *extra).distinct()
 
 
 def token_ledger(links: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from adreport.streams import STREAMS, Stream
 ELEMENT = ("page_id", "position")
 # The columns that tell where a loaded record came from.
 LINEAGE = ("run_id", "account_id", "fetched_at", *ELEMENT)
+# All columns that can stand beside a record's own fields.
+CONTEXT = (*LINEAGE, "stream_name", "parent_id")
 QUARANTINE_COLUMNS = (*PAGE_LINEAGE, "position", "reason", "sent")
 WARNING_COLUMNS = (*ELEMENT, "path", "stream_name", "rule", "sent")
 
@@ -54,7 +56,7 @@ class Load:
         self.streams = streams
         self.reports = [stream for stream in streams if stream.is_report]
         self._verdicts: DataFrame | None = None
-        if len(streams) < len(STREAMS):
+        if not set(STREAMS) <= set(streams):
             pages = pages.where(in_streams(streams))
         rejection = by_stream(streams, lambda stream: _rejection(stream, need_key, need_stats))
         typed = typed_records(pages, streams)

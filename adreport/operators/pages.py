@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from adreport.folders import materialize
 from adreport.functions import json_sql, plain_pages, records
 from adreport.functions.sql_text import computed_once, let, literals
-from adreport.streams import REPORT_STREAMS, STREAMS, TEXT, Stream
+from adreport.streams import AD_REPORT, STREAMS, TEXT, Stream
 
 TOKEN_MEMBER = "next_page"
 MAX_REPEATED_PAGES = 2_000_000
@@ -92,7 +92,9 @@ def _next_token(token_member: str) -> str:
     return let("token", json_sql.at("document", token_member), f"nullif({text}, '')")
 
 
-def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
+def skim_pages(
+    pages: DataFrame, token_member: str = TOKEN_MEMBER, streams: Sequence[Stream] = STREAMS
+) -> DataFrame:
     """Add what paging and monitoring need to know of each page.
 
     ``problem`` is null for a usable page, and else unknown_stream, invalid_json or no_container.
@@ -103,10 +105,10 @@ def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
     element_type = records.outline_type(StructType().add("id", TEXT))
     return (
         pages.selectExpr("*", computed_once(json_sql.parse("body", exact_numbers=False), "document"))
-        .selectExpr("*", computed_once(_elements(STREAMS, element_type), "elements"))
+        .selectExpr("*", computed_once(_elements(streams, element_type), "elements"))
         .selectExpr(
             "* EXCEPT (document, elements)",
-            _problem(STREAMS),
+            _problem(streams),
             f"IF(elements IS NULL, NULL, {_next_token(token_member)}) AS next_token",
             "array_size(elements) AS element_count",
             f"array_size(filter(elements, each -> {records.outlines_object('each')})) AS record_count",
@@ -115,21 +117,26 @@ def skim_pages(pages: DataFrame, token_member: str = TOKEN_MEMBER) -> DataFrame:
     )
 
 
-def request_events(pages: DataFrame) -> DataFrame:
+def request_events(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
     """What the pages say about first requests: a chain key, an ``event`` and the page that shows it.
 
     A first page makes its own request ``answered`` or, if it is unusable, ``failed``. A page of ads
     or campaigns also makes the report request of each non-empty id on it ``due``.
     """
-    reports = {report.parent: report.name for report in REPORT_STREAMS}
-    report_name = by_stream(list(reports), lambda parent: f"'{reports[parent]}'")
-    due = f"transform(listed_ids, id -> ({report_name} AS stream_name, id AS parent_id, 'due' AS event))"
+    parents = list(dict.fromkeys(stream.parent for stream in streams if stream.is_report))
+
+    def due_for(parent: Stream) -> str:
+        reports = (stream.name for stream in streams if stream.parent == parent)
+        events = ", ".join(f"('{name}' AS stream_name, id AS parent_id, 'due' AS event)" for name in reports)
+        return f"flatten(transform(listed_ids, id -> array({events})))"
+
     own = "array((stream_name, parent_id, IF(problem IS NULL, 'answered', 'failed') AS event))"
     events = f"""inline(concat(
         IF(request_token IS NULL, {own}, array()),
-        IF(problem IS NULL AND {report_name} IS NOT NULL, {due}, array())))"""
-    telling = pages.where(f"request_token IS NULL OR {_is_among(list(reports))}")
-    return skim_pages(telling).selectExpr("page_id", "fetched_at", "run_id", "account_id", events)
+        IF(problem IS NULL AND {_is_among(parents)}, {by_stream(parents, due_for)}, array())))"""
+    telling = pages.where(f"request_token IS NULL OR {_is_among(parents)}")
+    skimmed = skim_pages(telling, streams=streams)
+    return skimmed.selectExpr("page_id", "fetched_at", "run_id", "account_id", events)
 
 
 def parse_pages(pages: DataFrame, streams: Sequence[Stream] = STREAMS) -> DataFrame:
@@ -156,7 +163,7 @@ def split_elements(parsed: DataFrame) -> DataFrame:
 
 def record_column(stream: Stream) -> str:
     """The column of ``typed_records`` that holds the stream's records. The reports share one."""
-    return "report_record" if stream.is_report else f"{stream.name}_record"
+    return "report_record" if stream.declared == AD_REPORT.declared else f"{stream.name}_record"
 
 
 def _plain_records(stream: Stream) -> str:

@@ -27,15 +27,15 @@ ContextHook = Callable[[DataFrame], Mapping[str, Column]]
 ParameterHook = Callable[[Parameters], Parameters]
 
 
-def endpoint(base_url: str = DEFAULT_BASE_URL) -> Column:
+def endpoint(base_url: str = DEFAULT_BASE_URL, streams: Sequence[Stream] = STREAMS) -> Column:
     """The address of a row's ``stream_name`` under its ``account_id``."""
-    path = F.expr(by_stream(STREAMS, lambda stream: f"'{stream.path}'"))
+    path = F.expr(by_stream(streams, lambda stream: f"'{stream.path}'"))
     return F.concat(F.lit(base_url.rstrip("/") + "/"), "account_id", path)
 
 
-def token_parameter() -> Column:
+def token_parameter(streams: Sequence[Stream] = STREAMS) -> Column:
     """The name under which a row's ``stream_name`` takes the token of the next page."""
-    return F.expr(by_stream(STREAMS, lambda stream: f"'{stream.token_parameter}'"))
+    return F.expr(by_stream(streams, lambda stream: f"'{stream.token_parameter}'"))
 
 
 def list_requests(
@@ -49,10 +49,15 @@ def list_requests(
     With ``order_by`` the API is asked to sort ascending by that field, so that an incremental read
     can save its bookmark after any page.
     """
-    query = "?" + urlencode({"sort": "asc", "order_by": order_by}) if order_by else ""
+    sorting = {"sort": "asc", "order_by": order_by} if order_by else {}
+
+    def query(stream: Stream) -> str:
+        parameters = urlencode(sorting | dict(stream.parameters))
+        return f"'?{parameters}'" if parameters else "''"
+
     names = F.lit([stream.name for stream in streams])
     return accounts.withColumn("stream_name", F.explode(names)).withColumn(
-        "url", F.concat(endpoint(base_url), F.lit(query))
+        "url", F.concat(endpoint(base_url, streams), F.expr(by_stream(streams, query)))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreport.streams import Stream, stream_named
+from adreport.streams import STREAMS, Stream, stream_named
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class StreamMap:
     columns: Mapping[str, str] = field(default_factory=dict)
     drop: Sequence[str] = ()
     drop_others: bool = False
+    known: Sequence[Stream] = field(default=STREAMS, repr=False)
 
     def __post_init__(self):
         unknown = sorted(set(self.drop) - set(self.stream.fields))
@@ -41,7 +42,7 @@ class StreamMap:
 
     @property
     def stream(self) -> Stream:
-        return stream_named(self.source)
+        return stream_named(self.source, self.known)
 
     @property
     def table(self) -> str:
@@ -65,10 +66,11 @@ class StreamMap:
             raise ValueError(f"stream map {self.table} is invalid: {error.getMessage()}") from error
 
 
-def read_stream_maps(path: str | Path) -> list[StreamMap]:
+def read_stream_maps(path: str | Path, known: Sequence[Stream] = STREAMS) -> list[StreamMap]:
     """Read a JSON file that lists the arguments of each stream map."""
+    entries = json.loads(Path(path).read_text(encoding="utf-8"))
     try:
-        maps = [StreamMap(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
+        maps = [StreamMap(**entry, known=known) for entry in entries]
     except TypeError as error:
         raise ValueError(f"invalid stream map: {error}") from error
     tables = [each.table for each in maps]

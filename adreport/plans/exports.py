@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adreport.folders import materialize, scratch_scope
 from adreport.functions import json_sql
 from adreport.functions.json_records import json_record, record_json
+from adreport.operators.catalog import Catalog
 from adreport.operators.keys import stack_streams, union_all
-from adreport.operators.loading import QUARANTINE_COLUMNS, Load
-from adreport.operators.pages import by_stream, distinct_pages, parse_pages, split_elements
+from adreport.operators.loading import CONTEXT, QUARANTINE_COLUMNS, Load
+from adreport.operators.pages import by_stream, distinct_pages, in_streams, parse_pages, split_elements
 from adreport.operators.shaping import normalize_names
+from adreport.operators.stream_maps import StreamMap
+from adreport.plans.settings import SyncSettings
 from adreport.sinks.packed import pack
 from adreport.sinks.page_ledger import PageLedger
 from adreport.sinks.warehouse import Warehouse, append, replace
 from adreport.sources.tables import Tables
-from adreport.streams import STREAMS, Stream
+from adreport.streams import AD_ACCOUNTS, CAMPAIGN_REPORT, CAMPAIGNS, STREAMS, Stream
 
 
 @scratch_scope()
@@ -59,37 +65,110 @@ def _describe_lines(lines: DataFrame, stream: Stream) -> DataFrame:
     )
 
 
-@scratch_scope()
-def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every landed record as a typed JSON line in its stream's folder, and read them back.
+def _outputs(load: Load, settings: SyncSettings) -> Iterator[tuple[str, Stream, DataFrame]]:
+    for stream in settings.catalog.streams:
+        records = load.records(stream, "stream_name", "parent_id")
+        yield from ((name, stream, rows) for name, rows in settings.outputs(stream, records).items())
 
-    Nothing is merged or filtered, so repeated and null keys stay for the next system to resolve.
-    """
-    load = Load(distinct_pages(Tables(spark, data_dir).pages()), need_key=False, need_stats=False)
-    lines = {each: load.records(each).select(record_json(each).alias("line")) for each in STREAMS}
-    warehouse = Warehouse(spark, output_dir).commit(
-        *(replace(f"{stream.name}_jsonl", rows, file_format="text") for stream, rows in lines.items()),
-        replace("quarantine", load.quarantine()),
-    )
-    return stack_streams(STREAMS, lambda each: _describe_lines(warehouse.read(f"{each.name}_jsonl"), each))
+
+def _selected(pages: DataFrame, catalog: Catalog) -> DataFrame:
+    return pages if set(STREAMS) <= set(catalog.streams) else pages.where(in_streams(catalog.streams))
 
 
 @scratch_scope()
-def sync_to_packed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append the records of new pages to tables that hold each record as one JSON column.
+def export_json_lines(
+    pages: DataFrame, warehouse: Warehouse, settings: SyncSettings = SyncSettings(), need_key: bool = False
+) -> None:
+    """Replace the folders ``<output>_jsonl`` by the pages' records, as the settings leave them."""
+    pages = distinct_pages(_selected(pages, settings.catalog))
+    load = Load(pages, settings.catalog.streams, need_key=need_key, need_stats=False)
+    changes = [replace("quarantine", settings.redacted(load.quarantine()))]
+    for name, stream, rows in _outputs(load, settings):
+        lines = rows.select(record_json(stream, rows.drop(*CONTEXT).schema).alias("line"))
+        changes.append(replace(f"{name}_jsonl", lines, file_format="text"))
+    warehouse.commit(*changes)
+
+
+@scratch_scope()
+def export_packed(pages: DataFrame, warehouse: Warehouse, settings: SyncSettings = SyncSettings()) -> None:
+    """Append the records of new pages to the tables ``packed_<output>``, as the settings leave them.
 
     Loaded pages are listed in the same commit as their records, so loading one again adds nothing.
     """
-    warehouse, ledger = Warehouse(spark, output_dir), PageLedger("packed_pages")
-    pages = ledger.new_pages(Tables(spark, data_dir).pages(), warehouse)
-    load = Load(pages, need_stats=False)
-    packed = {each: pack(load.records(each, "stream_name"), each) for each in STREAMS}
+    ledger = PageLedger("packed_pages")
+    pages = ledger.new_pages(_selected(pages, settings.catalog), warehouse)
+    load = Load(pages, settings.catalog.streams, need_stats=False)
+    packed = {name: pack(rows, stream) for name, stream, rows in _outputs(load, settings)}
     warehouse.commit(
-        *(append(f"packed_{stream.name}", normalize_names(rows)) for stream, rows in packed.items()),
-        append("packed_quarantine", load.quarantine()),
+        *(append(f"packed_{name}", normalize_names(rows)) for name, rows in packed.items()),
+        append("packed_quarantine", settings.redacted(load.quarantine())),
         ledger.entries(pages),
     )
+
+
+def sync_to_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write every landed record as a typed JSON line in its stream's folder, and read them back.
+
+    Nothing is merged or filtered, so repeated and null keys stay for the next system to resolve.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    export_json_lines(Tables(spark, data_dir).pages(), warehouse)
+    return stack_streams(STREAMS, lambda each: _describe_lines(warehouse.read(f"{each.name}_jsonl"), each))
+
+
+def sync_to_packed_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Append the records of new pages to tables that hold each record as one JSON column."""
+    warehouse = Warehouse(spark, output_dir)
+    export_packed(Tables(spark, data_dir).pages(), warehouse)
     lineage = ("page_id", "position", "stream_name", "run_id", "account_id", "fetched_at")
     return union_all(warehouse.read(f"packed_{stream.name}") for stream in STREAMS).select(
         *lineage, "record_key", "start_time", "end_time", "data"
     )
+
+
+def name_campaign(records: DataFrame) -> DataFrame:
+    """A record hook that skips report records without stats, and adds the campaign that was asked for."""
+    return records.where("stats IS NOT NULL").withColumn("campaign_id", F.col("parent_id"))
+
+
+# What may be shared outside the company: campaign figures, but no addresses and no raw tax ids.
+SHAREABLE = SyncSettings(
+    hooks={CAMPAIGN_REPORT.name: name_campaign},
+    catalog=Catalog(
+        {
+            AD_ACCOUNTS.name: [name for name in AD_ACCOUNTS.fields if name != "billing_address"],
+            CAMPAIGNS.name: CAMPAIGNS.fields,
+            CAMPAIGN_REPORT.name: [name for name in CAMPAIGN_REPORT.fields if name != "entity_name"],
+        }
+    ),
+    stream_maps=[
+        StreamMap(AD_ACCOUNTS.name, columns={"tax_id_hash": "sha2(tax_id, 256)"}, drop=["tax_id"]),
+        StreamMap(CAMPAIGNS.name, alias="active_campaigns", where="status = 'ACTIVE'"),
+    ],
+)
+
+
+def sync_configured_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export masked accounts, active campaigns and campaign reports to both sinks, and read them back."""
+    pages, warehouse = Tables(spark, data_dir).pages(), Warehouse(spark, output_dir)
+    export_json_lines(pages, warehouse, SHAREABLE, need_key=True)
+    export_packed(pages, warehouse, SHAREABLE)
+
+    def read_back(stream: Stream, name: str) -> DataFrame:
+        lines = warehouse.read(f"{name}_jsonl").selectExpr("'json_lines' AS sink", "line AS data")
+        both = lines.union(warehouse.read(f"packed_{name}").selectExpr("'packed'", "data"))
+        key, time = stream.keys[0], "start_time" if stream.is_report else "created_at"
+        shown = f"{key} STRING, {time} TIMESTAMP, tax_id_hash STRING, campaign_id STRING"
+        return both.withColumn("record", F.from_json("data", shown)).selectExpr(
+            "sink",
+            f"'{name}' AS output_name",
+            f"record.{key} AS record_key",
+            f"record.{time} AS record_time",
+            "record.tax_id_hash",
+            "record.campaign_id",
+            "array_join(sort_array(json_object_keys(data)), ',') AS field_names",
+            "data",
+        )
+
+    streams = SHAREABLE.catalog.streams
+    return union_all(read_back(each, name) for each in streams for name in SHAREABLE.output_names(each))

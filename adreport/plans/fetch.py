@@ -2,74 +2,144 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Iterator, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import Folder, materialize, new_work_folder, scratch_scope
+from adreport.declarations import read_declarations
+from adreport.folders import Folder, materialize, scratch_scope
+from adreport.operators.catalog import Catalog
 from adreport.operators.chains import page_links, token_ledger
-from adreport.operators.keys import join_on, union_all
+from adreport.operators.keys import join_on, latest_by_key, union_all
 from adreport.operators.pages import in_streams, request_events
 from adreport.operators.requests import endpoint, list_requests, report_requests
-from adreport.operators.runs import check_runs, run_accounts, run_windows
-from adreport.sources.api import fetch
+from adreport.operators.runs import run_accounts, run_windows
+from adreport.plans.settings import SyncSettings
+from adreport.plans.sync import run_sync
+from adreport.sinks.warehouse import Warehouse, replace
+from adreport.sources.api import FETCHED_SCHEMA, PageSource
 from adreport.sources.pages import read_pages
+from adreport.sources.recording import RecordedApi
 from adreport.sources.tables import Tables
-from adreport.streams import CHAIN_KEY, ENTITY_STREAMS, REPORT_STREAMS, Stream
-from adreport.workers.api_client import ApiSettings
+from adreport.streams import CHAIN_KEY, STREAMS, Stream
+
+AD_SET_REPORT = Path(__file__).parent / "config" / "ad_set_report.json"
 
 
-def _outstanding(requests: DataFrame, landed: DataFrame, token_member: str) -> DataFrame:
+def _outstanding(requests: DataFrame, links: DataFrame) -> DataFrame:
     """Each request once for every token that it still lacks a usable page for, null being the first."""
-    ledger = materialize(token_ledger(page_links(landed, token_member=token_member)))
+    ledger = materialize(token_ledger(links))
     begun = ledger.where("token IS NULL AND answered_by > 0").select(*CHAIN_KEY)
     open_tokens = ledger.where("issued_by IS NOT NULL AND answered_by = 0")
     resumed = join_on(requests, open_tokens.select(*CHAIN_KEY, "token"), CHAIN_KEY)
     return union_all([join_on(requests, begun, CHAIN_KEY, "anti"), resumed])
 
 
-def _land(requests: DataFrame, streams: tuple[Stream, ...], api: ApiSettings, pages_dir: str) -> None:
+def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+    requests = materialize(requests)
+    count = math.ceil(requests.count() / size) if size else 1
+    if count <= 1:
+        yield requests
+        return
+    dealt = requests.withColumn("wave", F.pmod(F.xxhash64(*CHAIN_KEY), F.lit(count)))
+    dealt = materialize(dealt.orderBy("wave"))
+    yield from (dealt.where(F.col("wave") == wave).drop("wave") for wave in range(count))
+
+
+def _land(requests: DataFrame, streams: Sequence[Stream], api: PageSource, pages_dir: str) -> None:
     landed = read_pages(requests.sparkSession, pages_dir, "parquet")
     last_page_id, earlier_pages = landed.agg(F.max("page_id"), F.count_if(in_streams(streams))).first()
     if earlier_pages:
-        same_runs = join_on(landed, requests.select("run_id").distinct(), ["run_id"], "semi")
-        requests = _outstanding(requests, same_runs.where(in_streams(streams)), api.token_member)
+        earlier = join_on(landed.where(in_streams(streams)), requests.select("run_id").distinct(), ["run_id"], "semi")
+        requests = _outstanding(requests, page_links(earlier, token_member=api.token_member, streams=streams))
     else:
         requests = requests.withColumn("token", F.lit(None).cast("string"))
-    pages = fetch(requests.withColumnRenamed("token", "request_token"), api, (last_page_id or 0) + 1)
-    pages.write.mode("append").parquet(pages_dir)
+    next_page_id = max(last_page_id or 0, 0) + 1
+    for wave in _waves(requests.withColumnRenamed("token", "request_token"), api.requests_per_wave):
+        written = Observation()
+        pages = api.fetch(wave, streams, next_page_id).observe(written, F.max("page_id").alias("last"))
+        pages.write.mode("append").parquet(pages_dir)
+        next_page_id = max(next_page_id, (written.get["last"] or 0) + 1)
+
+
+def _report_urls(parents: DataFrame, runs: DataFrame, report: Stream, base_url: str) -> DataFrame:
+    requests = report_requests(
+        parents.where(in_streams([report])),
+        run_windows(runs),
+        report.entity_type,
+        parameter_hook=lambda standard: {**standard, **dict(report.parameters)},
+    )
+    requests = requests.withColumns({"stream_name": F.lit(report.name), "parent_id": F.col("entity_id")})
+    return requests.select(*CHAIN_KEY, F.concat_ws("?", endpoint(base_url, [report]), "query_string").alias("url"))
 
 
 @scratch_scope()
-def fetch_runs(runs: DataFrame, api: ApiSettings, pages_dir: str) -> None:
-    """Send the requests of all runs with valid settings, and append the pages to ``pages_dir``.
+def fetch_runs(runs: DataFrame, api: PageSource, pages_dir: str, streams: Sequence[Stream] = STREAMS) -> None:
+    """Send the requests of all runs, and append the pages to ``pages_dir``.
 
-    The lists come first, because each listed ad and campaign needs a report request. Those are then
-    spread over all connections, so a large account does not hold up one task. Running again sends
-    only what is missing, and goes on from the last good page of a chain that broke off.
+    The lists come first, because each listed ad and campaign needs a report request, if its run has valid
+    dates. Those are then spread over all connections, so a large account does not hold up one task.
+    Requests go out in waves, each saved before the next begins. Running again sends only what is missing,
+    and goes on from the last good page of a chain that broke off.
     """
     spark = runs.sparkSession
     Folder(spark, pages_dir).create()
-    runs = runs.join(check_runs(runs).where("problem IS NULL"), "run_id", "semi")
+    entities = [stream for stream in streams if not stream.is_report]
     accounts = run_accounts(runs).selectExpr("run_id", "account_id", "string(NULL) AS parent_id")
-    _land(list_requests(accounts, api.base_url), ENTITY_STREAMS, api, pages_dir)
-
-    with_reports = [report.parent for report in REPORT_STREAMS]
-    lists = read_pages(spark, pages_dir, "parquet").where(in_streams(with_reports))
-    due = request_events(lists).where("event = 'due'").select(*CHAIN_KEY).distinct()
-    parents = materialize(due.withColumnRenamed("parent_id", "id"))
-    reports = union_all(
-        report_requests(parents.where(in_streams([report])), run_windows(runs), report.entity_type)
-        .withColumns({"stream_name": F.lit(report.name), "parent_id": F.col("entity_id")})
-        .select(*CHAIN_KEY, F.concat_ws("?", endpoint(api.base_url), "query_string").alias("url"))
-        for report in REPORT_STREAMS
-    )
-    _land(reports, REPORT_STREAMS, api, pages_dir)
+    _land(list_requests(accounts, api.base_url, entities), entities, api, pages_dir)
+
+    if reports := [stream for stream in streams if stream.is_report]:
+        lists = read_pages(spark, pages_dir, "parquet").where(in_streams([each.parent for each in reports]))
+        due = request_events(lists, streams).where("event = 'due'").select(*CHAIN_KEY).distinct()
+        parents = materialize(due.withColumnRenamed("parent_id", "id"))
+        requests = union_all(_report_urls(parents, runs, report, api.base_url) for report in reports)
+        _land(requests, reports, api, pages_dir)
+
+
+def failed_requests(spark: SparkSession, pages_dir: str) -> DataFrame:
+    """The requests that no fetch has got a body for, with their last ``http_status``; 0 is no answer."""
+    request = [*CHAIN_KEY, "request_token"]
+    attempts = spark.read.schema(FETCHED_SCHEMA).parquet(pages_dir).drop("body", "page_no")
+    attempts = attempts.selectExpr("*", "coalesce(http_status = 200, true) AS succeeded")
+    last = latest_by_key(attempts, request, ["succeeded", "fetched_at", "page_id"])
+    return last.where("NOT succeeded").select(*request, "fetched_at", "http_status")
+
+
+def _fetch_into(warehouse: Warehouse, tables: Tables, api: PageSource | None, streams: Sequence[Stream]) -> str:
+    pages_dir = f"{warehouse.root.path}/landed_pages.parquet"
+    fetch_runs(tables.runs(), api or RecordedApi(tables.responses(), tables.runs()), pages_dir, streams)
+    warehouse.commit(replace("failed_requests", failed_requests(tables.spark, pages_dir)))
+    return pages_dir
 
 
 def fetch_api_pages(
-    spark: SparkSession, data_dir: str, api: ApiSettings, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    api: PageSource | None = None,
+    output_dir: str | None = None,
+    streams: Sequence[Stream] = STREAMS,
 ) -> DataFrame:
-    """Fetch every run's pages into ``landed_pages.parquet`` under ``output_dir``, and return them."""
-    pages_dir = f"{output_dir or new_work_folder(spark, 'fetched').path}/landed_pages.parquet"
-    fetch_runs(Tables(spark, data_dir).runs(), api, pages_dir)
+    """Fetch every run's pages into ``landed_pages.parquet`` under ``output_dir``, and return them.
+
+    Without an API to call, the recorded ``api_responses`` of the data folder answer. A request that fails
+    for good lands without a body, and is listed in the table ``failed_requests``.
+    """
+    pages_dir = _fetch_into(Warehouse(spark, output_dir), Tables(spark, data_dir), api, streams)
     return read_pages(spark, pages_dir, "parquet")
+
+
+def sync_declared_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, streams_file: str | Path = AD_SET_REPORT
+) -> DataFrame:
+    """Fetch the last stream that a file declares from the recorded responses, load it, and return it."""
+    known, tables, warehouse = read_declarations(streams_file), Tables(spark, data_dir), Warehouse(spark, output_dir)
+    stream = known[-1]
+    catalog = Catalog.of(stream, known=known)
+    pages_dir = _fetch_into(warehouse, tables, None, catalog.streams_to_read)
+    settings = SyncSettings(tables.runs(), catalog, page_format="parquet")
+    table = run_sync(spark, pages_dir, warehouse.root.path, settings).read(stream.name)
+    attributes = [name for name in stream.fields if name not in (*stream.keys, "entity_type")]
+    return table.select(*stream.keys, "run_id", "account_id", "fetched_at", *attributes)

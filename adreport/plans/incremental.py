@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize, scratch_scope
 from adreport.functions.json_records import LOSSLESS_JSON
-from adreport.operators.keys import LOG_ORDER, PAGE_ORDER, join_on, latest_by_key, stack_streams
+from adreport.functions.sql_text import first_true
+from adreport.operators.keys import LOG_ORDER, PAGE_ORDER, join_on, latest_by_key, stack_streams, union_all
 from adreport.operators.loading import LINEAGE, Load
 from adreport.operators.ordering import in_order
-from adreport.operators.pages import record_column
+from adreport.operators.pages import by_stream, record_column
 from adreport.operators.requests import DEFAULT_BASE_URL, list_requests
-from adreport.operators.runs import finished_runs, run_accounts
-from adreport.sinks.stream_tables import replace_streams
-from adreport.sinks.warehouse import Warehouse, replace, save_table
+from adreport.operators.runs import finished_runs, parse_date, run_accounts
+from adreport.sinks.stream_tables import append_quarantine, replace_streams
+from adreport.sinks.warehouse import Warehouse, append, replace, save_table
 from adreport.sources.tables import Tables
-from adreport.streams import ENTITY_STREAMS, STREAMS, Stream
+from adreport.streams import ENTITY_STREAMS, STREAMS, TIME, Stream, stream_named
 
 _STREAM_ACCOUNT = ["stream_name", "account_id"]
 
@@ -83,13 +86,13 @@ def incremental_entity_sync(spark: SparkSession, data_dir: str, output_dir: str
     return join_on(emitted, advanced, _STREAM_ACCOUNT)
 
 
-def _state(tables: Tables, streams: tuple[Stream, ...]) -> DataFrame:
+def _state(tables: Tables, keys: Mapping[Stream, str]) -> DataFrame:
     def marks(stream: Stream) -> DataFrame:
-        mark = f"{stream.bookmark_field} AS bookmark"
+        mark = f"{keys[stream]} AS bookmark"
         return tables.log(stream).selectExpr("account_id", "run_id", *LOG_ORDER, mark)
 
     per_run = (
-        stack_streams(streams, marks)
+        stack_streams(keys, marks)
         .distinct()
         .groupBy(*_STREAM_ACCOUNT, "run_id")
         .agg(
@@ -118,7 +121,103 @@ def state_bookmarks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Only finished runs advance a bookmark. The rows of other runs count as pending.
     """
-    return save_table(_state(Tables(spark, data_dir), STREAMS), output_dir, "sync_state")
+    keys = _replication_keys({}, STREAMS)
+    key = F.expr(by_stream(STREAMS, lambda stream: f"'{keys[stream]}'"))
+    state = _state(Tables(spark, data_dir), keys).withColumn("replication_key", key)
+    return save_table(state, output_dir, "sync_state").drop("replication_key")
+
+
+def _replication_keys(chosen: Mapping[str, str], streams: Sequence[Stream]) -> dict[Stream, str]:
+    keys = {stream: stream.bookmark_field for stream in streams}
+    keys |= {stream_named(name, streams): key for name, key in chosen.items()}
+    for stream, key in keys.items():
+        times = [field.name for field in stream.declared if field.dataType == TIME]
+        if key not in times:
+            raise ValueError(f"{key!r} cannot be the replication key of {stream.name}; choose from {times}")
+    return keys
+
+
+@scratch_scope()
+def run_increment(
+    pages: DataFrame,
+    warehouse: Warehouse,
+    replication_keys: Mapping[str, str],
+    streams: Sequence[Stream] = STREAMS,
+) -> None:
+    """Pass on the records that are not older than their bookmark in ``sync_state``, and advance it.
+
+    ``replication_keys`` names the time field to go by, for streams that should not use their usual one.
+    Each key has bookmarks of its own, so after a change of key a stream is read from its start. Records are
+    appended to ``increment_<stream>`` and counted in ``increment_counts``; those without the key go to the
+    quarantine. The state is written last, and becomes visible together with them.
+    """
+    keys = _replication_keys(replication_keys, streams)
+    sync_no = F.lit(number := warehouse.progress.get("sync_no", 0) + 1)
+    load = Load(pages, streams, need_stats=False)
+    mark = [*_STREAM_ACCOUNT, "replication_key"]
+
+    def of_record(expression: Callable[[Stream, str], str]) -> Column:
+        return F.expr(by_stream(streams, lambda stream: expression(stream, record_column(stream))))
+
+    def identity(stream: Stream, record: str) -> str:
+        return f"array({', '.join(f'string({record}.{key})' for key in stream.keys)})"
+
+    landed = load.rows.where("reason IS NULL").withColumns(
+        {
+            "identity": of_record(identity),
+            "replication_key": of_record(lambda stream, record: f"'{keys[stream]}'"),
+            "replicated": of_record(lambda stream, record: f"{record}.{keys[stream]}"),
+        }
+    )
+    saved = landed.selectExpr(*mark, "replicated AS bookmark").limit(0)
+    if "sync_state" in warehouse:
+        saved = warehouse.read("sync_state").select(*mark, "bookmark")
+    newest = latest_by_key(landed.drop("faults"), [*_STREAM_ACCOUNT, "identity"], PAGE_ORDER)
+    verdict = first_true({"undated": "replicated IS NULL", "skipped": "replicated < bookmark", "emitted": "true"})
+    judged = materialize(join_on(newest, saved, mark, "left").withColumn("reason", F.expr(verdict)))
+
+    counts = union_all([judged, saved]).groupBy(*mark)
+    counts = materialize(
+        counts.agg(
+            F.max("bookmark").alias("old_bookmark"),
+            F.max(F.greatest("bookmark", "replicated")).alias("new_bookmark"),
+            *(F.expr(f"count_if(reason = '{each}') AS {each}_rows") for each in ("emitted", "skipped", "undated")),
+        )
+    )
+
+    def emitted(stream: Stream) -> DataFrame:
+        own = judged.where(f"stream_name = '{stream.name}' AND reason = 'emitted'")
+        return own.select(sync_no.alias("sync_no"), *LINEAGE, f"{record_column(stream)}.*")
+
+    as_json = (F.to_json(record, LOSSLESS_JSON) for record in dict.fromkeys(map(record_column, streams)))
+    undated = judged.where("reason = 'undated'").withColumn("sent", F.coalesce("sent", *as_json))
+    warehouse.write(
+        *(append(f"increment_{stream.name}", emitted(stream)) for stream in streams),
+        append("increment_counts", counts.select(sync_no.alias("sync_no"), "*")),
+        append_quarantine(warehouse, load.quarantine(undated)),
+    )
+    warehouse.write(replace("sync_state", counts.selectExpr(*mark, "new_bookmark AS bookmark")))
+    warehouse.publish(sync_no=number)
+
+
+def sync_from_saved_state(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cuts: Sequence[str] = ("2025-12-25", "2026-01-01"),
+    replication_keys: Sequence[str] = ("ads=created_at",),
+) -> DataFrame:
+    """Work off the landed pages in successive incremental syncs, and count what each one passed on.
+
+    The pages are divided at the UTC dates ``cuts`` by their time of fetching. Each sync knows only the
+    state that the one before saved. ``replication_keys`` are written stream=field.
+    """
+    keys = dict(setting.split("=", 1) for setting in replication_keys)
+    pages, output_dir = Tables(spark, data_dir).pages(), Warehouse(spark, output_dir).root.path
+    turn = sum(((F.col("fetched_at") >= parse_date(cut)).cast("int") for cut in cuts), F.lit(0))
+    for number in range(len(cuts) + 1):
+        run_increment(pages.where(turn == number), Warehouse(spark, output_dir), keys)
+    return Warehouse(spark, output_dir).read("increment_counts")
 
 
 def incremental_list_requests(
@@ -126,6 +225,7 @@ def incremental_list_requests(
     data_dir: str,
     output_dir: str | None = None,
     base_url: str = DEFAULT_BASE_URL,
+    replication_key: str = "updated_at",
 ) -> DataFrame:
     """Plan list requests sorted by time of change, each with the bookmark to read on from.
 
@@ -133,7 +233,8 @@ def incremental_list_requests(
     finished run has read the stream, so all its records are new.
     """
     tables = Tables(spark, data_dir)
+    keys = _replication_keys({stream.name: replication_key for stream in ENTITY_STREAMS}, ENTITY_STREAMS)
     accounts = run_accounts(tables.runs()).select("account_id").distinct()
-    requests = list_requests(accounts, base_url, order_by="updated_at")
-    state = _state(tables, ENTITY_STREAMS).select(*_STREAM_ACCOUNT, "bookmark")
+    requests = list_requests(accounts, base_url, order_by=replication_key)
+    state = _state(tables, keys).select(*_STREAM_ACCOUNT, "bookmark")
     return save_table(requests.join(state, _STREAM_ACCOUNT, "left"), output_dir, "incremental_requests")

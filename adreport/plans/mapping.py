@@ -12,7 +12,7 @@ from adreport.functions.text import null_if_empty, squeeze_spaces
 from adreport.operators.hierarchy import look_up
 from adreport.operators.keys import LOG_ORDER, union_all
 from adreport.operators.stream_maps import read_stream_maps
-from adreport.plans.sync import RecordHook
+from adreport.plans.settings import RecordHook
 from adreport.sinks.stream_tables import stream_table
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize, scratch_scope
-from adreport.functions.metrics import check_metrics, only_metrics
+from adreport.functions.metrics import only_metrics
 from adreport.operators.catalog import Catalog
 from adreport.operators.keys import PAGE_ORDER, latest_by_key, stack_streams, union_all
 from adreport.operators.loading import Load, out_of_scope
 from adreport.operators.reports import is_one_day, report_day
-from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, check_runs, run_windows
-from adreport.operators.stream_maps import StreamMap
+from adreport.operators.runs import check_runs, run_windows
+from adreport.plans.settings import SyncSettings
 from adreport.sinks.stream_tables import replace_streams, stream_table
-from adreport.sinks.warehouse import Change, Warehouse, replace
+from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.pages import read_pages
 from adreport.sources.tables import Tables
 from adreport.streams import (
@@ -28,52 +27,18 @@ from adreport.streams import (
     ADS,
     CAMPAIGN_REPORT,
     CAMPAIGNS,
-    METRICS,
     STREAMS,
     Stream,
-    stream_named,
 )
 
 BUDGET_CATALOG = Path(__file__).parent / "config" / "budget_catalog.json"
 
-# Edits a stream's current records. To skip a record, it filters it out.
-RecordHook = Callable[[DataFrame], DataFrame]
 
-
-@dataclass(frozen=True)
-class SyncSettings:
-    """What a sync writes, and how strict it is.
-
-    A report record is always rejected if its entity is not in the parent stream. With ``runs``, the
-    table of sync runs, it must also be what its request asked for: of the right entity and type,
-    inside its run's window, and with stats, of which only ``metrics`` are kept.
-
-    ``hooks`` maps stream names to record hooks; a parent that a hook skips loses its report.
-    A stream that has ``stream_maps`` is written once for each of them. The quarantine and the
-    warnings keep what the source sent, so fields that a map hides can still appear there.
-    """
-
-    runs: DataFrame | None = None
-    catalog: Catalog = Catalog.of(*STREAMS)
-    default_window: DateWindow = DEFAULT_WINDOW
-    metrics: Sequence[str] = METRICS
-    hooks: Mapping[str, RecordHook] = field(default_factory=dict)
-    stream_maps: Sequence[StreamMap] = ()
-    page_format: str = "json"
-
-    def __post_init__(self):
-        check_metrics(self.metrics)
-        for name in self.hooks:
-            stream_named(name)
-
-    @property
-    def checks_requests(self) -> bool:
-        return self.runs is not None
-
-
-def _current(stream: Stream, records: DataFrame, settings: SyncSettings) -> DataFrame:
-    newest = latest_by_key(records, stream.keys, PAGE_ORDER)
-    return settings.hooks[stream.name](newest) if stream.name in settings.hooks else newest
+def _current(load: Load, stream: Stream, settings: SyncSettings) -> DataFrame:
+    records = load.records(stream, "parent_id") if stream.is_report else load.records(stream)
+    if stream.is_report and settings.checks_requests:
+        records = records.withColumn("stats", only_metrics(settings.metrics))
+    return latest_by_key(records, stream.keys, PAGE_ORDER)
 
 
 def _scope_verdicts(load: Load, settings: SyncSettings) -> DataFrame:
@@ -81,23 +46,14 @@ def _scope_verdicts(load: Load, settings: SyncSettings) -> DataFrame:
     windows = run_windows(settings.runs, settings.default_window) if settings.checks_requests else None
 
     def of_report(report: Stream) -> DataFrame:
-        parents = _current(report.parent, load.records(report.parent), settings)
-        return out_of_scope(load, report, parents, windows)
+        parents = load.records(report.parent)
+        if report.parent.name in settings.hooks:
+            parents = settings.hooked(report.parent, _current(load, report.parent, settings))
+        return out_of_scope(load, report, parents.select("id").distinct(), windows)
 
     return materialize(union_all(map(of_report, load.reports)))
 
 
-def _stream_changes(warehouse: Warehouse, load: Load, stream: Stream, settings: SyncSettings) -> list[Change]:
-    records = load.records(stream)
-    if stream.is_report and settings.checks_requests:
-        records = records.withColumn("stats", only_metrics(settings.metrics))
-    rows = settings.catalog.prune(_current(stream, records, settings), stream)
-    maps = [each for each in settings.stream_maps if each.stream == stream]
-    if not maps:
-        return [stream_table(warehouse, stream).replace(rows)]
-    return [stream_table(warehouse, stream, each.alias).replace(each.apply(rows)) for each in maps]
-
-
 def _period_warnings(load: Load, report: Stream) -> DataFrame:
     odd = load.records(report, "stream_name").where(~is_one_day())
     period = "to_json(struct(start_time, end_time)) AS sent"
@@ -122,18 +78,19 @@ def run_sync(
     warehouse = Warehouse(spark, output_dir)
     warnings = load.warnings(*(_period_warnings(load, report) for report in load.reports))
     changes = [
-        replace_streams(warehouse, "quarantine", load.quarantine(), load.streams),
-        replace_streams(warehouse, "warnings", warnings, load.streams),
+        replace_streams(warehouse, "quarantine", settings.redacted(load.quarantine()), load.streams),
+        replace_streams(warehouse, "warnings", settings.redacted(warnings), load.streams),
     ]
     if settings.checks_requests:
         checked = check_runs(settings.runs, settings.default_window)
         changes.append(replace("run_problems", checked.where("problem IS NOT NULL")))
     for stream in settings.catalog.streams:
-        changes += _stream_changes(warehouse, load, stream, settings)
+        for name, rows in settings.outputs(stream, _current(load, stream, settings)).items():
+            changes.append(stream_table(warehouse, stream, name).replace(rows))
     return warehouse.commit(*changes)
 
 
-def sync_summary(warehouse: Warehouse) -> DataFrame:
+def sync_summary(warehouse: Warehouse, streams: Sequence[Stream] = STREAMS) -> DataFrame:
     """Per stream table and account: its rows, its newest fetch and, for reports, its span of days."""
 
     def dated(stream: Stream) -> DataFrame:
@@ -141,7 +98,7 @@ def sync_summary(warehouse: Warehouse) -> DataFrame:
         return warehouse.read(stream.name).select("account_id", "fetched_at", day)
 
     return (
-        stack_streams([stream for stream in STREAMS if stream.name in warehouse], dated)
+        stack_streams([stream for stream in streams if stream.name in warehouse], dated)
         .groupBy("stream_name", "account_id")
         .agg(
             F.count("*").alias("row_count"),

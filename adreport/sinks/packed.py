@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adreport.functions.json_records import record_json
+from adreport.operators.loading import CONTEXT
 from adreport.streams import Stream
 
 
@@ -14,10 +15,11 @@ def pack(rows: DataFrame, stream: Stream) -> DataFrame:
 
     Packed tables of all streams have the same columns, and a new source field changes none of them.
     """
-    lineage = [column for column in rows.columns if column not in stream.fields]
+    lineage = [column for column in rows.columns if column in CONTEXT]
     period = [
         F.col(time) if stream.is_report else F.lit(None).cast("timestamp").alias(time)
         for time in ("start_time", "end_time")
     ]
     record_key = F.col(stream.keys[0]).alias("record_key")
-    return rows.select(*lineage, record_key, *period, record_json(stream).alias("data"))
+    data = record_json(stream, rows.drop(*CONTEXT).schema)
+    return rows.select(*lineage, record_key, *period, data.alias("data"))

@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from adreport.operators.requests import token_parameter
-from adreport.streams import CHAIN_KEY, PAGE_SCHEMA
+from adreport.streams import CHAIN_KEY, PAGE_SCHEMA, Stream
 from adreport.workers.api_client import ApiSettings, fetch_partition
 
 FETCHED_SCHEMA = StructType([*PAGE_SCHEMA, StructField("http_status", IntegerType())])
 
 
-def fetch(requests: DataFrame, api: ApiSettings, first_page_id: int) -> DataFrame:
-    """The pages of each request (chain key, ``url``, ``request_token``), from that token to the end.
-
-    A request that fails for good gives a page without a body. Every action on the result calls the
-    API again, so write it once and read what was written.
-    """
-    task = partial(
-        fetch_partition, settings=api, first_page_id=first_page_id, schema=to_arrow_schema(FETCHED_SCHEMA)
-    )
-    return (
-        requests.select(*CHAIN_KEY, "url", "request_token", token_parameter().alias("token_parameter"))
-        .repartition(api.connections, *CHAIN_KEY, "request_token")
-        .mapInArrow(task, FETCHED_SCHEMA)
-    )
+class PageSource(Protocol):
+    """What a fetch sends its requests to. It saves the pages after every ``requests_per_wave`` chains."""
+
+    base_url: str
+    token_member: str
+    requests_per_wave: int | None
+
+    def fetch(self, requests: DataFrame, streams: Sequence[Stream], first_page_id: int) -> DataFrame:
+        """The pages of each request (chain key, ``url``, ``request_token``), from that token to the end.
+
+        A request that fails for good gives a page without a body.
+        """
+
+
+class LiveApi:
+    """Calls the API from the executors. Every action on its pages calls it again, so write them once."""
+
+    def __init__(self, settings: ApiSettings, requests_per_wave: int = 10_000):
+        self._settings, self.requests_per_wave = settings, requests_per_wave
+        self.base_url, self.token_member = settings.base_url, settings.token_member
+
+    def fetch(self, requests: DataFrame, streams: Sequence[Stream], first_page_id: int) -> DataFrame:
+        schema = to_arrow_schema(FETCHED_SCHEMA)
+        task = partial(fetch_partition, settings=self._settings, first_page_id=first_page_id, schema=schema)
+        return (
+            requests.select(*CHAIN_KEY, "url", "request_token")
+            .withColumn("token_parameter", token_parameter(streams))
+            .repartition(self._settings.connections, *CHAIN_KEY, "request_token")
+            .mapInArrow(task, FETCHED_SCHEMA)
+        )

@@ -17,7 +17,7 @@ from adreport.operators.reports import current_metrics
 from adreport.session import prepare
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.pages import read_pages
-from adreport.streams import RUN_SCHEMA, Stream
+from adreport.streams import RESPONSE_SCHEMA, RUN_SCHEMA, Stream
 
 
 class Tables:
@@ -33,6 +33,10 @@ class Tables:
         """One row per sync run, with its settings as they were entered."""
         return self._read("sync_runs", RUN_SCHEMA)
 
+    def responses(self) -> DataFrame:
+        """One row per recorded answer of the API."""
+        return self._read("api_responses", RESPONSE_SCHEMA)
+
     def page_files(self) -> tuple[str, str]:
         """The path and the file format of the landed pages."""
         if "landed_pages.jsonl" in self._folder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql.types import (
@@ -206,6 +207,9 @@ PAGE_SCHEMA = _struct(
     fetched_at=TIME,
     body=TEXT,
 )
+RESPONSE_SCHEMA = _struct(
+    response_id=WHOLE, run_id=WHOLE, url=TEXT, responded_at=TIME, status_code=IntegerType(), body=TEXT
+)
 LOG_ENVELOPE = _struct(record_id=WHOLE, run_id=WHOLE, account_id=TEXT, fetched_at=TIME)
 
 REPORT_KEY = ("entity_id", "start_time", "end_time")
@@ -220,6 +224,7 @@ class Stream:
     ``path`` follows the account's address. ``container`` is the member of a response that holds
     the records, or None for the response itself. ``log_table`` is the append-only table of the
     records loaded so far. A report stream is requested once for each record of its ``parent``.
+    ``parameters`` are sent with each request, beside or in place of the standard ones.
     """
 
     name: str
@@ -229,15 +234,13 @@ class Stream:
     log_table: str
     parent: Stream | None = None
     entity_type: str | None = None
+    keys: tuple[str, ...] = ("id",)
+    parameters: tuple[tuple[str, str], ...] = ()
 
     @property
     def is_report(self) -> bool:
         return self.parent is not None
 
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return REPORT_KEY if self.is_report else ("id",)
-
     @property
     def fields(self) -> list[str]:
         return self.declared.fieldNames()
@@ -260,7 +263,7 @@ class Stream:
 
 def daily_report(name: str, log_table: str, parent: Stream, entity_type: str) -> Stream:
     """Declare the daily report of the records of ``parent``."""
-    return Stream(name, "/aggregate_reports", "rows", _REPORT_DAY, log_table, parent, entity_type)
+    return Stream(name, "/aggregate_reports", "rows", _REPORT_DAY, log_table, parent, entity_type, REPORT_KEY)
 
 
 AD_ACCOUNTS = Stream("ad_accounts", "", None, _ACCOUNT, "account_records")
@@ -277,8 +280,8 @@ REPORT_STREAMS = (AD_REPORT, CAMPAIGN_REPORT)
 STREAMS = ENTITY_STREAMS + REPORT_STREAMS
 
 
-def stream_named(name: str) -> Stream:
-    for stream in STREAMS:
+def stream_named(name: str, known: Sequence[Stream] = STREAMS) -> Stream:
+    for stream in known:
         if stream.name == name:
             return stream
-    raise ValueError(f"unknown stream {name!r}; choose from {[each.name for each in STREAMS]}")
+    raise ValueError(f"unknown stream {name!r}; choose from {[each.name for each in known]}")

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from adreport.definitions import definition, with_shared_views
-from adreport.streams import PAGE_SCHEMA, RUN_SCHEMA, STREAMS
+from adreport.streams import PAGE_SCHEMA, RESPONSE_SCHEMA, RUN_SCHEMA, STREAMS
 
 SCHEMAS = {
     "sync_runs": RUN_SCHEMA,
     "landed_pages": PAGE_SCHEMA,
+    "api_responses": RESPONSE_SCHEMA,
     **{stream.log_table: stream.log_schema for stream in STREAMS},
 }
 _ids = count(1)

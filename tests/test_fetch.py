@@ -10,7 +10,9 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 from pyspark import TaskContext
 
-from adreport.plans import fetch, paging, sync
+from adreport.plans import fetch, paging, requests, sync
+from adreport.sinks.warehouse import Warehouse
+from adreport.sources.api import LiveApi
 from adreport.streams import METRICS
 from adreport.workers import api_client
 from adreport.workers.api_client import ApiClient, ApiSettings, Response
@@ -128,7 +130,25 @@ def test_a_fetch_task_that_dies_lands_its_pages_once(spark, tmp_path):
         return answer(url, headers, form)
 
     write_rows(tmp_path / "sync_runs.parquet", "sync_runs", [run(1, ad_account_ids="a,b")])
-    pages = fetch.fetch_api_pages(spark, tmp_path, replace(API, transport=dying))
+    pages = fetch.fetch_api_pages(spark, tmp_path, LiveApi(replace(API, transport=dying)))
+    assert tuples(pages, "count(*)", "count(DISTINCT page_id)") == [(20, 20)]
+
+
+def test_a_fetch_that_dies_keeps_its_finished_waves(spark, tmp_path):
+    class DyingApi(LiveApi):
+        waves = 0
+
+        def fetch(self, *arguments):
+            self.waves += 1
+            if self.waves == 4:
+                raise MemoryError("made-up loss of the application")
+            return super().fetch(*arguments)
+
+    write_rows(tmp_path / "sync_runs.parquet", "sync_runs", [run(1, ad_account_ids="a,b")])
+    with pytest.raises(MemoryError):
+        fetch.fetch_api_pages(spark, tmp_path, DyingApi(made_up_api(), requests_per_wave=4), tmp_path)
+    assert 12 < spark.read.parquet(f"{tmp_path}/landed_pages.parquet").count() < 20
+    pages = fetch.fetch_api_pages(spark, tmp_path, LiveApi(made_up_api()), tmp_path)
     assert tuples(pages, "count(*)", "count(DISTINCT page_id)") == [(20, 20)]
 
 
@@ -136,19 +156,27 @@ def test_fetching_resumes_after_an_outage_and_its_pages_sync(spark, tmp_path):
     runs = [run(1, ad_account_ids="a, b,a"), run(2, start_date="junk"), run(3, ad_account_ids=None)]
     write_rows(tmp_path / "sync_runs.parquet", "sync_runs", runs)
 
-    fetch.fetch_api_pages(spark, tmp_path, made_up_api(failing_offset=1), tmp_path)
+    fetch.fetch_api_pages(spark, tmp_path, LiveApi(made_up_api(failing_offset=1)), tmp_path)
     broken = paging.broken_page_chains(spark, tmp_path)
-    assert tuples(broken, "stream_name", "account_id") == [("ads", "a"), ("ads", "b")]
-
-    pages = fetch.fetch_api_pages(spark, tmp_path, made_up_api(), tmp_path)
-    assert tuples(pages, "count(*)", "count(DISTINCT page_id)", "count(body)") == [(22, 22, 20)]
+    assert tuples(broken, "stream_name", "account_id") == [("ads", "a"), ("ads", "acct"), ("ads", "b")]
+    failed = Warehouse(spark, tmp_path).read("failed_requests")
+    assert tuples(failed, "request_token", "http_status") == [("1", 503)] * 3
+
+    pages = fetch.fetch_api_pages(spark, tmp_path, LiveApi(made_up_api()), tmp_path)
+    assert tuples(pages, "count(*)", "count(DISTINCT page_id)", "count(body)") == [(29, 29, 26)]
+    assert Warehouse(spark, tmp_path).read("failed_requests").isEmpty()
+    # The run with a bad date gets its lists, but no reports.
+    chain = ("run_id", "stream_name", "account_id")
+    first_lists = pages.where("parent_id IS NULL AND request_token IS NULL")
+    assert tuples(first_lists, *chain) == tuples(requests.list_request_manifest(spark, tmp_path), *chain)
+    assert pages.where("run_id = 2 AND parent_id IS NOT NULL").isEmpty()
     assert paging.broken_page_chains(spark, tmp_path).isEmpty()
-    assert paging.missing_requests(spark, tmp_path).isEmpty()
-    # Both accounts also list the ad with the empty id, which is one more ad but gets no report.
+    assert paging.missing_requests(spark, tmp_path).where("run_id = 1").isEmpty()
+    # All accounts also list the ad with the empty id, which is one more ad but gets no report.
     assert tuples(sync.full_sync(spark, tmp_path).groupBy("stream_name").sum("row_count"), "*") == [
-        ("ad_accounts", 2),
-        ("ads", 7),
+        ("ad_accounts", 3),
+        ("ads", 10),
         ("ads_daily_report", 6),
         ("campaign_daily_report", 2),
-        ("campaigns", 2),
+        ("campaigns", 3),
     ]
