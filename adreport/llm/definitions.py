@@ -34,10 +34,11 @@ WITH texts AS (
            [line FOR line IN string_split(coalesce(text, ''), chr(10))
                  IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-           unnest([words[n:n + 2] FOR n IN range(1, len(words) - 1)]) AS three
-    FROM texts
+    SELECT doc_id, start, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS three
+    FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY start) QUALIFY three IS NOT NULL
 ), covered AS (
     SELECT doc_id, unnest([start, start + 1, start + 2]) AS place
     FROM (SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1)
