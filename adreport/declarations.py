@@ -1,7 +1,7 @@
 """Adding streams by declaration. A file lists them as JSON objects::
 
-    [{"name": "ad_set_daily_report", "like": "ads_daily_report", "parent": "ad_sets", "entity_type": "AD_SET"},
-     {"name": "audiences", "path": "/audiences", "container": "audiences", "schema": "id STRING, size BIGINT"}]
+    [{"name": "ad_set_days", "like": "ads_daily_report", "parent": "ad_sets", "entity_type": "AD_SET"},
+     {"name": "assets", "path": "/assets", "container": "items", "schema": "id STRING, size BIGINT"}]
 
 ``like`` takes whatever is not given from another stream. ``schema`` is Spark DDL made of STRING, BIGINT,
 TIMESTAMP, DECIMAL(38,18), STRUCT and ARRAY. ``keys`` lists the fields that identify a record, and

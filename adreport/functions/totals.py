@@ -27,8 +27,9 @@ ZERO = of("0")
 
 
 def of_amounts(amount: str, over: str = "") -> str:
-    """The aggregate of amounts, or with an ``OVER`` clause the window function. Of none, its parts are null."""
-    return _carried(f"sum(CAST(floor({amount}) AS {_WHOLE})) {over}", f"sum({amount} - floor({amount})) {over}")
+    """An aggregate, or with an ``OVER`` clause a window function. Of no amounts, its parts are null."""
+    whole, fraction = f"CAST(floor({amount}) AS {_WHOLE})", f"{amount} - floor({amount})"
+    return _carried(f"sum({whole}) {over}", f"sum({fraction}) {over}")
 
 
 def of_totals(total: str, over: str = "") -> str:

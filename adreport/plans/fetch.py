@@ -53,7 +53,9 @@ def _land(requests: DataFrame, streams: Sequence[Stream], api: PageSource, pages
     landed = read_pages(requests.sparkSession, pages_dir, "parquet")
     last_page_id, earlier_pages = landed.agg(F.max("page_id"), F.count_if(in_streams(streams))).first()
     if earlier_pages:
-        earlier = join_on(landed.where(in_streams(streams)), requests.select("run_id").distinct(), ["run_id"], "semi")
+        earlier = join_on(
+            landed.where(in_streams(streams)), requests.select("run_id").distinct(), ["run_id"], "semi"
+        )
         requests = _outstanding(requests, page_links(earlier, token_member=api.token_member, streams=streams))
     else:
         requests = requests.withColumn("token", F.lit(None).cast("string"))
@@ -73,7 +75,9 @@ def _report_urls(parents: DataFrame, runs: DataFrame, report: Stream, base_url:
         parameter_hook=lambda standard: {**standard, **dict(report.parameters)},
     )
     requests = requests.withColumns({"stream_name": F.lit(report.name), "parent_id": F.col("entity_id")})
-    return requests.select(*CHAIN_KEY, F.concat_ws("?", endpoint(base_url, [report]), "query_string").alias("url"))
+    return requests.select(
+        *CHAIN_KEY, F.concat_ws("?", endpoint(base_url, [report]), "query_string").alias("url")
+    )
 
 
 @scratch_scope()
@@ -108,7 +112,9 @@ def failed_requests(spark: SparkSession, pages_dir: str) -> DataFrame:
     return last.where("NOT succeeded").select(*request, "fetched_at", "http_status")
 
 
-def _fetch_into(warehouse: Warehouse, tables: Tables, api: PageSource | None, streams: Sequence[Stream]) -> str:
+def _fetch_into(
+    warehouse: Warehouse, tables: Tables, api: PageSource | None, streams: Sequence[Stream]
+) -> str:
     pages_dir = f"{warehouse.root.path}/landed_pages.parquet"
     fetch_runs(tables.runs(), api or RecordedApi(tables.responses(), tables.runs()), pages_dir, streams)
     warehouse.commit(replace("failed_requests", failed_requests(tables.spark, pages_dir)))
@@ -135,7 +141,8 @@ def sync_declared_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, streams_file: str | Path = AD_SET_REPORT
 ) -> DataFrame:
     """Fetch the last stream that a file declares from the recorded responses, load it, and return it."""
-    known, tables, warehouse = read_declarations(streams_file), Tables(spark, data_dir), Warehouse(spark, output_dir)
+    known = read_declarations(streams_file)
+    tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     stream = known[-1]
     catalog = Catalog.of(stream, known=known)
     pages_dir = _fetch_into(warehouse, tables, None, catalog.streams_to_read)

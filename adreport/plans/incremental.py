@@ -173,7 +173,9 @@ def run_increment(
     if "sync_state" in warehouse:
         saved = warehouse.read("sync_state").select(*mark, "bookmark")
     newest = latest_by_key(landed.drop("faults"), [*_STREAM_ACCOUNT, "identity"], PAGE_ORDER)
-    verdict = first_true({"undated": "replicated IS NULL", "skipped": "replicated < bookmark", "emitted": "true"})
+    verdict = first_true(
+        {"undated": "replicated IS NULL", "skipped": "replicated < bookmark", "emitted": "true"}
+    )
     judged = materialize(join_on(newest, saved, mark, "left").withColumn("reason", F.expr(verdict)))
 
     counts = union_all([judged, saved]).groupBy(*mark)
@@ -181,7 +183,10 @@ def run_increment(
         counts.agg(
             F.max("bookmark").alias("old_bookmark"),
             F.max(F.greatest("bookmark", "replicated")).alias("new_bookmark"),
-            *(F.expr(f"count_if(reason = '{each}') AS {each}_rows") for each in ("emitted", "skipped", "undated")),
+            *(
+                F.expr(f"count_if(reason = '{each}') AS {each}_rows")
+                for each in ("emitted", "skipped", "undated")
+            ),
         )
     )
 

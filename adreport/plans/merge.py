@@ -88,7 +88,9 @@ def compact_report_history(spark: SparkSession, data_dir: str, output_dir: str |
     tables, warehouse = Tables(spark, data_dir), Warehouse(spark, output_dir)
     unkeyed = stack_streams(REPORT_STREAMS, lambda each: tables.log(each).where(~has_key(each)))
     compacted = {
-        each: stream_table(warehouse, each, f"compacted_{each.log_table}", LOG_ORDER) for each in REPORT_STREAMS
+        each: stream_table(
+            warehouse, each, f"compacted_{each.log_table}", LOG_ORDER
+        ) for each in REPORT_STREAMS
     }
     warehouse.commit(
         *(table.replace(compact(tables.log(stream), stream)) for stream, table in compacted.items()),

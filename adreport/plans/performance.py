@@ -96,7 +96,9 @@ def spend_anomalies(
         .selectExpr("*", f"sort_array(collect_list(spend) {lookback}) AS history")
         .selectExpr("*", "size(history) AS history_days", f"{totals.times(2, 'spend')} AS twice_spend")
         .where(F.col("history_days") >= min_days)
-        .selectExpr("*", f"{doubled} AS twice_history", computed_once(_twice_median("history"), "twice_median"))
+        .selectExpr(
+            "*", f"{doubled} AS twice_history", computed_once(_twice_median("history"), "twice_median")
+        )
         .selectExpr("*", computed_once(distances, "twice_distances"))
         .selectExpr("*", computed_once(_twice_median("twice_distances"), "four_deviations"))
         .selectExpr("*", computed_once(totals.distance("twice_spend", "twice_median"), "twice_distance"))

@@ -45,7 +45,9 @@ def _in_reach(table: GrowingTable, refreshes: DataFrame) -> list[str]:
     """In each refreshed bucket, the stored months from its earliest window's start to its latest's end."""
     bounds = F.expr("string(trunc(min(window_start), 'month'))"), F.expr("string(max(window_end))")
     spans = table.layout.placed(refreshes.withColumn("start_time", F.col("window_start"))).groupBy("bucket")
-    reach = {f"bucket={n}": (f"month={first}", f"month={end}") for n, first, end in spans.agg(*bounds).collect()}
+    reach = {
+        f"bucket={n}": (f"month={first}", f"month={end}") for n, first, end in spans.agg(*bounds).collect()
+    }
 
     def is_reached(partition: str) -> bool:
         month, _, bucket = partition.partition("/")

@@ -118,7 +118,9 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     ad_count = F.count_distinct("entity_id").alias("ad_count")
     daily_counts = ad_days.groupBy(*groups).agg(F.lit("day").alias("level"), ad_count)
     upper_levels = {name: columns for name, columns in levels.items() if name != "day"}
-    upper_counts = reports.at_levels(ad_days.select(*groups[:3], "entity_id").distinct(), upper_levels, ad_count)
+    upper_counts = reports.at_levels(
+        ad_days.select(*groups[:3], "entity_id").distinct(), upper_levels, ad_count
+    )
     return join_on(sums, union_all([daily_counts, upper_counts]), ["level", *groups]).select(
         "level", *groups, "report_rows", "ad_count", *totals.rounded(*figures)
     )

@@ -45,7 +45,9 @@ def write_logs(warehouse: Warehouse, pages: DataFrame) -> None:
 
     def log_rows(stream: Stream) -> DataFrame:
         records = load.records(stream, "parent_id").join(starts, "page_id")
-        return records.selectExpr("*", "first_id + position AS record_id").select(*stream.log_schema.names, *ELEMENT)
+        return records.selectExpr("*", "first_id + position AS record_id").select(
+            *stream.log_schema.names, *ELEMENT
+        )
 
     warehouse.write(
         *(append(stream.log_table, log_rows(stream)) for stream in STREAMS),
@@ -104,7 +106,9 @@ class ResumableLoad:
         write_logs(self.warehouse, pages)
 
     def mark_done(self, batch: str) -> None:
-        self.warehouse.commit(append("logged_batches", self.warehouse.spark.sql("SELECT ? AS batch", [batch])))
+        self.warehouse.commit(
+            append("logged_batches", self.warehouse.spark.sql("SELECT ? AS batch", [batch]))
+        )
 
 
 def load_pending_batches(

@@ -37,8 +37,12 @@ class Layout:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that the rows belong in."""
-        steps = (f"'{name}=' || nvl(string({name}), '__HIVE_DEFAULT_PARTITION__')" for name in self.partition_by)
-        return {name for (name,) in self.placed(rows).selectExpr(" || '/' || ".join(steps)).distinct().collect()}
+        steps = (
+            f"'{name}=' || nvl(string({name}), '__HIVE_DEFAULT_PARTITION__')" for name in self.partition_by
+        )
+        return {
+            name for (name,) in self.placed(rows).selectExpr(" || '/' || ".join(steps)).distinct().collect()
+        }
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         if not self.keys:

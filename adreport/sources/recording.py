@@ -39,17 +39,23 @@ class RecordedApi:
     token_member = TOKEN_MEMBER
     requests_per_wave = None
 
-    def __init__(self, responses: DataFrame, runs: DataFrame, base_url: str = DEFAULT_BASE_URL, attempts: int = 5):
+    def __init__(
+        self, responses: DataFrame, runs: DataFrame, base_url: str = DEFAULT_BASE_URL, attempts: int = 5
+    ):
         self._responses, self._runs, self.base_url, self._attempts = responses, runs, base_url, attempts
 
     def _answers(self, requests: DataFrame, streams: Sequence[Stream]) -> DataFrame:
         """The responses to the requests' chains, each with the ``token`` of its URL, still encoded."""
-        onward = F.concat("url", F.expr("IF(contains(url, '?'), '&', '?')"), token_parameter(streams), F.lit("="))
+        onward = F.concat(
+            "url", F.expr("IF(contains(url, '?'), '&', '?')"), token_parameter(streams), F.lit("=")
+        )
         stems = requests.withColumn("onward", onward).selectExpr(
             *CHAIN_KEY, "stack(2, url, false, onward, true) AS (stem, has_token)"
         )
         token = F.regexp_substr("url", F.lit(_TOKEN_VALUE))
-        parts = {"stem": F.regexp_replace("url", _TOKEN_VALUE, ""), "token": token, "has_token": token.isNotNull()}
+        parts = {
+            "stem": F.regexp_replace("url", _TOKEN_VALUE, ""), "token": token, "has_token": token.isNotNull()
+        }
         return join_on(self._responses.withColumns(parts), stems.distinct(), ["run_id", "stem", "has_token"])
 
     def fetch(self, requests: DataFrame, streams: Sequence[Stream], first_page_id: int) -> DataFrame:
@@ -65,7 +71,9 @@ class RecordedApi:
         pages = materialize(skim_pages(outcomes, streams=streams).select(*outcomes.columns, "next_token"))
 
         request = [*CHAIN_KEY, "token"]
-        starts = requests.select(*CHAIN_KEY, form_encode("request_token").alias("token"), F.lit(0).alias("step"))
+        starts = requests.select(
+            *CHAIN_KEY, form_encode("request_token").alias("token"), F.lit(0).alias("step")
+        )
         links = join_on(pages.drop("body"), starts, request, "left").select(
             *CHAIN_KEY,
             "fetched_at",

@@ -38,7 +38,9 @@ def _update_health(pages: DataFrame, warehouse: Warehouse) -> None:
         "record_count": F.col("record_count"),
         "body_bytes": F.octet_length("body"),
     }
-    hourly = skim_pages(spread(pages)).withColumns({"hour_start": F.date_trunc("hour", "fetched_at"), **per_page})
+    hourly = skim_pages(spread(pages)).withColumns(
+        {"hour_start": F.date_trunc("hour", "fetched_at"), **per_page}
+    )
     measured = materialize(hourly.select("run_id", "page_id", *_HOUR, *per_page))
     ledger = GrowingTable(warehouse, "counted_pages", BY_RUN)
     new = join_on(measured.distinct(), ledger.related(measured, ["page_id"]), ["page_id"], "anti")
@@ -47,7 +49,9 @@ def _update_health(pages: DataFrame, warehouse: Warehouse) -> None:
     deliveries = measured.select(*_HOUR, F.lit(1).alias("deliveries"))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("deliveries", *per_page))
     hours = union_all([new, deliveries, health.related(deliveries, _HOUR)]).groupBy(*_HOUR).agg(*sums)
-    warehouse.write(ledger.merge(new.select("run_id", "page_id")), health.merge(with_commit_no(hours, warehouse)))
+    warehouse.write(
+        ledger.merge(new.select("run_id", "page_id")), health.merge(with_commit_no(hours, warehouse))
+    )
 
 
 def monitor_landing(pages: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:

@@ -30,7 +30,9 @@ _TOTALED = ("impressions", "clicks", "spend", "revenue")
 _ACCOUNT_DAY = ["account_id", "day"]
 _ALERT = ["ad_set_id", "threshold_percent"]
 
-_ACCOUNT_DAYS = Layout({"month": "trunc(day, 'month')"}, ["account_id"], keys=_ACCOUNT_DAY, order=["commit_no"])
+_ACCOUNT_DAYS = Layout(
+    {"month": "trunc(day, 'month')"}, ["account_id"], keys=_ACCOUNT_DAY, order=["commit_no"]
+)
 # An alert needs all days of an ad set's ads, so these are found by ad and not by month.
 _DAYS_BY_AD = Layout(hashed=["entity_id"], buckets=16, keys=REPORT_KEY, order=LOG_ORDER)
 _ALERTS = Layout(hashed=["ad_set_id"], keys=_ALERT, order=["commit_no"])
@@ -94,7 +96,8 @@ def _update_alerts(batch: DataFrame, warehouse: Warehouse, ads: DataFrame, perce
     after = materialize(reached_thresholds(spent, percents)).withColumn("stands", F.lit(True))
 
     alerts = GrowingTable(warehouse, "budget_alerts", _ALERTS)
-    before = union_all([after.limit(0), alerts.related(affected.select("ad_set_id"), ["ad_set_id"])]).where("stands")
+    stored = alerts.related(affected.select("ad_set_id"), ["ad_set_id"])
+    before = union_all([after.limit(0), stored]).where("stands")
     withdrawn = join_on(before, after, _ALERT, "anti").withColumn("stands", F.lit(False))
     events = union_all([join_on(after, before, _ALERT, "anti"), withdrawn])
     events = events.withColumn("event", F.expr("IF(stands, 'raised', 'withdrawn')")).drop("stands")

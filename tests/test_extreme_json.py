@@ -20,7 +20,9 @@ MARKED = [
 def test_a_tiny_number_rounds_to_zero_and_spares_its_page(spark, tmp_path):
     numbers = ["5", "1e-1000002", "-7E-99999999999999999999999", "0." + "0" * 1200 + "1", "1" * 1200]
     stats = ",".join(f'{{"field_value": {number}}}' for number in numbers)
-    data = write_tables(tmp_path, landed_pages=[page("ads_daily_report", f'{{"rows": {{"stats": [{stats}]}}}}')])
+    data = write_tables(
+        tmp_path, landed_pages=[page("ads_daily_report", f'{{"rows": {{"stats": [{stats}]}}}}')]
+    )
     values = tuples(page_quality.exact_metric_values(spark, data), "entry_no", "field_value", "value_state")
     assert [row[1:] for row in values] == [(5, "exact"), *[(0, "rounded")] * 3, (None, "overflow")]
 
@@ -48,7 +50,9 @@ def test_nothing_that_is_sent_passes_for_a_boxed_number(spark, tmp_path, escaped
     pages = [page(name, json.dumps({name: sent}, ensure_ascii=escaped)) for name, sent in bodies.items()]
     data = write_tables(tmp_path, landed_pages=pages)
     shown = ("page_id", "position", "json_kind", "member_count", "element_json")
-    elements = [(*row[2:4], json.loads(row[4])) for row in tuples(exports.extract_page_records(spark, data), *shown)]
+    elements = [
+        (*row[2:4], json.loads(row[4])) for row in tuples(exports.extract_page_records(spark, data), *shown)
+    ]
     assert elements == [("object", len(each), each) for each in MARKED + ad_sets]
     loaded = tuples(sync.sync_ad_sets(spark, data), "id", "targets.geo_targets")
     assert [brute_force.parse(text) for _, text in loaded] == MARKED

@@ -79,7 +79,8 @@ def test_a_merge_writes_only_its_own_rows_until_a_compaction(spark, tmp_path, ou
 
     unused = tuple(folder for (folder,) in tuples(compact_warehouse(spark, output_dir), "*"))
     compacted = Warehouse(spark, output_dir)
-    assert [folder.split("/")[-2] for folder in after if not folder.startswith(unused)] == ["month=2025-01-01"]
+    still_used = [folder.split("/")[-2] for folder in after if not folder.startswith(unused)]
+    assert still_used == ["month=2025-01-01"]
     assert not any(folder.startswith(unused) for folder in compacted.folders(AD_REPORT.name))
     expected = rows_of(Warehouse(spark, output_dir, 2).read(AD_REPORT.name).drop("bucket"))
     assert_same_rows(compacted.versions(AD_REPORT.name).drop("bucket"), expected)
@@ -95,7 +96,9 @@ def test_a_merge_follows_a_key_to_another_account(spark, settings, tmp_path):
     settings({BUCKETS: 1000})
     stored = [logged(id="moves", account_id="old"), logged(id="stays", account_id="other")]
     landed = [page("ads", {"ads": {"id": "moves"}}, account_id="new")]
-    merged = merge.upsert_landed_entities(spark, write_tables(tmp_path, ad_records=stored, landed_pages=landed))
+    merged = merge.upsert_landed_entities(
+        spark, write_tables(tmp_path, ad_records=stored, landed_pages=landed)
+    )
     assert tuples(merged, "id", "account_id") == [("moves", "new"), ("stays", "other")]
 
 
@@ -153,7 +156,9 @@ def test_a_window_refresh_empties_a_withdrawn_month_and_spares_other_accounts(sp
         ("d1", at("2025-03-16")),
         ("d2", at("2025-03-15")),
     ]
-    first, last = (Warehouse(spark, output_dir, each).folders("refreshed_ads_daily_report") for each in (1, 3))
+    first, last = (
+        Warehouse(spark, output_dir, each).folders("refreshed_ads_daily_report") for each in (1, 3)
+    )
     spared = [spark.read.parquet(folder).first() for folder in set(first) & set(last)]
     assert sorted((row.entity_id, row.start_time.month) for row in spared) == [("d1", 1), ("d2", 3)]
 

@@ -19,7 +19,9 @@ from tests.support.tables import assert_same_rows, at, query, read_table, run, t
 def walked_pages(data_dir, lists, reports):
     """Send one request after another. ``reports`` has (stream to read the pages as, parent, entity type)."""
     responses = {row["response_id"]: row for row in read_table(data_dir, "api_responses")}
-    answers = brute_force.grouped(map(responses.get, sorted(responses)), lambda row: (row["run_id"], row["url"]))
+    answers = brute_force.grouped(
+        map(responses.get, sorted(responses)), lambda row: (row["run_id"], row["url"])
+    )
     windows = {row["run_id"]: row for row in query(data_dir, "FROM run_windows")}
 
     def walk(run_id, stream, account, parent, parameters):
@@ -27,7 +29,8 @@ def walked_pages(data_dir, lists, reports):
         for page_no in count():
             sent.add(token)
             sought = urlencode(parameters + [(stream.token_parameter, token)] * bool(token))
-            taken = answers[run_id, f"{DEFAULT_BASE_URL}/{account}{stream.path}{'?' * bool(sought)}{sought}"][:5]
+            url = f"{DEFAULT_BASE_URL}/{account}{stream.path}{'?' * bool(sought)}{sought}"
+            taken = answers[run_id, url][:5]
             final = [row for row in taken if (row["status_code"] or 500) < 500 and row["status_code"] != 429]
             if not final or final[0]["status_code"] != 200:
                 return
@@ -42,7 +45,9 @@ def walked_pages(data_dir, lists, reports):
             yield from listed
             for stream, parent, kind in reports if (window := windows.get(each["run_id"])) else ():
                 ids = {record.key[0] for page in listed if page.stream == parent for record in page.records}
-                period = [(f"report_{end}", f"{window[f'window_{end}']}T00:00:00Z") for end in ("start", "end")]
+                period = [
+                    (f"report_{end}", f"{window[f'window_{end}']}T00:00:00Z") for end in ("start", "end")
+                ]
                 common = [("entity_ids_type", kind), ("entity_type", kind), *period, ("granularity", "DAY")]
                 for entity in ids - {None, ""}:
                     parameters = [*common, ("entity_ids", entity), *(("fields", name) for name in METRICS)]
@@ -78,7 +83,9 @@ def test_a_declared_report_is_fetched_and_loaded(spark, sample_dir):
 
 
 def test_a_declared_list_resumes_and_syncs_from_the_command_line(spark, tmp_path, output_dir):
-    declaration = {"name": "lists", "schema": "code STRING, size BIGINT", "keys": ["code"], "parameters": {"n": "2"}}
+    declaration = {
+        "name": "lists", "schema": "code STRING, size BIGINT", "keys": ["code"], "parameters": {"n": "2"}
+    }
     (tmp_path / "streams.json").write_text(json.dumps([declaration]))
     bodies = {
         "": {"lists": [{"code": "a", "size": 1}], "next_page": "p 2"},
@@ -87,7 +94,12 @@ def test_a_declared_list_resumes_and_syncs_from_the_command_line(spark, tmp_path
     }
     envelope = {"run_id": 1, "responded_at": at("2025-06-01"), "status_code": 200}
     responses = [
-        {"response_id": n, "url": f"{DEFAULT_BASE_URL}/acct/lists?n=2{token}", "body": json.dumps(body), **envelope}
+        {
+            "response_id": n,
+            "url": f"{DEFAULT_BASE_URL}/acct/lists?n=2{token}",
+            "body": json.dumps(body),
+            **envelope,
+        }
         for n, (token, body) in enumerate(bodies.items())
     ]
     options = ["--data-dir", str(tmp_path), "--streams", str(tmp_path / "streams.json"), "--output-dir"]

@@ -37,7 +37,9 @@ def test_both_sinks_get_the_records_as_the_settings_leave_them(spark, data_dir):
         expected += [row | {"sink": sink} for sink in ("json_lines", "packed")]
     rows = rows_of(exports.sync_configured_export(spark, data_dir))
     for row in rows:
-        row["data"] = [entry and entry["field_value"] for entry in brute_force.parse(row["data"]).get("stats", [])]
+        row["data"] = [
+            entry and entry["field_value"] for entry in brute_force.parse(row["data"]).get("stats", [])
+        ]
     assert_same_rows(rows, expected)
 
 
@@ -69,10 +71,13 @@ def test_successive_syncs_start_from_the_saved_state(spark, data_dir, output_dir
     )
     expected, bookmarks = [], {}
     for turn in range(3):
-        newest = [each for key, records in turns.items() if key[0] == turn for each in brute_force.latest(records)]
+        newest = [
+            each for key, records in turns.items() if key[0] == turn for each in brute_force.latest(records)
+        ]
         groups = brute_force.grouped(newest, lambda record: (record.page.stream, record.page.account_id))
         for stream, account_id in {*groups, *bookmarks}:
-            key, old = "created_at" if stream == ADS else stream.bookmark_field, bookmarks.get((stream, account_id))
+            key = "created_at" if stream == ADS else stream.bookmark_field
+            old = bookmarks.get((stream, account_id))
             times = [record.fields[key] for record in groups[stream, account_id]]
             emitted = [time for time in times if time and (old is None or time >= old)]
             bookmarks[stream, account_id] = max(emitted, default=old)
@@ -98,7 +103,9 @@ def test_successive_syncs_start_from_the_saved_state(spark, data_dir, output_dir
 def test_a_rebuilt_state_is_read_back_for_its_own_key_only(spark, tmp_path, output_dir):
     ads = [{"id": day, "created_at": day, "updated_at": day} for day in ("2025-02-01", "2025-04-01")]
     stored = [logged(id="d1", updated_at=at("2025-03-01"))]
-    data = write_tables(tmp_path, sync_runs=[run()], ad_records=stored, landed_pages=[page("ads", {"ads": ads})])
+    data = write_tables(
+        tmp_path, sync_runs=[run()], ad_records=stored, landed_pages=[page("ads", {"ads": ads})]
+    )
     incremental.state_bookmarks(spark, data, output_dir)
     for key in ("updated_at", "created_at"):
         incremental.sync_from_saved_state(spark, data, output_dir, (), [f"ads={key}"])
