@@ -6,9 +6,10 @@ listing their pairs, because only links between groups that are still apart can
 1. Each set is compared with the one bucket leader that it meets most often. That settles groups of near
    copies of any size in linear time.
 2. In buckets that still hold several groups, a count of the shingles that a set shares with any other
-   group bounds all its overlaps. That removes texts which only have a passage in common. The rest are
-   compared with their bucket's most promising member.
-3. What is still open after that is compared across groups, in tiles of bounded size.
+   group bounds all its overlaps. That removes texts which only have a passage in common.
+3. The buckets left are pooled by their largest group. The sets outside that group are compared with one
+   slice of the pool, which for most pools is all of it.
+4. Only sets that are still apart after that meet the other slices, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -16,16 +17,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
 from adreport.llm.frames import broadcast_if_small, one_row_per_id, text_rows
-from adreport.llm.kernels.shingles import PartEnum, profile_rows, set_rows, signature_rows
+from adreport.llm.kernels.shingles import PartEnum, link_groups, profile_rows, set_rows, signature_rows
 from adreport.operators.graphs import connected_components
 from adreport.operators.keys import join_on
 
-_TILE_MEMBERS = 512
+# A slice holds about this many sets or shingles at most.
+_SLICE_SETS = 4096
+_SLICE_SHINGLES = 2_000_000
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -72,7 +76,7 @@ def _candidates(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Linker:
-    """Finds links among ``sets``. ``groups`` always means one row per set: ``node`` and ``component``."""
+    """Finds links among ``sets``. A member is a set's ``node`` in a ``bucket``, with its ``component``."""
 
     sets: DataFrame
     percent: int
@@ -80,22 +84,12 @@ class _Linker:
     def suffices(self, overlap: Column, total_size: Column) -> Column:
         return overlap.cast("long") * (100 + self.percent) >= total_size.cast("long") * self.percent
 
-    def merge(self, groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Compare the sets of each ``node`` and ``other``, and unite the groups of those that link."""
-        sets = self.sets.join(groups, "node")
-        others = sets.selectExpr("node AS other", "shingles AS other_shingles", "component AS neighbor")
+    def pair_links(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs of ``node`` and ``other`` whose sets link."""
+        others = self.sets.toDF("other", "other_shingles")
         overlap = F.size(F.array_intersect("shingles", "other_shingles"))
-        links = materialize(
-            pairs.join(sets, "node")
-            .join(others, "other")
-            .where(self.suffices(overlap, F.size("shingles") + F.size("other_shingles")))
-            .select("component", "neighbor")
-        )
-        if links.isEmpty():
-            return groups
-        moves = connected_components(links).toDF("component", "united")
-        united = groups.join(moves, "component", "left")
-        return materialize(united.select("node", F.coalesce("united", "component").alias("component")))
+        linked = self.suffices(overlap, F.size("shingles") + F.size("other_shingles"))
+        return pairs.join(self.sets, "node").join(others, "other").where(linked).select("node", "other")
 
     def with_bounds(self, members: DataFrame) -> DataFrame:
         """Add each member's ``size`` and ``common``, its number of shingles that another group has too."""
@@ -106,48 +100,62 @@ class _Linker:
         return members.join(common.groupBy("node", "size").agg(F.count("*").alias("common")), "node")
 
     def hopeful(self, members: DataFrame) -> DataFrame:
-        """The members that the bounds leave a partner, with their bucket's most promising as ``other``.
+        """The members that the bounds leave a partner in their bucket.
 
         A link needs ``common * (100 + percent) >= (size + other size) * percent`` from both ends. The
-        sum of the two conditions says that the two slacks add up to zero or more.
+        sum of the two conditions says that the two ends' ``slack`` adds up to zero or more.
         """
         slack = F.col("common") * (100 + self.percent) - F.col("size").cast("long") * 2 * self.percent
-        best = _in_several_groups(
-            members,
-            "bucket",
-            F.min("size").alias("least_size"),
-            F.max(slack).alias("most_slack"),
-            F.max_by("node", F.struct(slack, "node")).alias("other"),
-        )
-        fits = self.suffices(F.col("common"), F.col("size") + F.col("least_size"))
-        left = join_on(members, best, ["bucket"]).where(fits & (slack + F.col("most_slack") >= 0))
-        return materialize(left.select("bucket", "node", "component", "size", "common", "other"))
+        members = members.withColumn("slack", slack)
+        best = _in_several_groups(members, "bucket", F.min("size").alias("least"), F.max("slack").alias("most"))
+        fits = self.suffices(F.col("common"), F.col("size") + F.col("least"))
+        left = join_on(members, best, ["bucket"]).where(fits).where("slack + most >= 0")
+        return materialize(left.drop("least", "most"))
+
+    def tile_links(self, pools: DataFrame, every_slice: bool) -> DataFrame:
+        """Links between groups, from the sets outside each pool's own group to its first or every slice."""
+        sets = pools.join(self.sets, "node")
+        row, column = (F.pmod(F.xxhash64("node"), F.col(count)) for count in ("n_rows", "n_columns"))
+        column = F.when(F.col("node") == F.col("best"), 0).otherwise(column)
+        wanted = F.sequence(F.lit(0), (F.col("n_columns") - 1) * int(every_slice))
+        asking = sets.where("component != pool").withColumns({"row": row, "column": F.explode(wanted)})
+        offered = sets.withColumn("column", column).where(F.lit(every_slice) | (F.col("column") == 0))
+        offered = offered.withColumn("row", F.expr("explode(sequence(0, n_rows - 1))"))
+        tile, percent = ["pool", "row", "column"], self.percent
+
+        def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+            return link_groups(left, right, percent)
+
+        # Each side gets columns of its own, since Spark cannot tell apart those of a common source.
+        columns = [f"{name} AS {name}" for name in (*tile, "component", "shingles")]
+        asking, offered = (side.selectExpr(*columns).groupBy(*tile) for side in (asking, offered))
+        return asking.cogroup(offered).applyInArrow(compare, "node long, other long")
+
+
+def _pools(members: DataFrame) -> DataFrame:
+    """Each node once per ``pool``, the largest group of one of its buckets, with the pool's tiling.
+
+    Two sets share many buckets but few pools, so they are not compared again and again.
+    """
+    sizes = members.groupBy("bucket", "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("pool")
+    pooled = join_on(members, _in_several_groups(sizes, "bucket", largest), ["bucket"]).drop("bucket").distinct()
+    share = F.greatest(F.col("size") / _SLICE_SHINGLES, F.lit(1 / _SLICE_SETS))
+    tilings = pooled.groupBy("pool").agg(
+        F.ceil(F.sum(F.when(F.col("component") != F.col("pool"), share))).alias("n_rows"),
+        F.ceil(F.sum(share)).alias("n_columns"),
+        F.max_by("node", F.struct("slack", "node")).alias("best"),
+    )
+    return materialize(join_on(pooled, tilings, ["pool"]))
 
-    def remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs of a bucket that lie in different groups and that the bounds allow.
 
-        One end is always outside the bucket's largest group, so that group is never paired with itself.
-        """
-        sizes = members.groupBy("bucket", "component").count()
-        layout = sizes.groupBy("bucket").agg(
-            F.max_by("component", F.struct("count", "component")).alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / _TILE_MEMBERS).alias("rows"),
-            F.ceil(F.sum("count") / _TILE_MEMBERS).alias("columns"),
-        )
-        members = join_on(members.drop("other"), layout.where("rows > 0"), ["bucket"])
-
-        def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
-            side = side.withColumn(f"{own}_at", F.pmod(F.xxhash64("node"), F.col(own)))
-            return side.withColumn(f"{every}_at", F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-
-        outside = tiled(members.where("component != largest"), "rows", "columns").alias("a")
-        pairs = outside.join(tiled(members, "columns", "rows").alias("b"), ["bucket", "rows_at", "columns_at"])
-        return (
-            pairs.where("b.component = b.largest OR b.component < a.component")
-            .where(self.suffices(F.least("a.common", "b.common"), F.col("a.size") + F.col("b.size")))
-            .selectExpr("a.node", "b.node AS other")
-            .distinct()
-        )
+def _united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups, with those made one that the pairs of component ids in ``links`` connect."""
+    links = materialize(links)
+    if links.isEmpty():
+        return groups
+    united = groups.join(connected_components(links).toDF("component", "united"), "component", "left")
+    return materialize(united.select("node", F.coalesce("united", "component").alias("component")))
 
 
 def _in_several_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
@@ -157,19 +165,22 @@ def _in_several_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFr
 
 def _link(linker: _Linker, buckets: DataFrame, candidates: DataFrame) -> DataFrame:
     groups = candidates.selectExpr("node", "node AS component")
-    groups = linker.merge(groups, candidates.select("node", "other"))
+    groups = _united(groups, linker.pair_links(candidates.select("node", "other")))
 
     members = buckets.drop("leader").join(groups, "node")
     members = materialize(join_on(members, _in_several_groups(members, "bucket"), ["bucket"]))
     if members.isEmpty():
         return groups
-    members = linker.hopeful(materialize(linker.with_bounds(members)))
-    if members.isEmpty():
-        return groups
-    groups = linker.merge(groups, members.select("node", "other").where("node != other").distinct())
-
-    members = linker.hopeful(members.drop("component", "other").join(groups, "node"))
-    return groups if members.isEmpty() else linker.merge(groups, linker.remaining_pairs(members))
+    members = materialize(linker.with_bounds(members))
+    for every_slice in (False, True):
+        members = linker.hopeful(members)
+        pools = _pools(members)
+        groups = _united(groups, linker.tile_links(pools, every_slice))
+        unfinished = pools.where("n_columns > 1").select("node")
+        if unfinished.isEmpty():
+            break
+        members = members.drop("component").join(groups.join(unfinished, "node", "left_semi"), "node")
+    return groups
 
 
 def similar_groups(

@@ -160,3 +160,28 @@ def signature_rows(
         routes = np.where(is_known, _mix(signatures + nodes.view(np.uint64)), signatures)
         known = pa.array(signatures.view(np.int64), mask=~is_known)
         yield pa.record_batch([routes.view(np.int64), nodes, known], names=["route", "node", "known"])
+
+
+def link_groups(asking: pa.Table, offered: pa.Table, percent: int) -> pa.Table:
+    """Compare two slices of ``shingles``, and give just enough links to unite their ``component``s.
+
+    An asking set is skipped as soon as its group is one with all that are offered.
+    """
+    links: list[tuple[int, int]] = []
+    if len(asking) and len(offered):
+        sets = offered["shingles"].combine_chunks()
+        shingles, sizes = sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)
+        order = np.argsort(shingles)
+        shingles, holders = shingles[order], owners_of(sizes)[order]
+        groups = np.concatenate([offered["component"].to_numpy(), asking["component"].to_numpy()])
+        offered_groups = groups[: len(offered)]
+        for at, own in enumerate(asking["shingles"].to_numpy(), len(offered)):
+            is_apart = offered_groups != groups[at]
+            if is_apart.any():
+                starts, ends = (np.searchsorted(shingles, own, side) for side in ("left", "right"))
+                overlaps = np.bincount(holders[ranges(starts, ends - starts)], minlength=len(offered))
+                is_linked = overlaps * (100 + percent) >= (sizes + len(own)) * percent
+                reached = np.unique(offered_groups[is_linked & is_apart])
+                links += [(group, groups[at]) for group in reached]
+                groups[np.isin(groups, reached)] = groups[at]
+    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["node", "other"])

@@ -64,7 +64,7 @@ def test_a_common_signature_is_scattered_over_routes():
 
 def test_groups_equal_brute_force_in_crowded_buckets(spark, settings, monkeypatch):
     settings({MAX_BROADCAST_BYTES: 0})
-    monkeypatch.setattr(jaccard, "_TILE_MEMBERS", 8)
+    monkeypatch.setattr(jaccard, "_SLICE_SETS", 8)
     chance = random.Random(1)
     passage = " ".join(made_up_words(chance, 60))
     texts = [f"{passage} {' '.join(made_up_words(chance, chance.randint(4, 30)))}" for _ in range(80)]
