@@ -138,7 +138,10 @@ def fetch_api_pages(
 
 
 def sync_declared_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, streams_file: str | Path = AD_SET_REPORT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    streams_file: str | Path = AD_SET_REPORT,
 ) -> DataFrame:
     """Fetch the last stream that a file declares from the recorded responses, load it, and return it."""
     known = read_declarations(streams_file)

@@ -10,7 +10,17 @@ from adreport.plans.settings import SyncSettings
 from adreport.sinks.warehouse import Warehouse
 from adreport.streams import AD_ACCOUNTS, ADS, CAMPAIGN_REPORT, CAMPAIGNS
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, at, logged, page, rows_of, run, sent_day, tuples, write_tables
+from tests.support.tables import (
+    assert_same_rows,
+    at,
+    logged,
+    page,
+    rows_of,
+    run,
+    sent_day,
+    tuples,
+    write_tables,
+)
 
 
 def test_both_sinks_get_the_records_as_the_settings_leave_them(spark, data_dir):
