@@ -21,7 +21,7 @@ BOXED_NUMBER = f"{MARKER}number"
 _BOX_START, _BOX_END = f'{{"{BOXED_NUMBER}":"', '"}'
 
 # Both spellings have the same value. A box keeps the exponent if plain digits would need more zeros than
-# the first number, and ``plain_digits`` only if they would need more than a Spark value can hold.
+# the first number, and ``plain_digits`` only if they would make a row too large to store.
 _BOXED_ZEROS = 1_000
 _SPELLED_ZEROS = 128 << 20
 
