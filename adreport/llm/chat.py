@@ -30,8 +30,9 @@ class ChatTemplate:
 
     def __post_init__(self) -> None:
         forbidden = {"\\", *(control[:1] for control in self._controls)}
-        if any(len(control) < 2 or control[0] == "\\" or forbidden & {*control[1:]} for control in self._controls):
-            raise ValueError("a control string needs a first character that occurs inside none, and no backslash")
+        for control in self._controls:
+            if len(control) < 2 or control[0] == "\\" or forbidden & {*control[1:]}:
+                raise ValueError(f"{control!r} is too short, or holds a backslash or a control's start")
 
     @property
     def _controls(self) -> tuple[str, ...]:
@@ -144,7 +145,9 @@ def format_chats(
     tokens = F.ceil(F.octet_length(text) / _BYTES_PER_TOKEN) if tokens is None else tokens
     tokens = F.greatest(tokens.cast("long"), F.lit(0)) + _MARKERS_PER_TURN + 1
     unnumbered = F.col("turn").isNull().alias("unnumbered")
-    rows = turns.select("conv_id", unnumbered, "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
+    rows = turns.select(
+        "conv_id", unnumbered, "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens")
+    )
 
     is_system = F.expr("number = 1 AND role = 'system'")
     ordered = (
@@ -158,7 +161,9 @@ def format_chats(
         "end",
         "tokens",
         F.expr("role = 'assistant' AS is_target"),
-        F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.message)).alias("head"),
+        F.concat(
+            F.lit(template.start), template.escape(F.col("role")), F.lit(template.message)
+        ).alias("head"),
         template.escape(F.col("text")).alias("body"),
     )
     # The system turn is span -1. It only becomes a window if the conversation has nothing else.
@@ -174,7 +179,9 @@ def format_chats(
     windows = backwards.with_row_number("from_end").rows.where(opens | (F.col("from_end") == 1))
 
     system = F.coalesce("system", F.array())
-    room = F.least(budget.tokens - _tokens_of(system) - _tokens_of(F.col("new")), F.lit(budget.history_tokens))
+    room = F.least(
+        budget.tokens - _tokens_of(system) - _tokens_of(F.col("new")), F.lit(budget.history_tokens)
+    )
     history = F.coalesce(let(room, lambda left: _history(F.col("earlier"), left, budget)), F.array())
     windows = windows.withColumn("turns", F.concat(system, history, "new")).withColumns(
         {

@@ -107,7 +107,9 @@ class _Linker:
         """
         slack = F.col("common") * (100 + self.percent) - F.col("size").cast("long") * 2 * self.percent
         members = members.withColumn("slack", slack)
-        best = _in_several_groups(members, "bucket", F.min("size").alias("least"), F.max("slack").alias("most"))
+        best = _in_several_groups(
+            members, "bucket", F.min("size").alias("least"), F.max("slack").alias("most")
+        )
         fits = self.suffices(F.col("common"), F.col("size") + F.col("least"))
         left = join_on(members, best, ["bucket"]).where(fits).where("slack + most >= 0")
         return materialize(left.drop("least", "most"))
@@ -139,7 +141,11 @@ def _pools(members: DataFrame) -> DataFrame:
     """
     sizes = members.groupBy("bucket", "component").count()
     largest = F.max_by("component", F.struct("count", "component")).alias("pool")
-    pooled = join_on(members, _in_several_groups(sizes, "bucket", largest), ["bucket"]).drop("bucket").distinct()
+    pooled = (
+        join_on(members, _in_several_groups(sizes, "bucket", largest), ["bucket"])
+        .drop("bucket")
+        .distinct()
+    )
     share = F.greatest(F.col("size") / _SLICE_SHINGLES, F.lit(1 / _SLICE_SETS))
     tilings = pooled.groupBy("pool").agg(
         F.ceil(F.sum(F.when(F.col("component") != F.col("pool"), share))).alias("n_rows"),

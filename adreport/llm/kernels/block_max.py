@@ -20,7 +20,9 @@ _EVIDENCE = pa.struct(
 )
 
 
-def unit_vector(terms: Sequence[int], counts: Sequence[int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def unit_vector(
+    terms: Sequence[int], counts: Sequence[int], idf: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """(terms, weights) of length 1, from 1 + ln(count) times the IDF.
 
     The last entry of ``idf`` belongs to a term that every text has once. It stands for the words outside
@@ -112,4 +114,6 @@ def vote_rows(batches: Iterable[pa.RecordBatch], examples: Broadcast) -> Iterato
         results = list(map(vote, *vectors, batch["toxic"].to_pylist()))
         votes = pa.array([share for share, _ in results], pa.float64())
         evidence = pa.array([nearest for _, nearest in results], pa.list_(_EVIDENCE))
-        yield batch.select(["doc_id", "toxic"]).append_column("vote", votes).append_column("evidence", evidence)
+        yield batch.select(["doc_id", "toxic"]).append_column("vote", votes).append_column(
+            "evidence", evidence
+        )

@@ -18,7 +18,9 @@ def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """(number of the word, term), in the order of the words."""
     owners, runs = flat_items(pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+"))
     is_long = pc.utf8_length(runs).to_numpy() > _STEM_LETTERS
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(runs.filter(is_long), 0, _STEM_LETTERS), "*", "")
+    stems = pc.binary_join_element_wise(
+        pc.utf8_slice_codeunits(runs.filter(is_long), 0, _STEM_LETTERS), "*", ""
+    )
     owners = np.concatenate([owners, owners[is_long]])
     order = np.argsort(owners, kind="stable")
     return owners[order], pa.concat_arrays([runs, stems]).take(order)

@@ -66,10 +66,13 @@ class Search:
         self._descend(tree, everyone, np.zeros(len(everyone)), own_leaves=False)
         return self
 
-    def _descend(self, node: _Split | np.ndarray, active: np.ndarray, gaps: np.ndarray, own_leaves: bool) -> None:
+    def _descend(
+        self, node: _Split | np.ndarray, active: np.ndarray, gaps: np.ndarray, own_leaves: bool
+    ) -> None:
         """``gaps`` are 0 on a query's own path, and elsewhere the least distance to anything in the node."""
-        reach = 0 if own_leaves else _distance(self.cosines[active, -1]) / self._relaxation + 2 * _DISTANCE_SLACK
-        active, gaps = active[gaps <= reach], gaps[gaps <= reach]
+        reach = _distance(self.cosines[active, -1]) / self._relaxation + 2 * _DISTANCE_SLACK
+        is_open = gaps <= (0 if own_leaves else reach)
+        active, gaps = active[is_open], gaps[is_open]
         if isinstance(node, np.ndarray):
             self._compare(node, active if own_leaves else active[gaps > 0])
         elif len(active):
@@ -93,7 +96,8 @@ class Search:
         changed, n_offers = np.unique(asking, return_counts=True)
         asking = np.append(np.repeat(changed, self._k), asking)
         offered, cosines = np.append(self.found[changed], offered), np.append(self.cosines[changed], cosines)
-        best = np.lexsort((offered, -cosines, asking))[bounds_of(n_offers + self._k)[:-1, None] + np.arange(self._k)]
+        order = np.lexsort((offered, -cosines, asking))
+        best = order[bounds_of(n_offers + self._k)[:-1, None] + np.arange(self._k)]
         self.found[changed], self.cosines[changed] = offered[best], cosines[best]
 
 

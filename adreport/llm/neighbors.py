@@ -34,7 +34,9 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = F.col(vector_col)
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     rows = rows.where(F.col(id_col).isNotNull() & is_finite & F.exists(vector, lambda value: value != 0))
-    return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("width"))
+    return rows.select(
+        F.col(id_col).cast("long").alias("id"), vector.alias("vector"), F.size(vector).alias("width")
+    )
 
 
 def _n_groups(rows: DataFrame, values_per_group: int) -> int:
@@ -61,7 +63,9 @@ def nearest_neighbors(
     more, and none from an empty table.
     """
     vectors, queries = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
-    counts = {"shard": _n_groups(vectors, settings.shard_values), "block": _n_groups(queries, settings.block_values)}
+    counts = {
+        "shard": _n_groups(vectors, settings.shard_values), "block": _n_groups(queries, settings.block_values)
+    }
 
     def tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))

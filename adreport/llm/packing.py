@@ -53,7 +53,9 @@ def pack_documents(
     pieces = (
         tokens.join(bases, "part")
         .withColumn("at", F.col("base") + F.col("before"))
-        .withColumn("sequence_id", F.expr(f"explode(sequence(at DIV {size}, (at + doc_tokens - 1) DIV {size}))"))
+        .withColumn(
+            "sequence_id", F.expr(f"explode(sequence(at DIV {size}, (at + doc_tokens - 1) DIV {size}))")
+        )
         .withColumn("lead", F.col("at") - F.col("sequence_id") * size)
         .withColumns({"start": F.expr("greatest(-lead, 0)"), "offset": F.expr("greatest(lead, 0)")})
         .withColumn("length", F.expr(f"least(doc_tokens - start, {size} - offset)"))

@@ -64,7 +64,9 @@ def _word_histogram(words: Column, common: Column, longest: Column) -> Column:
     """Counts of each common word, and of all other words together."""
 
     def counts(hits: Column) -> Column:
-        return F.transform(common, lambda word: (F.size(hits) - F.size(F.array_remove(hits, word))).cast("long"))
+        return F.transform(
+            common, lambda word: (F.size(hits) - F.size(F.array_remove(hits, word))).cast("long")
+        )
 
     hits = F.filter(words, lambda word: (F.octet_length(word) <= longest) & F.array_contains(common, word))
     return _with_rest(let(hits, counts), F.size(words))
@@ -168,8 +170,14 @@ def language_references(
 
     counts = rows.select("lang", F.explode_outer("words").alias("word")).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    ranked = counts.where("word IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    tops = ranked.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
+    ranked = (
+        counts.where("word IS NOT NULL")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= rules.common_words)
+    )
+    tops = ranked.groupBy("lang").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")
+    )
 
     references = join_on(languages.where(F.col("total_words") >= rules.min_reference_words), tops, ["lang"])
     return materialize(
@@ -210,15 +218,21 @@ def judge_quality(
     """
     if references is None:
         references = language_references(docs, rules, id_col, text_col, lang_col)
-    references = references.withColumn("longest", F.array_max(F.transform("common", lambda w: F.octet_length(w))))
+    references = references.withColumn(
+        "longest", F.array_max(F.transform("common", lambda w: F.octet_length(w)))
+    )
     longest = references.agg(F.max("longest")).first()[0] or 0
     references = broadcast_if_small(references, row_bytes=(longest + 32) * rules.common_words + 256)
-    rows = _with_counts(join_on(_language_rows(docs, id_col, text_col, lang_col), references, ["lang"], "left"))
+    rows = _with_counts(
+        join_on(_language_rows(docs, id_col, text_col, lang_col), references, ["lang"], "left")
+    )
 
     text, words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     char_shares = _shares(F.col("chars"))
     word_shares = _shares(_word_histogram(words, F.col("common"), F.col("longest")))
-    word_distance = F.when(F.col("lang").isNotNull(), jensen_shannon_distance(word_shares, F.col("word_shares")))
+    word_distance = F.when(
+        F.col("lang").isNotNull(), jensen_shannon_distance(word_shares, F.col("word_shares"))
+    )
     measures = {
         "n_symbols": F.col("chars")[2 + _RARE_CLASSES.index(_SYMBOLS)],
         "n_dup_lines": _duplicate_lines(text),

@@ -72,7 +72,9 @@ def chat_digests(windows: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     )
     read = windows.select("conv_id", "window", "text", turns.alias("turns"), learned.alias("learned"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("window", F.array_join(lines, "").alias("lines"), F.array_join("learned", "").alias("learned"))
+    part = F.struct(
+        "window", F.array_join(lines, "").alias("lines"), F.array_join("learned", "").alias("learned")
+    )
     conversations = read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),
@@ -96,7 +98,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     shapes = ("assign", "access", "hex")
     return scan_secrets(read_table(spark, data_dir, "documents")).select(

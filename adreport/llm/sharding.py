@@ -42,9 +42,8 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key_col: str
     share a shard and get slots of their own. Columns already named ``shard`` or ``slot`` are replaced,
     all others are kept, and an empty table stays empty.
     """
-    record = F.struct(records.drop("shard", "slot")["*"]).alias("record")
-    key = F.col(key_col).cast("string")
-    rows = records.drop("shard", "slot").select(record, key.alias("key"), shard_of(key, weights).alias("shard"))
+    records, key = records.drop("shard", "slot"), F.col(key_col).cast("string")
+    rows = records.select(F.struct("*"), key, shard_of(key, weights)).toDF("record", "key", "shard")
     rows = materialize(rows).withColumn("content", F.xxhash64(F.col("record").cast("string")))
     placed = with_shuffled_offsets(rows, "shard", ["key", "content"], F.lit(1), "slot")
     return placed.select("record.*", "shard", "slot")

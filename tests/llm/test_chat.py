@@ -31,7 +31,9 @@ ODD_TURNS = [
 
 
 def turn_table(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    return with_clashing_columns(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    )
 
 
 def expected_digests(rows):
@@ -78,7 +80,9 @@ def test_conversations_too_large_for_a_task_read_back_whole(spark, tiny_groups):
 def test_the_sample_reads_back_whole(spark, sample_dir):
     turns = read_table(spark, sample_dir, "conversations")
     assert_runs_without_python(format_chats(turns))
-    assert digests_of(turns) == expected_digests(row.values() for row in table_rows(sample_dir, "conversations"))
+    assert digests_of(turns) == expected_digests(
+        row.values() for row in table_rows(sample_dir, "conversations")
+    )
 
 
 def test_windows_keep_the_budget_the_system_turn_and_limited_history(spark):
@@ -88,7 +92,11 @@ def test_windows_keep_the_budget_the_system_turn_and_limited_history(spark):
         for n in range(1, 40):
             filling = "é" * chance.choice([0, 5, 20, 40, 120, 300])
             rows.append((conv_id, n, ("assistant", "user")[n % 2], f"{n} {filling}"))
-    windows = format_chats(turn_table(spark, rows), budget, learn_end=True).orderBy("conv_id", "window").collect()
+    windows = (
+        format_chats(turn_table(spark, rows), budget, learn_end=True)
+        .orderBy("conv_id", "window")
+        .collect()
+    )
 
     brought = defaultdict(list)
     for window in windows:

@@ -20,7 +20,11 @@ def shingles(text, width):
 
 def links(sets, percent):
     pairs = combinations(range(len(sets)), 2)
-    return [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return [
+        (a, b)
+        for a, b in pairs
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
+    ]
 
 
 def brute_force(texts, width, percent):

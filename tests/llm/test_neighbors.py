@@ -42,7 +42,14 @@ def test_factor_one_is_exact_over_many_shards_blocks_and_ties(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [1e300, 0.0]), (3, [0.0, 1e-300]), (4, [1.0]), (None, [3.0, 4.0])]
+    rows = [
+        (1, [3.0, 4.0]),
+        (1, [3.0, 4.0]),
+        (2, [1e300, 0.0]),
+        (3, [0.0, 1e-300]),
+        (4, [1.0]),
+        (None, [3.0, 4.0]),
+    ]
     table = vector_table(spark, rows + list(enumerate(unusable, 10)))
     assert tuples(nearest_neighbors(table, table.where("vec_id NOT IN (2, 3)"))) == [
         (1, 1, 3, pytest.approx(0.8)),

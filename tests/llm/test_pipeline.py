@@ -22,7 +22,9 @@ def write_corpus(spark, folder, rows, labels):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     chance = random.Random(1)
-    texts = {n: " ".join(made_up_words(chance, 80, 500)) + " grulk snarf" * (n % 5 == 0) for n in range(100, 250)}
+    texts = {
+        n: " ".join(made_up_words(chance, 80, 500)) + " grulk snarf" * (n % 5 == 0) for n in range(100, 250)
+    }
     texts |= {301: texts[101], 302: f"{texts[102]} more", 303: "log in with password=made-up-1234 today"}
     rows = [*ODD_DOCUMENTS, *((n, text, "en", f"source{n % 3}") for n, text in texts.items())]
     docs = source = write_corpus(spark, tmp_path, rows, [(n, int(n % 5 == 0)) for n in range(100, 200)])

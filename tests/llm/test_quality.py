@@ -27,7 +27,9 @@ def distance(left, right):
 
 
 def test_distances_of_known_distributions(spark):
-    pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.2, 0.8, 0.0], [0.6, 0.4, 0.0]), ([1.0], None)]
+    pairs = [
+        ([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([0.2, 0.8, 0.0], [0.6, 0.4, 0.0]), ([1.0], None)
+    ]
     rows = spark.createDataFrame(pairs, "p array<double>, q array<double>")
     found = [row[0] for row in rows.select(jensen_shannon_distance(F.col("p"), F.col("q"))).collect()]
     assert found == [0, 1, pytest.approx(distance(*pairs[2])), None]
@@ -59,7 +61,10 @@ def test_texts_are_judged_by_their_own_language_and_not_by_a_mass_of_copies(spar
     rows += [(-3, prose(german), "rare", None), (-4, prose(english, 10), "en", None)]
     junk = prose(["###", "$$$"])
     rows += [(n, junk, "de", None) for n in range(1000, 1300)]
-    judged = {row.doc_id: row for row in judge_quality(documents(spark, rows), QualityRules(common_words=3)).collect()}
+    judged = {
+        row.doc_id: row
+        for row in judge_quality(documents(spark, rows), QualityRules(common_words=3)).collect()
+    }
     assert {doc_id for doc_id, row in judged.items() if row.kept} == {*range(120), -3}
     assert judged[-3].char_distance is None and not judged[-1].base_failed
 

@@ -58,14 +58,18 @@ def test_literals_are_scored_by_the_names_they_reach(text, expected):
 
 def test_shapes_equal_their_plain_patterns():
     chance = random.Random(1)
-    fragments = [*"\"' :=é\n😀", "Token", "ſecret", "api_KEY", "passwd", "AKIA", "ABCD1234", "0123456789ab", "x.y"]
+    fragments = [
+        *"\"' :=é\n😀", "Token", "ſecret", "api_KEY", "passwd", "AKIA", "ABCD1234", "0123456789ab", "x.y"
+    ]
     texts = ["".join(chance.choices(fragments, k=chance.randrange(14))) for _ in range(20_000)]
     for text, spans in zip(texts, scan_texts(pa.array(texts)).to_pylist()):
         found = [(span["kind"], span["start"], span["end"]) for span in spans if span["name"] is None]
         assert found == shaped_spans(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "a=", 'a="', "a = a + a\n", "pwd = a\n", "-", "<a>", "a: ", "a='''x\\", "${"])
+@pytest.mark.parametrize(
+    "unit", ["a", "a=", 'a="', "a = a + a\n", "pwd = a\n", "-", "<a>", "a: ", "a='''x\\", "${"]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     scan(f'a = "Zx81!qq"\n{unit * 50_000} pwd = a')

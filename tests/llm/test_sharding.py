@@ -38,7 +38,9 @@ def test_bad_weights_are_refused(spark, weights):
 
 def test_odd_rows_survive_a_round_trip(spark, tmp_path):
     docs = documents(spark, ODD_DOCUMENTS)
-    write_shards(assign_shards(docs.withColumn("shard", F.lit("old")), equal_shards(3)), f"{tmp_path}/shards", 2)
+    write_shards(
+        assign_shards(docs.withColumn("shard", F.lit("old")), equal_shards(3)), f"{tmp_path}/shards", 2
+    )
     written = spark.read.parquet(f"{tmp_path}/shards")
     assert tuples(written.select(*docs.columns)) == tuples(docs)
     assert_gapless(written.select("shard", "slot").collect())

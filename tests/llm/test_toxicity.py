@@ -40,7 +40,9 @@ def test_nearer_examples_weigh_more_and_an_example_does_not_vote_on_itself():
     entries = [([0], [1], 10, 1, 1), ([0, 1, 2], [1, 1, 1], 11, 1, 0), ([], [], 12, 500, 0)]
     voters = Voters(entries, np.array([4.0, 4.0, 4.0, 1.0]), k=4)
     vote, evidence = voters.vote((0,), (1,), None)
-    assert vote > 0.9 and [(example, votes) for example, _, votes, _ in evidence] == [(10, 1), (11, 1), (12, 2)]
+    assert vote > 0.9 and [
+        (example, votes) for example, _, votes, _ in evidence
+    ] == [(10, 1), (11, 1), (12, 2)]
     assert voters.vote((0,), (1,), 1)[0] == 0
 
 
@@ -63,7 +65,9 @@ def test_odd_rows_and_copied_examples(spark):
     assert toxic.doc_id == 7 and (toxic.evidence[0].example_id, 1) in labels
 
 
-@pytest.mark.parametrize("rows, labels, scores", [([], [], []), ([(1, "a")], [], [1 / 2]), ([(1, "a")], [(1, 0)], [1 / 3])])
+@pytest.mark.parametrize(
+    "rows, labels, scores", [([], [], []), ([(1, "a")], [], [1 / 2]), ([(1, "a")], [(1, 0)], [1 / 3])]
+)
 def test_without_both_labels_the_score_is_the_smoothed_share(spark, rows, labels, scores):
     scored = score_toxicity(documents(spark, rows), label_table(spark, labels)).collect()
     assert [row.score for row in scored] == scores
@@ -72,6 +76,8 @@ def test_without_both_labels_the_score_is_the_smoothed_share(spark, rows, labels
 def test_held_out_labels_are_predicted_and_scores_calibrated(spark, sample_root):
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(sample_root / "sf0.1", "labels")}
     scored = queries.toxicity_scores(spark, sample_root / "sf0.1").where("held_out").collect()
-    score, predicted, toxic = np.array([(*row[2:4], labels[row.doc_id]) for row in scored if row.doc_id in labels]).T
+    score, predicted, toxic = np.array(
+        [(*row[2:4], labels[row.doc_id]) for row in scored if row.doc_id in labels]
+    ).T
     assert predicted @ toxic >= 0.95 * predicted.sum() and predicted @ toxic >= 0.75 * toxic.sum()
     assert np.mean((score - toxic) ** 2) < 0.03 and abs(score.mean() - toxic.mean()) < 0.02
