@@ -33,7 +33,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets blanked out and ``n_chars`` brought up to date."""
     redacted = redact_secrets(docs.select(F.struct("*").alias("before"), "text"))
-    n_chars = F.when(F.col("text") != F.col("before.text"), F.length("text")).otherwise(F.col("before.n_chars"))
+    has_changed = F.col("text") != F.col("before.text")
+    n_chars = F.when(has_changed, F.length("text")).otherwise(F.col("before.n_chars"))
     after = F.col("before").withField("text", F.col("text")).withField("n_chars", n_chars)
     return redacted.select(after.alias("after")).select("after.*")
 
