@@ -31,12 +31,14 @@ _NEWTON_STEPS = 50
 class ToxicitySettings:
     """``max_examples`` labelled rows, drawn by a hash of their ids, and ``max_terms`` bound the model.
 
-    It is refused rather than broadcast if its vectors have more than ``max_postings`` terms in all.
+    It is refused rather than broadcast if its vectors have more than ``max_postings`` terms in all. A
+    term must be ``min_lift`` times as common in toxic examples as in others.
     """
 
     neighbors: int = 9
     max_examples: int = 30_000
     max_terms: int = 4096
+    min_lift: float = 4.0
     max_postings: int = 4_000_000
     threshold: float = 0.7
 
@@ -60,8 +62,14 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     return labelled.join(F.broadcast(copies), "doc_id", "left_anti")
 
 
-def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms: int) -> list[str]:
-    """The terms that a G-test ties to the label. The bar rises with the sample, as more terms are tested."""
+def _telling_terms(
+    examples: DataFrame, n_examples: int, n_toxic: int, settings: ToxicitySettings
+) -> list[str]:
+    """The terms that are much more common in toxic texts, and by a G-test not by chance.
+
+    The test's bar rises with the sample, as more terms are tested. It is not enough alone: in a large
+    sample, even the slight leanings of everyday words pass it.
+    """
 
     def cell(observed: Column, texts: Column, labelled: int) -> Column:
         expected = texts * (labelled / n_examples)
@@ -76,8 +84,9 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, max_terms
         + cell(n_toxic - toxic, n_examples - texts, n_toxic)
         + cell(n_clean - texts + toxic, n_examples - texts, n_clean)
     )
-    telling = tallies.withColumn("statistic", statistic).where(statistic >= 2 * math.log(n_examples) + 5)
-    return [row.term for row in telling.orderBy(F.desc("statistic"), "term").limit(max_terms).collect()]
+    leaning = tallies.where(toxic * n_clean >= settings.min_lift * (texts - toxic) * n_toxic)
+    telling = leaning.withColumn("statistic", statistic).where(statistic >= 2 * math.log(n_examples) + 5)
+    return [row.term for row in telling.orderBy(F.desc("statistic"), "term").take(settings.max_terms)]
 
 
 def _vectors(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -142,7 +151,7 @@ def score_toxicity(
         scored = texts.withColumn("evidence", F.array().cast(_EVIDENCE))
         score = F.lit((n_toxic + 1) / (n_examples + 2))
     else:
-        vocabulary = _telling_terms(examples, n_examples, n_toxic, settings.max_terms)
+        vocabulary = _telling_terms(examples, n_examples, n_toxic, settings)
         example_vectors = _vectors(examples, vocabulary)
         vectors = _vectors(texts.withColumn("toxic", F.lit(None).cast("int")), vocabulary)
         entries, idf = _entries(example_vectors, settings.max_postings), _idf(vectors, len(vocabulary))
