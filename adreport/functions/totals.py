@@ -26,14 +26,17 @@ def of(amount: str) -> str:
 ZERO = of("0")
 
 
-def of_amounts(amount: str, over: str = "") -> str:
-    """An aggregate, or with an ``OVER`` clause a window function. Of no amounts, its parts are null."""
-    whole, fraction = f"CAST(floor({amount}) AS {_WHOLE})", f"{amount} - floor({amount})"
-    return _carried(f"sum({whole}) {over}", f"sum({fraction}) {over}")
+def _summed_parts(amount: str) -> tuple[str, str]:
+    return f"sum(CAST(floor({amount}) AS {_WHOLE}))", f"sum({amount} - floor({amount}))"
+
+
+def of_amounts(amount: str) -> str:
+    """The aggregate of amounts. Of none, its parts are null."""
+    return _carried(*_summed_parts(amount))
 
 
 def of_totals(total: str, over: str = "") -> str:
-    """Like ``of_amounts``, for a column of totals."""
+    """The aggregate of totals, or with an ``OVER`` clause the window function."""
     return _carried(f"sum({total}.whole) {over}", f"sum({total}.fraction) {over}")
 
 
@@ -53,10 +56,13 @@ def distance(left: str, right: str) -> str:
     return minus(f"greatest({left}, {right})", f"least({left}, {right})")
 
 
+def _joined(whole: str, fraction: str) -> str:
+    return f"coalesce(double(try_add({whole}, {fraction})), double({whole}) + double({fraction}))"
+
+
 def double(total: str) -> str:
-    """The nearest double. This is the last step, after all sums and comparisons."""
-    joined = f"CAST({total}.whole AS DECIMAL(19, 0)) + {total}.fraction"
-    return f"IF(abs({total}.whole) < {10**19}, double({joined}), double({total}.whole))"
+    """The total as a double. This is the last step, after all sums and comparisons."""
+    return _joined(f"{total}.whole", f"{total}.fraction")
 
 
 def subtotals(*amounts: str) -> list[Column]:
@@ -71,7 +77,17 @@ def merged_subtotals(*totals: str) -> list[Column]:
 
 def sums(*amounts: str) -> list[Column]:
     """The exact sum of each column of amounts, rounded once, to a double."""
-    return [F.expr(f"{double(of_amounts(name))} AS {name}") for name in amounts]
+    return [F.expr(f"{_joined(*_summed_parts(name))} AS {name}") for name in amounts]
+
+
+def partial_sums(*amounts: str) -> list[Column]:
+    """The first step of ``sums`` in two. Unlike subtotals these carry nothing, so they cannot be compared."""
+    parts = (_summed_parts(name) for name in amounts)
+    return [F.expr(f"struct({whole}, {rest}) AS {name}") for name, (whole, rest) in zip(amounts, parts)]
+
+
+def final_sums(*partial: str) -> list[Column]:
+    return [F.expr(f"{_joined(f'sum({name}.col1)', f'sum({name}.col2)')} AS {name}") for name in partial]
 
 
 def rounded(*totals: str) -> list[Column]:

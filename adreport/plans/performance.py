@@ -162,13 +162,12 @@ def delivery_funnels(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = [name.lower() for name in names]
     ads = ads_with_ad_sets(tables.current(ADS), tables.current(AD_SETS))
     ads = look_up(ads, "campaign_id", tables.current(CAMPAIGNS), "objective")
-    per_ad = tables.metrics(AD_REPORT, *names).groupBy("entity_id").agg(*totals.subtotals(*figures))
+    per_ad = tables.metrics(AD_REPORT, *names).groupBy("entity_id").agg(*totals.partial_sums(*figures))
     stages = [_funnel_stage(name, at + 1) for name, each in FUNNELS.items() for at in range(len(each))]
     return (
         look_up(per_ad, "entity_id", ads, "asset_format", "objective")
         .groupBy("asset_format", "objective")
-        .agg(*totals.merged_subtotals(*figures))
-        .select("asset_format", "objective", *totals.rounded(*figures))
+        .agg(*totals.final_sums(*figures))
         .select("asset_format", "objective", F.inline(F.array(*stages)))
     )
 

@@ -112,9 +112,9 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = {"day": groups, "campaign": groups[:3], "account": groups[:2], "currency": groups[:1]}
 
     # A distinct count beside the sums would drag all of them through a shuffle by ad, once per level.
-    days = ad_days.groupBy(*groups).agg(F.count("*").alias("report_rows"), *totals.subtotals(*figures))
+    days = ad_days.groupBy(*groups).agg(F.count("*").alias("report_rows"), *totals.partial_sums(*figures))
     report_rows = F.sum("report_rows").alias("report_rows")
-    sums = reports.at_levels(days, levels, report_rows, *totals.merged_subtotals(*figures))
+    sums = reports.at_levels(days, levels, report_rows, *totals.final_sums(*figures))
     ad_count = F.count_distinct("entity_id").alias("ad_count")
     daily_counts = ad_days.groupBy(*groups).agg(F.lit("day").alias("level"), ad_count)
     upper_levels = {name: columns for name, columns in levels.items() if name != "day"}
@@ -122,7 +122,7 @@ def metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         ad_days.select(*groups[:3], "entity_id").distinct(), upper_levels, ad_count
     )
     return join_on(sums, union_all([daily_counts, upper_counts]), ["level", *groups]).select(
-        "level", *groups, "report_rows", "ad_count", *totals.rounded(*figures)
+        "level", *groups, "report_rows", "ad_count", *figures
     )
 
 
