@@ -27,7 +27,7 @@ _PRE_TOKENS_PER_CALL = 2_000
 class PieceModel:
     """A SentencePiece model. Its pre-tokens carry the space that it puts before a text."""
 
-    lead = " "
+    lead, marks = " ", ""
 
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -47,9 +47,9 @@ class PieceModel:
 
 
 class JsonModel:
-    """A model of the ``tokenizers`` library."""
+    """A model of the ``tokenizers`` library. Cutting before ``marks`` leaves fewer distinct pre-tokens."""
 
-    lead = ""
+    lead, marks = "", "\n.,:;!?"
 
     def __init__(self, content: bytes):
         # Spark already runs a task on every core.
@@ -74,7 +74,7 @@ class JsonModel:
             and not (splitter.add_prefix_space or self._model.normalizer)
             and not (model.continuing_subword_prefix or model.end_of_word_suffix)
             and None not in map(model.token_to_id, splitter.alphabet())
-            and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
+            and not any(each.lstrip or each.rstrip or {" ", *self.marks} & {*each.content} for each in added)
         )
 
     def _bytes_per_token(self) -> np.ndarray:
@@ -123,12 +123,19 @@ def prove_shortcuts(suffix: str, content: bytes) -> dict:
     return {"suffix": suffix, "content": content, "splits": model.splits_at_spaces(), "whole_tokens": whole}
 
 
-def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The positions of spaces that follow something other than white space and do not end a text."""
-    is_space = np.append(data == ord(" "), False)
-    is_space[text_bounds - 1] = False
-    is_space[1:] &= data > ord(" ")
-    ends = np.flatnonzero(is_space)
+def _word_ends(data: np.ndarray, text_bounds: np.ndarray, marks: str) -> np.ndarray:
+    """The positions of the spaces and ``marks`` that end a word, except at the very end of a text.
+
+    White space ends a word after anything but white space, and punctuation after a small ASCII letter.
+    """
+    is_end = np.append(data == ord(" "), False)
+    is_end[1:] &= data > ord(" ")
+    for mark in marks:
+        found = np.flatnonzero(data[1:] == ord(mark))
+        is_letter = (data[found] >= ord("a")) & (data[found] <= ord("z"))
+        is_end[found + 1] = data[found] > ord(" ") if mark.isspace() else is_letter
+    is_end[text_bounds - 1] = is_end[0] = False
+    ends = np.flatnonzero(is_end)
     doubtful = np.flatnonzero(data[ends - 1] > 0x7F)
     tails = sum(data[np.maximum(ends[doubtful] - n - 1, 0)].astype(np.int64) << 8 * n for n in range(3))
     spaces = [int.from_bytes(space.encode()) for space in _SPACES]
@@ -155,7 +162,8 @@ class Encoder:
         is_cut = np.zeros(text_bounds[-1] + 1, bool)
         is_cut[text_bounds] = True
         if self._splits and text_bounds[-1]:
-            is_cut[_word_ends(np.frombuffer(content, np.uint8, text_bounds[-1]), text_bounds)] = True
+            data = np.frombuffer(content, np.uint8, text_bounds[-1])
+            is_cut[_word_ends(data, text_bounds, self._model.marks)] = True
         cuts = np.flatnonzero(is_cut)
         pre_tokens = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         return pre_tokens, np.searchsorted(cuts, text_bounds)

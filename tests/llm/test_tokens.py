@@ -14,7 +14,7 @@ from adreport.llm.packing import assemble_sequences, pack_documents
 from adreport.llm.tokens import count_tokens, tokenizer_path
 from tests.llm.corpus import ODD_DOCUMENTS, documents, table_rows, tuples
 
-FRAGMENTS = [*"   \n\t\r\x00\x1f\x85\xa0　▁a1.é😀", "the", "'s", "<|endoftext|>", "<s>", "<unk>", "<0x41>"]
+FRAGMENTS = [*"   \n\t\r\x00\x1f\x85\xa0　▁a1.,!é😀", "the", "'s", "<|endoftext|>", "<s>", "<unk>", "<0x41>"]
 
 
 def library_encoder(name):
