@@ -37,9 +37,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
-    """Count a written table, and mark it for broadcast only if it fits the session's bound."""
+    """Count a written table, and mark it for broadcast only if it fits the session's bound.
+
+    Beyond that both sides of the join are shuffled, and this one is hashed partition by partition.
+    """
     bound = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
-    return F.broadcast(table) if table.count() * row_bytes <= bound else table
+    return F.broadcast(table) if table.count() * row_bytes <= bound else table.hint("shuffle_hash")
 
 
 def one_row_per_id(docs: DataFrame, id_col: str) -> DataFrame:

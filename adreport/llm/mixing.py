@@ -116,18 +116,20 @@ def _quotas(targets: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out few rows that are about to become many. With a fixed count, Spark does not merge the parts."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _shard_counts(quotas: DataFrame, settings: MixSettings) -> DataFrame:
     """``count``: how many blocks of source ``number`` each ``shard`` draws.
 
     The urn holds a ticket for every block that a source owes, and is dealt out in shuffled order. That
     gives multinomial counts conditioned on their totals, so chance cannot take a source off its target.
     """
-    partitions = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tickets = (
-        quotas.withColumn("run", F.expr(f"explode(sequence(0L, n_draws - 1, {_TICKETS_PER_ROW}L))"))
-        .repartition(partitions, "number", "run")
-        .withColumn("ticket", F.expr(f"explode(sequence(run, least(run + {_TICKETS_PER_ROW}, n_draws) - 1))"))
-    )
+    runs = quotas.withColumn("run", F.expr(f"explode(sequence(0L, n_draws - 1, {_TICKETS_PER_ROW}L))"))
+    ticket = F.expr(f"explode(sequence(run, least(run + {_TICKETS_PER_ROW}, n_draws) - 1))")
+    tickets = _spread(runs, "number", "run").withColumn("ticket", ticket)
     slot = permuted(F.col("first_ticket") + F.col("ticket"), F.col("n_tickets"), F.lit(settings.seed))
     slots = tickets.select("number", slot.alias("slot"))
     return slots.groupBy("number", F.expr(f"slot DIV {settings.shard_blocks}").alias("shard")).count()
@@ -141,9 +143,9 @@ def _draws(quotas: DataFrame, settings: MixSettings) -> DataFrame:
     """
     length = settings.block_tokens
     drawn = F.sum("count").over(Window.partitionBy("number").orderBy("shard"))
-    counts = _shard_counts(quotas, settings).withColumn("drawn", drawn).join(quotas, "number")
+    counts = _shard_counts(quotas, settings).withColumn("drawn", drawn)
     draws = (
-        counts.repartition(int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions")), "shard", "number")
+        _spread(counts.join(broadcast_if_small(quotas, row_bytes=64), "number"), "shard", "number")
         .withColumn("draw", F.expr("explode(sequence(drawn - count, drawn - 1))"))
         .withColumns({"pass": F.expr("draw DIV n_blocks"), "step": F.expr("draw % n_blocks")})
     )
@@ -234,7 +236,8 @@ def mix_sources(
     targets = materialize(_targets(sizes, settings))
     documents = join_on(sizes, broadcast_if_small(targets, row_bytes=256), ["source"])
 
-    draws = _draws(materialize(_quotas(targets, settings.block_tokens)), settings)
+    # The draws grow from a tiny table, so without the hint Spark would take them for small and broadcast.
+    draws = _draws(materialize(_quotas(targets, settings.block_tokens)), settings).hint("merge")
     pieces = _block_contents(documents, settings).join(draws, ["number", "block"]).where("lead < takes")
     spans = (
         "greatest(lead, 0) AS offset",

@@ -59,6 +59,9 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_runs_without_python(rows: DataFrame) -> None:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(word in plan_of(rows) for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))

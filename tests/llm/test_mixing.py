@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from adreport.llm import queries
 from adreport.llm.frames import MAX_BROADCAST_BYTES
 from adreport.llm.mixing import MixSettings, mix_sources, named_weights, permuted, repeating_weights
-from tests.llm.corpus import ODD_DOCUMENTS, assert_runs_without_python, documents, table_rows, tuples
+from tests.llm.corpus import ODD_DOCUMENTS, assert_runs_without_python, documents, plan_of, table_rows, tuples
 
 
 def n_words(text):
@@ -51,6 +51,7 @@ def test_every_count_gets_a_true_permutation(spark):
 def test_sources_of_the_sample_meet_their_targets(spark, sample_dir):
     usage = queries.source_mix(spark, sample_dir)
     assert_runs_without_python(usage)
+    assert not re.search(r"BroadcastHashJoin .*block#", plan_of(usage))
     rows = [(row["doc_id"], row["text"], row["source"]) for row in table_rows(sample_dir, "documents")]
     assert_on_target(usage.collect(), rows)
 
