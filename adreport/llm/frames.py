@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adreport.llm.kernels.texts import CHUNK_BYTES
 from adreport.session import prepare
 
 SPACE = r"\x20\x09-\x0D"
 MAX_BROADCAST_BYTES = "spark.adreport.maxBroadcastBytes"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_SLICE = 100_000
 _MIN_SLICE_BITS = 8
 
@@ -20,9 +22,15 @@ def clean_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has a bound of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
 def text_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Just ``doc_id`` and the clean ``text``."""
-    prepare(docs.sparkSession)
+    limit_batches(prepare(docs.sparkSession))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), clean_text(text_col).alias("text"))
 
 

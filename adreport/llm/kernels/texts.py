@@ -9,17 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 3 << 20
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the arrays made from one chunk's ``text`` stay small."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        chunk_of_row = bounds_of(sizes)[:-1] // _CHUNK_BYTES
+        chunk_of_row = bounds_of(sizes)[:-1] // CHUNK_BYTES
         starts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker process lives on after the task, and would keep all that Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

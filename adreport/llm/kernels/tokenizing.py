@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ ID_TYPE = np.dtype("<u4")
 _SPACE_MARK = "▁"
 # The Unicode white space ends with U+3000. U+180E was white space in older versions.
 _SPACES = {*filter(str.isspace, map(chr, range(0x3001))), "\u180e", _SPACE_MARK}
-_MAX_REMEMBERED_TOKENS = 3_000_000
+_MAX_REMEMBERED_TOKENS = 2_000_000
 _PRE_TOKENS_PER_CALL = 2_000
 
 
@@ -118,9 +118,13 @@ def prove_shortcuts(suffix: str, content: bytes) -> dict:
     model = _MODELS[suffix](content)
     strings = [text for text in model.vocabulary() if text and text.startswith(model.lead)]
     ids, lengths = model.merge(strings)
-    first = bounds_of(lengths)
-    whole = {strings[at]: int(ids[first[at]]) for at in np.flatnonzero(lengths == 1)}
-    return {"suffix": suffix, "content": content, "splits": model.splits_at_spaces(), "whole_tokens": whole}
+    return {
+        "suffix": suffix,
+        "content": content,
+        "splits": model.splits_at_spaces(),
+        "whole_tokens": pa.array(strings, pa.large_string()).filter(lengths == 1),
+        "whole_ids": ids[bounds_of(lengths)[:-1][lengths == 1]],
+    }
 
 
 def _word_ends(data: np.ndarray, text_bounds: np.ndarray, marks: str) -> np.ndarray:
@@ -145,13 +149,15 @@ def _word_ends(data: np.ndarray, text_bounds: np.ndarray, marks: str) -> np.ndar
 class Encoder:
     """Looks pre-tokens up in a table that starts with the whole tokens and learns what gets merged."""
 
-    def __init__(self, suffix: str, content: bytes, splits: bool, whole_tokens: dict[str, int]):
-        self._model, self._splits, self._whole_tokens = _MODELS[suffix](content), splits, whole_tokens
+    def __init__(
+        self, suffix: str, content: bytes, splits: bool, whole_tokens: pa.Array, whole_ids: np.ndarray
+    ):
+        self._model, self._splits = _MODELS[suffix](content), splits
+        self._whole_tokens, self._whole_ids = whole_tokens, whole_ids
         self._forget()
 
     def _forget(self) -> None:
-        self._entries = {text: entry for entry, text in enumerate(self._whole_tokens)}
-        self._ids = np.fromiter(self._whole_tokens.values(), ID_TYPE)
+        self._known, self._ids = self._whole_tokens, self._whole_ids
         self._lengths = np.ones(len(self._ids), np.int64)
 
     def _pre_tokens(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -174,15 +180,13 @@ class Encoder:
             self._forget()
         pre_tokens, bounds = self._pre_tokens(texts)
         coded = pre_tokens.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64, len(distinct))
-
-        is_new = entries < 0
-        new = distinct[is_new].tolist()
-        entries[is_new] = np.arange(len(new)) + len(self._lengths)
-        self._entries.update(zip(new, entries[is_new].tolist()))
-        starts = range(0, len(new), _PRE_TOKENS_PER_CALL)
-        merged = [self._model.merge(new[start : start + _PRE_TOKENS_PER_CALL]) for start in starts]
+        entries = pc.index_in(coded.dictionary, self._known).fill_null(-1).to_numpy().copy()
+
+        new = coded.dictionary.filter(entries < 0)
+        entries[entries < 0] = np.arange(len(new)) + len(self._known)
+        self._known = pa.concat_arrays([self._known, new])
+        calls = (new.slice(at, _PRE_TOKENS_PER_CALL) for at in range(0, len(new), _PRE_TOKENS_PER_CALL))
+        merged = [self._model.merge(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
         self._ids = np.concatenate([self._ids, *(ids for ids, _ in merged)])
         self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in merged)])
         return entries[coded.indices.to_numpy()], bounds

@@ -203,7 +203,7 @@ class Mix:
         place = F.struct("shard", "position", "offset").alias("place")
         picks = materialize(self.pieces.where(holds_middle).select("doc_id", place))
         rows = one_row_per_id(docs, id_col).select(F.col(id_col).alias("doc_id"), F.struct("*").alias("row"))
-        mixed = rows.join(broadcast_if_small(picks, row_bytes=64), "doc_id")
+        mixed = rows.join(broadcast_if_small(picks, row_bytes=128), "doc_id")
         return mixed.orderBy("place").select("row.*")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from adreport.llm.frames import text_rows
+from adreport.llm.frames import limit_batches, text_rows
 from adreport.llm.kernels.lexing import SPANS, redact_texts, scan_texts
 
 
@@ -36,4 +36,5 @@ def redact_secrets(docs: DataFrame, replacement: str = "[REDACTED]", text_col: s
     def redact(texts: pa.Array) -> pa.Array:
         return redact_texts(texts, replacement)
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn(text_col, redact(F.make_valid_utf8(text_col)))

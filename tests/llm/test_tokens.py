@@ -44,7 +44,7 @@ def test_shortcuts_never_change_the_ids(name, splits, monkeypatch):
 
 
 def test_only_strings_that_encode_as_one_token_take_the_shortcut():
-    whole = shortcuts("piece_bpe_32k.model")["whole_tokens"]
+    whole = shortcuts("piece_bpe_32k.model")["whole_tokens"].to_pylist()
     assert " the" in whole and not {"<s>", " <s>", "ing", "<0x41>"} & set(whole)
     counts = tokenizing.Encoder(**shortcuts("piece_bpe_32k.model")).count(pa.array(["the cat zzqxv"]))
     assert counts[0][0] > 3 and counts[1][0] == 2
