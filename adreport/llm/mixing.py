@@ -83,7 +83,9 @@ def _targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     and the highest proposal is the one that uses up the total.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    sources = sources.withColumn(
+        "number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    )
     weight = F.greatest(settings.weights(F.col("source"), F.col("number")), F.lit(0.0))
     sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * settings.max_passes})
 

@@ -49,13 +49,19 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     Copies are not independent evidence: one much-copied toxic page would make all its words look toxic.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long"))
-    labels = labels.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")).toDF("doc_id", "toxic")
+    labels = labels.agg(
+        F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
+    ).toDF("doc_id", "toxic")
     sample = materialize(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     labelled = texts.join(F.broadcast(sample), "doc_id")
     labelled = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
     sketch = F.explode(F.slice("shingles", 1, _SKETCH_SHINGLES)).alias("shingle")
-    sketches = shingle_sets(labelled, _SKETCH_WIDTH).select("doc_id", sketch).join(F.broadcast(sample), "doc_id")
+    sketches = (
+        shingle_sets(labelled, _SKETCH_WIDTH)
+        .select("doc_id", sketch)
+        .join(F.broadcast(sample), "doc_id")
+    )
     is_seen = F.min("doc_id").over(Window.partitionBy("shingle", "toxic")) < F.col("doc_id")
     seen = sketches.select("doc_id", is_seen.cast("int").alias("seen")).groupBy("doc_id").avg("seen")
     copies = materialize(seen.where(F.col("avg(seen)") > 0.5).select("doc_id"))
@@ -155,8 +161,11 @@ def score_toxicity(
         example_vectors = _vectors(examples, vocabulary)
         vectors = _vectors(texts.withColumn("toxic", F.lit(None).cast("int")), vocabulary)
         entries, idf = _entries(example_vectors, settings.max_postings), _idf(vectors, len(vocabulary))
-        shared = docs.sparkSession.sparkContext.broadcast({"entries": entries, "idf": idf, "k": settings.neighbors})
-        vote, schema = partial(vote_rows, examples=shared), f"doc_id long, toxic int, vote double, evidence {_EVIDENCE}"
+        shared = docs.sparkSession.sparkContext.broadcast(
+            {"entries": entries, "idf": idf, "k": settings.neighbors}
+        )
+        vote = partial(vote_rows, examples=shared)
+        schema = f"doc_id long, toxic int, vote double, evidence {_EVIDENCE}"
         slope, intercept = _calibration(example_vectors.mapInArrow(vote, schema), n_examples, n_toxic)
         scored = vectors.mapInArrow(vote, schema)
         score = 1 / (1 + F.exp(-slope * F.col("vote") - intercept))

@@ -32,7 +32,9 @@ def assert_on_target(usage, rows):
     for _, text, source in rows:
         sizes[source] += n_words(text)
     targets = reshared_targets(sizes)
-    assert Counter((row.doc_id, row.size) for row in usage) == Counter((n, n_words(text)) for n, text, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in usage) == Counter(
+        (n, n_words(text)) for n, text, _ in rows
+    )
     for row in usage:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
         passes = row.target / max(row.source_size, 1)
@@ -42,7 +44,9 @@ def assert_on_target(usage, rows):
 
 
 def test_every_count_gets_a_true_permutation(spark):
-    indexes = spark.range(1, 70).select(F.col("id").alias("n"), F.expr("explode(sequence(0, id - 1)) AS index"))
+    indexes = spark.range(1, 70).select(
+        F.col("id").alias("n"), F.expr("explode(sequence(0, id - 1)) AS index")
+    )
     moved = tuples(indexes.select("n", "index", permuted(F.col("index"), F.col("n"), F.lit(3))))
     assert sorted((n, to) for n, _, to in moved) == [(n, index) for n, index, _ in moved]
     assert sum(index == to for _, index, to in moved) < 150
