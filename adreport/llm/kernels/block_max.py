@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
+from adreport.llm.kernels.terms import vector_rows
 from adreport.llm.kernels.texts import owners_of, ranges
 
 _BLOCK_ENTRIES = 64
@@ -114,6 +115,12 @@ def vote_rows(batches: Iterable[pa.RecordBatch], examples: Broadcast) -> Iterato
         results = list(map(vote, *vectors, batch["toxic"].to_pylist()))
         votes = pa.array([share for share, _ in results], pa.float64())
         evidence = pa.array([nearest for _, nearest in results], pa.list_(_EVIDENCE))
-        yield batch.select(["doc_id", "toxic"]).append_column("vote", votes).append_column(
-            "evidence", evidence
-        )
+        others = batch.drop_columns(["terms", "counts"])
+        yield others.append_column("vote", votes).append_column("evidence", evidence)
+
+
+def text_votes(texts: Iterable[pa.Array], vocabulary: list[str], examples: Broadcast) -> Iterator[pa.Array]:
+    """The vote on each text, in their order."""
+    batches = (pa.record_batch({"text": each, "toxic": pa.nulls(len(each), pa.int32())}) for each in texts)
+    for voted in vote_rows(vector_rows(batches, vocabulary), examples):
+        yield voted["vote"]

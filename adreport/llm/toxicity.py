@@ -8,17 +8,19 @@ exact.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
-from adreport.llm.frames import broadcast_if_small, text_rows
+from adreport.llm.frames import clean_text, text_rows
 from adreport.llm.jaccard import shingle_sets
-from adreport.llm.kernels.block_max import vote_rows
+from adreport.llm.kernels.block_max import text_votes, vote_rows
 from adreport.llm.kernels.terms import tally_rows, vector_rows
 
 _EVIDENCE = "array<struct<example_id: long, similarity: double, votes: long, toxic_share: double>>"
@@ -131,46 +133,84 @@ def _calibration(votes: DataFrame, n_examples: int, n_toxic: int) -> tuple[float
     return float(curve[0]), float(curve[1])
 
 
-def score_toxicity(
+@dataclass(frozen=True)
+class ToxicityModel:
+    """What ``fit_toxicity`` learned.
+
+    ``scores`` has the ``doc_id``, ``score`` and ``evidence`` of the documents that it was fitted over, from
+    the term counts that the IDF needed anyway. ``score_of`` scores any column of texts row by row, so it
+    filters a table or a stream without a shuffle.
+    """
+
+    scores: DataFrame
+    score_of: Callable[[str], Column]
+
+
+def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     settings: ToxicitySettings = ToxicitySettings(),
     labelled_docs: DataFrame | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> DataFrame:
-    """``doc_id``, ``score``, the chance of being toxic, ``predicted``, and the ``evidence``, nearest first.
-
-    ``labels`` has ``doc_id`` and ``toxic``, for texts in ``labelled_docs`` or else in ``docs``. A score
-    depends on the text alone. Equally near examples with the same terms vote with their mean label.
+) -> ToxicityModel:
+    """Index the labelled examples, weigh their terms by the IDF over all ``docs``, and calibrate the votes.
 
-    There is one row per input row, also for repeated rows and null ids. A null or empty text scores like
-    any text without telling terms, and long ones are read whole. Null labels are ignored; of conflicting
-    ones, toxic counts. Unless there are examples of both kinds, every score is their smoothed toxic share,
-    or one half without any. An empty table gives no rows.
+    ``labels`` has ``doc_id`` and ``toxic``, for texts in ``labelled_docs`` or else in ``docs``. Null labels
+    are ignored; of conflicting ones, toxic counts. Unless there are examples of both kinds, every score is
+    their smoothed toxic share, or one half without any.
     """
     texts = text_rows(docs, id_col, text_col)
     known = texts if labelled_docs is None else text_rows(labelled_docs, id_col, text_col)
     examples = _examples(known, labels, settings.max_examples)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if n_toxic in (0, n_examples):
-        scored = texts.withColumn("evidence", F.array().cast(_EVIDENCE))
-        score = F.lit((n_toxic + 1) / (n_examples + 2))
-    else:
-        vocabulary = _telling_terms(examples, n_examples, n_toxic, settings)
-        example_vectors = _vectors(examples, vocabulary)
-        vectors = _vectors(texts.withColumn("toxic", F.lit(None).cast("int")), vocabulary)
-        entries, idf = _entries(example_vectors, settings.max_postings), _idf(vectors, len(vocabulary))
-        shared = docs.sparkSession.sparkContext.broadcast(
-            {"entries": entries, "idf": idf, "k": settings.neighbors}
-        )
-        vote = partial(vote_rows, examples=shared)
-        schema = f"doc_id long, toxic int, vote double, evidence {_EVIDENCE}"
-        slope, intercept = _calibration(example_vectors.mapInArrow(vote, schema), n_examples, n_toxic)
-        scored = vectors.mapInArrow(vote, schema)
-        score = 1 / (1 + F.exp(-slope * F.col("vote") - intercept))
-    predicted = (score >= settings.threshold).cast("int")
-    return scored.select("doc_id", score.alias("score"), predicted.alias("predicted"), "evidence")
+        share = F.lit((n_toxic + 1) / (n_examples + 2))
+        scores = texts.select("doc_id", share.alias("score"), F.array().cast(_EVIDENCE).alias("evidence"))
+        return ToxicityModel(scores, lambda column: share)
+
+    vocabulary = _telling_terms(examples, n_examples, n_toxic, settings)
+    example_vectors = _vectors(examples, vocabulary)
+    vectors = _vectors(texts.withColumn("toxic", F.lit(None).cast("int")), vocabulary)
+    entries, idf = _entries(example_vectors, settings.max_postings), _idf(vectors, len(vocabulary))
+    voters = {"entries": entries, "idf": idf, "k": settings.neighbors}
+    shared = docs.sparkSession.sparkContext.broadcast(voters)
+    vote = partial(vote_rows, examples=shared)
+    schema = f"doc_id long, toxic int, vote double, evidence {_EVIDENCE}"
+    slope, intercept = _calibration(example_vectors.mapInArrow(vote, schema), n_examples, n_toxic)
+
+    def calibrated(share: Column) -> Column:
+        return 1 / (1 + F.exp(-slope * share - intercept))
+
+    @F.arrow_udf("double")
+    def vote_on(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return text_votes(batches, vocabulary, shared)
+
+    score = calibrated(F.col("vote")).alias("score")
+    scores = vectors.mapInArrow(vote, schema).select("doc_id", score, "evidence")
+    return ToxicityModel(scores, lambda column: calibrated(vote_on(clean_text(column))))
+
+
+def score_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    settings: ToxicitySettings = ToxicitySettings(),
+    labelled_docs: DataFrame | None = None,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``doc_id``, ``score``, the chance of being toxic, ``predicted``, and the ``evidence``, nearest first.
+
+    Labels are read as in ``fit_toxicity``. A score depends on the text alone. Equally near examples with
+    the same terms vote with their mean label.
+
+    There is one row per input row, also for repeated rows and null ids. A null or empty text scores like
+    any text without telling terms, and long ones are read whole. Other columns are ignored, and an empty
+    table gives no rows.
+    """
+    scores = fit_toxicity(docs, labels, settings, labelled_docs, id_col, text_col).scores
+    predicted = (F.col("score") >= settings.threshold).cast("int")
+    return scores.select("doc_id", "score", predicted.alias("predicted"), "evidence")
 
 
 def drop_toxic(
@@ -179,7 +219,10 @@ def drop_toxic(
     settings: ToxicitySettings = ToxicitySettings(),
     labelled_docs: DataFrame | None = None,
 ) -> DataFrame:
-    """The documents whose ``doc_id`` has no text predicted to be toxic, with all their columns."""
-    toxic = score_toxicity(docs, labels, settings, labelled_docs).where("predicted = 1").select("doc_id")
-    toxic = broadcast_if_small(materialize(toxic), row_bytes=32)
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    """The rows whose ``text`` is not predicted to be toxic, with all their columns.
+
+    Each row is judged where it lies and by its own text, also if its id is null or repeated. So the
+    documents are not shuffled, however many of them are toxic.
+    """
+    model = fit_toxicity(docs, labels, settings, labelled_docs)
+    return docs.where(model.score_of("text") < settings.threshold)

@@ -7,8 +7,8 @@ import pytest
 
 from adreport.llm import queries
 from adreport.llm.kernels.block_max import BlockMaxIndex, Voters, unit_vector
-from adreport.llm.toxicity import score_toxicity
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, made_up_words, table_rows
+from adreport.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, made_up_words, plan_of, table_rows
 
 INSULTS = ["grulk", "snarf", "blorp"]
 
@@ -40,9 +40,8 @@ def test_nearer_examples_weigh_more_and_an_example_does_not_vote_on_itself():
     entries = [([0], [1], 10, 1, 1), ([0, 1, 2], [1, 1, 1], 11, 1, 0), ([], [], 12, 500, 0)]
     voters = Voters(entries, np.array([4.0, 4.0, 4.0, 1.0]), k=4)
     vote, evidence = voters.vote((0,), (1,), None)
-    assert vote > 0.9 and [
-        (example, votes) for example, _, votes, _ in evidence
-    ] == [(10, 1), (11, 1), (12, 2)]
+    assert vote > 0.9
+    assert [(example, votes) for example, _, votes, _ in evidence] == [(10, 1), (11, 1), (12, 2)]
     assert voters.vote((0,), (1,), 1)[0] == 0
 
 
@@ -65,6 +64,34 @@ def test_odd_rows_and_copied_examples(spark):
     assert toxic.doc_id == 7 and (toxic.evidence[0].example_id, 1) in labels
 
 
+@pytest.fixture(scope="module")
+def training(spark):
+    chance, ids = random.Random(2), range(100, 300)
+    rows = [(n, " ".join(made_up_words(chance, 40, 300) + INSULTS * (n % 4 == 0))) for n in ids]
+    labels = label_table(spark, [(n, int(n % 4 == 0)) for n in ids])
+    return {"labels": labels, "labelled_docs": documents(spark, rows)}
+
+
+def test_the_filter_judges_each_row_by_its_own_text_and_shuffles_nothing(spark, training):
+    abuse = " ".join(INSULTS)
+    clean = [*ODD_DOCUMENTS, (None, "kind words"), (7, "more kind words")]
+    kept = drop_toxic(documents(spark, [*clean, (None, abuse), (7, abuse)]), **training)
+    assert sorted(kept.collect(), key=str) == sorted(documents(spark, clean).collect(), key=str)
+    assert "Exchange" not in plan_of(kept)
+
+
+def test_a_fitted_model_gives_a_stream_the_same_scores(spark, training, tmp_path):
+    docs = training["labelled_docs"].select("doc_id", "text")
+    model = fit_toxicity(docs, **training)
+    docs.write.parquet(str(tmp_path / "inbox"))
+    arriving = spark.readStream.schema(docs.schema).parquet(str(tmp_path / "inbox"))
+    writer = arriving.select("doc_id", model.score_of("text").alias("score")).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "scores")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "scores"))
+    assert sorted(streamed.collect()) == sorted(model.scores.select("doc_id", "score").collect())
+
+
 @pytest.mark.parametrize(
     "rows, labels, scores", [([], [], []), ([(1, "a")], [], [1 / 2]), ([(1, "a")], [(1, 0)], [1 / 3])]
 )
