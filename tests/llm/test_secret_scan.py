@@ -9,12 +9,16 @@ import pyarrow as pa
 import pytest
 
 from adreport.llm import queries
-from adreport.llm.kernels.lexing import scan_texts
+from adreport.llm.kernels.lexing import find_secrets, scan_texts
 from adreport.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, table_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHAPES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+HOSTILE_UNITS = [
+    *("a", "a=", 'a="', "a = a + a\n", "pwd = a\n", "-", "<a>", "a: ", "a='''x\\", "${"),
+    *("--a ", "set", "setA(", 'a=get("a",', "name: a ", "key.", "ENV ", "a=f("),
+]
 
 
 def shaped_spans(text):
@@ -43,6 +47,17 @@ def scan(text):
         ("env['DB_PWD'] = 'é€ 😀 pw9'", [("literal", "é€ 😀 pw9")]),
         ('private_key: str = """line1\nline2"""', [("literal", "line1\nline2")]),
         ('pwd := `r4w!value`; pass => "an0ther!"', [("literal", "r4w!value"), ("literal", "an0ther!")]),
+        ("ENV DB_PASSWORD Zx81!qq", [("literal", "Zx81!qq")]),
+        ("login --password 'Zx81!qq' --user root", [("literal", "Zx81!qq")]),
+        ("- name: DB_PASSWORD\n  value: Zx81!qq", [("literal", "Zx81!qq")]),
+        ('{"Name": "ApiToken", "Value": "Zx81!qq"}', [("literal", "Zx81!qq")]),
+        ('<add key="MailPassword" value="Zx81!qq"/>', [("literal", "Zx81!qq")]),
+        ("define('DB_PASSWORD', 'Zx81!qq');", [("literal", "Zx81!qq")]),
+        ('os.environ.setdefault("SECRET", "Zx81!qq")', [("literal", "Zx81!qq")]),
+        ('found = os.getenv("SECRET", "Zx81!qq")', [("literal", "Zx81!qq")]),
+        ('a = "Zx81!qq"; source.setPassword(a);', [("propagated", "Zx81!qq")]),
+        ('- name: HOST\n  value: Zx81!qq\nsetTitle("Zx81!qq"); run --password --verbose', []),
+        ('columns = ("password", "last_login_2")\nUse the --password option.', []),
         ('a = "Zx81!qq"\nb = a\npwd = b', [("propagated", "Zx81!qq")]),
         ('a = "Zx8"\npwd = a + "1!qq"', [("propagated", "Zx8"), ("literal", "1!qq")]),
         ('A=Zx81!qq\nDB_PWD="${A}"', [("propagated", "Zx81!qq")]),
@@ -67,15 +82,29 @@ def test_shapes_equal_their_plain_patterns():
         assert found == shaped_spans(text)
 
 
-@pytest.mark.parametrize(
-    "unit", ["a", "a=", 'a="', "a = a + a\n", "pwd = a\n", "-", "<a>", "a: ", "a='''x\\", "${"]
-)
+def test_the_quick_filter_skips_no_text_with_a_secret():
+    chance = random.Random(2)
+    forms = ["ENV ", "--", "name: ", 'key="', 'put("', "set", "<", "#define ", "x.", ""]
+    joints = [" ", "=", ": ", "(", '", ', "\n value: ", '" value=', ">", '"] = ', " := ", " += "]
+    parts = (forms, ["Password", "db_pwd", "api.keys", "title"], joints, ['"Zx81!qq"', "Zx81!qq</"])
+    texts = ["".join(map(chance.choice, parts)) for _ in range(5000)]
+    scanned = scan_texts(pa.array(texts)).to_pylist()
+    assert list(map(len, scanned)) == [len(find_secrets(text)) for text in texts]
+
+
+@pytest.mark.parametrize("unit", HOSTILE_UNITS)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     scan(f'a = "Zx81!qq"\n{unit * 50_000} pwd = a')
     assert time.process_time() - started < 10
 
 
+def test_a_long_chain_of_assignments_before_a_call_takes_linear_time():
+    started = time.process_time()
+    scan(f"pwd={'a=' * 100_000}read()")
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows_are_scanned_and_redacted(spark):
     secret = "0123456789abcdef01234567"
     rows = [*ODD_DOCUMENTS, (7, f'{LONG_TEXT} token = "{secret}" end'), (8, secret)]
