@@ -11,15 +11,16 @@ import pyarrow.compute as pc
 from adreport.llm.kernels.texts import bounds_of, coded_words, flat_items, list_array, ranges, text_chunks
 
 # Cutting words short needs no knowledge of the language, and lets rare forms of a word meet.
-_STEM_LETTERS = 4
+STEM_LETTERS = 4
+STEM_MARK = "*"
 
 
 def _terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """(number of the word, term), in the order of the words."""
     owners, runs = flat_items(pc.split_pattern_regex(pc.utf8_lower(words), r"[^\pL\pN\pM]+"))
-    is_long = pc.utf8_length(runs).to_numpy() > _STEM_LETTERS
+    is_long = pc.utf8_length(runs).to_numpy() >= STEM_LETTERS
     stems = pc.binary_join_element_wise(
-        pc.utf8_slice_codeunits(runs.filter(is_long), 0, _STEM_LETTERS), "*", ""
+        pc.utf8_slice_codeunits(runs.filter(is_long), 0, STEM_LETTERS), STEM_MARK, ""
     )
     owners = np.concatenate([owners, owners[is_long]])
     order = np.argsort(owners, kind="stable")

@@ -21,7 +21,7 @@ from adreport.folders import materialize
 from adreport.llm.frames import clean_text, text_rows
 from adreport.llm.jaccard import shingle_sets
 from adreport.llm.kernels.block_max import text_votes, vote_rows
-from adreport.llm.kernels.terms import tally_rows, vector_rows
+from adreport.llm.kernels.terms import STEM_LETTERS, STEM_MARK, tally_rows, vector_rows
 
 _EVIDENCE = "array<struct<example_id: long, similarity: double, votes: long, toxic_share: double>>"
 _SKETCH_SHINGLES = 16
@@ -77,6 +77,9 @@ def _telling_terms(
 
     The test's bar rises with the sample, as more terms are tested. It is not enough alone: in a large
     sample, even the slight leanings of everyday words pass it.
+
+    A word is left out if its stem tells more. As the rarer of the two it would outweigh the stem, and keep
+    a text away from all examples that use another form of the word.
     """
 
     def cell(observed: Column, texts: Column, labelled: int) -> Column:
@@ -94,6 +97,9 @@ def _telling_terms(
     )
     leaning = tallies.where(toxic * n_clean >= settings.min_lift * (texts - toxic) * n_toxic)
     telling = leaning.withColumn("statistic", statistic).where(statistic >= 2 * math.log(n_examples) + 5)
+    of_stem = F.when(F.col("term").endswith(STEM_MARK), F.col("statistic")).otherwise(0.0)
+    family = Window.partitionBy(F.substring("term", 1, STEM_LETTERS))
+    telling = telling.withColumn("of_stem", F.max(of_stem).over(family)).where("statistic >= of_stem")
     return [row.term for row in telling.orderBy(F.desc("statistic"), "term").take(settings.max_terms)]
 
 

@@ -106,5 +106,5 @@ def test_held_out_labels_are_predicted_and_scores_calibrated(spark, sample_root)
     score, predicted, toxic = np.array(
         [(*row[2:4], labels[row.doc_id]) for row in scored if row.doc_id in labels]
     ).T
-    assert predicted @ toxic >= 0.95 * predicted.sum() and predicted @ toxic >= 0.75 * toxic.sum()
+    assert predicted @ toxic >= 0.95 * predicted.sum() and predicted @ toxic >= 0.9 * toxic.sum()
     assert np.mean((score - toxic) ** 2) < 0.03 and abs(score.mean() - toxic.mean()) < 0.02
