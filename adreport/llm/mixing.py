@@ -186,6 +186,7 @@ class Mix:
     a block, and a ``shard`` is read in the order of its blocks' ``position``.
     """
 
+    sources: DataFrame
     documents: DataFrame
     pieces: DataFrame
 
@@ -195,6 +196,30 @@ class Mix:
         rows = join_on(self.documents, taken, _DOCUMENT, "left").fillna(0, "taken")
         return rows.select("doc_id", "size", "source_size", "target", "taken", "source")
 
+    def blocks(
+        self,
+        docs: DataFrame,
+        tokens: Column | None = None,
+        id_col: str = "doc_id",
+        source_col: str = "source",
+    ) -> DataFrame:
+        """The mix as a trainer reads it: each block's ``shard``, ``position``, ``source`` and ``tokens``.
+
+        ``tokens`` is the array whose length the mix was planned with, by default the words. Only a source's
+        last block and its last draw can be short. Of rows that agree in id, source and size, the least
+        array stands for all.
+        """
+        tokens = words_of(clean_text("text")) if tokens is None else tokens
+        rows = docs.select(id_col, F.col(source_col).cast("string"), tokens).toDF("doc_id", "source", "all")
+        key = F.struct("doc_id", "source", "size").alias("key")
+        rows = rows.withColumn("size", F.size("all").cast("long")).groupBy(key).agg(F.min("all").alias("all"))
+        sources = broadcast_if_small(self.sources.select("number", "source"), row_bytes=256)
+        pieces = self.pieces.join(sources, "number").withColumn("key", key).join(rows.hint("merge"), "key")
+
+        cut = F.slice("all", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
+        parts = F.sort_array(F.collect_list(F.struct("offset", cut.alias("cut"))))
+        return pieces.groupBy("shard", "position", "source").agg(F.flatten(parts["cut"]).alias("tokens"))
+
     def whole_documents(self, docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         """The mix as uncut rows of ``docs``, in its order: once for each block with their middle token.
 
@@ -246,4 +271,5 @@ def mix_sources(
         "greatest(-lead, 0) AS start",
         "least(lead + size, takes) - greatest(lead, 0) AS length",
     )
-    return Mix(documents, pieces.selectExpr("shard", "position", "pass", "block", *_DOCUMENT, *spans))
+    pieces = pieces.selectExpr("shard", "position", "pass", "block", *_DOCUMENT, *spans)
+    return Mix(targets, documents, pieces)

@@ -9,9 +9,11 @@ from adreport.llm.frames import MAX_BROADCAST_BYTES
 from adreport.llm.mixing import MixSettings, mix_sources, named_weights, permuted, repeating_weights
 from tests.llm.corpus import ODD_DOCUMENTS, assert_runs_without_python, documents, plan_of, table_rows, tuples
 
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def n_words(text):
-    return len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+    return len(re.findall(WORD, text or ""))
 
 
 def reshared_targets(sizes):
@@ -70,6 +72,19 @@ def test_odd_rows(spark):
     assert whole.columns == docs.columns and counts.pop(4) in (1, 2) and counts == {5: 4, -6: 2}
 
 
+def test_blocks_hold_the_words_that_their_pieces_name(spark):
+    numbered = [(n, " ".join(f"{n}.{k}" for k in range(n)), "en", "ab"[n % 2]) for n in range(10, 90)]
+    rows = [*ODD_DOCUMENTS, *numbered]
+    docs, words = documents(spark, rows), {n: re.findall(WORD, text or "") for n, text, *_ in rows}
+    mix, expected = mix_sources(docs, MixSettings(repeating_weights([3, 1]), 1.5, block_tokens=64)), {}
+    for piece in sorted(mix.pieces.collect(), key=lambda piece: piece.offset):
+        cut = words[piece.doc_id][piece.start : piece.start + piece.length]
+        expected.setdefault((piece.shard, piece.position), []).extend(cut)
+    blocks = mix.blocks(docs)
+    assert_runs_without_python(blocks)
+    assert {(row.shard, row.position): row.tokens for row in blocks.collect()} == expected
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), MixSettings(repeating_weights([1]))).usage().isEmpty()
 
