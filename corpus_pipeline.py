@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage gets what the one before kept, read back from Parquet, so a lost executor costs at most the
-work of one stage. All but the last return the columns of ``documents``.
+work of one stage. All but the last return the columns of ``documents``, including extra ones of any name.
+An empty table passes through every stage and stays empty.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreport.folders import new_scratch_folder, scratch_scope
+from adreport.folders import Folder, new_scratch_folder, scratch_scope
 from adreport.llm.jaccard import drop_near_copies
 from adreport.llm.mixing import mix_sources
 from adreport.llm.packing import pack_documents
@@ -20,18 +23,29 @@ from adreport.llm.toxicity import drop_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote toxic."""
+    """Drop the documents that their nearest labelled examples vote toxic.
+
+    Each row is judged by its own whole text, so repeated rows share a verdict. Null and empty texts score
+    like any text without telling terms.
+    """
     labelled_docs = read_table(spark, sf_dir, "documents")
     return drop_toxic(docs, training_labels(spark, sf_dir), labelled_docs=labelled_docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First is the least id. Of rows that share an id, one stays. Rows without an id and texts without words
+    are copies of nothing, and long texts are compared whole.
+    """
     return drop_near_copies(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets blanked out and ``n_chars`` brought up to date."""
+    """Keep every document, with its secrets blanked out and ``n_chars`` brought up to date.
+
+    Long texts are read whole. Null and empty texts, repeated rows and all other columns stay as they are.
+    """
     redacted = redact_secrets(docs.select(F.struct("*").alias("before"), "text"))
     has_changed = F.col("text") != F.col("before.text")
     n_chars = F.when(has_changed, F.length("text")).otherwise(F.col("before.n_chars"))
@@ -40,12 +54,20 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share, and shuffle them together."""
+    """Repeat or leave out documents until each source has its share, and shuffle them together.
+
+    A null source is a source of its own. Long texts stay whole, rows without an id or without words are left
+    out, and of rows that share an id one stands for all.
+    """
     return mix_sources(docs, TRAINING_MIX).whole_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the mix into sequences: one row per piece of a document, with its place and its token ids."""
+    """Cut the mix into sequences: one row per piece of a document, with its place and its token ids.
+
+    A null or empty text is just the end token, and a long one spans many sequences. Repeated rows are
+    packed again each time, and null ids like any other.
+    """
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -58,14 +80,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, and return the last one's table."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` of a data folder, and return the last one's table.
+
+    With ``output_dir``, each stage's table is kept there under the stage's name, which it gets only when
+    it is complete. A run into the same folder goes on after the last complete one, so use a new folder for
+    new input. Without it, the tables last until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    results = new_scratch_folder(spark)
+    results = Folder(spark, output_dir) if output_dir else new_scratch_folder(spark)
     for name, stage in STAGES:
-        path = (results / name).path
-        with scratch_scope():
-            kept = stage(spark, docs, sf_dir)
-            kept.write.parquet(path)
-        docs = spark.read.schema(kept.schema).parquet(path)
+        if name not in results:
+            attempt = f"{name}-unfinished-{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet((results / attempt).path)
+            results.move(attempt, results, name)
+        docs = spark.read.parquet((results / name).path)
     return docs
