@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -53,3 +54,23 @@ def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert "sequence_id" in pieces.columns and pieces.isEmpty()
+
+
+def test_a_second_run_goes_on_after_the_last_complete_stage(spark, tmp_path, monkeypatch):
+    write_corpus(spark, tmp_path, [(1, "one"), (2, "two")], [])
+    calls = Counter()
+
+    def first(spark, docs, sf_dir):
+        calls["first"] += 1
+        return docs.where("doc_id = 2")
+
+    def second(spark, docs, sf_dir):
+        calls["second"] += 1
+        return docs.where(F.assert_true(F.lit(calls["second"] > 1), "broke off").isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="broke off"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    resumed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [row.text for row in resumed.collect()] == ["two"]
+    assert calls == {"first": 1, "second": 2}
