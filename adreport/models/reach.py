@@ -1,14 +1,15 @@
 """Unique monthly reach, estimated from daily reach.
 
-Daily reach cannot be summed, because the same people come back. If impressions fall at random on an
-audience of N people, at a rate of x per person, they reach N * (1 - exp(-x)) of them. A day's
-frequency therefore reveals x and N, and the same formula then gives the reach of the whole month.
-Heavy listeners make real audiences overlap more than that, so read the estimate with its bounds.
+Daily reach cannot be summed, because the same people come back. Impressions fall at random on an
+audience of N people, at a mean rate of x per person. Some listen far more than others: if their rates
+follow a gamma distribution with the relative variance s, the *spread*, then N * (1 - (1 + s * x) ** (-1 / s))
+are reached. That is the negative binomial model of media planning. A day's frequency reveals x and N, and
+the same formula gives the reach of the month. Reports cannot reveal the spread, so a listener panel does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
@@ -16,9 +17,13 @@ from adreport.operators.keys import join_on
 from adreport.sources.tables import Tables
 from adreport.streams import AD_SETS, CAMPAIGN_REPORT
 
-# Solves x = frequency * (1 - exp(-x)) by Newton's method, which descends to the root from above.
-_DAILY_RATE = """aggregate(sequence(1, 30), daily_frequency,
-    (x, step) -> x - (x + daily_frequency * expm1(-x)) / (1 - daily_frequency * exp(-x)))"""
+# The spreads to choose from. With the first, everyone listens alike.
+_SPREADS = (1e-9, *(2 ** (step / 2) for step in range(-4, 13)))
+
+_REACHED = "-expm1(-log1p(spread * x) / spread)"
+# Solves x = frequency * reached by Newton's method. It descends to the root from a start above it.
+_DAILY_RATE = f"""aggregate(sequence(1, 40), daily_frequency, (x, step) -> coalesce(x - try_divide(
+    x - daily_frequency * {_REACHED}, 1 - daily_frequency * (1 - {_REACHED}) / (1 + spread * x)), x))"""
 
 # How often an ad set's strictest frequency cap lets it reach one person in a month of 31 days.
 _MONTHLY_ALLOWANCE = """array_min(transform(
@@ -48,14 +53,8 @@ def _monthly_caps(months: DataFrame, ad_sets: DataFrame) -> DataFrame:
     )
 
 
-def monthly_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different people each campaign reached in a month, and how often.
-
-    The true reach is at least ``reach_floor``: the best day's reach, and what the frequency caps
-    require. It is at most ``reach_ceiling``, which is reached if nobody comes back. A month without
-    any daily reach gets these bounds but no estimate.
-    """
-    tables = Tables(spark, data_dir)
+def _bounded_months(tables: Tables) -> DataFrame:
+    """Each campaign's months, with their mean day and the bounds of their reach."""
     months = materialize(
         tables.metrics(CAMPAIGN_REPORT, "IMPRESSIONS", "REACH")
         .where("impressions > 0")
@@ -75,24 +74,62 @@ def monthly_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(reach) AS daily_reach"),
         )
     )
+    floor = "least(greatest(best_day, impressions / cap, 1), reach_ceiling) AS reach_floor"
+    capped = months.join(_monthly_caps(months, tables.current(AD_SETS)), ["campaign_id", "month"], "left")
+    return materialize(capped.selectExpr("*", "daily_impressions / daily_reach AS daily_frequency", floor))
+
+
+def _with_estimate(months: DataFrame, spread: Column) -> DataFrame:
     # If nobody is reached twice on a day, the audience is too large to tell.
     audience = f"IF(daily_frequency > 1.000001, daily_impressions / {_DAILY_RATE}, NULL)"
-    floor = "least(greatest(best_day, impressions / cap, 1), reach_ceiling)"
-    modelled = "IF(audience IS NULL, impressions, -audience * expm1(-impressions / audience))"
+    modelled = f"IF(audience IS NULL, impressions, audience * {_REACHED})"
     bounded = f"IF(best_day IS NULL, NULL, least(greatest({modelled}, reach_floor), reach_ceiling))"
     return (
-        months.join(_monthly_caps(months, tables.current(AD_SETS)), ["campaign_id", "month"], "left")
-        .selectExpr("*", "daily_impressions / daily_reach AS daily_frequency", f"{floor} AS reach_floor")
-        .selectExpr("*", f"{audience} AS audience")
+        months.withColumn("spread", spread)
+        .withColumn("audience", F.expr(audience))
+        .withColumn("x", F.expr("impressions / audience"))
         .withColumn("estimated_reach", F.expr(bounded))
-        .selectExpr(
-            "campaign_id",
-            "month",
-            "report_rows",
-            "impressions",
-            "reach_floor",
-            "reach_ceiling",
-            "estimated_reach",
-            "impressions / estimated_reach AS estimated_frequency",
-        )
+    )
+
+
+def panel_reach(exposures: DataFrame) -> DataFrame:
+    """Each campaign's monthly ``panel_reach``: the sum of its listeners' greatest weights.
+
+    Rows with a null or without a positive weight do not count.
+    """
+    counted = exposures.dropna().where("weight > 0").withColumn("month", F.trunc("exposed_at", "month"))
+    listeners = counted.groupBy("campaign_id", "month", "listener_id").agg(F.max("weight").alias("weight"))
+    return listeners.groupBy("campaign_id", "month").agg(F.expr("sum(double(weight)) AS panel_reach"))
+
+
+def _fitted_spread(months: DataFrame, exposures: DataFrame) -> float:
+    """The spread that brings the estimates nearest to the panel, as ratios; without a panel, the least."""
+    measured = months.where("best_day IS NOT NULL").join(panel_reach(exposures), ["campaign_id", "month"])
+    trials = _with_estimate(measured, F.explode(F.lit(list(_SPREADS)))).groupBy("spread")
+    errors = trials.agg(F.expr("round(avg(abs(ln(estimated_reach / panel_reach))), 6) AS error"))
+    best = errors.orderBy("error", "spread").first()
+    return best.spread if best else _SPREADS[0]
+
+
+def monthly_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many different people each campaign reached in a month, and how often.
+
+    The true reach is at least ``reach_floor``: the best day's reach, and what the frequency caps
+    require. It is at most ``reach_ceiling``, which is reached if nobody comes back. A month without
+    any daily reach gets these bounds but no estimate.
+
+    The campaigns in ``panel_exposures`` settle one number for all: how unevenly people listen. Without
+    that table everyone is taken to listen alike, which understates the reach.
+    """
+    tables = Tables(spark, data_dir)
+    months = _bounded_months(tables)
+    return _with_estimate(months, F.lit(_fitted_spread(months, tables.panel()))).selectExpr(
+        "campaign_id",
+        "month",
+        "report_rows",
+        "impressions",
+        "reach_floor",
+        "reach_ceiling",
+        "estimated_reach",
+        "impressions / estimated_reach AS estimated_frequency",
     )

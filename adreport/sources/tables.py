@@ -17,7 +17,7 @@ from adreport.operators.reports import current_metrics
 from adreport.session import prepare
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.pages import read_pages
-from adreport.streams import RESPONSE_SCHEMA, RUN_SCHEMA, Stream
+from adreport.streams import PANEL_SCHEMA, RESPONSE_SCHEMA, RUN_SCHEMA, Stream
 
 
 class Tables:
@@ -37,6 +37,12 @@ class Tables:
         """One row per recorded answer of the API."""
         return self._read("api_responses", RESPONSE_SCHEMA)
 
+    def panel(self) -> DataFrame:
+        """One row per session in which a panel listener heard a campaign; none if there is no panel."""
+        if "panel_exposures.parquet" in self._folder:
+            return self._read("panel_exposures", PANEL_SCHEMA)
+        return self.spark.createDataFrame([], PANEL_SCHEMA).limit(0)
+
     def page_files(self) -> tuple[str, str]:
         """The path and the file format of the landed pages."""
         if "landed_pages.jsonl" in self._folder:

@@ -210,6 +210,7 @@ PAGE_SCHEMA = _struct(
 RESPONSE_SCHEMA = _struct(
     response_id=WHOLE, run_id=WHOLE, url=TEXT, responded_at=TIME, status_code=IntegerType(), body=TEXT
 )
+PANEL_SCHEMA = _struct(exposure_id=WHOLE, campaign_id=TEXT, listener_id=WHOLE, exposed_at=TIME, weight=WHOLE)
 LOG_ENVELOPE = _struct(record_id=WHOLE, run_id=WHOLE, account_id=TEXT, fetched_at=TIME)
 
 REPORT_KEY = ("entity_id", "start_time", "end_time")

@@ -1,9 +1,14 @@
 """Approximate results stay near the exact ones, and models beat a naive guess on data held out."""
 
 import math
+import shutil
+import zlib
+from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from adreport.models import campaigns, click_rate, delivery, reach, rejection
@@ -201,6 +206,29 @@ def test_monthly_reach_recovers_simulated_audiences(spark, tmp_path):
     assert dict(tuples(estimates, "campaign_id", "estimated_reach")) == pytest.approx(truth, rel=0.05)
 
 
+def test_a_panel_of_some_campaigns_calibrates_the_reach_of_the_others(spark, large_dir, tmp_path):
+    given, weights, measured = [], Counter(), Counter()
+    for row in read_table(large_dir, "panel_exposures"):
+        if None in row.values() or zlib.crc32(row["campaign_id"].encode()) % 2:
+            given.append(row)
+        elif row["weight"] > 0:
+            listener = row["campaign_id"], row["exposed_at"].date().replace(day=1), row["listener_id"]
+            weights[listener] = max(weights[listener], row["weight"])
+    for (campaign, month, _), weight in weights.items():
+        measured[campaign, month] += weight
+    pq.write_table(pa.Table.from_pylist(given), tmp_path / "panel_exposures.parquet")
+    for table in ("campaign_report_records", "ad_set_records"):
+        shutil.copy(f"{large_dir}/{table}.parquet", tmp_path)
+
+    estimates = reach.monthly_reach_estimate(spark, str(tmp_path)).where("estimated_reach IS NOT NULL")
+    misses = [
+        math.log(estimate / measured[campaign, month])
+        for campaign, month, estimate in tuples(estimates, "campaign_id", "month", "estimated_reach")
+        if (campaign, month) in measured
+    ]
+    assert len(misses) > 100 and abs(np.median(misses)) < 0.15 and np.median(np.abs(misses)) < 0.33
+
+
 def test_frequency_caps_raise_the_reach_only_if_every_running_ad_set_has_one(spark, tmp_path):
     cap = [{"frequency_unit": "MONTH", "frequency_period": 1, "max_impressions": 4}]
     ad_sets = [
