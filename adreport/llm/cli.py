@@ -54,8 +54,9 @@ def count(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer_file: str, sequence_tokens: int = 1024) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return assemble_sequences(pack_documents(docs, tokenizer_file, sequence_tokens), sequence_tokens)
+    """Pack the documents into training sequences, in the order in which they were written."""
+    pieces = pack_documents(docs, tokenizer_file, sequence_tokens, in_file_order=True)
+    return assemble_sequences(pieces, sequence_tokens)
 
 
 def chat(turns: DataFrame, tokens: int = 1024, history_tokens: int = 256) -> DataFrame:

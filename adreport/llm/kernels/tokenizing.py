@@ -216,15 +216,19 @@ def count_rows(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast) -> Itera
 def id_rows(
     batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's ``ids`` with the end id, and how many ids lie ``before`` it in this ``part``."""
-    encoder, written = None, 0
+    """Replace ``text`` by its ``ids`` with the end id, and add how many ids lie ``before`` it in this task.
+
+    ``part`` numbers the task's runs of rows with one ``origin``, and is unique among all tasks.
+    """
+    encoder, written, part, origin = None, 0, TaskContext.get().partitionId() << 32, ""
     for chunk in text_chunks(batches):
         encoder = encoder or Encoder(**tokenizer.value)
         ids, bounds = encoder.encode(chunk["text"])
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         buffers = [None, pa.py_buffer(bounds * ID_TYPE.itemsize), pa.py_buffer(ids)]
         packed = pa.Array.from_buffers(pa.large_binary(), len(chunk), buffers).cast(pa.binary())
-        part = np.full(len(chunk), TaskContext.get().partitionId())
-        columns = [chunk["doc_id"], part, written + bounds[:-1], np.diff(bounds), packed]
-        yield pa.record_batch(columns, names=["doc_id", "part", "before", "doc_tokens", "ids"])
-        written += len(ids)
+        origins = np.array([origin, *chunk["origin"].to_numpy(zero_copy_only=False)], object)
+        parts = part + np.cumsum(origins[1:] != origins[:-1])
+        columns = [chunk["doc_id"], chunk["origin"], parts, written + bounds[:-1], np.diff(bounds), packed]
+        yield pa.record_batch(columns, names=["doc_id", "origin", "part", "before", "doc_tokens", "ids"])
+        written, part, origin = written + len(ids), parts[-1], origins[-1]

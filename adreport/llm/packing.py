@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adreport.folders import materialize
@@ -19,6 +19,12 @@ from adreport.llm.tokens import share_tokenizer
 _ID_BYTES = ID_TYPE.itemsize
 
 
+def _file_split() -> Column:
+    """A text that sorts the splits of a table: shorter paths first, then by path and place in the file."""
+    path = F.input_file_name()
+    return F.format_string("%06d %s %020d", F.length(path), path, F.input_file_block_start())
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str | Path,
@@ -26,6 +32,7 @@ def pack_documents(
     end_id: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    in_file_order: bool = False,
 ) -> DataFrame:
     """One boundary record per piece of a document in a sequence.
 
@@ -34,7 +41,11 @@ def pack_documents(
 
     The first pass tokenizes each partition once and writes the ids with their running sum, which fixes
     them against retries. The second sums the partitions' totals to make those offsets global, and cuts.
-    Only one row per partition is shuffled. Documents keep the order of the input.
+    Only one row per partition or file split is shuffled.
+
+    Documents keep the order of the input's partitions. Spark fills those with the largest files first, so
+    for a table read straight from files pass ``in_file_order``: it is then packed in the order in which it
+    was written, and the sequences are the same on a cluster of any size.
 
     Every document ends with ``end_id``, so a null or empty text is that one token. A long one spans many
     sequences. Repeated rows and null ids are packed like any other, and an empty table gives no pieces.
@@ -42,11 +53,15 @@ def pack_documents(
     if sequence_tokens < 1:
         raise ValueError("a sequence must hold at least one token")
     tokenize = partial(id_rows, tokenizer=share_tokenizer(docs.sparkSession, tokenizer_file), end_id=end_id)
-    schema = "doc_id long, part long, before long, doc_tokens long, ids binary"
-    tokens = materialize(text_rows(docs, id_col, text_col).mapInArrow(tokenize, schema))
+    schema = "doc_id long, origin string, part long, before long, doc_tokens long, ids binary"
+    origin = _file_split() if in_file_order else F.lit("")
+    texts = text_rows(docs, id_col, text_col).withColumn("origin", origin)
+    tokens = materialize(texts.mapInArrow(tokenize, schema))
 
-    totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
-    base = F.sum("total").over(Window.orderBy("part")) - F.col("total")
+    totals = tokens.groupBy("origin", "part").agg(
+        F.sum("doc_tokens").alias("total"), F.min("before").alias("first")
+    )
+    base = F.sum("total").over(Window.orderBy("origin", "part")) - F.col("total") - F.col("first")
     bases = broadcast_if_small(materialize(totals.select("part", base.alias("base"))), row_bytes=24)
 
     size = sequence_tokens

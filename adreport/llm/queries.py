@@ -150,6 +150,6 @@ def sampled_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), in_file_order=True)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")

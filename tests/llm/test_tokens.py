@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -77,6 +78,24 @@ def test_packed_odd_rows_read_back_as_one_stream(spark):
     assert pack_documents(documents(spark, []), path).isEmpty()
 
 
+@pytest.mark.parametrize("split_bytes", ["1k", "128m"])
+def test_a_written_table_is_packed_in_its_own_order(spark, tmp_path, settings, split_bytes):
+    for number, ids in ((99_998, range(5)), (99_999, range(5, 200)), (100_000, range(200, 260))):
+        table = pa.table({"doc_id": ids, "text": [f"text number {n}" for n in ids]})
+        pq.write_table(table, tmp_path / f"part-{number}.parquet", row_group_size=20)
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.minPartitionNum": 1})
+    docs, path = spark.read.parquet(str(tmp_path)), tokenizer_path(queries.PACKING_TOKENIZER)
+
+    def openings(rows):
+        pieces = pack_documents(rows, path, 16, in_file_order=True).orderBy("sequence_id", "offset").collect()
+        ends = np.cumsum([piece.length for piece in pieces]).tolist()
+        assert [16 * piece.sequence_id + piece.offset + piece.length for piece in pieces] == ends
+        return [piece.doc_id for piece in pieces if piece.start == 0]
+
+    assert openings(docs) == list(range(260))
+    assert sorted(openings(docs.union(docs).coalesce(1))) == sorted(2 * list(range(260)))
+
+
 def test_pieces_of_the_sample_cover_every_id_once(spark, sample_dir):
     encode = library_encoder(queries.PACKING_TOKENIZER)
     ids = {row["doc_id"]: [*encode(row["text"]), 0] for row in table_rows(sample_dir, "documents")}
