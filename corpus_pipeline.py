@@ -65,10 +65,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the mix into sequences: one row per piece of a document, with its place and its token ids.
 
-    A null or empty text is just the end token, and a long one spans many sequences. Repeated rows are
-    packed again each time, and null ids like any other.
+    Documents follow the order of the mix, however its files were cut. A null or empty text is just the end
+    token, and a long one spans many sequences. Repeated rows are packed again each time, and null ids like
+    any other.
     """
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), in_file_order=True)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
