@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,7 +22,8 @@ def write_corpus(spark, folder, rows, labels):
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     chance = random.Random(1)
     texts = {
         n: " ".join(made_up_words(chance, 80, 500)) + " grulk snarf" * (n % 5 == 0) for n in range(100, 250)
@@ -45,9 +47,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(mixed) <= set(clean) and max(mixed.values()) == 2
 
     tokenizer, packed = Tokenizer.from_file(str(tokenizer_path(PACKING_TOKENIZER))), defaultdict(list)
-    for piece in sorted(kept[4], key=lambda piece: (piece.sequence_id, piece.offset)):
+    pieces = sorted(kept[4], key=lambda piece: (piece.sequence_id, piece.offset))
+    for piece in pieces:
         packed[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert packed == {n: [*tokenizer.encode(clean[n]).ids, 0] * times for n, times in mixed.items()}
+    files = sorted(tmp_path.glob("source_mixing/part-*"))
+    mixed_order = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
+    assert len(files) > 2 and [piece.doc_id for piece in pieces if piece.start == 0] == mixed_order
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
