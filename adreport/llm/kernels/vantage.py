@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,7 @@ _LEAF_VECTORS = 128
 # More than rounding can move a cosine, and a distance derived from one.
 _COSINE_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-5
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 class _Split(NamedTuple):
@@ -105,26 +107,56 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(table), -1)
 
 
-def search_tile(shard: pa.Table, block: pa.Table, k: int, relaxation: float) -> pa.Table:
-    """For each query of a block, the k + 1 nearest rows of a shard; one of them may be the query's own."""
-    names = ["query_id", "vec_id", "score"]
-    if not len(shard) or not len(block):
-        return pa.table([np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)], names=names)
-    shard = shard.sort_by("id")
-    vectors = _matrix(shard)
-
-    # Equal vectors are one point of the tree, numbered in the order of their least ids.
-    as_bytes = vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
-    _, first_rows, same_as = np.unique(as_bytes, return_index=True, return_inverse=True)
-    first_rows, point_of_row = np.unique(first_rows[same_as], return_inverse=True)
-    owners, ids = np.unique(np.stack([point_of_row, shard["id"].to_numpy()]), axis=1)
-    n_ids = np.bincount(owners)
-    points = Points(vectors[first_rows])
-    search = Search(points, Points(_matrix(block)), k + 1, relaxation)
-    search.run(build_tree(points, np.arange(len(first_rows))))
-
-    asking, place = np.nonzero(search.found >= 0)
-    found = search.found[asking, place]
-    wanted = np.minimum(n_ids[found], k + 1 - place)
-    columns = block["id"].take(np.repeat(asking, wanted)), ids[ranges(bounds_of(n_ids)[found], wanted)]
-    return pa.table([*columns, np.repeat(search.cosines[asking, place], wanted)], names=names)
+class Shard:
+    """The tree over some rows. Equal vectors are one point of it, numbered in the order of their ids."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("id")
+        vectors = _matrix(rows)
+        as_bytes = vectors.view(f"V{vectors.itemsize * vectors.shape[1]}").ravel()
+        _, first_rows, same_as = np.unique(as_bytes, return_index=True, return_inverse=True)
+        first_rows, point_of_row = np.unique(first_rows[same_as], return_inverse=True)
+        owners, self._ids = np.unique(np.stack([point_of_row, rows["id"].to_numpy()]), axis=1)
+        self._n_ids = np.bincount(owners)
+        self._points = Points(vectors[first_rows])
+        self._tree = build_tree(self._points, np.arange(len(first_rows)))
+
+    def nearest(self, queries: Points, k: int, relaxation: float) -> tuple[np.ndarray, ...]:
+        """(number of the query, id, cosine) of some rows, among them each query's k nearest."""
+        search = Search(self._points, queries, k, relaxation).run(self._tree)
+        asking, place = np.nonzero(search.found >= 0)
+        found = search.found[asking, place]
+        wanted = np.minimum(self._n_ids[found], k - place)
+        ids = self._ids[ranges(bounds_of(self._n_ids)[found], wanted)]
+        return np.repeat(asking, wanted), ids, np.repeat(search.cosines[asking, place], wanted)
+
+
+def _groups(table: pa.Table) -> Iterator[pa.Table]:
+    numbers = table["group"].to_numpy()
+    return (table.filter(numbers == number) for number in np.unique(numbers))
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
+    """Each query's k best ids other than its own, each with its best score."""
+    found = pa.table([query_ids, ids, scores], schema=_FOUND).filter(query_ids != ids)
+    found = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    found = found.rename_columns({"score_max": "score"}).select(_FOUND.names)
+    found = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    asking = found["query_id"].to_numpy()
+    return found.filter(np.arange(len(asking)) - np.searchsorted(asking, asking) < k)
+
+
+def search_tile(rows: pa.Table, queries: pa.Table, k: int, relaxation: float) -> pa.Table:
+    """The k nearest rows for each query. ``group`` is a row's shard and a query's block."""
+    if not len(rows) or not len(queries):
+        return _FOUND.empty_table()
+    shards = [Shard(group) for group in _groups(rows)]
+
+    def search(block: pa.Table) -> pa.Table:
+        points = Points(_matrix(block))
+        # One more than k, because a query finds its own row too.
+        found = (shard.nearest(points, k + 1, relaxation) for shard in shards)
+        asking, ids, scores = map(np.concatenate, zip(*found))
+        return _best(block["id"].to_numpy()[asking], ids, scores, k)
+
+    return pa.concat_tables(map(search, _groups(queries)))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from adreport.llm.kernels.vantage import search_tile
@@ -18,16 +19,17 @@ class SearchSettings:
 
     With 1 the search is exact. More prunes more, and no neighbor is then more than that many times as far
     as the true one of its rank. A shard and a block of queries hold about the given numbers of vector
-    components, which bounds the memory of a task.
+    components, and a task at most ``max_tile_side`` of each, which bounds its memory.
     """
 
     relaxation: float = 4.0
     shard_values: int = 1 << 19
     block_values: int = 1 << 20
+    max_tile_side: int = 16
 
     def __post_init__(self) -> None:
-        if self.relaxation < 1:
-            raise ValueError("the relaxation must be at least 1")
+        if min(self.relaxation, self.shard_values, self.block_values, self.max_tile_side) < 1:
+            raise ValueError("the relaxation and all sizes must be at least 1")
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -43,6 +45,20 @@ def _n_groups(rows: DataFrame, values_per_group: int) -> int:
     return (rows.agg(F.sum("width")).first()[0] or 0) // values_per_group + 1
 
 
+def _tile_side(n_shards: int, n_blocks: int, n_tasks: int, max_side: int) -> int:
+    """As many shards and blocks to a tile as still leave a tile for every task."""
+    sides = range(max_side, 1, -1)
+    return next((n for n in sides if math.ceil(n_shards / n) * math.ceil(n_blocks / n) >= n_tasks), 1)
+
+
+def _tiled(rows: DataFrame, n_groups: int, tiles: Mapping[str, int], own: str, every: str) -> GroupedData:
+    """Deal rows into groups and those along the ``own`` axis of the tiles, and copy them along the other."""
+    rows = rows.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int"))
+    rows = rows.withColumn(own, F.col("group") % tiles[own])
+    rows = rows.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(tiles[every] - 1))))
+    return rows.groupBy("width", *tiles)
+
+
 def nearest_neighbors(
     vectors: DataFrame,
     queries: DataFrame,
@@ -54,8 +70,9 @@ def nearest_neighbors(
     """Each query's k nearest rows other than its own: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Rows go to shards and queries to blocks by a hash of their ids, so a mass of equal vectors is spread
-    evenly. One task builds a shard's tree and searches it for one block; building costs far less than
-    searching. Scores are cosines in double precision, and ties go to the smaller id.
+    evenly. One task builds the trees of a tile's shards, searches them for the tile's blocks and sends on
+    only k rows per query. Tiles grow with the input, which divides all shuffles by their side and changes no
+    result. Scores are cosines in double precision, and ties go to the smaller id.
 
     Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
     non-finite component. Only vectors of equal length are compared. Repeated rows count once, and an id
@@ -63,22 +80,18 @@ def nearest_neighbors(
     more, and none from an empty table.
     """
     vectors, queries = _usable(vectors, id_col, vector_col), _usable(queries, id_col, vector_col)
-    counts = {
-        "shard": _n_groups(vectors, settings.shard_values), "block": _n_groups(queries, settings.block_values)
-    }
-
-    def tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))
-        rows = rows.withColumn(every, F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))))
-        return rows.groupBy("width", "shard", "block")
-
+    n_shards, n_blocks = _n_groups(vectors, settings.shard_values), _n_groups(queries, settings.block_values)
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = _tile_side(n_shards, n_blocks, n_tasks, settings.max_tile_side)
+    tiles = {"row": math.ceil(n_shards / side), "column": math.ceil(n_blocks / side)}
     relaxation = settings.relaxation
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return search_tile(shard, block, k, relaxation)
+    def search(shards: pa.Table, blocks: pa.Table) -> pa.Table:
+        return search_tile(shards, blocks, k, relaxation)
 
-    found = tiles(vectors, "shard", "block").cogroup(tiles(queries, "block", "shard"))
-    found = found.applyInArrow(search, "query_id long, vec_id long, score double").where("query_id != vec_id")
+    shards = _tiled(vectors, n_shards, tiles, "row", "column")
+    blocks = _tiled(queries, n_blocks, tiles, "column", "row")
+    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
     found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -64,3 +65,17 @@ def test_recall_on_the_sample(spark, sample_root):
     found = tuples(queries.sampled_neighbors(spark, sample_root / "sf0.1"))
     assert len(found) == len(true)
     assert len({row[::2] for row in found} & {row[::2] for row in true}) >= 0.95 * len(true)
+
+
+def test_larger_tiles_copy_fewer_rows_and_find_the_same(spark):
+    vectors = np.random.default_rng(5).integers(-3, 4, (900, 4)).astype(float).tolist()
+    rows = vector_table(spark, list(enumerate(vectors)))
+    asked = rows.where("vec_id % 3 = 0")
+    found = {
+        side: nearest_neighbors(rows, asked, 4, SearchSettings(8, 310, 105, max_tile_side=side))
+        for side in (1, 4)
+    }
+    for side, copies in ((1, 12), (4, 3)):
+        plan = found[side]._jdf.queryExecution().analyzed().toString()
+        assert [int(last) + 1 for last in re.findall(r"explode\(sequence\(0, (\d+)", plan)] == [copies] * 2
+    assert tuples(found[4]) == tuples(found[1]) != []
