@@ -11,6 +11,7 @@ import pyarrow as pa
 from adreport.llm.kernels.texts import bounds_of, ranges
 
 _LEAF_VECTORS = 128
+_RESULTS_AT_ONCE = 1 << 19
 # More than rounding can move a cosine, and a distance derived from one.
 _COSINE_SLACK = 1e-12
 _DISTANCE_SLACK = 1e-5
@@ -118,15 +119,20 @@ class Shard:
         first_rows, point_of_row = np.unique(first_rows[same_as], return_inverse=True)
         owners, self._ids = np.unique(np.stack([point_of_row, rows["id"].to_numpy()]), axis=1)
         self._n_ids = np.bincount(owners)
+        self._surplus = np.sort(np.unique(self._ids, return_counts=True)[1] - 1)
         self._points = Points(vectors[first_rows])
         self._tree = build_tree(self._points, np.arange(len(first_rows)))
 
+    def depth(self, k: int) -> int:
+        """How many points are sure to hold k different ids. That is k, unless an id has several vectors."""
+        return k + int(self._surplus[-k:].sum())
+
     def nearest(self, queries: Points, k: int, relaxation: float) -> tuple[np.ndarray, ...]:
-        """(number of the query, id, cosine) of some rows, among them each query's k nearest."""
-        search = Search(self._points, queries, k, relaxation).run(self._tree)
+        """(number of the query, id, cosine) of some rows, among them each query's k nearest ids."""
+        search = Search(self._points, queries, self.depth(k), relaxation).run(self._tree)
         asking, place = np.nonzero(search.found >= 0)
         found = search.found[asking, place]
-        wanted = np.minimum(self._n_ids[found], k - place)
+        wanted = np.minimum(self._n_ids[found], np.minimum(self.depth(k) - place, k))
         ids = self._ids[ranges(bounds_of(self._n_ids)[found], wanted)]
         return np.repeat(asking, wanted), ids, np.repeat(search.cosines[asking, place], wanted)
 
@@ -151,12 +157,15 @@ def search_tile(rows: pa.Table, queries: pa.Table, k: int, relaxation: float) ->
     if not len(rows) or not len(queries):
         return _FOUND.empty_table()
     shards = [Shard(group) for group in _groups(rows)]
+    # One more than k, because a query finds its own row too.
+    step = max(1, _RESULTS_AT_ONCE // sum(shard.depth(k + 1) for shard in shards))
 
     def search(block: pa.Table) -> pa.Table:
         points = Points(_matrix(block))
-        # One more than k, because a query finds its own row too.
         found = (shard.nearest(points, k + 1, relaxation) for shard in shards)
         asking, ids, scores = map(np.concatenate, zip(*found))
         return _best(block["id"].to_numpy()[asking], ids, scores, k)
 
-    return pa.concat_tables(map(search, _groups(queries)))
+    return pa.concat_tables(
+        search(block.slice(at, step)) for block in _groups(queries) for at in range(0, len(block), step)
+    )

@@ -2,10 +2,11 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adreport.llm import queries
-from adreport.llm.kernels.vantage import Points, Search, build_tree
+from adreport.llm.kernels.vantage import Points, Search, build_tree, search_tile
 from adreport.llm.neighbors import SearchSettings, nearest_neighbors
 from tests.llm.corpus import table_rows, tuples, with_clashing_columns
 
@@ -59,6 +60,17 @@ def test_odd_rows(spark):
     assert nearest_neighbors(vector_table(spark, []), table).isEmpty()
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_ids_with_many_vectors_crowd_out_no_others(seed):
+    chance = np.random.default_rng(seed)
+    vectors, ids = chance.integers(1, 8, (600, 3)).astype(float), chance.geometric(0.3, 600)
+    rows = pa.table({"id": ids, "vector": vectors.tolist(), "group": ids % 2})
+    norms = np.sqrt((vectors * vectors).sum(axis=1))
+    scores = (vectors * vectors[0]).sum(axis=1) / (norms * norms[0])
+    true = sorted(set(ids) - {ids[0]}, key=lambda each: (-scores[ids == each].max(), each))[:5]
+    assert search_tile(rows, rows.slice(0, 1), 5, relaxation=1)["vec_id"].to_pylist() == true
+
+
 def test_recall_on_the_sample(spark, sample_root):
     rows = sorted(table_rows(sample_root / "sf0.1", "embeddings"), key=lambda row: row["vec_id"])
     true = set(brute_force(np.array([row["embedding"] for row in rows]), range(0, len(rows), 50), 5))
