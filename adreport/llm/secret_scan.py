@@ -1,6 +1,6 @@
 """Find credentials in texts, and take them out.
 
-Three kinds are found by their shape: ``assign`` (the value after a name such as password), ``access``
+Three kinds are found by their shape: ``assign`` (a name such as password with its value), ``access``
 (cloud access key ids) and ``hex`` (long hexadecimal strings). Then a lexer reads the text's assignments
 as pairs of names and literals and carries constants from name to name. A ``literal`` that is assigned to a
 sensitive name, or that is ``propagated`` to one through other names, is scored by that name and by how
@@ -21,6 +21,7 @@ from adreport.llm.kernels.lexing import SPANS, redact_texts, scan_texts
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and its ``spans``: ``kind``, ``start`` and ``end`` in code points, ``name`` and ``score``.
 
+    An ``assign`` span starts at the name; in every span the secret itself starts at ``value_start``.
     Spans are ordered by start and then kind, and may overlap. There is one row per input row, also for
     repeated rows and null ids. Null and empty texts have no spans, long ones are read whole, and an empty
     table gives no rows.
@@ -30,7 +31,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def redact_secrets(docs: DataFrame, replacement: str = "[REDACTED]", text_col: str = "text") -> DataFrame:
-    """All rows and columns, with each run of overlapping spans replaced. A null text stays null."""
+    """All rows and columns, with each run of overlapping secrets replaced. A null text stays null."""
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:

@@ -23,7 +23,7 @@ HOSTILE_UNITS = [
 
 def shaped_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -117,6 +117,15 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [(1, '😀 Token = "0123456789abcdef01234567" passwd=short')])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (1, 0, 1, "assign:2:35,hex:11:35")
+    assert row.base_sha256 == sha256(b"assign:2:35,hex:11:35").hexdigest()
+    assert redact_secrets(docs).first().text == '😀 Token = "[REDACTED]" passwd=short'
+
+
 def test_digests_of_the_sample(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(sample_dir, "documents")}
     rows = queries.secret_spans(spark, sample_dir).collect()
