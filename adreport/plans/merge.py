@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from adreport.folders import scratch_scope
 from adreport.functions.metrics import metric
-from adreport.operators.keys import LOG_ORDER, has_key, stack_streams
+from adreport.operators.keys import LOG_ORDER, PAGE_ORDER, current_rows, has_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
+from adreport.operators.picking import addressed, pick
 from adreport.sinks.stream_tables import append_quarantine, merge_actions, stream_table
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
@@ -23,12 +24,22 @@ def _seed_from_logs(warehouse: Warehouse, tables: Tables, streams: Sequence[Stre
     seeds = []
     for stream in streams:
         if stream.name not in warehouse:
-            rows = tables.current(stream).withColumns(no_page).select(*LINEAGE, *stream.fields)
+            log = addressed(tables.log(stream))
+            rows = pick(log, current_rows(log, stream)).withColumns(no_page).select(*LINEAGE, *stream.fields)
             seeds.append(stream_table(warehouse, stream).replace(rows))
     if seeds:
         warehouse.commit(*seeds)
 
 
+def _with_actions(warehouse: Warehouse, stream: Stream, shown: Sequence[Column | str]) -> DataFrame:
+    """A merged table's rows with their ``action``. Versions are cut down to ``shown`` before they meet."""
+    keys = list(stream.keys)
+    versions = warehouse.versions(stream.name).select(*keys, *PAGE_ORDER, F.struct(*shown).alias("shown"))
+    actions = warehouse.read("last_merge_actions").where(F.col("stream_name") == stream.name)
+    audited = warehouse.layout(stream.name).resolve(versions).join(actions, keys, "left")
+    return audited.select(*keys, "shown.*", "action").fillna({"action": "untouched"})
+
+
 @scratch_scope()
 def _merge_landed(
     tables: Tables, output_dir: str | None, streams: Sequence[Stream], *shown: Column | str
@@ -48,10 +59,7 @@ def _merge_landed(
         replace("last_merge_actions", actions),
         append_quarantine(warehouse, load.quarantine()),
     )
-    keys = streams[0].keys
-    merged = stack_streams(streams, lambda each: warehouse.read(each.name).select(*keys, *shown))
-    audited = merged.join(warehouse.read("last_merge_actions"), ["stream_name", *keys], "left")
-    return audited.fillna({"action": "untouched"})
+    return stack_streams(streams, lambda stream: _with_actions(warehouse, stream, shown))
 
 
 def upsert_landed_entities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

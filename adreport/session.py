@@ -20,6 +20,7 @@ REQUIRED_SETTINGS = {
     # One account can hold a third of all rows: split its join partition even if a shuffle follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -29,6 +30,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Let a task fill the files of several partitions at once, unless the session has a bound of its own.
+
+    Otherwise Spark gathers and sorts all rows of a task before it writes the first to a partitioned folder.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, 32)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("adreport").config(

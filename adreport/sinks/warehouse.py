@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adreport.folders import Folder, new_work_folder
-from adreport.session import prepare
+from adreport.session import prepare, write_without_sorting
 from adreport.sinks.layout import Layout
 
 _PARALLEL_WRITES = 12
@@ -74,6 +74,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = prepare(spark)
+        write_without_sorting(spark)
         self.root = Folder(spark, root) if root else new_work_folder(spark, "warehouse")
         self._commits = self.root / "commits"
         if version is None:
