@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adreport.folders import materialize, scratch_scope
 from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, join_on, latest_by_key, stack_streams
+from adreport.operators.picking import addressed, pick
 from adreport.operators.reports import keyed
 from adreport.operators.runs import IN_RUN_WINDOW, finished_runs, run_windows
 from adreport.operators.snapshots import ACCOUNT_RUN, latest_snapshots, snapshot_rows, surviving_rows
@@ -69,22 +70,24 @@ def refresh_windows(warehouse: Warehouse, report: Stream, log: DataFrame, runs:
 
     A run replaces its whole window for each account that it has rows for. The applied refreshes are
     kept in a table, so a run that is loaded late cannot undo a newer one. Only the buckets of the
-    refreshed accounts are rewritten, and only in the months that their new windows touch.
+    refreshed accounts are rewritten, and only in the months that their new windows touch. The survivors
+    are chosen by their keys, so a whole row is shuffled just once, to its partition.
     """
     table = GrowingTable(warehouse, f"refreshed_{report.name}", Layout(BY_MONTH, ["account_id"], buckets=8))
     applied = f"{report.name}_refreshes"
-    rows, partitions = keyed(log), None
+    rows = candidates = keyed(addressed(log))
+    partitions = None
     if applied in warehouse:
         new = materialize(join_on(_refreshes(log, runs), warehouse.read(applied), ACCOUNT_RUN, "anti"))
         partitions = _in_reach(table, new) if warehouse.layout(table.name) else None
-        stored = warehouse.read(table.name, partitions).select(*rows.columns)
-        rows = join_on(rows, new, ACCOUNT_RUN, "semi").union(stored)
+        stored = addressed(warehouse.read(table.name, partitions)).select(*rows.columns)
+        rows, candidates = rows.union(stored), join_on(rows, new, ACCOUNT_RUN, "semi").union(stored)
         refreshes = new.unionByName(warehouse.read(applied))
     else:
         refreshes = new = materialize(_refreshes(log, runs))
 
-    survivors = latest_by_key(surviving_rows(rows, refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
-    warehouse.commit(table.replace(survivors, partitions), append(applied, new))
+    survivors = latest_by_key(surviving_rows(candidates, refreshes), ["account_id", *REPORT_KEY], LOG_ORDER)
+    warehouse.commit(table.replace(pick(rows, survivors), partitions), append(applied, new))
     shown = ("account_id", *REPORT_KEY, "run_id", "record_id", metric("SPEND"))
     return warehouse.read(table.name).select(*shown)
 

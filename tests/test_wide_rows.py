@@ -4,9 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from adreport.operators import picking
-from adreport.plans import merge
+from adreport.plans import merge, refresh
+from adreport.sinks.warehouse import Warehouse
+from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT
 from tests.support.tables import logged, logged_day, page, run, sent_day, tuples, write_tables
 
@@ -60,3 +63,12 @@ def test_a_merge_shuffles_only_the_stats_of_landed_rows(spark, restated, wide_st
     merge.upsert_landed_reports(spark, restated).write.parquet(path := str(tmp_path / "merged"))
     assert tuples(spark.read.parquet(path), "spend", "action") == [(3, "replaced")]
     assert wide_steps("Exchange") == 2
+
+
+def test_a_window_refresh_shuffles_stats_once(spark, restated, wide_steps):
+    tables, warehouse = Tables(spark, restated), Warehouse(spark)
+    for count in (1, 2):
+        runs = tables.runs().where(F.col("run_id") <= count)
+        table = refresh.refresh_windows(warehouse, AD_REPORT, tables.log(AD_REPORT), runs)
+        assert tuples(table, "spend") == [(count,)]
+        assert (wide_steps("Exchange"), wide_steps("Sort")) == (count, 0)
