@@ -12,11 +12,14 @@ from adreport.functions.metrics import metric
 from adreport.operators.keys import LOG_ORDER, PAGE_ORDER, current_rows, has_key, stack_streams
 from adreport.operators.loading import LINEAGE, Load
 from adreport.operators.picking import addressed, pick
+from adreport.operators.reports import report_month
 from adreport.sinks.stream_tables import append_quarantine, merge_actions, stream_table
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import ENTITY_STREAMS, REPORT_KEY, REPORT_STREAMS, Stream
 
+_VERSIONS_PER_TASK = 200_000
+
 
 def _seed_from_logs(warehouse: Warehouse, tables: Tables, streams: Sequence[Stream]) -> None:
     """Start each table that the warehouse lacks from the current rows of its log."""
@@ -81,10 +84,16 @@ def upsert_landed_reports(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def compact(log: DataFrame, stream: Stream) -> DataFrame:
-    """A log's current rows, each with its key's ``version_count`` and ``first_fetched_at``."""
-    versions = log.select(*stream.log_schema.names).where(has_key(stream))
-    compacted = versions.groupBy(*stream.keys).agg(
-        F.max_by(F.struct("*"), F.struct(*LOG_ORDER)).alias("newest"),
+    """A log's current rows, each with its key's ``version_count`` and ``first_fetched_at``.
+
+    The rows are shuffled once, to as many tasks as their number needs. An entity's month stays together,
+    so that its ids and names compress. It is small, since a fetch adds one version to each of its days.
+    """
+    columns, month = stream.log_schema.names, report_month() if "start_time" in stream.keys else F.lit(0)
+    tasks = max(log.sparkSession.sparkContext.defaultParallelism, log.count() // _VERSIONS_PER_TASK + 1)
+    versions = log.select(*columns, month.alias("_month")).where(has_key(stream))
+    compacted = versions.repartition(tasks, stream.keys[0], "_month").groupBy("_month", *stream.keys).agg(
+        F.max_by(F.struct(*columns), F.struct(*LOG_ORDER)).alias("newest"),
         F.count_distinct("record_id").alias("version_count"),
         F.min("fetched_at").alias("first_fetched_at"),
     )

@@ -72,3 +72,11 @@ def test_a_window_refresh_shuffles_stats_once(spark, restated, wide_steps):
         table = refresh.refresh_windows(warehouse, AD_REPORT, tables.log(AD_REPORT), runs)
         assert tuples(table, "spend") == [(count,)]
         assert (wide_steps("Exchange"), wide_steps("Sort")) == (count, 0)
+
+
+def test_a_compaction_shuffles_once_and_sorts_only_after_that(spark, restated, capsys):
+    compacted = merge.compact(Tables(spark, restated).log(AD_REPORT), AD_REPORT)
+    compacted.explain()
+    _, *before_a_shuffle = capsys.readouterr().out.split("Exchange")
+    assert len(before_a_shuffle) == 1 and "Sort" not in before_a_shuffle[0]
+    assert tuples(compacted, "run_id", "version_count") == [(2, 2)]
