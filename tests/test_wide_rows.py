@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from adreport.operators import picking
 from adreport.plans import merge, refresh
-from adreport.sinks.warehouse import Warehouse
+from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT
+from tests.support.probes import rows_that_wait_for_files
 from tests.support.tables import logged, logged_day, page, run, sent_day, tuples, write_tables
 
 
@@ -80,3 +81,9 @@ def test_a_compaction_shuffles_once_and_sorts_only_after_that(spark, restated, c
     _, *before_a_shuffle = capsys.readouterr().out.split("Exchange")
     assert len(before_a_shuffle) == 1 and "Sort" not in before_a_shuffle[0]
     assert tuples(compacted, "run_id", "version_count") == [(2, 2)]
+
+
+def test_a_partitioned_table_is_written_while_its_rows_arrive(spark, tmp_path, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.commit(replace("days", rows_that_wait_for_files(spark, tmp_path), ["bucket"]))
+    assert tuples(warehouse.read("days").where("saw_files").limit(1), "saw_files") == [(True,)]
