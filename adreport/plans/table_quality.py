@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adreport.folders import scratch_scope
 from adreport.functions.sketches import distinct_sketch
 from adreport.operators.keys import has_key, join_on, stack_streams, union_all
+from adreport.operators.picking import ADDRESS, addressed, pick
 from adreport.operators.reports import is_one_day, keyed, report_day, to_entries
 from adreport.operators.runs import DEFAULT_WINDOW, DateWindow, request_mismatches, run_windows
 from adreport.sinks.warehouse import Warehouse, replace, save_table
@@ -60,6 +62,7 @@ def _with_broken_rules(tables: Tables, report: Stream) -> DataFrame:
     return rows.select("record_id", "run_id", "entity_id", broken.alias("rules"))
 
 
+@scratch_scope()
 def report_scope_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check that each logged report row is what its request asked for, and split the rows by that.
 
@@ -74,14 +77,16 @@ def report_scope_violations(spark: SparkSession, data_dir: str, output_dir: str
     found = found.selectExpr(*row, "rule", severity, "run_id", "entity_id").distinct()
     warehouse.write(replace("report_scope_violations", found))
 
-    # The checks shuffled only ids. The whole rows meet just their verdict, which is usually small.
+    # Copies and verdicts are settled on ids. Of the whole rows, only the quarantined ones are shuffled.
     violations = warehouse.read("report_scope_violations")
     errors = violations.where("severity = 'error'").groupBy(*row)
     errors = errors.agg(F.sort_array(F.collect_list("rule")).alias("errors"))
-    rows = stack_streams(REPORT_STREAMS, tables.log)
+    rows = stack_streams(REPORT_STREAMS, lambda report: addressed(tables.log(report)))
+    distinct = rows.select(*row, *ADDRESS).dropDuplicates(row)
+    faulty = pick(rows, join_on(distinct, errors, row, "semi"))
     warehouse.commit(
-        replace("clean_report_rows", rows.dropDuplicates(row).join(errors, row, "anti")),
-        replace("quarantined_report_rows", join_on(rows, errors, row).dropDuplicates(row)),
+        replace("clean_report_rows", pick(rows, distinct.join(errors, row, "anti"))),
+        replace("quarantined_report_rows", join_on(faulty, errors, row)),
     )
     return violations
 

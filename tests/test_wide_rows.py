@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adreport.operators import picking
-from adreport.plans import merge, refresh
+from adreport.plans import merge, refresh, table_quality
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT
@@ -83,6 +83,14 @@ def test_a_compaction_shuffles_once_and_sorts_only_after_that(spark, restated, c
     assert tuples(compacted, "run_id", "version_count") == [(2, 2)]
 
 
+def test_a_scope_check_moves_only_the_stats_of_quarantined_rows(spark, restated, wide_steps, output_dir):
+    table_quality.report_scope_violations(spark, restated, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    assert tuples(warehouse.read("clean_report_rows"), "run_id") == [(2,)]
+    assert tuples(warehouse.read("quarantined_report_rows"), "run_id", "errors") == [(1, ["unlisted_parent"])]
+    assert (wide_steps("Exchange"), wide_steps("Sort")) == (1, 1)
+
+
 def test_a_partitioned_table_is_written_while_its_rows_arrive(spark, tmp_path, output_dir):
     warehouse = Warehouse(spark, output_dir)
     warehouse.commit(replace("days", rows_that_wait_for_files(spark, tmp_path), ["bucket"]))
