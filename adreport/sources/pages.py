@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adreport.functions.json_records import LOSSLESS_JSON
 from adreport.session import prepare
@@ -20,6 +24,19 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def fetched_between(pages: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The pages fetched from ``start`` up to but not including ``end``, dealt out evenly to all cores.
+
+    Pages land in the order of time, so a period lies in a few files, whose tasks would parse it alone.
+    """
+    cores, partitions = pages.sparkSession.sparkContext.defaultParallelism, pages.rdd.getNumPartitions()
+    if start:
+        pages = pages.where(F.col("fetched_at") >= start)
+    if end:
+        pages = pages.where(F.col("fetched_at") < end)
+    return pages.repartition(cores * max(1, math.ceil(partitions / cores)), "page_id")
+
+
 def read_pages(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
     """Read JSON-lines or Parquet page files. Folders may be partitioned by envelope columns.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from adreport.operators import picking
-from adreport.plans import merge, refresh, table_quality
+from adreport.plans import incremental, merge, refresh, table_quality
 from adreport.sinks.warehouse import Warehouse, replace
 from adreport.sources.tables import Tables
 from adreport.streams import AD_REPORT
@@ -95,3 +95,26 @@ def test_a_partitioned_table_is_written_while_its_rows_arrive(spark, tmp_path, o
     warehouse = Warehouse(spark, output_dir)
     warehouse.commit(replace("days", rows_that_wait_for_files(spark, tmp_path), ["bucket"]))
     assert tuples(warehouse.read("days").where("saw_files").limit(1), "saw_files") == [(True,)]
+
+
+def test_an_increment_neither_shuffles_nor_sorts_its_records(spark, restated, wide_steps, output_dir):
+    incremental.sync_from_saved_state(spark, restated, output_dir, cuts=())
+    emitted = Warehouse(spark, output_dir).read(f"increment_{AD_REPORT.name}")
+    assert tuples(emitted, "entity_id", "stats[0].field_value") == [("d1", 3)]
+    assert (wide_steps("Exchange"), wide_steps("Sort")) == (0, 0)
+
+
+def test_all_cores_share_the_pages_of_each_sync(spark, tmp_path, monkeypatch):
+    cores, shares = spark.sparkContext.defaultParallelism, []
+    fetched_at = "timestamp(IF(id < 1000, '2025-12-24', '2025-12-25')) AS fetched_at"
+    pages = spark.range(1000 * (cores + 1), numPartitions=cores + 1).selectExpr("id AS page_id", fetched_at)
+    pages.write.parquet(str(tmp_path / "landed_pages.parquet"))
+
+    def count_shares(pages, warehouse, _):
+        tasks = [task for _, task in pages.select("page_id", F.spark_partition_id()).collect()]
+        shares.append((len(tasks), len(set(tasks)) >= cores))
+        warehouse.commit(replace("increment_counts", spark.range(0)))
+
+    monkeypatch.setattr(incremental, "run_increment", count_shares)
+    incremental.sync_from_saved_state(spark, str(tmp_path), cuts=["2025-12-25"])
+    assert shares == [(1000, True), (1000 * cores, True)]
