@@ -17,6 +17,8 @@ from adreport.sinks.layout import Layout
 from adreport.sinks.warehouse import Change, Warehouse
 
 BUCKETS = "spark.adreport.buckets"
+# Spark judges a batch by its compressed files, and so would broadcast even a million of its keys.
+MAX_BROADCAST_KEYS = 100_000
 
 
 class GrowingTable:
@@ -56,9 +58,13 @@ class GrowingTable:
         """
         if self.name not in self.warehouse:
             return batch.limit(0)
-        partitions = self.layout.partitions_of(batch) if self.warehouse.layout(self.name) else None
+        key_counts = self.layout.partitions_of(batch, columns)
+        partitions = set(key_counts) if self.warehouse.layout(self.name) else None
         nearby = self.warehouse.versions(self.name, partitions).drop(*self.layout.partition_by)
-        return self.layout.resolve(join_on(nearby, batch.select(*columns).distinct(), columns, "semi"))
+        keys = batch.select(*columns).distinct()
+        if sum(key_counts.values()) > MAX_BROADCAST_KEYS:
+            keys = keys.hint("merge")
+        return self.layout.resolve_stored(join_on(nearby, keys, columns, "semi"))
 
     def fragmented(self, max_writes: int = 1) -> list[str]:
         """The partitions with more writes than this, the worst first."""

@@ -35,20 +35,29 @@ class Layout:
         columns = {**self.ranges, "bucket": f"int(pmod(xxhash64({', '.join(self.hashed)}), {self.buckets}))"}
         return rows.withColumns({name: F.expr(columns[name]) for name in self.partition_by})
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The names of the partitions that the rows belong in."""
+    def partitions_of(self, rows: DataFrame, key: Sequence[str]) -> dict[str, int]:
+        """The names of the partitions that the rows belong in, each with about how many values of ``key``."""
         steps = (
             f"'{name}=' || nvl(string({name}), '__HIVE_DEFAULT_PARTITION__')" for name in self.partition_by
         )
-        return {
-            name for (name,) in self.placed(rows).selectExpr(" || '/' || ".join(steps)).distinct().collect()
-        }
+        partitions = self.placed(rows).groupBy(F.expr(" || '/' || ".join(steps)))
+        return dict(partitions.agg(F.approx_count_distinct(F.xxhash64(*key))).collect())
+
+    def _keys_in(self, versions: DataFrame) -> list[str]:
+        # With the partition columns among the keys, a reader's filter on them still reaches the scan.
+        return [*self.keys, *(name for name in self.partition_by if name in versions.columns)]
+
+    def resolve_stored(self, versions: DataFrame) -> DataFrame:
+        """Like ``resolve``, but the rows are shuffled first, so that no task sorts all that it scans.
+
+        A write holds a key only once, so such a sort would spare the shuffle next to nothing.
+        """
+        return self.resolve(versions.repartition(*self._keys_in(versions))) if self.keys else versions
 
     def resolve(self, versions: DataFrame) -> DataFrame:
         if not self.keys:
             return versions
-        # With the partition columns among the keys, a reader's filter on them still reaches the scan.
-        keys = [*self.keys, *(name for name in self.partition_by if name in versions.columns)]
+        keys = self._keys_in(versions)
         if not self.earliest:
             return latest_by_key(versions, keys, self.order)
         newest = F.max_by(F.struct("*"), F.struct(*self.order)).alias("newest")

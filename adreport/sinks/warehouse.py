@@ -122,7 +122,8 @@ class Warehouse:
         unsettled = {partition for partition in wanted if writes[partition] > 1}
         if not (unsettled and layout and layout.keys):
             return self.versions(table, wanted)
-        return layout.resolve(self.versions(table, unsettled)).union(self.versions(table, wanted - unsettled))
+        newest = layout.resolve_stored(self.versions(table, unsettled))
+        return newest.union(self.versions(table, wanted - unsettled))
 
     def versions(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """All stored rows, including those that a later merge has superseded."""
