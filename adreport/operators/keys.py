@@ -14,6 +14,8 @@ from adreport.streams import Stream
 LOG_ORDER = ("fetched_at", "record_id")
 PAGE_ORDER = ("fetched_at", "page_id", "position")
 RUN_ORDER = ("started_at", "run_id")
+# Spark judges a table by its compressed files, and so would broadcast even a million of its keys.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def has_key(stream: Stream) -> Column:
@@ -48,6 +50,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def lookup_side(rows: DataFrame, key_count: int) -> DataFrame:
+    """Mark rows, one per key, as the side of a join in which the other side's rows are looked up.
+
+    If they are too many to broadcast, each task hashes its share and the other side passes unsorted.
+    A hash table cannot spill, so the join does sort once a shuffle partition's share is too many as well.
+    """
+    if key_count <= MAX_BROADCAST_KEYS:
+        return rows
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash" if key_count <= MAX_BROADCAST_KEYS * partitions else "merge")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

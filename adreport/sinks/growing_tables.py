@@ -12,13 +12,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adreport.operators.keys import join_on, union_all
+from adreport.operators.keys import join_on, lookup_side, union_all
 from adreport.sinks.layout import Layout
 from adreport.sinks.warehouse import Change, Warehouse
 
 BUCKETS = "spark.adreport.buckets"
-# Spark judges a batch by its compressed files, and so would broadcast even a million of its keys.
-MAX_BROADCAST_KEYS = 100_000
 
 
 class GrowingTable:
@@ -61,9 +59,7 @@ class GrowingTable:
         key_counts = self.layout.partitions_of(batch, columns)
         partitions = set(key_counts) if self.warehouse.layout(self.name) else None
         nearby = self.warehouse.versions(self.name, partitions).drop(*self.layout.partition_by)
-        keys = batch.select(*columns).distinct()
-        if sum(key_counts.values()) > MAX_BROADCAST_KEYS:
-            keys = keys.hint("merge")
+        keys = lookup_side(batch.select(*columns).distinct(), sum(key_counts.values()))
         return self.layout.resolve_stored(join_on(nearby, keys, columns, "semi"))
 
     def fragmented(self, max_writes: int = 1) -> list[str]:

@@ -17,7 +17,7 @@ from adreport.folders import materialize
 from adreport.functions import totals
 from adreport.functions.metrics import as_doubles
 from adreport.operators.hierarchy import look_up, with_lifetime_budget
-from adreport.operators.keys import LOG_ORDER, join_on, union_all
+from adreport.operators.keys import LOG_ORDER, join_on, lookup_side, union_all
 from adreport.operators.reports import metric_versions, report_day
 from adreport.sinks.growing_tables import GrowingTable
 from adreport.sinks.layout import Layout
@@ -89,10 +89,12 @@ def _update_alerts(batch: DataFrame, warehouse: Warehouse, ads: DataFrame, perce
     ad_days = GrowingTable(warehouse, "budgeted_ad_days", _DAYS_BY_AD)
     arrived = materialize(metric_versions(batch, ["SPEND"]))
     warehouse.write(ad_days.merge(arrived))
-    touched = look_up(arrived, "entity_id", ads, "ad_set_id", how="inner").select("ad_set_id").distinct()
+    reported = arrived.select("entity_id").distinct()
+    touched = look_up(reported, "entity_id", ads, "ad_set_id", how="inner").select("ad_set_id").distinct()
     affected = materialize(join_on(ads.withColumnRenamed("id", "entity_id"), touched, ["ad_set_id"], "semi"))
     funded = affected.where("budget IS NOT NULL")
-    spent = join_on(ad_days.related(funded, ["entity_id"]), funded, ["entity_id"])
+    funded_days = ad_days.related(funded, ["entity_id"])
+    spent = join_on(funded_days, lookup_side(funded, funded.count()), ["entity_id"])
     after = materialize(reached_thresholds(spent, percents)).withColumn("stands", F.lit(True))
 
     alerts = GrowingTable(warehouse, "budget_alerts", _ALERTS)

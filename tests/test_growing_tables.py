@@ -45,3 +45,11 @@ def test_stored_versions_are_sorted_only_after_a_shuffle(spark, table, plan_of):
     for rows in (table.warehouse.read("items"), table.related(spark.range(6), ["id"])):
         assert "Sort" not in plan_of(rows).partition("Exchange")[2]
         assert tuples(rows, "id", "version") == [(0, 1), (1, 1), (2, 2), (3, 2), (4, 2), (5, 2)]
+
+
+@pytest.mark.parametrize(("partitions", "join"), [(8, "ShuffledHashJoin"), (2, "SortMergeJoin")])
+def test_a_join_sorts_only_if_a_task_has_too_many_keys(spark, table, plan_of, settings, partitions, join):
+    settings({"spark.sql.shuffle.partitions": partitions})
+    related = table.related(materialize(spark.range(1, 300_000)), ["id"])
+    assert tuples(related, "id", "version") == [(1, 1), (2, 2), (3, 2), (4, 2), (5, 2)]
+    assert join in plan_of(related)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from adreport.operators import keys
 from adreport.sinks.growing_tables import BUCKETS
 from adreport.sinks.warehouse import Warehouse
 from adreport.sources.tables import Tables
@@ -199,6 +200,47 @@ def test_a_restatement_withdraws_an_alert(spark, feed, tmp_path):
     assert events == [(1, "raised", 80), (1, "raised", 100), (2, "withdrawn", 100)]
 
 
+@pytest.fixture
+def six_ads(spark, tmp_path):
+    """A watcher of three ad sets with two ads each, and four days on which they spend 80 percent."""
+    budget = {"type": "LIFETIME", "micro_amount": 10_000_000}
+    data = write_tables(
+        tmp_path / "data",
+        ad_records=[logged(id=f"d{ad}", ad_set_id=f"s{ad % 3}") for ad in range(6)],
+        ad_set_records=[logged(id=f"s{number}", budget=budget) for number in range(3)],
+    )
+    days = [logged_day(f"d{ad}", f"2025-05-0{day}", {"SPEND": 1}) for ad in range(6) for day in range(1, 5)]
+    return budget_watcher(Tables(spark, data)), days
+
+
+def test_a_batch_looks_up_each_of_its_ads_only_once(feed, monkeypatch, six_ads):
+    (watcher, days), look_up, counts = six_ads, spend.look_up, []
+
+    def counting(rows, *arguments, **options):
+        counts.append(rows.count())
+        return look_up(rows, *arguments, **options)
+
+    monkeypatch.setattr(spend, "look_up", counting)
+    alerts = spend.budget_alerts(feed(watcher, "ad_report_records", days))
+    assert tuples(alerts, "ad_set_id", "total_spend") == [("s0", 8.0), ("s1", 8.0), ("s2", 8.0)]
+    assert set(counts) == {6}
+
+
+def test_days_of_many_ads_meet_their_budgets_unsorted(feed, monkeypatch, capsys, six_ads):
+    (watcher, days), reached_thresholds = six_ads, spend.reached_thresholds
+
+    def explaining(ad_days, percents):
+        ad_days.explain()
+        return reached_thresholds(ad_days, percents)
+
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(spend, "reached_thresholds", explaining)
+    alerts = spend.budget_alerts(feed(watcher, "ad_report_records", days))
+    assert tuples(alerts, "ad_set_id", "total_spend") == [("s0", 8.0), ("s1", 8.0), ("s2", 8.0)]
+    plan = capsys.readouterr().out
+    assert (plan.count("ShuffledHashJoin"), plan.count("SortMergeJoin")) == (2, 0)
+
+
 @pytest.fixture
 def partitions_read(monkeypatch):
     """The partitions that have been opened of each table."""
